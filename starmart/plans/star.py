@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.times import epoch_ms, timestamp_literal
+from starmart.operators.joins import skew_join
 from starmart.operators.numbering import number_rows
 from starmart.plans.dimensions import artist_rows, song_rows, time_rows, user_rows
 from starmart.plans.plays import count_facts, match_plays
@@ -32,11 +34,11 @@ class Star(ABC):
 
     @abstractmethod
     def table(self, table: Table) -> DataFrame:
-        """The rows of one of the five tables."""
+        """The rows of one of the five tables, without a surrogate key: it is costly and seldom needed."""
 
     @abstractmethod
-    def facts(self) -> DataFrame:
-        """The fact rows without their surrogate key, which is costly to make and seldom needed."""
+    def keyed_table(self, table: Table) -> DataFrame:
+        """The same rows with all their columns."""
 
     @abstractmethod
     def play_counts(self, *columns: str, **periods: Column) -> DataFrame:
@@ -46,6 +48,21 @@ class Star(ABC):
     def between(self, start: datetime, end: datetime) -> Star:
         """The same star with only the plays from ``start`` up to but excluding ``end``."""
 
+    def facts(self) -> DataFrame:
+        """One row per play and matching catalogue record."""
+        return self.table(FACT_SONGPLAYS)
+
+    def facts_with(self, dimension: Table, fact_columns: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+        """One row per fact and matching dimension row, for questions that the reports do not cover.
+
+        The dimension is copied to every executor while it is small enough, as one with distribution ``ALL`` is
+        meant to be. Beyond that the join is shuffled, with hot keys split.
+        """
+        key = "start_time" if dimension is DIM_TIMES else dimension.primary_key
+        facts = self.facts().select(*dict.fromkeys([key, *fact_columns]))
+        joined = skew_join(facts, self.table(dimension).select(key, *attributes), [key])
+        return joined.select(*fact_columns, *attributes)
+
 
 @dataclass(frozen=True)
 class StoredStar(Star):
@@ -55,14 +72,15 @@ class StoredStar(Star):
     fact_filters: tuple[Column, ...] = ()
 
     def table(self, table: Table) -> DataFrame:
+        return self.keyed_table(table).select(*(field.name for field in table.supplied_fields))
+
+    def keyed_table(self, table: Table) -> DataFrame:
+        self.warehouse.require(table)
         rows = self.warehouse.read(table)
         for condition in self.fact_filters if table is FACT_SONGPLAYS else ():
             rows = rows.where(condition)
         return rows
 
-    def facts(self) -> DataFrame:
-        return self.table(FACT_SONGPLAYS).drop(FACT_SONGPLAYS.primary_key)
-
     def play_counts(self, *columns: str, **periods: Column) -> DataFrame:
         return self.facts().groupBy(*columns, *_named(periods)).agg(F.count("*").alias("play_count"))
 
@@ -98,11 +116,11 @@ class StagedStar(Star):
         return builders[table]()
 
     def table(self, table: Table) -> DataFrame:
-        rows = valid_rows(self.candidates(table), table)
-        return number_rows(rows, table.primary_key, [table.sort_key]) if table.surrogate_key else rows
+        return valid_rows(self.candidates(table), table)
 
-    def facts(self) -> DataFrame:
-        return valid_rows(self.candidates(FACT_SONGPLAYS), FACT_SONGPLAYS)
+    def keyed_table(self, table: Table) -> DataFrame:
+        rows = self.table(table)
+        return number_rows(rows, table.primary_key, [table.sort_key]) if table.surrogate_key else rows
 
     def play_counts(self, *columns: str, **periods: Column) -> DataFrame:
         by_record = [name for name in columns if name in STAGING_SONGS.columns]

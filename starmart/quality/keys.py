@@ -14,7 +14,7 @@ def audit_keys(star: Star) -> DataFrame:
 
     Rows are counted per value first, so a popular song or user is one row by the time anything is joined.
     """
-    rows = {table.name: star.table(table) for table in STAR_TABLES}
+    rows = {table.name: star.keyed_table(table) for table in STAR_TABLES}
     findings = []
     for table in STAR_TABLES:
         repeated = rows[table.name].groupBy(table.primary_key).count().where(F.col("count") > 1)

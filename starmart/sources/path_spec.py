@@ -6,7 +6,7 @@ import json
 import re
 from dataclasses import dataclass
 
-from starmart.warehouse.tables import Table
+from starmart.warehouse.tables import STAGING_EVENTS, Table
 
 _DOT_PATH = re.compile(r"\$(\.[A-Za-z0-9_]+)+")
 _BRACKET_STEP = re.compile(r"\['([A-Za-z0-9_]+)'\]")
@@ -52,3 +52,12 @@ class PathSpec:
     def by_name(cls, table: Table) -> PathSpec:
         """Fill each column from the top-level key of exactly that name."""
         return cls(table, tuple(f"$.{name}" for name in table.columns))
+
+
+# The keys of an activity log, in the order of the staging columns they fill.
+_EVENT_KEYS = (
+    "artist auth firstName gender itemInSession lastName length level location method page registration "
+    "sessionId song status ts userAgent userId"
+)
+
+DEFAULT_EVENT_SPEC = PathSpec(STAGING_EVENTS, tuple(f"$.{key}" for key in _EVENT_KEYS.split()))

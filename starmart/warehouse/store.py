@@ -21,8 +21,10 @@ from starmart.warehouse.tables import (
     DIMENSIONS,
     FACT_SONGPLAYS,
     HANDLED_FILES,
+    LOAD_ERRORS,
     SET_ASIDE_ROWS,
     STAGING_TABLES,
+    TABLES,
     Table,
 )
 
@@ -37,6 +39,10 @@ class OnViolation(StrEnum):
     TRUST = "trust"  # the caller has checked the rows already
 
 
+class MissingTable(LookupError):
+    """A table has not been created or filled, which often means that the location is wrong."""
+
+
 class Warehouse:
     """Creates, drops, reads and appends to the tables under ``location``.
 
@@ -103,8 +109,27 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return self._path(table).exists()
 
+    def require(self, table: Table) -> None:
+        """Raise ``MissingTable`` unless the table exists."""
+        if not self.exists(table):
+            raise MissingTable(f"there is no table {table.name} at {self.root}")
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which the existing tables go by their plain names."""
+        for table in filter(self.exists, (*TABLES, LOAD_ERRORS, SET_ASIDE_ROWS, HANDLED_FILES)):
+            self.create(table)
+        catalog = self.spark.catalog
+        previous = catalog.currentDatabase()
+        catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(statement)
+        finally:
+            catalog.setCurrentDatabase(previous)
+
     def columns(self, table: Table) -> list[str]:
-        """The column names of a created table, in order, as the catalog has them."""
+        """The column names of an existing table, in order, as the catalog has them."""
+        self.require(table)
+        self.create(table)
         return self.spark.table(f"{self.database}.{table.name}").columns
 
     def column_listing(self, tables: Iterable[Table]) -> DataFrame:
@@ -117,7 +142,7 @@ class Warehouse:
         return BatchFolder(self._path(table))
 
     def read(self, table: Table, batch: str | None = None) -> DataFrame:
-        """The rows committed so far, or only those of the named batch."""
+        """The rows committed so far, or only those of the named batch. A missing table has none."""
         folder = self.folder(table)
         return folder.read(table.schema, [b for b in folder.batches() if batch in (None, b.name)])
 

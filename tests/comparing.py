@@ -43,6 +43,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(actual, tuples(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain("formatted")`` prints."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
