@@ -47,7 +47,8 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
-        self._key_hash = F.xxhash64(*keys)
+        # Equal numbers of different widths hash differently, so all frames are hashed in the sample's types.
+        self._key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
     @cached_property
     def _pieces(self) -> DataFrame:

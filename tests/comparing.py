@@ -14,9 +14,9 @@ from starmart.sources.dataset import SCHEMAS
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run ``sql`` with the dataset's tables registered as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in SCHEMAS:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -49,7 +49,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]
 
 
