@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starmart.operators.communities import find_communities
 from starmart.operators.cooccurrence import frequent_pairs, frequent_triples
-from starmart.operators.joins import skew_join
 from starmart.operators.ranking import top_k_per_group
 from starmart.operators.set_similarity import similar_sets
 from starmart.plans.plays import SESSION, TRACK, plays

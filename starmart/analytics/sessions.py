@@ -1,5 +1,7 @@
 """What happens within a visit."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,20 +35,20 @@ def summarise_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def track_successions(events: DataFrame) -> DataFrame:
-    """How often track ``dst`` directly follows track ``src`` in a session, as ``weight``.
+def successions(events: DataFrame, by: Sequence[str] = TRACK) -> DataFrame:
+    """How often a play of ``dst`` directly follows one of ``src`` in a session, as ``weight``.
 
-    Tracks are structs of artist and song, and ``dst`` is null where the session ends. Copies of a play count
+    Both are structs of the ``by`` columns, and ``dst`` is null where the session ends. Copies of a play count
     once, and plays at the same instant follow each other in track order.
     """
     steps = plays(events, "session_id", "ts", *TRACK).select(*SESSION, F.col("ts").cast("long"), *TRACK).distinct()
-    linked = with_next(steps, SESSION, ["ts", *TRACK], time_slot("ts", HOUR_MS), TRACK)
-    return linked.groupBy(F.struct(*TRACK).alias("src"), F.col("next").alias("dst")).agg(F.count("*").alias("weight"))
+    linked = with_next(steps, SESSION, ["ts", *TRACK], time_slot("ts", HOUR_MS), by)
+    return linked.groupBy(F.struct(*by).alias("src"), F.col("next").alias("dst")).agg(F.count("*").alias("weight"))
 
 
 def transition_probabilities(events: DataFrame) -> DataFrame:
     """Each transition between two tracks, with its count and its share of all that leave the first."""
-    transitions = stash(having(track_successions(events), "dst"))
+    transitions = stash(having(successions(events), "dst"))
     leaving = transitions.groupBy("src").agg(F.sum("weight").alias("leaving"))
     return skew_join(transitions, leaving, ["src"]).selectExpr(
         "src.artist AS from_artist",
@@ -60,4 +62,4 @@ def transition_probabilities(events: DataFrame) -> DataFrame:
 
 def flow_scores(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of every played track in the graph of transitions."""
-    return pagerank(track_successions(events), iterations, damping).select("node.*", "score")
+    return pagerank(successions(events), iterations, damping).select("node.*", "score")

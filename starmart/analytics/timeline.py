@@ -33,10 +33,12 @@ def calendar_rollup(star: Star) -> DataFrame:
     Plays are reduced to user-days and song-days first, so the rollup does not multiply the fact rows.
     """
     date = F.col("start_time").cast("date")
-    days = union_all([star.play_counts("user_id", date=date), star.play_counts("song_id", date=date).drop("play_count")])
+    user_days = star.play_counts("user_id", date=date)
+    song_days = star.play_counts("song_id", date=date).drop("play_count")
     calendar = calendar_fields("date")
     totals = (
-        days.withColumns({grain: calendar[grain] for grain in _GRAINS})
+        union_all([user_days, song_days])
+        .withColumns({grain: calendar[grain] for grain in _GRAINS})
         .rollup(*_GRAINS)
         .agg(
             F.sum("play_count").alias("play_count"),

@@ -8,7 +8,7 @@ from starmart.functions.columns import ColumnOrName, as_column
 
 def is_blank(text: ColumnOrName) -> Column:
     """True for text that is empty or holds only spaces, tabs and line breaks."""
-    return ~as_column(text).rlike(r"[^ \t\r\n]")
+    return F.btrim(text, F.lit(" \t\r\n")) == ""
 
 
 def fold(text: ColumnOrName) -> Column:

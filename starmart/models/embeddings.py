@@ -5,29 +5,32 @@ table: each track starts from a random direction and is repeatedly mixed with it
 Tian, Chen and Skiena, "Fast and Accurate Network Embeddings via Very Sparse Random Projection" (2019).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.analytics.sessions import track_successions
-from starmart.operators.graphs import number_nodes, resident_edges
+from starmart.analytics.sessions import successions
+from starmart.operators.graphs import both_ways, number_nodes, resident_edges
 from starmart.operators.joins import HotKeys, skew_join
 from starmart.operators.ranking import top_k
 from starmart.plans.plays import TRACK, plays
 from starmart.storage.scratch import stash
 
+# A track's own vector counts about as much as one neighbour that was heard next to it once.
+_OWN_WEIGHT = 5
 
-def track_vectors(events: DataFrame, dimensions: int = 32, steps: int = 8) -> DataFrame:
+
+def track_vectors(events: DataFrame, dimensions: int = 32, steps: int = 6) -> DataFrame:
     """Every played track with its ``play_count`` and a ``vector`` of length 1, so a dot product is a cosine."""
     tracks = plays(events, *TRACK).groupBy(F.struct(*TRACK).alias("node")).agg(F.count("*").alias("play_count"))
     tracks, links = number_nodes(tracks, _associations(events))
+    links = links.unionByName(tracks.selectExpr("id AS src", "id AS dst", f"double({_OWN_WEIGHT}) AS weight"))
     axes = [f"x{index}" for index in range(dimensions)]
-    signs = (f"IF(xxhash64({index}, node) < 0, -1D, 1D) AS {axis}" for index, axis in enumerate(axes))
-    vectors = stash(_normalised(tracks.selectExpr("id AS src", *signs), axes))
+    signs = (f"IF(xxhash64({index}, seed) < 0, -1F, 1F) AS {axis}" for index, axis in enumerate(axes))
+    vectors = stash(tracks.withColumn("seed", F.xxhash64("node")).selectExpr("id AS src", *signs))
+    sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
     with resident_edges(links, vectors) as graph:
         for _ in range(steps):
-            sums = (F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes)
-            around = _normalised(graph.with_source(vectors).groupBy(F.col("dst").alias("src")).agg(*sums), axes)
-            mixed = vectors.unionByName(around).groupBy("src").agg(*(F.expr(f"sum({x}) AS {x}") for x in axes))
+            mixed = graph.with_source(vectors).groupBy(F.col("dst").alias("src")).agg(*sums)
             vectors = stash(_normalised(mixed, axes))
     packed = vectors.select(F.col("src").alias("id"), F.array(*axes).alias("vector"))
     return tracks.join(packed, "id").select("node.*", "play_count", "vector")
@@ -46,13 +49,14 @@ def _associations(events: DataFrame) -> DataFrame:
 
     A link weighs its count times its pointwise mutual information, so a hit does not pull everything together.
     """
-    adjacent = track_successions(events).where("src != dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+    adjacent = both_ways(successions(events).where("src != dst"))
     links = counts = stash(adjacent.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     degrees = stash(counts.groupBy("src").agg(F.sum("weight").cast("double")).toDF("node", "degree"))
     for end in ("src", "dst"):
         links = skew_join(links, degrees.toDF(end, f"{end}_degree"), [end], hot=HotKeys(counts, [end]))
     expected = F.col("src_degree") * F.col("dst_degree") / degrees.agg(F.sum("degree")).scalar()
-    return links.select("src", "dst", (F.col("weight") * F.log(F.col("weight") / expected)).alias("weight")).where("weight > 0")
+    strength = F.col("weight") * F.log(F.col("weight") / expected)
+    return links.select("src", "dst", strength.alias("weight")).where("weight > 0")
 
 
 def _normalised(vectors: DataFrame, axes: list[str]) -> DataFrame:

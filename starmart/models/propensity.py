@@ -39,14 +39,15 @@ def churn_scores(events: DataFrame, cutoff: datetime, horizon_days: int = 14) ->
 def upgrade_scores(events: DataFrame, cutoff: datetime, horizon_days: int = 28) -> DataFrame:
     """For everyone last seen as free: the chance of an upgrade within the horizon, and whether it came true."""
     question = _Question(horizon_days, "level = 'free'", "later_upgrades > 0")
-    return _predict(having(events, "level"), cutoff, question).select("user_id", F.col("outcome").alias("upgraded"), "score")
+    scored = _predict(having(events, "level"), cutoff, question)
+    return scored.select("user_id", F.col("outcome").alias("upgraded"), "score")
 
 
 def _predict(events: DataFrame, cutoff: datetime, question: _Question) -> DataFrame:
     example_days = [-question.horizon_days - 7 * week for week in range(_EXAMPLE_WEEKS)]
     snapshots = _snapshots(_user_days(events, cutoff), [0, *example_days], question.horizon_days)
     snapshots = stash(snapshots.where(question.population).withColumn("outcome", F.expr(question.outcome)))
-    snapshots = snapshots.withColumns({"features": array_to_vector("features"), "label": F.col("outcome").cast("double")})
+    snapshots = snapshots.withColumns({"features": array_to_vector("features"), "label": F.expr("double(outcome)")})
     examples, present = snapshots.where("as_of < 0"), snapshots.where("as_of = 0")
 
     total, positive = examples.agg(F.count("*"), F.count_if("outcome")).first()

@@ -9,8 +9,10 @@ only when no unheard track is left.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.analytics.sessions import track_successions
+from starmart.analytics.sessions import successions
+from starmart.functions.columns import sum_or_zero
 from starmart.operators.frames import shuffle_partitions
+from starmart.operators.graphs import both_ways
 from starmart.operators.joins import HotKeys, skew_join
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import top_k_per_group
@@ -20,84 +22,82 @@ from starmart.storage.scratch import stash
 # Chances are held as whole millionths, so that sums, and with them ties, are the same in every run.
 _CERTAIN = 1_000_000
 _STAY_CHANCE = 0.1
+_ALL_TRACKS_CHANCE = 1e-6
 # Rarer steps between two artists are taken for noise.
 _MIN_STEP_CHANCE = 0.005
-_ALL_TRACKS_WEIGHT = 1e-6
 _SLOTS_PER_ROW = 10_000
 
 # An artist's shelf is the array of just that name; the shelf of all tracks is the empty array.
-_ALL_TRACKS = "CAST(array() AS array<string>)"
+_SHELVES_OF_ARTIST = "explode(array(array(artist), array())) AS shelf"
+_SHELF_FIGURES = ["first_slot", "last_slot", "top_plays", "shelf_plays"]
 
 
 def recommend(events: DataFrame, k: int = 10) -> DataFrame:
-    """For every listener, the ``k`` played tracks they have not heard with the highest ``score``, by ``position``."""
+    """For every listener, the ``k`` played tracks they have not heard that have the highest ``score``."""
     history = stash(plays(events, *TRACK).groupBy("user_id", *TRACK).agg(F.count("*").alias("plays")))
     slots = _shelve(history)
-    shelves = stash(
-        slots.groupBy("shelf").agg(
-            F.min("slot").alias("first_slot"),
-            F.max("slot").alias("last_slot"),
-            F.max("plays").alias("top_plays"),
-            F.sum("plays").alias("shelf_plays"),
-        )
-    )
-    heard = stash(skew_join(history.drop("plays"), slots.drop("plays"), TRACK).drop(*TRACK))
-    tastes = skew_join(_tastes(history, _artist_steps(events, history)), shelves, ["shelf"], hot=HotKeys(heard, ["shelf"]))
-    browsed = _browse(tastes.withColumn("weight", F.col("weight") / F.col("shelf_plays")), heard, k)
-    unheard = browsed.join(heard, ["user_id", "slot"], "left_anti")
-    scored = skew_join(unheard, slots, ["slot"], hot=HotKeys(heard, ["slot"]))
+    heard = skew_join(history.drop("plays"), slots.select(*TRACK, "slot"), TRACK)
+    browsed = _browse(_tastes(history, _routes(events, slots)), k)
+    unheard = stash(browsed.join(heard, ["user_id", "slot"], "left_anti"))
+    scored = skew_join(unheard, slots.drop("shelf"), ["slot"])
     best = scored.groupBy("user_id", *TRACK).agg(F.max(F.col("weight") * F.col("plays")).alias("score"))
     return top_k_per_group(best, ["user_id"], "score", TRACK, k).select("user_id", "position", *TRACK, "score")
 
 
 def _shelve(history: DataFrame) -> DataFrame:
     """Every track on its two shelves, with consecutive ``slot`` numbers along each shelf."""
-    tracks = history.groupBy(*TRACK).agg(F.sum("plays").alias("plays"))
-    shelved = tracks.withColumn("shelf", F.expr(f"explode(array(array(artist), {_ALL_TRACKS}))"))
+    shelved = history.groupBy(*TRACK).agg(F.sum("plays").alias("plays")).selectExpr("*", _SHELVES_OF_ARTIST)
     return stash(number_rows(shelved, "slot", ["shelf", F.desc("plays"), *TRACK]))
 
 
-def _artist_steps(events: DataFrame, history: DataFrame) -> DataFrame:
-    """The ``chance`` of going from ``artist`` to ``neighbour``, learned from adjacent plays in either order."""
-    adjacent = having(track_successions(events), "dst").selectExpr(
-        "stack(2, src.artist, dst.artist, dst.artist, src.artist) AS (artist, neighbour)", "weight"
-    )
-    counts = stash(adjacent.groupBy("artist", "neighbour").agg(F.sum("weight").alias("weight")))
+def _routes(events: DataFrame, slots: DataFrame) -> DataFrame:
+    """The ``chance`` of going from an ``artist`` to a shelf, and whether it ``holds`` that artist's tracks.
+
+    Steps between artists are learned from adjacent plays, in either order.
+    """
+    adjacent = both_ways(having(successions(events, ["artist"]), "dst")).groupBy("src.artist", "dst.artist")
+    counts = stash(adjacent.agg(F.sum("weight")).toDF("artist", "neighbour", "weight"))
     totals = counts.groupBy("artist").agg(F.sum("weight").alias("total"))
-    moves = skew_join(counts, totals, ["artist"]).where(F.col("weight") >= _MIN_STEP_CHANCE * F.col("total"))
-    moves = moves.select("artist", "neighbour", (1 - _STAY_CHANCE) * F.col("weight") / F.col("total"))
-    stays = history.select("artist", "artist", F.lit(_STAY_CHANCE)).toDF("artist", "neighbour", "chance").distinct()
-    return stash(stays.union(moves).withColumn("chance", (F.col("chance") * _CERTAIN).cast("long")))
-
-
-def _tastes(history: DataFrame, steps: DataFrame) -> DataFrame:
-    """The ``weight`` with which each user's walk arrives at a shelf."""
-    by_artist = history.groupBy("user_id", "artist").agg(F.sum("plays").alias("plays"))
-    users = history.groupBy("user_id").agg(F.sum("plays").alias("user_plays"))
-    walks = (
-        skew_join(by_artist, steps, ["artist"])
-        .groupBy("user_id", "neighbour")
-        .agg(F.sum(F.col("plays") * F.col("chance")).alias("arrivals"))
-        .join(users, "user_id")
-        .selectExpr("user_id", "array(neighbour) AS shelf", f"arrivals / user_plays / {_CERTAIN} AS weight")
+    steps = (
+        skew_join(counts, totals, ["artist"])
+        .where(F.col("weight") >= _MIN_STEP_CHANCE * F.col("total"))
+        .selectExpr("artist", "array(neighbour) AS shelf", "false AS holds", "weight / total AS chance")
+        .withColumn("chance", (1 - _STAY_CHANCE) * F.col("chance"))
+    )
+    own_chance = F.when(F.size("shelf") > 0, _STAY_CHANCE).otherwise(_ALL_TRACKS_CHANCE)
+    own = slots.select("artist", "shelf").distinct().withColumns({"holds": F.lit(True), "chance": own_chance})
+    routes = steps.unionByName(own).withColumn("chance", F.round(F.col("chance") * _CERTAIN).cast("long"))
+    shelves = slots.groupBy("shelf").agg(F.min("slot"), F.max("slot"), F.max("plays"), F.sum("plays"))
+    return stash(skew_join(routes, shelves.toDF("shelf", *_SHELF_FIGURES), ["shelf"]))
+
+
+def _tastes(history: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per user and shelf: the ``weight`` of one play on it, and the number of its tracks they have ``heard``."""
+    by_artist = history.groupBy("user_id", "artist").agg(F.sum("plays").alias("plays"), F.count("*").alias("tracks"))
+    return (
+        skew_join(by_artist, routes, ["artist"], hot=HotKeys(history, ["artist"]))
+        .groupBy("user_id", *_SHELF_FIGURES)
+        .agg(
+            (F.sum(F.col("plays") * F.col("chance")) / _CERTAIN / F.col("shelf_plays")).alias("weight"),
+            sum_or_zero(F.when(F.col("holds"), F.col("tracks"))).alias("heard"),
+        )
     )
-    return walks.union(users.select("user_id", F.expr(_ALL_TRACKS), F.lit(_ALL_TRACKS_WEIGHT)))
 
 
-def _browse(tastes: DataFrame, heard: DataFrame, k: int) -> DataFrame:
+def _browse(tastes: DataFrame, k: int) -> DataFrame:
     """The slots that are sure to include each user's ``k`` best unheard tracks.
 
     On a shelf with ``n`` heard tracks those are the first ``n + k``. Of the shelves with nothing heard only the
     ``k`` with the best first track matter, since those tracks already beat everything on the rest.
     """
-    counted = tastes.join(heard.groupBy("user_id", "shelf").count(), ["user_id", "shelf"], "left")
-    untouched = counted.where(F.isnull("count")).withColumn("promise", F.col("weight") * F.col("top_plays"))
-    promising = top_k_per_group(untouched, ["user_id"], "promise", ["first_slot"], k).select(*counted.columns)
-    chosen = counted.where(F.isnotnull("count")).unionByName(promising).fillna({"count": 0})
+    # A shelf with heard tracks competes only with itself, so it is always chosen.
+    contest = F.when(F.col("heard") > 0, F.col("first_slot"))
+    entrants = tastes.withColumns({"contest": contest, "promise": F.col("weight") * F.col("top_plays")})
+    chosen = top_k_per_group(entrants, ["user_id", "contest"], "promise", ["first_slot"], k)
     # A long stretch of slots is cut into pieces that are expanded in different tasks.
-    stretches = chosen.selectExpr("*", f"least(last_slot, first_slot + count + {k} - 1) AS stop").selectExpr(
-        "user_id", "weight", "stop", f"explode(sequence(first_slot, stop, {_SLOTS_PER_ROW})) AS start"
-    )
-    return stretches.repartition(shuffle_partitions(heard.sparkSession), "user_id", "start").selectExpr(
-        "user_id", "weight", f"explode(sequence(start, least(stop, start + {_SLOTS_PER_ROW} - 1))) AS slot"
+    return (
+        chosen.selectExpr("*", f"least(last_slot, first_slot + heard + {k} - 1) AS stop")
+        .selectExpr("user_id", "weight", "stop", f"explode(sequence(first_slot, stop, {_SLOTS_PER_ROW})) AS start")
+        .repartition(shuffle_partitions(tastes.sparkSession), "user_id", "start")
+        .selectExpr("user_id", "weight", f"explode(sequence(start, least(stop, start + {_SLOTS_PER_ROW - 1}))) AS slot")
     )

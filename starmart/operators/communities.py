@@ -2,78 +2,89 @@
 
 It follows Blondel, Guillaume, Lambiotte and Lefebvre, "Fast unfolding of communities in large networks" (2008),
 but many nodes move at once. Only some of them, picked by hash, may move in a sweep, so that neighbours do not
-keep swapping places.
+keep swapping places. A sweep that lowers modularity all the same is undone, and fewer nodes move from then on.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.graphs import Edges, resident_edges
-from starmart.operators.joins import HotKeys, skew_join
+from starmart.operators.frames import union_all
+from starmart.operators.graphs import Edges, both_ways, resident_edges
+from starmart.operators.joins import skew_join
 from starmart.storage.scratch import stash
 
-_MOVING_PERCENT = 70
-# A level is done once fewer than this share of its nodes would rather be elsewhere.
-_SETTLED_SHARE = 0.02
+_MOVING_PERCENT = 75
+# A level is done once all the moves that nodes still want would add less than this to modularity.
+_MIN_GAIN = 0.01
 
 
-def find_communities(links: DataFrame, levels: int = 3, sweeps: int = 6) -> DataFrame:
+def find_communities(links: DataFrame, levels: int = 3, sweeps: int = 10) -> DataFrame:
     """Each linked ``node`` with its weighted ``degree`` and ``community``, named by its smallest member.
 
     ``links`` lists each undirected edge once, as ``src``, ``dst`` and ``weight``. A node only ever joins a
     neighbour's community, so no community spans unconnected parts of the graph.
     """
-    edges = stash(links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
-    members = state = _alone(edges)
-    for level in range(levels):
-        with resident_edges(edges.where("src != dst"), state) as graph:
-            state = _move_nodes(graph, state, sweeps)
-        members = stash(_relabelled(members, state, "community")) if level else state
-        if level == levels - 1 or state.where("node != community").isEmpty():
+    edges = stash(both_ways(links))
+    members = state = _optimise_level(edges, sweeps)
+    for _ in range(levels - 1):
+        if state.where("node != community").isEmpty():
             break
         # Each community becomes one node of the next level; its inner edges become a loop.
         merged = _relabelled(_relabelled(edges, state, "src"), state, "dst")
         edges = stash(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        state = _alone(edges)
+        state = _optimise_level(edges, sweeps)
+        members = stash(_relabelled(members, state, "community"))
     names = members.groupBy("community").agg(F.min("node").alias("name"))
     return skew_join(members, names, ["community"]).selectExpr("node", "degree", "name AS community")
 
 
-def _alone(edges: DataFrame) -> DataFrame:
-    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    return stash(degrees.withColumn("community", F.col("node")))
-
-
 def _relabelled(rows: DataFrame, state: DataFrame, column: str) -> DataFrame:
     """Replace the nodes in ``column`` by their communities."""
     labels = state.select(F.col("node").alias(column), F.col("community").alias("_label"))
     return skew_join(rows, labels, [column]).withColumn(column, F.col("_label")).drop("_label")
 
 
-def _move_nodes(graph: Edges, state: DataFrame, sweeps: int) -> DataFrame:
-    node_count, total_degree = state.agg(F.count("*"), F.sum("degree")).first()
-    for sweep in range(sweeps if node_count else 0):
-        choices = stash(_best_communities(graph, state, total_degree))
-        may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < _MOVING_PERCENT
-        chosen = F.when(may_move, F.col("best")).otherwise(F.col("home"))
-        state = choices.select("node", "degree", chosen.alias("community"))
-        if choices.where("best != home").count() <= _SETTLED_SHARE * node_count:
-            break
-    return state
+def _optimise_level(edges: DataFrame, sweeps: int) -> DataFrame:
+    """Start with every ``node`` alone, let nodes move, and return each one's ``degree`` and ``community``."""
+    degrees = stash(edges.groupBy("dst").agg(F.sum("weight").alias("degree")))
+    node_count, total_degree = degrees.agg(F.count("*"), F.sum("degree")).first()
+    state = degrees.selectExpr("dst AS node", "degree", "dst AS community")
+    if not node_count:
+        return state
+    kept, kept_quality, moving_percent = None, -math.inf, _MOVING_PERCENT
+    with resident_edges(skew_join(edges.where("src != dst"), degrees, ["dst"]), state) as graph:
+        for sweep in range(sweeps):
+            choices = stash(_best_communities(graph, state, total_degree))
+            # Up to a constant, the nodes' gains in their own communities add up to the modularity.
+            quality, wanted = choices.agg(F.sum("home.gain"), F.sum("best.gain")).first()
+            if quality < kept_quality:
+                moving_percent /= 2
+            else:
+                kept, kept_quality = choices, quality
+                if wanted - quality < _MIN_GAIN * total_degree:
+                    break
+            may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < moving_percent
+            chosen = F.when(may_move, F.col("best.community")).otherwise(F.col("home.community"))
+            state = kept.select("node", "degree", chosen.alias("community"))
+    return kept.select("node", "degree", "home.community")
 
 
 def _best_communities(graph: Edges, state: DataFrame, total_degree: int) -> DataFrame:
-    """Per node, its ``home`` community and the ``best`` one for modularity among that and its neighbours'."""
-    pulls = graph.with_source(state.selectExpr("node AS src", "community")).selectExpr("dst AS node", "community", "weight")
-    pulls = pulls.unionByName(state.selectExpr("node", "community", "0 AS weight"))
-    options = pulls.groupBy("node", "community").agg(F.sum("weight").alias("weight"))
-    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    options = skew_join(options, volumes, ["community"], hot=HotKeys(state, ["community"]))
-    hubs = HotKeys(graph.rows.withColumnRenamed("src", "node"), ["node"])
-    options = skew_join(options, state.withColumnRenamed("community", "home"), ["node"], hot=hubs)
+    """Per node, its ``home`` community and the ``best`` among that and its neighbours', each with its ``gain``.
 
-    stays = F.col("community") == F.col("home")
-    others_volume = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") / total_degree * others_volume
-    best = F.max_by("community", F.struct(gain.alias("gain"), stays.alias("stays"), "community"))
-    return options.groupBy("node", "degree", "home").agg(best.alias("best"))
+    Edges bring their target's degree and nodes their community's volume, so the edges are shuffled only once.
+    """
+    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+    nodes = stash(skew_join(state, volumes, ["community"]))
+    pulls = graph.with_source(nodes.selectExpr("node AS src", "community", "volume"))
+    homes = nodes.withColumns({"weight": F.lit(0), "is_home": F.lit(True)})
+    options = (
+        union_all([pulls.withColumnRenamed("dst", "node"), homes])
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), (F.count("is_home") > 0).alias("is_home"))
+    )
+    gain = F.expr(f"weight - degree / {total_degree} * (volume - IF(is_home, degree, 0)) AS gain")
+    option = F.struct(gain, "is_home", "community")
+    return options.groupBy("node", "degree").agg(F.max_by(option, "is_home").alias("home"), F.max(option).alias("best"))

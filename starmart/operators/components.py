@@ -16,17 +16,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Those smallest nodes themselves are left out, as are nodes linked only to themselves.
     """
-    links = stash(_descending(edges.select("src", "dst")))
+    # Every link points from the larger node to the smaller one.
+    links = edges.where("src != dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
+    links = stash(links.distinct())
     while not _forms_stars(links):
         links = stash(_small_star(stash(_large_star(links))))
     return links.toDF("node", "component")
 
 
-def _descending(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    return ordered.distinct()
-
-
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("src").agg(F.min("dst").alias("smallest"))
 

@@ -27,7 +27,7 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_items: int = _TILE_I
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     largest = sizes.orderBy(F.desc("size"), "basket").limit(min(min_count - 1, _MASK_BITS))
-    bits = largest.agg(F.array_sort(F.collect_list("basket")).alias("all")).selectExpr("posexplode(all) AS (bit, basket)")
+    bits = largest.selectExpr("posexplode(sort_array(collect_list(basket))) AS (bit, basket)")
     marked = members.join(F.broadcast(bits), "basket", "left")
     items = stash(
         marked.groupBy("item")

@@ -12,6 +12,11 @@ from starmart.operators.joins import SALT, HotKeys, fits_broadcast, skew_join
 from starmart.storage.scratch import stash
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each link from ``src`` to ``dst`` and back, with the same ``weight``."""
+    return links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight")
+
+
 def number_nodes(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give each ``node`` a number ``id``, and put the numbers in the edges' ``src`` and ``dst``.
 
@@ -32,11 +37,11 @@ class Edges:
     rows: DataFrame
     hot: HotKeys | None
 
-    def with_source(self, values: DataFrame, how: str = "inner") -> DataFrame:
+    def with_source(self, values: DataFrame) -> DataFrame:
         """Each edge with the columns that ``values``, keyed by ``src``, has for its source."""
         if self.hot is None:
-            return skew_join(self.rows, values, ["src"], how)
-        return self.rows.join(self.hot.replicate(values), ["src", SALT], how).drop(SALT)
+            return skew_join(self.rows, values, ["src"])
+        return self.rows.join(self.hot.replicate(values), ["src", SALT]).drop(SALT)
 
 
 @contextmanager

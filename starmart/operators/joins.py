@@ -70,7 +70,7 @@ class HotKeys:
         The row's hash spreads different rows and its input partition spreads identical ones. Neither is
         random, so a retried task sends every row to the same place again.
         """
-        piece = F.pmod(F.xxhash64(row_hash(rows), F.spark_partition_id()), F.col("_pieces"))
+        piece = (F.pmod(row_hash(rows), F.col("_pieces")) + F.spark_partition_id()) % F.col("_pieces")
         salt = F.when(F.col("_pieces").isNull(), 0).otherwise(piece.cast("int"))
         return self._with_pieces(rows).withColumn(SALT, salt).drop("_pieces")
 

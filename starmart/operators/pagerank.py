@@ -24,14 +24,17 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         "src", "dst", (damping * F.col("weight") / F.col("leaving")).alias("share")
     )
     nodes, shares = number_nodes(totals.select(F.col("src").alias("node")), shares)
-    node_count = max(nodes.count(), 1)
+    node_count = nodes.count()
+    if not node_count:
+        return nodes.select("node", F.lit(0.0).alias("score"))
 
-    arrived, base = nodes.select(F.col("id").alias("src"), F.lit(0.0).alias("arrived")), 1 / node_count
-    with resident_edges(shares, nodes) as graph:
+    # A loop that carries nothing gives every node a row in each iteration.
+    shares = shares.unionByName(nodes.selectExpr("id AS src", "id AS dst", "0D AS share"))
+    scores = nodes.select(F.col("id").alias("src"), F.lit(1 / node_count).alias("score"))
+    with resident_edges(shares, scores) as graph:
         for _ in range(iterations):
-            sent = F.col("share") * (F.coalesce("arrived", F.lit(0.0)) + base)
-            messages = graph.with_source(arrived, "left")
-            arrived = stash(messages.groupBy(F.col("dst").alias("src")).agg(F.sum(sent).alias("arrived")))
-            base = (1 - (arrived.agg(F.sum("arrived")).first()[0] or 0)) / node_count
-    scored = nodes.join(arrived.withColumnRenamed("src", "id"), "id", "left")
-    return scored.select("node", (F.coalesce("arrived", F.lit(0.0)) + base).alias("score"))
+            messages = graph.with_source(scores).selectExpr("dst AS src", "share * score AS score")
+            arrived = stash(messages.groupBy("src").agg(F.sum("score").alias("score")))
+            base = (1 - arrived.agg(F.sum("score")).first()[0]) / node_count
+            scores = arrived.withColumn("score", F.col("score") + base)
+    return nodes.join(scores.withColumnRenamed("src", "id"), "id").select("node", "score")

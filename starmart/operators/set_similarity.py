@@ -25,8 +25,13 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     candidates = stash(_candidates(members, sets, threshold))
 
     # The smaller set's remaining items are looked up in the larger one.
-    rest = skew_join(members.withColumnRenamed("owner", "small"), candidates, ["small"]).where("popularity > counted_to")
-    found = rest.join(members.selectExpr("owner AS large", "item"), ["large", "item"]).groupBy("small", "large").count()
+    found = (
+        skew_join(members.withColumnRenamed("owner", "small"), candidates, ["small"])
+        .where("popularity > counted_to")
+        .join(members.selectExpr("owner AS large", "item"), ["large", "item"])
+        .groupBy("small", "large")
+        .count()
+    )
     shared = F.col("seen") + F.coalesce("count", F.lit(0))
     pairs = candidates.join(found, ["small", "large"], "left").select(
         F.least("small", "large").alias("owner_a"),

@@ -8,9 +8,12 @@ from starmart.operators.frames import shuffle_partitions
 from starmart.operators.joins import HotKeys, skew_join
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import first_per_key
-from starmart.plans.plays import plays
-from starmart.plans.star import Star
-from starmart.warehouse.tables import DIM_ARTISTS, DIM_SONGS, STAGING_EVENTS
+from starmart.plans.dimensions import latest_users
+from starmart.plans.plays import match_plays, plays
+from starmart.plans.star import StagedStar
+from starmart.storage.scratch import stash
+from starmart.warehouse.rules import valid_rows
+from starmart.warehouse.tables import DIM_ARTISTS, DIM_SONGS, FACT_SONGPLAYS, STAGING_EVENTS
 
 # Spark pads file numbers to five digits, so beyond this many files name order is no longer number order.
 _MAX_ORDERED_FILES = 100_000
@@ -42,21 +45,27 @@ def deduplicated_events(events: DataFrame) -> DataFrame:
     return by_content.unionByName(by_item)
 
 
-def wide_songplays(star: Star, users: DataFrame) -> DataFrame:
+def wide_songplays(star: StagedStar) -> DataFrame:
     """Every fact exactly once, with user, song, artist and calendar attributes.
 
-    ``users`` must have one row per user. The song and artist dimensions are reduced to the smallest row per id,
-    and attributes are null where a dimension lacks the id.
+    A user's attributes are those of their latest play, and a song's or artist's those of its smallest dimension
+    row; they are null where there is none. Song and artist attributes are attached to the catalogue before the
+    match, so the plays go through two joins instead of four.
     """
-    songs = star.table(DIM_SONGS).select("song_id", "title", "duration")
-    lookups = {
-        "user_id": users.select("user_id", "gender", F.col("level").alias("current_level")),
-        "song_id": first_per_key(songs, ["song_id"], ["title", "duration"]),
-        "artist_id": star.table(DIM_ARTISTS).groupBy("artist_id").agg(F.min("artist_name").alias("artist_name")),
-    }
-    wide = facts = star.facts().drop("location", "user_agent")
-    for key, lookup in lookups.items():
-        joined = skew_join(wide, lookup, [key], "left", HotKeys(facts, [key]))
-        wide = joined.select(*wide.columns, *lookup.columns[1:])
+    songs = first_per_key(star.table(DIM_SONGS), ["song_id"], ["title", "duration"])
+    songs = songs.select("song_id", F.struct("title", "duration").alias("about_song"))
+    artists = star.table(DIM_ARTISTS).groupBy("artist_id").agg(F.min("artist_name").alias("credited_name"))
+    users = latest_users(star.events).select("user_id", "gender", F.col("level").alias("current_level"))
+
+    records = star.songs.select("title", "artist_name", "song_id", "artist_id")
+    for key, lookup in (("song_id", songs), ("artist_id", artists)):
+        records = skew_join(records, lookup, [key], "left", HotKeys(star.songs, [key]))
+    pairs = match_plays(star.events, stash(records), from_record=["about_song", "credited_name"])
+    facts = valid_rows(pairs, FACT_SONGPLAYS).drop("location", "user_agent")
     calendar = calendar_fields("start_time")
-    return wide.withColumns({name: calendar[name] for name in ("hour", "week", "weekday")})
+    return skew_join(facts, users, ["user_id"], "left", HotKeys(star.events, ["user_id"])).select(
+        *("start_time", "user_id", "level", "song_id", "artist_id", "session_id", "gender", "current_level"),
+        "about_song.*",
+        F.col("credited_name").alias("artist_name"),
+        *(calendar[name].alias(name) for name in ("hour", "week", "weekday")),
+    )

@@ -45,14 +45,14 @@ def _load_batch(warehouse: Warehouse, files: DataFrame, spec: PathSpec, run_no:
         return 0
     started = utc_now()
     lines = read_lines_of(warehouse.spark, [path for paths in segments for path in paths])
-    with parsed_once(warehouse, lines, spec) as judged:
-        counts = judged.groupBy("file_path").agg(F.count_if(F.col("outcome") == REJECTED).alias("rejected_count"))
+    with parsed_once(lines, spec) as parsed:
+        counts = parsed.groupBy("file_path").agg(F.count_if(F.col("outcome") == REJECTED).alias("rejected_count"))
         entries = files.join(counts, "file_path", "left").fillna({"rejected_count": 0})
         status = F.when(F.col("rejected_count") > 0, FAILED).otherwise(LOADED)
         entries = entries.withColumns({"run_no": F.lit(run_no), "status": status})
         warehouse.append(HANDLED_FILES, entries, batch, note={"run_no": run_no})
-        keep_errors(warehouse, judged, spec.table, started, batch)
+        keep_errors(warehouse, parsed, spec.table, started, batch)
         failed = warehouse.read(HANDLED_FILES, batch).where(F.col("status") == FAILED).select("file_path")
-        clean_rows = skew_join(accepted(judged), failed, ["file_path"], "left_anti")
+        clean_rows = skew_join(accepted(parsed), failed, ["file_path"], "left_anti")
         warehouse.append(TRACED_EVENTS, clean_rows, batch, OnViolation.TRUST)
     return len(segments)

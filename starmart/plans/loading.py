@@ -1,7 +1,7 @@
 """Loads raw JSON records into a staging table and keeps the ones that fail."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from starmart.functions.times import timestamp_literal
 from starmart.sources.files import with_line_numbers, with_read_order
 from starmart.sources.path_spec import PathSpec
-from starmart.sources.records import accepted, judge, rejected
-from starmart.storage.scratch import stash, temporary_folder
+from starmart.sources.records import accepted, parse_records, rejected
+from starmart.storage.scratch import stashed
 from starmart.warehouse.store import OnViolation, Warehouse
 from starmart.warehouse.tables import LOAD_ERRORS, Table
 
@@ -45,33 +45,31 @@ def load(
     Either way the rejected records are kept in the table of load errors.
     """
     started = utc_now()
-    with parsed_once(warehouse, records, spec) as judged:
-        rejected_count = rejected(judged).count()
+    with parsed_once(records, spec) as parsed:
+        rejected_count = rejected(parsed).count()
         if rejected_count:
-            keep_errors(warehouse, judged, spec.table, started)
+            keep_errors(warehouse, parsed, spec.table, started)
         if max_errors is not None and rejected_count > max_errors:
             return LoadResult(spec.table, FAILED, rejected_count)
         note = {**(note or {}), "rejected_count": rejected_count}
-        warehouse.append(spec.table, accepted(judged), batch, OnViolation.TRUST, note)
+        warehouse.append(spec.table, accepted(parsed), batch, OnViolation.TRUST, note)
     return LoadResult(spec.table, LOADED, rejected_count)
 
 
-@contextmanager
-def parsed_once(warehouse: Warehouse, records: DataFrame, spec: PathSpec) -> Iterator[DataFrame]:
-    """The judged records as a temporary Parquet table.
+def parsed_once(records: DataFrame, spec: PathSpec) -> AbstractContextManager[DataFrame]:
+    """The parsed records as a temporary Parquet table.
 
     Reading and parsing dominate a load, so they happen once. Rows, errors and counts then all come from this
     copy and agree with each other, even if source files change meanwhile.
     """
-    with temporary_folder(warehouse.spark, "parsed") as folder:
-        yield stash(judge(with_read_order(records), spec), folder)
+    return stashed(parse_records(with_read_order(records), spec))
 
 
 def keep_errors(
-    warehouse: Warehouse, judged: DataFrame, table: Table, started: datetime, batch: str | None = None
+    warehouse: Warehouse, parsed: DataFrame, table: Table, started: datetime, batch: str | None = None
 ) -> None:
     """Append one load error per failing column, or one for a record that is no JSON object at all."""
-    errors = with_line_numbers(rejected(judged), judged).select(
+    errors = with_line_numbers(rejected(parsed), parsed).select(
         F.lit(warehouse.folder(LOAD_ERRORS).next_number()).alias("load_id"),
         timestamp_literal(started).alias("starttime"),
         F.lit(table.name).alias("table_name"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName
 from starmart.functions.times import to_timestamp
-from starmart.operators.joins import HotKeys, skew_join
+from starmart.operators.joins import HotKeys, fits_broadcast, skew_join
 from starmart.warehouse.rules import valid_rows
 from starmart.warehouse.tables import FACT_SONGPLAYS
 
@@ -44,47 +44,51 @@ def catalogue_tracks(songs: DataFrame) -> DataFrame:
     return having(songs.withColumnsRenamed({"artist_name": "artist", "title": "song"}), *TRACK)
 
 
-def match_plays(events: DataFrame, songs: DataFrame, tolerance: float | None = None) -> DataFrame:
-    """One row per play and catalogue record of its track, in the fact table's columns but unchecked.
+def match_plays(
+    events: DataFrame, songs: DataFrame, from_event: Sequence[str] = (), from_record: Sequence[str] = ()
+) -> DataFrame:
+    """One row per play and catalogue record of its track: the fact's columns, unchecked, and any others named."""
+    played = plays(events, *TRACK).select(*TRACK, "ts", *_FROM_EVENT, *from_event)
+    records = catalogue_tracks(songs).select(*TRACK, *_FROM_RECORD, *from_record)
+    pairs = skew_join(_with_start_time(played), records, TRACK)
+    return pairs.select(*(field.name for field in FACT_SONGPLAYS.supplied_fields), *from_event, *from_record)
 
-    With a ``tolerance``, the played length must also differ from the song's duration by less than that many
-    seconds, and the difference is returned as ``length_gap``.
-    """
-    columns = [field.name for field in FACT_SONGPLAYS.supplied_fields]
-    if tolerance is None:
-        return skew_join(_event_side(events), _record_side(songs), TRACK).select(*columns)
-    pairs = skew_join(_event_side(events, "length"), _record_side(songs, "duration"), TRACK)
+
+def match_plays_by_length(events: DataFrame, songs: DataFrame, tolerance: float) -> DataFrame:
+    """The matches whose ``length_gap`` between played length and song duration is under ``tolerance`` seconds."""
+    pairs = match_plays(events, songs, from_event=["length"], from_record=["duration"])
     gap = F.abs(F.col("length") - F.col("duration").cast("double"))
-    return pairs.where(gap < tolerance).select(*columns, gap.alias("length_gap"))
+    return pairs.where(gap < tolerance).withColumn("length_gap", gap)
 
 
 def count_facts(
-    events: DataFrame,
-    songs: DataFrame,
-    by_play: Sequence[ColumnOrName] = (),
-    by_record: Sequence[ColumnOrName] = (),
+    events: DataFrame, songs: DataFrame, by_play: Sequence[ColumnOrName] = (), by_record: Sequence[str] = ()
 ) -> DataFrame:
     """The ``play_count`` that the fact table would give per group, without producing a single fact row.
 
-    ``by_play`` may use the fact's event columns and ``by_record`` any catalogue column. Each side is counted
+    ``by_play`` may use the fact's event columns and ``by_record`` any catalogue column. The sides are counted
     per track first and the counts are multiplied, so neither a hit song nor a much-repeated record swells the
     join.
     """
-    valid_plays = valid_rows(_event_side(events), FACT_SONGPLAYS)
+    valid_plays = valid_rows(plays(events, "ts", *TRACK), FACT_SONGPLAYS)
+    played = _with_start_time(valid_plays).select(*TRACK, *by_play)
     valid_records = valid_rows(catalogue_tracks(songs), FACT_SONGPLAYS)
-    play_counts = valid_plays.groupBy(*TRACK, *by_play).agg(F.count("*").alias("_plays"))
-    record_counts = valid_records.groupBy(*TRACK, *by_record).agg(F.count("*").alias("_records"))
-    if by_play:
-        matched = skew_join(play_counts, record_counts, TRACK, hot=HotKeys(valid_plays, TRACK))
-    else:
-        matched = play_counts.join(record_counts, TRACK)
-    groups = matched.drop(*TRACK, "_plays", "_records").columns
-    return matched.groupBy(*groups).agg(F.sum(F.col("_plays") * F.col("_records")).alias("play_count"))
+    records = valid_records.groupBy(*TRACK, *by_record).agg(F.count("*").alias("_records"))
 
-
-def _event_side(events: DataFrame, *extra: str) -> DataFrame:
-    return plays(events, *TRACK).select(*TRACK, to_timestamp("ts").alias("start_time"), *_FROM_EVENT, *extra)
+    # Counted per user or session, a hit song still has many rows; by anything else it has few.
+    stays_skewed = any(name in SESSION for name in played.columns)
+    if not by_record and (stays_skewed or fits_broadcast(records)):
+        # Each play meets at most one row, so counting first would only add a shuffle.
+        counted = played.withColumn("count", F.lit(1))
+    else:
+        counted = played.groupBy(*played.columns).count()
+    if stays_skewed:
+        matched = skew_join(counted, records, TRACK, hot=HotKeys(plays(events), TRACK))
+    else:
+        matched = counted.join(records, TRACK)
+    groups = [*played.columns[len(TRACK) :], *by_record]
+    return matched.groupBy(*groups).agg(F.sum(F.col("count") * F.col("_records")).alias("play_count"))
 
 
-def _record_side(songs: DataFrame, *extra: str) -> DataFrame:
-    return catalogue_tracks(songs).select(*TRACK, *_FROM_RECORD, *extra)
+def _with_start_time(events: DataFrame) -> DataFrame:
+    return events.withColumn("start_time", to_timestamp("ts")).drop("ts")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import epoch_ms, timestamp_literal
 from starmart.operators.joins import skew_join
-from starmart.operators.numbering import number_rows
+from starmart.operators.numbering import number_pinned_rows
 from starmart.plans.dimensions import artist_rows, song_rows, time_rows, user_rows
 from starmart.plans.plays import count_facts, match_plays
+from starmart.storage.scratch import pin
 from starmart.warehouse.rules import valid_rows
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.tables import (
@@ -120,7 +121,7 @@ class StagedStar(Star):
 
     def keyed_table(self, table: Table) -> DataFrame:
         rows = self.table(table)
-        return number_rows(rows, table.primary_key, [table.sort_key]) if table.surrogate_key else rows
+        return number_pinned_rows(pin(rows), table.primary_key) if table.surrogate_key else rows
 
     def play_counts(self, *columns: str, **periods: Column) -> DataFrame:
         by_record = [name for name in columns if name in STAGING_SONGS.columns]

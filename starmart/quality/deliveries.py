@@ -11,7 +11,7 @@ from starmart.operators.frames import literal_frame, union_all
 from starmart.plans.periods import TouchedDays
 from starmart.plans.plays import having
 from starmart.sources.path_spec import PathSpec, PathSpecError
-from starmart.sources.records import ACCEPTED, REJECTED, judge
+from starmart.sources.records import ACCEPTED, REJECTED, parse_records
 from starmart.storage.scratch import stash
 from starmart.warehouse.tables import STAGING_EVENTS, Table
 
@@ -36,7 +36,7 @@ def try_path_specs(records: DataFrame, table: Table, spec_texts: Mapping[str, st
         except PathSpecError:
             unusable.append((name, False, None, None, None))
             continue
-        trial = judge(records, spec).agg(
+        trial = parse_records(records, spec).agg(
             F.lit(name).alias("spec_name"),
             F.lit(True).alias("usable"),
             F.count_if(is_accepted).alias("accepted_count"),

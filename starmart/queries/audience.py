@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starmart.analytics import audience
 from starmart.analytics.sessions import summarise_sessions
 from starmart.plans.plays import is_play_page
-from starmart.queries.common import PLAYS_CTE, staged_events
+from starmart.queries.common import staged_events
+from starmart.queries.shared_sql import PLAYS_CTE
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

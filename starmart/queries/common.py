@@ -1,4 +1,4 @@
-"""What the queries share: ways to set up a scratch warehouse or a delivery, and SQL for common row sets."""
+"""What the queries share: ways to open a dataset, set up a scratch warehouse and restore a delivery."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from starmart.sources.dataset import Dataset
 from starmart.storage.paths import SharedPath
 from starmart.storage.scratch import scratch_folder
 from starmart.warehouse.store import Warehouse
-from starmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS, Field, Table
+from starmart.warehouse.tables import Table
 
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,109 +65,3 @@ def restored_sources(spark: SparkSession, data_dir: str) -> Sources:
     dataset = Dataset(spark, data_dir)
     spec = dataset.event_spec()
     return Sources(f"{restored_logs(dataset)}/", f"{restored_songs(dataset)}/", spec)
-
-
-EVENT_COLUMNS = ", ".join(STAGING_EVENTS.columns)
-SONG_COLUMNS = ", ".join(STAGING_SONGS.columns)
-
-PLAYS_CTE = """
-plays AS (
-    SELECT *, epoch_ms(ts::BIGINT) AS start_time FROM staging_events WHERE page = 'NextSong' AND user_id IS NOT NULL
-)"""
-
-
-def star_ctes(events: str = "staging_events", songs: str = "staging_songs") -> str:
-    """The star tables without surrogate keys, and the candidate rows they are chosen from."""
-    return f"""
-fact_candidates AS (
-    SELECT epoch_ms(e.ts::BIGINT) AS start_time, e.user_id, e.level, s.song_id, s.artist_id, e.session_id,
-           e.location, e.user_agent
-    FROM {events} e JOIN {songs} s ON s.title = e.song AND s.artist_name = e.artist
-    WHERE e.page = 'NextSong' AND e.user_id IS NOT NULL
-),
-facts AS (
-    FROM fact_candidates WHERE COLUMNS(*) IS NOT NULL AND strlen(location) <= 255 AND strlen(user_agent) <= 255
-),
-user_candidates AS (
-    SELECT DISTINCT user_id, first_name, last_name, gender, level
-    FROM {events} WHERE page = 'NextSong' AND user_id IS NOT NULL
-),
-users AS (FROM user_candidates WHERE COLUMNS(*) IS NOT NULL AND strlen(gender) <= 1),
-song_candidates AS (SELECT song_id, title, artist_id, year, duration FROM {songs} WHERE song_id IS NOT NULL),
-songs AS (FROM song_candidates WHERE COLUMNS(* EXCLUDE year) IS NOT NULL),
-artist_candidates AS (
-    SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude AS latitude,
-           artist_longitude AS longitude
-    FROM {songs} WHERE artist_id IS NOT NULL
-),
-artists AS (FROM artist_candidates WHERE artist_name IS NOT NULL AND coalesce(strlen(artist_location), 0) <= 255),
-times AS (
-    SELECT t AS start_time, hour(t)::INT AS hour, day(t)::INT AS day, week(t)::INT AS week,
-           month(t)::INT AS month, year(t)::INT AS year, dayofweek(t)::INT AS weekday
-    FROM (SELECT DISTINCT epoch_ms(ts::BIGINT) AS t FROM {events} WHERE ts IS NOT NULL)
-)"""
-
-
-STAR_CTES = star_ctes()
-
-
-def latest_users_sql(events: str) -> str:
-    """Each user's latest valid play among ``events``."""
-    return f"""
-    SELECT user_id, first_name, last_name, gender, level, ts AS last_ts
-    FROM {events}
-    WHERE page = 'NextSong' AND COLUMNS(['user_id', 'first_name', 'last_name', 'level']) IS NOT NULL
-      AND strlen(gender) <= 1
-    QUALIFY row_number() OVER (
-        PARTITION BY user_id ORDER BY ts DESC NULLS LAST, first_name, last_name, gender, level) = 1"""
-
-
-def judged_sql(table: Table, records: str) -> str:
-    """The non-blank ``records``, which bring ``raw_record`` and ``paths``, typed and with their ``errors``."""
-
-    def value(field: Field) -> str:
-        text = f"text_{field.name}"
-        if field.type == "string":
-            return text
-        digits = r"[+-]?\d+" if field.type.endswith("int") else r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-        usable = f"regexp_full_match({text}, '{digits}') AND isfinite(try_cast({text} AS DOUBLE))"
-        return f"CASE WHEN {usable} THEN try_cast({text} AS {field.type}) END"
-
-    def error(field: Field) -> str:
-        text = f"text_{field.name}"
-        fails = f"strlen({text}) > {field.width}" if field.width else f"{field.name} IS NULL AND {text} <> ''"
-        reason = "too_wide" if field.width else "bad_number"
-        return f"CASE WHEN {fails} THEN {{column_name: '{field.name}', raw_value: {text}, reason: '{reason}'}} END"
-
-    texts = (f"doc ->> paths[{i}] AS text_{name}" for i, name in enumerate(table.columns, start=1))
-    return f"""
-    SELECT *, CASE WHEN doc IS NULL THEN [{{column_name: NULL, raw_value: NULL, reason: 'malformed'}}]
-                   ELSE [e FOR e IN [{", ".join(map(error, table.fields))}] IF e IS NOT NULL] END AS errors
-    FROM (
-        SELECT *, {", ".join(f"{value(field)} AS {field.name}" for field in table.fields)}
-        FROM (
-            SELECT *, {", ".join(texts)}
-            FROM (
-                SELECT *, CASE WHEN json_type(try_cast(raw_record AS JSON)) = 'OBJECT' THEN raw_record END AS doc
-                FROM ({records}) WHERE regexp_matches(raw_record, '[^ \\t\\r\\n]')
-            )
-        )
-    )"""
-
-
-_LOG_RECORDS = """
-    SELECT file_path, line_no, modified_at, raw_line AS raw_record,
-           (SELECT try_cast(raw_text AS JSON) ->> '$.jsonpaths[*]' FROM path_specs
-            WHERE spec_name = 'events_current') AS paths
-    FROM log_lines"""
-
-_SONG_RECORDS = f"""
-    SELECT file_path, 1::BIGINT AS line_no, modified_at, raw_text AS raw_record,
-           {[f"$.{name}" for name in STAGING_SONGS.columns]} AS paths
-    FROM song_files"""
-
-DELIVERY_CTES = f"""
-judged_events AS ({judged_sql(STAGING_EVENTS, _LOG_RECORDS)}),
-judged_songs AS ({judged_sql(STAGING_SONGS, _SONG_RECORDS)}),
-delivered_events AS (FROM judged_events WHERE len(errors) = 0),
-delivered_songs AS (FROM judged_songs WHERE len(errors) = 0)"""

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.analytics import affinity
 from starmart.analytics.catalogue import artist_identities
 from starmart.analytics.sessions import flow_scores, transition_probabilities
-from starmart.queries.common import PLAYS_CTE, STAR_CTES, staged_events, staged_songs, staged_star
+from starmart.queries.common import staged_events, staged_songs, staged_star
+from starmart.queries.shared_sql import PLAYS_CTE, STAR_CTES
 
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics import catalogue, charts, timeline
-from starmart.queries.common import PLAYS_CTE, STAR_CTES, staged_events, staged_songs, staged_star
+from starmart.queries.common import staged_events, staged_songs, staged_star
+from starmart.queries.shared_sql import PLAYS_CTE, STAR_CTES
 
 TITLE_PATTERNS = ("Night%", "%(Live)", "%River%Of%", "Track __")
 

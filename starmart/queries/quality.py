@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.frames import labelled, union_all
 from starmart.quality.matching import ambiguous_tracks, reconcile_events, suggest_songs, unmatched_tracks
 from starmart.quality.profiles import column_profile, key_skew
-from starmart.queries.common import PLAYS_CTE, STAR_CTES, staged_events, staged_songs, staged_star
+from starmart.queries.common import staged_events, staged_songs, staged_star
+from starmart.queries.shared_sql import PLAYS_CTE, STAR_CTES
 from starmart.sources.dataset import Dataset
 from starmart.warehouse.tables import DIM_SONGS, FACT_SONGPLAYS, STAGING_TABLES
 

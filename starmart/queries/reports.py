@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.frames import literal_frame
 from starmart.plans import reports
-from starmart.queries.common import STAR_CTES, filled_warehouse, staged_star
+from starmart.queries.common import filled_warehouse, staged_star
+from starmart.queries.shared_sql import STAR_CTES
 from starmart.warehouse.tables import STAR_TABLES
 
 

@@ -9,23 +9,18 @@ from starmart.operators.frames import labelled, union_all
 from starmart.plans import etl
 from starmart.plans.dimensions import canonical_artists, latest_users
 from starmart.plans.exports import deduplicated_events, user_history, wide_songplays
-from starmart.plans.plays import match_plays
+from starmart.plans.plays import match_plays_by_length
 from starmart.plans.star import StagedStar
 from starmart.queries.common import (
-    DELIVERY_CTES,
-    EVENT_COLUMNS,
-    PLAYS_CTE,
-    STAR_CTES,
     filled_warehouse,
-    latest_users_sql,
     restored_sources,
     scratch_warehouse,
     staged_events,
     staged_songs,
     staged_star,
-    star_ctes,
     table_figures,
 )
+from starmart.queries.shared_sql import DELIVERY_CTES, EVENT_COLUMNS, PLAYS_CTE, STAR_CTES, latest_users_sql, star_ctes
 from starmart.storage.batches import Batch, BatchFolder
 from starmart.storage.paths import SharedPath
 from starmart.storage.scratch import stash
@@ -46,7 +41,7 @@ from starmart.warehouse.tables import (
     Table,
 )
 
-# The column by which a load's outcome is judged in each table.
+# The column by which a load's outcome is parsed in each table.
 _BUSINESS_KEYS = {
     STAGING_EVENTS: "user_id",
     STAGING_SONGS: "song_id",
@@ -134,7 +129,7 @@ FROM counted GROUP BY artist_id"""
 
 def join_duration_tolerance(spark: SparkSession, data_dir: str, tolerance: float = 2.0) -> DataFrame:
     """Plays matched to the catalogue only where the played length agrees with the song's duration."""
-    pairs = match_plays(staged_events(spark, data_dir), staged_songs(spark, data_dir), tolerance)
+    pairs = match_plays_by_length(staged_events(spark, data_dir), staged_songs(spark, data_dir), tolerance)
     return pairs.select("start_time", "user_id", "session_id", "song_id", "artist_id", "length_gap")
 
 
@@ -197,10 +192,10 @@ UNION ALL
 SELECT 'fact_songplays', count(*), (SELECT count(*) FROM fact_candidates) - count(*), count(DISTINCT user_id)
 FROM facts
 UNION ALL
-SELECT 'staging_events', count(*), (SELECT count(*) FROM judged_events) - count(*), count(DISTINCT user_id)
+SELECT 'staging_events', count(*), (SELECT count(*) FROM parsed_events) - count(*), count(DISTINCT user_id)
 FROM delivered_events
 UNION ALL
-SELECT 'staging_songs', count(*), (SELECT count(*) FROM judged_songs) - count(*), count(DISTINCT song_id)
+SELECT 'staging_songs', count(*), (SELECT count(*) FROM parsed_songs) - count(*), count(DISTINCT song_id)
 FROM delivered_songs"""
 
 
@@ -281,8 +276,7 @@ FROM ({RUN_ETL_SQL})"""
 
 def songplays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return one flat table of plays with user, song, artist and calendar attributes."""
-    star = staged_star(spark, data_dir)
-    return stash(wide_songplays(star, latest_users(star.events)))
+    return stash(wide_songplays(staged_star(spark, data_dir)))
 
 
 SONGPLAYS_WIDE_SQL = f"""

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.queries.common import DELIVERY_CTES, PLAYS_CTE, scratch_warehouse, staged_events, staged_songs, star_ctes
+from starmart.queries.common import scratch_warehouse, staged_events, staged_songs
+from starmart.queries.shared_sql import DELIVERY_CTES, PLAYS_CTE, star_ctes
 from starmart.sources.dataset import Dataset
 from starmart.sources.files import relative_path
 from starmart.storage.scratch import scratch_folder
@@ -26,7 +27,7 @@ WITH {DELIVERY_CTES}
 SELECT file_path, count(*) FILTER (good) AS loaded_count, count(*) FILTER (NOT good) AS rejected_count,
        count(DISTINCT user_id) FILTER (good) AS user_count, min(ts) FILTER (good) AS min_ts,
        max(ts) FILTER (good) AS max_ts
-FROM (SELECT *, len(errors) = 0 AS good FROM judged_events)
+FROM (SELECT *, len(errors) = 0 AS good FROM parsed_events)
 GROUP BY ALL"""
 
 

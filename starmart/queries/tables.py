@@ -10,24 +10,11 @@ from starmart.plans.etl import Run
 from starmart.plans.plays import SESSION, having
 from starmart.quality.keys import audit_keys
 from starmart.quality.stored_layout import measure_layout
-from starmart.queries.common import (
-    STAR_CTES,
-    filled_warehouse,
-    scratch_warehouse,
-    staged_events,
-    staged_star,
-)
+from starmart.queries.common import filled_warehouse, scratch_warehouse, staged_events, staged_star
+from starmart.queries.shared_sql import STAR_CTES
 from starmart.warehouse.rules import RuleViolation, rules_beyond_staging
 from starmart.warehouse.store import OnViolation, Warehouse
-from starmart.warehouse.tables import (
-    DIM_ARTISTS,
-    DIM_SONGS,
-    DIM_USERS,
-    FACT_SONGPLAYS,
-    STAGING_TABLES,
-    TABLES,
-    Table,
-)
+from starmart.warehouse.tables import DIM_ARTISTS, DIM_SONGS, DIM_USERS, FACT_SONGPLAYS, STAGING_TABLES, TABLES, Table
 
 _COLUMN_LISTS_CTE = """
 column_lists(table_name, names) AS (

@@ -12,6 +12,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a skewed join partition even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative and streaming jobs repeat more than the default 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Keep per-user streaming state off the heap, and save only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.sources.path_spec import PathSpec, PathSpecError
-from starmart.sources.records import accepted, judge
+from starmart.sources.records import accepted, parse_records
 from starmart.warehouse.tables import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
 
 CURRENT_EVENT_SPEC = "events_current"
@@ -56,8 +56,8 @@ class Dataset:
 
     def delivered_events(self) -> DataFrame:
         """The log lines that a load would accept, typed, with the file they came in."""
-        return accepted(judge(self.log_records(), self.event_spec()))
+        return accepted(parse_records(self.log_records(), self.event_spec()))
 
     def delivered_songs(self) -> DataFrame:
         """The song files that a load would accept, typed, with their path and delivery time."""
-        return accepted(judge(self.song_records(), PathSpec.by_name(STAGING_SONGS)))
+        return accepted(parse_records(self.song_records(), PathSpec.by_name(STAGING_SONGS)))

@@ -7,13 +7,14 @@ as the one file ``<name>``. Spark skips names that start with ``_`` or ``.``.
 
 import re
 from collections.abc import Sequence
+from itertools import islice
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_blank
-from starmart.operators.frames import literal_frame
+from starmart.operators.frames import estimated_bytes, literal_frame
 from starmart.storage.paths import SharedPath
 
 SEGMENT_FORMAT = "%s.segment-%06d"
@@ -21,6 +22,7 @@ SEGMENT_FORMAT = "%s.segment-%06d"
 _SEGMENT_SUFFIX = r"\.segment-([0-9]+)$"
 _LINE_SCHEMA = "file_path string, segment int, split_start bigint, raw_record string"
 _SPLIT = ["file_path", "segment", "split_start"]
+_DOCUMENT_BYTES_PER_TASK = 512 << 10
 
 
 def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
@@ -36,7 +38,7 @@ def read_lines_of(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 def stream_lines(spark: SparkSession, prefix: str, max_files_per_batch: int = 100_000) -> DataFrame:
     """Like ``read_lines``, as a stream of the files that appear under ``prefix``."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    return _lines(reader.text(_escape(prefix) + "*", recursiveFileLookup=True))
+    return _lines(reader.text(_glob(prefix), recursiveFileLookup=True))
 
 
 def read_documents(spark: SparkSession, prefix: str) -> DataFrame:
@@ -44,11 +46,11 @@ def read_documents(spark: SparkSession, prefix: str) -> DataFrame:
     patterns = _patterns(spark, prefix)
     if not patterns:
         return literal_frame(spark, [], "file_path string, line_no bigint, raw_record string")
-    return spark.read.text(patterns, wholetext=True, recursiveFileLookup=True).select(
-        _stored_path().alias("file_path"),
-        F.lit(1).cast("long").alias("line_no"),
-        F.col("value").alias("raw_record"),
-    )
+    texts = spark.read.text(patterns, wholetext=True, recursiveFileLookup=True)
+    # Spark would give a task only a few dozen of these tiny files, and spend its time starting tasks.
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(texts) // _DOCUMENT_BYTES_PER_TASK)
+    documents = _with_paths(texts).selectExpr("stored_path AS file_path", "1L AS line_no", "value AS raw_record")
+    return documents.coalesce(tasks)
 
 
 def list_files(spark: SparkSession, prefix: str) -> DataFrame:
@@ -57,7 +59,7 @@ def list_files(spark: SparkSession, prefix: str) -> DataFrame:
     if not patterns:
         return literal_frame(spark, [], "file_path string, stored_path string")
     files = spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True)
-    return files.select(_whole_file_path().alias("file_path"), _stored_path().alias("stored_path"))
+    return _with_paths(files).select("file_path", "stored_path")
 
 
 def with_read_order(records: DataFrame) -> DataFrame:
@@ -100,10 +102,14 @@ def _escape(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _glob(prefix: str) -> str:
+    return _escape(prefix) + ("" if prefix.endswith("/") else "*")
+
+
 def _patterns(spark: SparkSession, prefix: str) -> list[str]:
-    """The glob for a prefix, or nothing if it matches no file, which Spark would treat as an error."""
-    pattern = _escape(prefix) + "*"
-    return [pattern] if SharedPath(spark, pattern).matches_anything() else []
+    """What to have Spark read for a prefix: nothing if no file matches, which Spark would treat as an error."""
+    found = list(islice(SharedPath(spark, _glob(prefix)).matches(), 2))
+    return [_glob(prefix)] if len(found) > 1 else [_escape(path) for path in found]
 
 
 def _read_lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
@@ -113,19 +119,23 @@ def _read_lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
 
 
 def _lines(text: DataFrame) -> DataFrame:
-    segment = F.regexp_extract("_metadata.file_name", _SEGMENT_SUFFIX, 1).try_cast("int")
-    return text.select(
-        _whole_file_path().alias("file_path"),
-        F.coalesce(segment, F.lit(0)).alias("segment"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("raw_record"),
+    return _with_paths(text).selectExpr(
+        "file_path", "segment", "_metadata.file_block_start AS split_start", "value AS raw_record"
     )
 
 
-def _stored_path() -> Column:
-    """Spark reports a percent-encoded URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+def _with_paths(rows: DataFrame) -> DataFrame:
+    """Add the ``stored_path`` of each row's file, split into ``file_path`` and ``segment``.
 
-
-def _whole_file_path() -> Column:
-    return F.regexp_replace(_stored_path(), _SEGMENT_SUFFIX, "")
+    This runs for every line, so decoding and pattern matching sit behind cheap tests that most paths fail.
+    """
+    # Spark reports a percent-encoded URI, in which a plus sign stands for itself.
+    uri, stored = F.col("_metadata.file_path"), F.col("stored_path")
+    decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    is_segment = stored.contains(".segment-") & stored.rlike(_SEGMENT_SUFFIX)
+    return rows.withColumn("stored_path", decoded).withColumns(
+        {
+            "file_path": F.when(is_segment, F.regexp_replace(stored, _SEGMENT_SUFFIX, "")).otherwise(stored),
+            "segment": F.when(is_segment, F.regexp_extract(stored, _SEGMENT_SUFFIX, 1).cast("int")).otherwise(0),
+        }
+    )

@@ -28,7 +28,7 @@ _NUMBER = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]{1,4})?$"
 _JAVA_EXPONENT_FORM = "^-?[0-9][.][0-9]+E-?[0-9]+$"
 
 
-def judge(records: DataFrame, spec: PathSpec) -> DataFrame:
+def parse_records(records: DataFrame, spec: PathSpec) -> DataFrame:
     """Parse ``raw_record`` once and add the table's columns, an ``outcome`` and a list of ``errors``.
 
     The outcome is ``ACCEPTED``, ``REJECTED`` or ``BLANK``. Only rejected records have errors and keep their
@@ -36,26 +36,28 @@ def judge(records: DataFrame, spec: PathSpec) -> DataFrame:
     """
     fields = spec.table.fields
     converted = _extract_text(records, spec).selectExpr("*", *(f"{_convert(f)} AS {f.name}" for f in fields))
-    failed = F.expr(" OR ".join(["_malformed", *map(_fails, fields)]))
-    outcome = F.when(~failed, ACCEPTED).when(is_blank("raw_record"), BLANK).otherwise(REJECTED)
-    rejected = F.col("outcome") == REJECTED
-    return converted.withColumn("outcome", outcome).select(
+    verdict = f"""
+        CASE WHEN _blank THEN named_struct('outcome', '{BLANK}', 'errors', NULL)
+             WHEN _malformed OR {" OR ".join(map(_fails, fields))}
+                 THEN named_struct('outcome', '{REJECTED}', 'errors', {_errors(fields)})
+             ELSE named_struct('outcome', '{ACCEPTED}', 'errors', NULL) END"""
+    return converted.select("*", _unpacked_once(F.expr(verdict))).select(
         *(name for name in records.columns if name != "raw_record"),
         *spec.table.columns,
         "outcome",
-        F.when(rejected, _errors(fields)).alias("errors"),
-        F.when(rejected, F.col("raw_record")).alias("raw_record"),
+        "errors",
+        F.when(F.col("outcome") == REJECTED, F.col("raw_record")).alias("raw_record"),
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(parsed: DataFrame) -> DataFrame:
     """The records that fit the table."""
-    return judged.where(F.col("outcome") == ACCEPTED).drop("outcome", "errors", "raw_record")
+    return parsed.where(F.col("outcome") == ACCEPTED).drop("outcome", "errors", "raw_record")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(parsed: DataFrame) -> DataFrame:
     """The records that do not fit the table."""
-    return judged.where(F.col("outcome") == REJECTED)
+    return parsed.where(F.col("outcome") == REJECTED)
 
 
 def _extract_text(records: DataFrame, spec: PathSpec) -> DataFrame:
@@ -77,19 +79,22 @@ def _extract_text(records: DataFrame, spec: PathSpec) -> DataFrame:
             return value
         # A large or tiny fraction comes back as 1.5E12. That is rare enough to parse the record again.
         plain = f"coalesce(try_variant_get(try_parse_json(raw_record), '$.{key}', 'string'), {value})"
-        suspect = f"contains(left({value}, 3), '.') AND {value} RLIKE '{_JAVA_EXPONENT_FORM}'"
-        return f"IF({suspect}, {plain}, {value})"
+        return f"IF({value} RLIKE '{_JAVA_EXPONENT_FORM}', {plain}, {value})"
 
-    # Behind a generator the parser runs once; otherwise later filters would each inline a copy of it.
-    parsed = records.select("*", F.explode(F.array(F.from_json("raw_record", schema, _STRICT_JSON))).alias("_json"))
-    values = parsed.select("*", F.inline(F.array("_json")).alias(*slots.values(), "_unreadable"))
-    return values.selectExpr(
+    values = _unpacked_once(F.from_json("raw_record", schema, _STRICT_JSON)).alias(*slots.values(), "_unreadable")
+    return records.select("*", values).select(
         *records.columns,
-        "_json IS NULL OR _unreadable IS NOT NULL AS _malformed",
-        *(f"{text(field, *steps)} AS {_text(field)}" for field, steps in routes),
+        is_blank("raw_record").alias("_blank"),
+        F.isnotnull("_unreadable").alias("_malformed"),
+        *(F.expr(f"{text(field, *steps)} AS {_text(field)}") for field, steps in routes),
     )
 
 
+def _unpacked_once(struct: Column) -> Column:
+    """The fields of a costly struct. Without the generator, each later filter would inline a copy of it."""
+    return F.inline(F.array(struct))
+
+
 def _text(field: Field) -> str:
     return f"_text_{field.name}"
 
@@ -112,7 +117,7 @@ def _fails(field: Field) -> str:
     return f"coalesce(octet_length({field.name}) > {field.width}, false)" if field.width else "false"
 
 
-def _errors(fields: tuple[Field, ...]) -> Column:
+def _errors(fields: tuple[Field, ...]) -> str:
     def error(column: str, value: str, reason: str) -> str:
         return f"named_struct('column_name', {column}, 'raw_value', {value}, 'reason', '{reason}')"
 
@@ -121,4 +126,4 @@ def _errors(fields: tuple[Field, ...]) -> Column:
         return f"IF({_fails(field)}, {error(repr(field.name), _text(field), reason)}, NULL)"
 
     malformed = error("string(NULL)", "string(NULL)", "malformed")
-    return F.expr(f"IF(_malformed, array({malformed}), array_compact(array({', '.join(map(column_error, fields))})))")
+    return f"IF(_malformed, array({malformed}), array_compact(array({', '.join(map(column_error, fields))})))"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -42,9 +43,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def matches_anything(self) -> bool:
-        """Whether the location, read as a glob pattern, names at least one file or folder."""
-        return bool(self._fs.globStatus(self._path))
+    def matches(self) -> Iterator[str]:
+        """The files and folders that the location names when it is read as a glob pattern."""
+        return (status.getPath().toString() for status in self._fs.globStatus(self._path) or ())
 
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""

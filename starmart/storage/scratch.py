@@ -34,28 +34,34 @@ def scratch_folder(spark: SparkSession, label: str) -> SharedPath:
     return folder
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[SharedPath]:
-    """A new folder that is removed when the block ends."""
-    folder = checkpoint_root(spark).own_folder(f"starmart-{label}")
-    try:
-        yield folder
-    finally:
-        folder.remove()
-
-
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and freeze its partitions and their row order in a reliable checkpoint."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
-    """Compute ``rows`` once into Parquet files and read them back.
+def stash(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet files that last as long as the application, and read them back.
 
     Unlike ``pin`` this forgets the partitions, but later steps read only the columns they need and Spark
     knows the true size when it picks a join strategy.
     """
-    target = (folder or scratch_folder(rows.sparkSession, "stash")).own_folder("rows")
-    rows.write.parquet(str(target))
-    return target.spark.read.schema(rows.schema).parquet(str(target))
+    folder = checkpoint_root(rows.sparkSession).own_folder("starmart-stash")
+    stored = _write_and_read(rows, folder)
+    folder.remove_at_exit()
+    return stored
+
+
+@contextmanager
+def stashed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stash``, but the files are removed when the block ends."""
+    folder = checkpoint_root(rows.sparkSession).own_folder("starmart-stash")
+    try:
+        yield _write_and_read(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _write_and_read(rows: DataFrame, folder: SharedPath) -> DataFrame:
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

@@ -23,9 +23,9 @@ class LogIngest(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         started = utc_now()
-        with parsed_once(self.warehouse, rows, self.spec) as judged:
-            keep_errors(self.warehouse, judged, self.spec.table, started, batch)
-            self.warehouse.append(TRACED_EVENTS, accepted(judged), batch, OnViolation.TRUST)
+        with parsed_once(rows, self.spec) as parsed:
+            keep_errors(self.warehouse, parsed, self.spec.table, started, batch)
+            self.warehouse.append(TRACED_EVENTS, accepted(parsed), batch, OnViolation.TRUST)
 
     def file_report(self) -> DataFrame:
         """What was written for each source file: rows, rejected lines, users and the span of event times."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import MINUTE_MS, time_slot, to_timestamp
 from starmart.plans.plays import having, is_play_page, plays
-from starmart.storage.scratch import stash, temporary_folder
+from starmart.storage.scratch import stashed
 from starmart.storage.updatable import KeyedTable
 from starmart.streaming.jobs import StreamJob
 from starmart.warehouse.store import Warehouse
@@ -62,11 +62,10 @@ class ListeningSessions(StreamJob):
         return plays(stream, "ts").select("user_id", F.col("ts").cast("long"))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        spans = rows.groupBy("user_id", time_slot("ts", self.gap_ms).alias("slot")).agg(
+        slots = rows.groupBy("user_id", time_slot("ts", self.gap_ms).alias("slot")).agg(
             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("play_count")
         )
-        with temporary_folder(self.warehouse.spark, "spans") as folder:
-            spans = stash(spans.drop("slot"), folder)
+        with stashed(slots.drop("slot")) as spans:
             earliest = spans.agg(F.min("first_ts")).first()[0]
             if earliest is None:
                 return

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from starmart.queries import estimates
-from starmart.queries.common import PLAYS_CTE
+from starmart.queries.shared_sql import PLAYS_CTE
 from tests.awkward_data import awkward_tables
 from tests.builders import event, events_frame, write_dataset
 from tests.comparing import run_sql, tuples

@@ -19,11 +19,19 @@ def numbered_lines(root: SharedPath):
 
 @pytest.mark.parametrize(
     ("prefix", "expected"),
-    [("logs", "abcd"), ("logs/", "abc"), ("logs/03/day-2", "ab"), ("logs/03/day-21.json", "a"), ("LOGS", ""), ("l*", "")],
+    [
+        ("logs", "abcd"),
+        ("logs/", "abc"),
+        ("logs/03/day-2", "ab"),
+        ("logs/03/day-21.json", "a"),
+        ("LOGS", ""),
+        ("l*", ""),
+        ("missing/", ""),
+    ],
 )
 def test_a_prefix_is_plain_text_that_may_end_inside_a_name(spark, tmp_path, prefix, expected):
     files = {"logs/03/day-21.json": "a", "logs/03/day-2/x/y.json": "b", "logs/03/day-3.json": "c", "logs2/z": "d"}
-    lines = read_lines(spark, write_files(tmp_path, files) + prefix)
+    lines = read_lines(spark, write_files(tmp_path, files | {"logs/_temporary/half.json": "e"}) + prefix)
     assert sorted(row.raw_record for row in lines.collect()) == list(expected)
 
 

@@ -10,8 +10,8 @@ from starmart.analytics.sessions import flow_scores
 from starmart.operators.communities import find_communities
 from starmart.operators.components import connected_components
 from starmart.operators.frames import literal_frame
-from starmart.queries.common import PLAYS_CTE
 from starmart.queries.connections import artist_communities
+from starmart.queries.shared_sql import PLAYS_CTE
 from tests.awkward_data import awkward_tables
 from tests.builders import event, events_frame
 from tests.comparing import assert_same_rows, run_sql, tuples
@@ -81,8 +81,7 @@ def test_artist_communities_have_true_degrees_and_good_modularity(spark, data_ro
         members[community[artist]].append(artist)
     inner = sum(weight for a, b, weight in links if community[a] == community[b])
     modularity = inner / degrees.total() - sum((volume / degrees.total()) ** 2 for volume in volumes.values())
-    print("modularity", modularity, len(members))
 
     assert {row.artist: row.degree for row in rows} == degrees
     assert all(name == min(artists) for name, artists in members.items())
-    assert modularity >= 0.3
+    assert modularity >= 0.45

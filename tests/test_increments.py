@@ -52,7 +52,8 @@ def test_a_stopped_file_load_is_completed_even_if_more_files_arrive(warehouse, t
 
 def test_late_events_do_not_overwrite_users_and_a_stopped_merge_changes_nothing(spark, warehouse):
     users = merges.current_users(warehouse)
-    merges.merge_users(users, events_frame(spark, [event(user_id=user, ts=ts) for user, ts in [(1, 5), (2, 5), (3, None)]]))
+    stored = [(1, 5), (2, 5), (3, None)]
+    merges.merge_users(users, events_frame(spark, [event(user_id=user, ts=ts) for user, ts in stored]))
     before = tuples(users.read())
     sent = [(1, 5), (2, 6), (3, 1), (4, None)]
     delivery = events_frame(spark, [event(user_id=user, ts=ts, level="paid") for user, ts in sent])
@@ -61,7 +62,8 @@ def test_late_events_do_not_overwrite_users_and_a_stopped_merge_changes_nothing(
         merges.merge_users(users, delivery)
     assert_same_rows(users.read(), before)
 
-    assert_same_rows(merges.merge_users(users, delivery), [(1, "kept"), (2, "updated"), (3, "updated"), (4, "inserted")])
+    actions = merges.merge_users(users, delivery)
+    assert_same_rows(actions, [(1, "kept"), (2, "updated"), (3, "updated"), (4, "inserted")])
     assert {row.action for row in merges.merge_users(users, delivery).collect()} == {"kept"}
     assert_same_rows(users.read().select("user_id", "level"), [(1, "free"), (2, "paid"), (3, "paid"), (4, "paid")])
 
@@ -104,7 +106,8 @@ def test_a_backfill_recovers_each_waiting_play_once(spark, warehouse):
     for batch in ("monday", "tuesday"):
         increments.backfill_late_songs(warehouse, staged.events, delivery, batch)
 
-    assert_same_rows(warehouse.read(FACT_SONGPLAYS).select("songplay_id", "song_id"), [(0, "SO1"), (1, "SO2"), (2, "SO2")])
+    facts = warehouse.read(FACT_SONGPLAYS).select("songplay_id", "song_id")
+    assert_same_rows(facts, [(0, "SO1"), (1, "SO2"), (2, "SO2")])
 
 
 def test_a_refresh_rewrites_only_the_dates_of_the_delivery(spark, warehouse):

@@ -8,13 +8,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.analytics.sessions import track_successions
+from starmart.analytics.sessions import successions
 from starmart.functions.times import DAY_MS, epoch_ms
 from starmart.models.embeddings import nearest_tracks, track_vectors
 from starmart.models.propensity import churn_scores
 from starmart.models.release_years import estimate_years
 from starmart.queries import predictions
-from starmart.queries.common import PLAYS_CTE, staged_events
+from starmart.queries.common import staged_events
+from starmart.queries.shared_sql import PLAYS_CTE
 from tests.awkward_data import awkward_tables
 from tests.builders import event, events_frame, song, songs_frame, write_dataset
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql, tuples
@@ -129,7 +130,8 @@ def test_with_too_little_history_all_users_get_one_score(spark):
     ],
 )
 def test_events_after_the_cutoff_do_not_change_predictions(spark, small, tmp_path, query, cutoff, hindsight):
-    staged_events(spark, small).where(F.col("ts") < epoch_ms(cutoff)).write.parquet(str(tmp_path / "staging_events.parquet"))
+    past = staged_events(spark, small).where(F.col("ts") < epoch_ms(cutoff))
+    past.write.parquet(str(tmp_path / "staging_events.parquet"))
     assert_same_rows(query(spark, str(tmp_path)).drop(*hindsight), tuples(query(spark, small).drop(*hindsight)))
 
 
@@ -160,7 +162,7 @@ def test_segments_are_tight_and_users_are_nearest_to_their_own(request, spark, d
 
 def test_segments_describe_users_by_their_true_shares(spark, awkward):
     names = ["night", "morning", "afternoon", "evening"]
-    shares = ", ".join(f"avg((hour(start_time) // 6 = {index})::INT) AS {name}_share" for index, name in enumerate(names))
+    shares = ", ".join(f"avg((hour(start_time) // 6 = {i})::INT) AS {name}_share" for i, name in enumerate(names))
     sql = f"WITH {PLAYS_CTE} SELECT user_id, {shares} FROM plays WHERE ts IS NOT NULL GROUP BY ALL"
     assert_matches_sql(predictions.listener_segments(spark, awkward).drop("segment"), awkward, sql)
 
@@ -169,7 +171,8 @@ def test_estimated_years_beat_the_overall_mean(spark, small):
     songs = predictions.estimate_release_year(spark, small).toPandas()
     held_out, mean_year = songs[songs.held_out], songs[~songs.held_out].known_year.mean()
     assert songs.estimated_year.notna().all()
-    assert (held_out.estimated_year - held_out.known_year).abs().mean() <= 0.5 * (mean_year - held_out.known_year).abs().mean()
+    error = (held_out.estimated_year - held_out.known_year).abs().mean()
+    assert error <= 0.5 * (mean_year - held_out.known_year).abs().mean()
 
 
 def test_held_out_years_are_not_learned_from(spark):
@@ -184,7 +187,7 @@ def test_held_out_years_are_not_learned_from(spark):
 def test_vectors_put_later_successors_closer_than_equally_popular_tracks(spark, small):
     events = staged_events(spark, small)
     vectors = {row[:2]: np.array(row.vector) for row in track_vectors(events.where(f"ts < {CUTOFF_MS}")).collect()}
-    later = sorted(track_successions(events.where(f"ts >= {CUTOFF_MS}")).where("src != dst").collect())
+    later = sorted(successions(events.where(f"ts >= {CUTOFF_MS}")).where("src != dst").collect())
     pairs = np.array([(vectors[row.src], vectors[row.dst]) for row in later if {row.src, row.dst} <= vectors.keys()])
     first, following = pairs[:, 0], pairs[:, 1]
     unrelated = np.random.default_rng(0).permutation(following)

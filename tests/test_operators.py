@@ -11,6 +11,7 @@ from starmart.operators.joins import SALT, HotKeys, new_rows, skew_join
 from starmart.operators.numbering import number_rows, sort_across_partitions
 from starmart.operators.ranking import first_per_key, most_frequent, top_k_per_group
 from starmart.operators.sequences import with_next, with_position, with_previous
+from starmart.storage.scratch import pin
 from tests.comparing import assert_same_rows, physical_plan, tuples
 
 
@@ -39,6 +40,12 @@ def test_salting_splits_even_identical_rows(lopsided):
     assert pieces.agg(F.max("count")).first()[0] <= 30_000 / 8
 
 
+def test_a_retried_task_salts_alike_even_if_its_rows_come_in_another_order(lopsided):
+    hot = HotKeys(lopsided, ["k"])
+    reordered = pin(lopsided.sortWithinPartitions(F.rand(1)))
+    assert Counter(tuples(hot.scatter(reordered))) == Counter(tuples(hot.scatter(lopsided)))
+
+
 def test_joins_that_keep_unmatched_right_rows_are_refused(lopsided):
     with pytest.raises(ValueError, match="full"):
         skew_join(lopsided, lopsided, ["k"], "full")
@@ -83,7 +90,7 @@ def test_bucketed_windows_equal_plain_ones(spark):
 
 
 def test_the_first_row_has_nulls_last_and_the_most_frequent_value_ties_low(spark):
-    rows = literal_frame(spark, [(1, None), (1, "b"), (1, "b"), (1, "c"), (1, "c"), (1, "a"), (2, None)], "k int, v string")
+    rows = literal_frame(spark, [(1, None), *((1, value) for value in "bbcca"), (2, None)], "k int, v string")
     assert_same_rows(first_per_key(rows, ["k"], ["v"]), [(1, "a"), (2, None)])
     assert_same_rows(most_frequent(rows, ["k"], ["v"]), [(1, "b", 4), (2, None, 1)])
 

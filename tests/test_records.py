@@ -7,7 +7,7 @@ import pytest
 
 from starmart.operators.frames import literal_frame
 from starmart.sources.path_spec import DEFAULT_EVENT_SPEC, PathSpec, PathSpecError
-from starmart.sources.records import ACCEPTED, BLANK, REJECTED, accepted, judge
+from starmart.sources.records import ACCEPTED, BLANK, REJECTED, accepted, parse_records
 from starmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS
 from tests.builders import event, log_line
 from tests.comparing import physical_plan
@@ -46,52 +46,52 @@ BAD_VALUES = [
 NOT_OBJECTS = ["text", '{"a": 1', "[{}]", "null", "7", '"x"', "{'a': 1}", '{"a": 1,}', '{"a": NaN}', '{"a": [}']
 
 
-def judged(spark, texts, spec=DEFAULT_EVENT_SPEC):
-    return judge(literal_frame(spark, [(text,) for text in texts], "raw_record string"), spec).collect()
+def parsed(spark, texts, spec=DEFAULT_EVENT_SPEC):
+    return parse_records(literal_frame(spark, [(text,) for text in texts], "raw_record string"), spec).collect()
 
 
 def test_values_that_convert(spark):
-    rows = judged(spark, [text for text, _, _ in ACCEPTED_VALUES])
+    rows = parsed(spark, [text for text, _, _ in ACCEPTED_VALUES])
     for row, (text, column, value) in zip(rows, ACCEPTED_VALUES, strict=True):
         assert (row.outcome, row[column], row.errors, row.raw_record) == (ACCEPTED, value, None, None), text
 
 
 def test_values_that_reject_their_record(spark):
-    rows = judged(spark, [case[0] for case in BAD_VALUES])
+    rows = parsed(spark, [case[0] for case in BAD_VALUES])
     for row, (text, *error) in zip(rows, BAD_VALUES, strict=True):
         assert (row.outcome, row.errors, row.raw_record) == (REJECTED, [tuple(error)], text)
 
 
 def test_records_that_are_not_objects_have_one_error_without_a_column(spark):
-    assert [row.errors for row in judged(spark, NOT_OBJECTS)] == [[(None, None, "malformed")]] * len(NOT_OBJECTS)
+    assert [row.errors for row in parsed(spark, NOT_OBJECTS)] == [[(None, None, "malformed")]] * len(NOT_OBJECTS)
 
 
 def test_only_spaces_tabs_and_line_breaks_are_blank(spark):
-    assert [row.outcome for row in judged(spark, ["", " \t\r\n", "\f", " "])] == [BLANK] * 2 + [REJECTED] * 2
+    assert [row.outcome for row in parsed(spark, ["", " \t\r\n", "\f", " "])] == [BLANK] * 2 + [REJECTED] * 2
 
 
 def test_keys_are_matched_to_column_names_and_durations_are_rounded_half_up(spark):
     text = '{\n "Title": "x",\n "year": 0,\n "artist_location": "",\n "duration": 1.000005\n}'
-    [row] = judged(spark, [text], PathSpec.by_name(STAGING_SONGS))
+    [row] = parsed(spark, [text], PathSpec.by_name(STAGING_SONGS))
     assert (row.title, row.year, row.artist_location, row.duration) == (None, 0, "", Decimal("1.00001"))
 
 
 def test_paths_fill_columns_by_position_and_every_failing_column_is_listed(spark):
     paths = list(DEFAULT_EVENT_SPEC.paths)
     paths[3:6] = ["$.lastName", "$.gender", "$.itemInSession"]
-    [row] = judged(spark, [log_line(event())], PathSpec(STAGING_EVENTS, tuple(paths)))
+    [row] = parsed(spark, [log_line(event())], PathSpec(STAGING_EVENTS, tuple(paths)))
     assert row.errors == [("gender", "Vale", "too_wide"), ("item_in_session", "F", "bad_number")]
 
 
 def test_paths_descend_into_objects_only(spark):
     spec = PathSpec(STAGING_EVENTS, ("$.a.b.c", *DEFAULT_EVENT_SPEC.paths[1:]))
     texts = ['{"a": {"b": {"c": "deep"}}}', '{"a": {"b": 1}}', '{"a": [{"b": {"c": 1}}]}', '{"a": "{\\"b\\": 1}"}']
-    assert [row.artist for row in judged(spark, texts, spec)] == ["deep", None, None, None]
+    assert [row.artist for row in parsed(spark, texts, spec)] == ["deep", None, None, None]
 
 
 def test_a_record_is_parsed_once_however_it_is_filtered(spark):
     records = spark.range(3).selectExpr("string(id) AS raw_record")
-    rows = accepted(judge(records, DEFAULT_EVENT_SPEC)).where("page = 'NextSong' AND user_id > 0")
+    rows = accepted(parse_records(records, DEFAULT_EVENT_SPEC)).where("page = 'NextSong' AND user_id > 0")
     assert physical_plan(rows).count("from_json(") == 1
 
 

@@ -6,7 +6,7 @@ import pytest
 from starmart.analytics.timeline import hourly_series
 from starmart.plans import reports
 from starmart.plans.dimensions import latest_users
-from starmart.plans.plays import match_plays
+from starmart.plans.plays import match_plays, match_plays_by_length
 from starmart.plans.star import StoredStar
 from starmart.queries import building_blocks, star_schema
 from starmart.queries.common import filled_warehouse, staged_star
@@ -61,7 +61,7 @@ def test_events_that_are_no_matched_plays_reach_only_the_dimensions(spark):
 def test_the_duration_tolerance_is_strict_and_optional(spark):
     star = star_of(spark, [event(length=length) for length in (198.5, 202.0, None, float("nan"))], [song()])
     assert match_plays(star.events, star.songs).count() == 4
-    assert tuples(match_plays(star.events, star.songs, 2.0).select("length_gap")) == [(1.5,)]
+    assert tuples(match_plays_by_length(star.events, star.songs, 2.0).select("length_gap")) == [(1.5,)]
 
 
 def test_stored_tables_give_the_same_reports_in_the_same_order(stored, data_dir):
@@ -92,7 +92,8 @@ def test_reports_read_only_what_they_need(spark, stored, data_dir):
 
 def test_a_time_range_reaches_the_scan_of_either_star(spark, stored, data_dir):
     period = datetime(2020, 2, 24), datetime(2020, 3, 9)
-    from_store, from_staging = (hourly_series(star, *period) for star in (StoredStar(stored), staged_star(spark, data_dir)))
+    from_store = hourly_series(StoredStar(stored), *period)
+    from_staging = hourly_series(staged_star(spark, data_dir), *period)
     assert "GreaterThanOrEqual(start_time," in physical_plan(from_store)
     assert "GreaterThanOrEqual(ts," in physical_plan(from_staging)
     assert_same_rows(from_store, tuples(from_staging))

@@ -42,7 +42,8 @@ def test_close_texts_are_exactly_those_within_the_distance(spark, max_distance):
     rows = literal_frame(spark, [(0, text) for text in texts], "block int, text string")
     found = close_texts(rows.toDF("block", "query"), rows.toDF("block", "entry"), ["block"], max_distance)
     distances = ((a, b, edit_distance(a, b)) for a, b in product(texts, repeat=2))
-    assert set(tuples(found.select("query", "entry", "distance"))) == {row for row in distances if row[2] <= max_distance}
+    expected = {row for row in distances if row[2] <= max_distance}
+    assert set(tuples(found.select("query", "entry", "distance"))) == expected
 
 
 def test_suggested_songs_are_the_closest_ones(spark):

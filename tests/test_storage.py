@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import literal_frame
 from starmart.storage.batches import BatchFolder, batch_name
 from starmart.storage.paths import SharedPath
-from starmart.storage.scratch import checkpoint_root, stash, temporary_folder
+from starmart.storage.scratch import checkpoint_root, stashed
 from starmart.storage.updatable import DatedTable, KeyedTable
 from tests.comparing import assert_same_rows
 
@@ -20,10 +20,11 @@ def root(spark, tmp_path) -> SharedPath:
 
 
 def test_scratch_data_lies_under_the_checkpoint_folder_and_temporary_data_goes_away(spark):
-    with temporary_folder(spark, "test") as folder:
-        assert stash(spark.range(3), folder).count() == 3
-        assert str(folder).startswith(f"{checkpoint_root(spark)}/")
-    assert not folder.exists()
+    with stashed(spark.range(3)) as rows:
+        file = SharedPath(spark, rows.inputFiles()[0]).absolute()
+        assert rows.count() == 3
+        assert str(file).startswith(f"{checkpoint_root(spark).absolute()}/")
+    assert not file.exists()
     assert checkpoint_root(spark).exists()
 
 
@@ -72,7 +73,8 @@ def test_snapshots_keep_the_rows_and_free_only_batches_of_the_same_writer(spark,
         table.upsert(literal_frame(spark, [(step % 2, str(step))], PAIRS), f"step{step}")
 
     assert_same_rows(table.read(), [(-1, "earlier run"), (0, "4"), (1, "5")])
-    assert [batch.name for batch in BatchFolder(root).batches()] == ["earlier", "snapshot", "step4", "step5", "snapshot"]
+    names = [batch.name for batch in BatchFolder(root).batches()]
+    assert names == ["earlier", "snapshot", "step4", "step5", "snapshot"]
 
 
 def test_a_dated_write_replaces_whole_dates_and_no_others(spark, root):

@@ -85,13 +85,14 @@ def test_a_refused_write_leaves_the_table_unchanged(spark, warehouse):
 
 
 def test_rows_set_aside_are_kept_whole_with_every_rule_they_break(spark, warehouse):
-    rows = events_frame(spark, [event(gender=""), event(user_id=2, gender="N/A", level=None)])
+    faulty = event(user_id=2, gender="N/A", level=None)
+    rows = events_frame(spark, [event(gender=""), faulty])
     warehouse.append(DIM_USERS, rows, on_violation=OnViolation.SET_ASIDE)
 
     [kept] = warehouse.read(SET_ASIDE_ROWS).collect()
     assert tuples(warehouse.read(DIM_USERS).select("user_id")) == [(1,)]
     assert (kept.table_name, kept.broken_rules) == ("dim_users", [("gender", "width"), ("level", "not_null")])
-    assert json.loads(kept.row_json) == {"user_id": 2, "first_name": "Ada", "last_name": "Vale", "gender": "N/A", "level": None}
+    assert json.loads(kept.row_json) == {name: faulty[name] for name in DIM_USERS.columns}
 
 
 def test_surrogate_keys_continue_past_an_empty_append_and_earlier_rows_keep_theirs(spark, warehouse):
@@ -118,7 +119,8 @@ def test_the_user_dimension_is_copied_to_every_executor_in_joins(spark, warehous
 
 def test_stored_tables_have_their_declared_layout(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    sizes = dict(tuples(run_sql(data_dir, f"SELECT table_name, row_count FROM ({RERUN_ETL_APPEND_SQL}) WHERE run_no = 1")))
+    sizes_sql = f"SELECT table_name, row_count FROM ({RERUN_ETL_APPEND_SQL}) WHERE run_no = 1"
+    sizes = dict(tuples(run_sql(data_dir, sizes_sql)))
     declared = [
         ("staging_events", "even", None, None),
         ("staging_songs", "even", None, None),
