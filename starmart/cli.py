@@ -7,8 +7,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.etl import LoadFailed, Sources, run_etl
+from starmart.plans.etl import LoadFailed, Sources, rebuild_star, run_etl
 from starmart.plans.file_loads import load_new_log_files
+from starmart.plans.increments import apply_delivery
 from starmart.plans.reports import ReportFailed, run_reports
 from starmart.plans.star import StoredStar
 from starmart.quality.keys import audit_keys
@@ -17,6 +18,7 @@ from starmart.queries.registry import all_queries
 from starmart.session import build_session
 from starmart.sources.files import stream_lines
 from starmart.sources.path_spec import DEFAULT_EVENT_SPEC, PathSpec, PathSpecError
+from starmart.storage.batches import batch_name
 from starmart.storage.paths import SharedPath
 from starmart.streaming.ingest import LogIngest
 from starmart.warehouse.rules import RuleViolation
@@ -55,10 +57,23 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """load logs and songs into staging, then fill the star schema"""
-    warehouse, sources = _warehouse(spark, args), Sources(args.logs, args.songs, _event_spec(spark, args))
-    run_etl(warehouse, sources, args.run_id, args.max_errors, OnViolation(args.on_violation))
-    for table in TABLES:
-        print(f"{table.name:16}{warehouse.read(table).count():>14,} rows")
+    warehouse = _warehouse(spark, args)
+    run_etl(warehouse, _sources(spark, args), args.run_id, args.max_errors, OnViolation(args.on_violation))
+    _print_sizes(warehouse)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """add only a delivery's new songs and events to a filled warehouse"""
+    warehouse = _warehouse(spark, args)
+    apply_delivery(warehouse, _sources(spark, args), args.delivery)
+    _print_sizes(warehouse)
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """drop the star tables and fill them anew from staging"""
+    warehouse = _warehouse(spark, args)
+    rebuild_star(warehouse)
+    _print_sizes(warehouse)
 
 
 def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +132,10 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
 
 
+def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
+    return Sources(args.logs, args.songs, _event_spec(spark, args))
+
+
 def _event_spec(spark: SparkSession, args: argparse.Namespace) -> PathSpec:
     if args.path_spec is None:
         return DEFAULT_EVENT_SPEC
@@ -126,6 +145,11 @@ def _event_spec(spark: SparkSession, args: argparse.Namespace) -> PathSpec:
     return PathSpec.parse(STAGING_EVENTS, file.read_text(), allow_brackets=True)
 
 
+def _print_sizes(warehouse: Warehouse) -> None:
+    for table in TABLES:
+        print(f"{table.name:16}{warehouse.read(table).count():>14,} rows")
+
+
 def _show(rows: DataFrame, vertical: bool = False) -> None:
     rows.show(_SHOWN_ROWS, truncate=False, vertical=vertical)
 
@@ -150,6 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     logs = argparse.ArgumentParser(add_help=False)
     logs.add_argument("--logs", required=True, help="prefix of the log files")
     logs.add_argument("--path-spec", help='a file with {"jsonpaths": [...]}; the usual log keys by default')
+    songs = argparse.ArgumentParser(add_help=False)
+    songs.add_argument("--songs", required=True, help="prefix of the song files")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new folder for the whole result as Parquet; print by default")
 
@@ -163,9 +189,8 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("reset", _reset, warehouse)
-    etl = add("etl", _etl, warehouse, logs)
-    etl.add_argument("--songs", required=True, help="prefix of the song files")
-    etl.add_argument("--run-id", help="repeat the id of a stopped run to resume it")
+    etl = add("etl", _etl, warehouse, logs, songs)
+    etl.add_argument("--run-id", type=batch_name, help="repeat the id of a stopped run to resume it")
     etl.add_argument("--max-errors", type=_allowance, default=0, help="bad records allowed per source, or 'any'")
     etl.add_argument(
         "--on-violation",
@@ -173,6 +198,9 @@ def _parser() -> argparse.ArgumentParser:
         default=OnViolation.SET_ASIDE.value,
         help="what to do about rows that break a star table's rules",
     )
+    update = add("update", _update, warehouse, logs, songs)
+    update.add_argument("--delivery", type=batch_name, required=True, help="its name; repeat it to resume")
+    add("rebuild", _rebuild, warehouse)
     add("load-new", _load_new, warehouse, logs)
     stream = add("stream-logs", _stream_logs, warehouse, logs)
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'; catch up by default")

@@ -97,10 +97,10 @@ def skew_join(
 
 
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that equal no row of ``known``, with nulls equal.
+    """The distinct ``rows`` that equal no row of ``known`` in their columns, with nulls equal.
 
     One aggregation over both sides collapses copies before the shuffle, which an anti-join would not.
     """
-    both = rows.withColumn("_known", F.lit(False)).unionByName(known.withColumn("_known", F.lit(True)))
+    both = rows.withColumn("_known", F.lit(False)).union(known.select(*rows.columns, F.lit(True)))
     seen = both.groupBy(*rows.columns).agg(F.max("_known").alias("_known"))
     return seen.where(~F.col("_known")).drop("_known")

@@ -10,16 +10,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from starmart.operators.concurrency import map_concurrently
-from starmart.plans.loading import FAILED, LOADED, SKIPPED, LoadResult, load, utc_now
+from starmart.plans.loading import FAILED, LOADED, SKIPPED, LoadResult, load
 from starmart.plans.star import StagedStar
 from starmart.sources.files import read_documents, read_lines
-from starmart.sources.path_spec import PathSpec
+from starmart.sources.path_spec import SONG_SPEC, PathSpec
 from starmart.storage.batches import Batch, batch_name
 from starmart.warehouse.store import OnViolation, Warehouse
-from starmart.warehouse.tables import STAGING_SONGS, STAR_TABLES, Table
+from starmart.warehouse.tables import DIM_TIMES, SET_ASIDE_ROWS, STAGING_TABLES, STAR_TABLES, Table
 
 logger = logging.getLogger(__name__)
 
+# Staged rows were checked when they were loaded, and a known time always has its calendar fields.
+_VALID_BY_CONSTRUCTION = (*STAGING_TABLES, DIM_TIMES)
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -44,9 +47,7 @@ class Run:
     def __init__(self, warehouse: Warehouse, run_id: str | None = None):
         self.warehouse = warehouse
         self.id = batch_name(run_id)
-        attempts = warehouse.root / "_runs" / f"run-{self.id}"
-        self.attempt = len(attempts.names()) + 1
-        (attempts / f"attempt-{self.attempt}").write_new_text(utc_now().isoformat())
+        self.attempt = warehouse.count_start(f"run-{self.id}")
         logger.info("run %s, attempt %d", self.id, self.attempt)
 
     def finished(self, table: Table) -> Batch | None:
@@ -57,7 +58,7 @@ class Run:
         """Load the logs and then the songs. After a failed load the next one does not start."""
         steps = [
             (read_lines, sources.log_prefix, sources.event_spec),
-            (read_documents, sources.song_prefix, PathSpec.by_name(STAGING_SONGS)),
+            (read_documents, sources.song_prefix, SONG_SPEC),
         ]
         results: list[LoadResult] = []
         for read, prefix, spec in steps:
@@ -74,9 +75,11 @@ class Run:
 
     def fill(self, table: Table, staged: StagedStar, on_violation: OnViolation = OnViolation.SET_ASIDE) -> None:
         """Append to one table what ``staged`` gives for it, unless this run has done so."""
-        if not self.finished(table):
-            self.warehouse.append(table, staged.candidates(table), self.id, on_violation, {"attempt": self.attempt})
-            logger.info("%s: filled", table.name)
+        if self.finished(table):
+            return
+        policy = OnViolation.TRUST if table in _VALID_BY_CONSTRUCTION else on_violation
+        self.warehouse.append(table, staged.candidates(table), self.id, policy, {"attempt": self.attempt})
+        logger.info("%s: filled", table.name)
 
     def fill_all(
         self,
@@ -109,3 +112,13 @@ def run_etl(
             raise LoadFailed(result)
     run.fill_all(StagedStar.of(warehouse), STAR_TABLES, on_violation, concurrent)
     return run
+
+
+def rebuild_star(warehouse: Warehouse, on_violation: OnViolation = OnViolation.SET_ASIDE) -> None:
+    """Drop the star tables and fill them anew from staging, such as after files were staged on their own."""
+    for table in STAGING_TABLES:
+        warehouse.require(table)
+    for table in (*STAR_TABLES, SET_ASIDE_ROWS):
+        warehouse.drop(table)
+    warehouse.create_all()
+    Run(warehouse).fill_all(StagedStar.of(warehouse), STAR_TABLES, on_violation)

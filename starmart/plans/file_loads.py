@@ -24,7 +24,7 @@ def load_new_log_files(warehouse: Warehouse, prefix: str, spec: PathSpec, files_
     next one finds the entry without rows and loads exactly those files again.
     """
     entries = warehouse.folder(HANDLED_FILES).batches()
-    run_no = entries[-1].note()["run_no"] + 1 if entries else 1
+    run_no = warehouse.count_start("load-new-log-files")
     listing = list_files(warehouse.spark, prefix)
     stored_files = pin(listing.groupBy("file_path").agg(F.collect_list("stored_path").alias("segments")))
     handled = 0
@@ -50,7 +50,7 @@ def _load_batch(warehouse: Warehouse, files: DataFrame, spec: PathSpec, run_no:
         entries = files.join(counts, "file_path", "left").fillna({"rejected_count": 0})
         status = F.when(F.col("rejected_count") > 0, FAILED).otherwise(LOADED)
         entries = entries.withColumns({"run_no": F.lit(run_no), "status": status})
-        warehouse.append(HANDLED_FILES, entries, batch, note={"run_no": run_no})
+        warehouse.append(HANDLED_FILES, entries, batch)
         keep_errors(warehouse, parsed, spec.table, started, batch)
         failed = warehouse.read(HANDLED_FILES, batch).where(F.col("status") == FAILED).select("file_path")
         clean_rows = skew_join(accepted(parsed), failed, ["file_path"], "left_anti")

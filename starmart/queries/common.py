@@ -35,8 +35,10 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def filled_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
-    """A scratch warehouse in which just ``tables`` are filled from the dataset's staging tables."""
+    """A scratch warehouse in which just ``tables`` exist, filled from the dataset's staging tables."""
     warehouse = scratch_warehouse(spark)
+    for table in tables:
+        warehouse.create(table, if_not_exists=False)
     Run(warehouse).fill_all(staged_star(spark, data_dir), tables)
     return warehouse
 

@@ -24,7 +24,7 @@ from starmart.queries.shared_sql import DELIVERY_CTES, EVENT_COLUMNS, PLAYS_CTE,
 from starmart.storage.batches import Batch, BatchFolder
 from starmart.storage.paths import SharedPath
 from starmart.storage.scratch import stash
-from starmart.warehouse.store import OnViolation, Warehouse
+from starmart.warehouse.store import Warehouse
 from starmart.warehouse.tables import (
     DIM_ARTISTS,
     DIM_SONGS,
@@ -206,7 +206,7 @@ def rerun_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = []
     for run_no in (1, 2):
         run = etl.Run(warehouse)
-        run.fill_all(given, STAGING_TABLES, OnViolation.TRUST)
+        run.fill_all(given, STAGING_TABLES)
         run.fill_all(StagedStar.of(warehouse))
         for table in TABLES:
             keys = {"distinct_ids": F.lit(None).cast("long"), "max_id": F.lit(None).cast("long")}

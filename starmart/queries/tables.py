@@ -12,7 +12,7 @@ from starmart.quality.keys import audit_keys
 from starmart.quality.stored_layout import measure_layout
 from starmart.queries.common import filled_warehouse, scratch_warehouse, staged_events, staged_star
 from starmart.queries.shared_sql import STAR_CTES
-from starmart.warehouse.rules import RuleViolation, rules_beyond_staging
+from starmart.warehouse.rules import RuleViolation, rules_of
 from starmart.warehouse.store import OnViolation, Warehouse
 from starmart.warehouse.tables import DIM_ARTISTS, DIM_SONGS, DIM_USERS, FACT_SONGPLAYS, STAGING_TABLES, TABLES, Table
 
@@ -30,14 +30,6 @@ column_lists(table_name, names) AS (
 )"""
 
 
-def _staging_only(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = scratch_warehouse(spark)
-    for table in STAGING_TABLES:
-        warehouse.create(table, if_not_exists=False)
-    Run(warehouse).fill_all(staged_star(spark, data_dir), STAGING_TABLES, OnViolation.TRUST)
-    return warehouse
-
-
 def _describe_tables(warehouse: Warehouse) -> DataFrame:
     def describe(table: Table) -> DataFrame:
         columns = warehouse.columns(table)
@@ -49,7 +41,7 @@ def _describe_tables(warehouse: Warehouse) -> DataFrame:
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds only the two staging tables, and describe the seven empty tables left."""
-    warehouse = _staging_only(spark, data_dir)
+    warehouse = filled_warehouse(spark, data_dir, *STAGING_TABLES)
     warehouse.reset()
     return _describe_tables(warehouse)
 
@@ -62,7 +54,7 @@ FROM column_lists"""
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the missing tables beside two filled staging tables, which keep their rows, and describe all."""
-    warehouse = _staging_only(spark, data_dir)
+    warehouse = filled_warehouse(spark, data_dir, *STAGING_TABLES)
     warehouse.create_all()
     return _describe_tables(warehouse)
 
@@ -77,7 +69,7 @@ FROM column_lists"""
 
 def drop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop all seven tables where only the staging tables exist, and report the rows that went with each."""
-    warehouse = _staging_only(spark, data_dir)
+    warehouse = filled_warehouse(spark, data_dir, *STAGING_TABLES)
     before = [(table.name, warehouse.exists(table), warehouse.read(table).count()) for table in TABLES]
     warehouse.drop_all()
     rows = [(*figures, warehouse.exists(table)) for figures, table in zip(before, TABLES, strict=True)]
@@ -91,7 +83,7 @@ FROM ({CREATE_TABLES_SQL})"""
 
 def table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of a staged warehouse's seven tables with their positions, to compare against a path spec."""
-    warehouse = _staging_only(spark, data_dir)
+    warehouse = filled_warehouse(spark, data_dir, *STAGING_TABLES)
     warehouse.create_all()
     return warehouse.column_listing(TABLES)
 
@@ -137,7 +129,8 @@ def enforce_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         except RuleViolation as violation:
             counts = violation.counts
         written = run.finished(table) is not None
-        rules = rules_beyond_staging(table)
+        # No build emits a row without its key, so that rule is not worth listing.
+        rules = [rule for rule in rules_of(table) if rule.column != table.primary_key]
         return [(table.name, rule.column, rule.kind, counts.get(rule, 0), written) for rule in rules]
 
     reports = map_concurrently(spark, try_write, [FACT_SONGPLAYS, DIM_USERS, DIM_SONGS, DIM_ARTISTS])
@@ -202,6 +195,5 @@ SELECT * REPLACE (coalesce(bad_rows, 0)::BIGINT AS bad_rows) FROM findings"""
 
 def table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all seven tables in their declared layout, and measure that layout on the files."""
-    warehouse = _staging_only(spark, data_dir)
-    Run(warehouse).fill_all(staged_star(spark, data_dir))
+    warehouse = filled_warehouse(spark, data_dir, *TABLES)
     return union_all(measure_layout(warehouse, table) for table in TABLES)

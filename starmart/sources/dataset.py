@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.path_spec import PathSpec, PathSpecError
+from starmart.sources.path_spec import SONG_SPEC, PathSpec, PathSpecError
 from starmart.sources.records import accepted, parse_records
 from starmart.warehouse.tables import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
 
@@ -60,4 +60,4 @@ class Dataset:
 
     def delivered_songs(self) -> DataFrame:
         """The song files that a load would accept, typed, with their path and delivery time."""
-        return accepted(parse_records(self.song_records(), PathSpec.by_name(STAGING_SONGS)))
+        return accepted(parse_records(self.song_records(), SONG_SPEC))

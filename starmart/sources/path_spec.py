@@ -6,7 +6,7 @@ import json
 import re
 from dataclasses import dataclass
 
-from starmart.warehouse.tables import STAGING_EVENTS, Table
+from starmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS, Table
 
 _DOT_PATH = re.compile(r"\$(\.[A-Za-z0-9_]+)+")
 _BRACKET_STEP = re.compile(r"\['([A-Za-z0-9_]+)'\]")
@@ -61,3 +61,4 @@ _EVENT_KEYS = (
 )
 
 DEFAULT_EVENT_SPEC = PathSpec(STAGING_EVENTS, tuple(f"$.{key}" for key in _EVENT_KEYS.split()))
+SONG_SPEC = PathSpec.by_name(STAGING_SONGS)

@@ -1,13 +1,12 @@
 """Not-null and width rules. Parquet tables enforce neither, so they are checked before each write."""
 
-import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.warehouse.tables import STAGING_TABLES, Table
+from starmart.warehouse.tables import STAGING_TABLES, STAR_TABLES, Field, Table
 
 NOT_NULL = "not_null"
 WIDTH = "width"
@@ -32,29 +31,21 @@ class RuleViolation(Exception):
 
 
 def rules_of(table: Table, columns: Collection[str] | None = None) -> list[Rule]:
-    """The table's rules, or only those on the given columns."""
+    """The rules to check on rows for ``table``, or only those on the given columns."""
     rules = []
     for field in table.supplied_fields:
         if field.required:
             rules.append(Rule(field.name, NOT_NULL, f"{field.name} IS NULL"))
-        if field.width:
+        if field.width and not _staging_ensures_width(table, field):
             too_wide = f"({field.name} IS NOT NULL AND octet_length({field.name}) > {field.width})"
             rules.append(Rule(field.name, WIDTH, too_wide))
     return [rule for rule in rules if columns is None or rule.column in columns]
 
 
-def rules_beyond_staging(table: Table) -> list[Rule]:
-    """The rules that rows built from staging can break.
-
-    Staging already holds a column of the same name to its own width, and no build emits a row without its key.
-    """
-    staged_widths = {field.name: field.width for staging in STAGING_TABLES for field in staging.fields}
-    ensured = {(table.primary_key, NOT_NULL)} | {
-        (field.name, WIDTH)
-        for field in table.fields
-        if field.width and (staged_widths.get(field.name) or math.inf) <= field.width
-    }
-    return [rule for rule in rules_of(table) if (rule.column, rule.kind) not in ensured]
+def _staging_ensures_width(table: Table, field: Field) -> bool:
+    """Star tables are filled from staging, where the column of the same name may be just as narrow."""
+    staged = (other for staging in STAGING_TABLES for other in staging.fields if other.name == field.name)
+    return table in STAR_TABLES and any(other.width and other.width <= field.width for other in staged)
 
 
 def _breaks_any(rules: Sequence[Rule]) -> Column:

@@ -137,6 +137,13 @@ class Warehouse:
         rows = [(table.name, *column) for table in tables for column in enumerate(self.columns(table), start=1)]
         return literal_frame(self.spark, rows, "table_name string, ordinal_position int, column_name string")
 
+    def count_start(self, job: str) -> int:
+        """Record durably that ``job`` has started, and return how many times it now has."""
+        starts = self.root / "_starts" / batch_name(job)
+        number = len(starts.names()) + 1
+        (starts / str(number)).write_new_text("")
+        return number
+
     def folder(self, table: Table) -> BatchFolder:
         """The table's committed batches."""
         return BatchFolder(self._path(table))

@@ -40,6 +40,23 @@ def test_from_raw_files_to_reports(run, tmp_path):
     assert "Northtown" in run("sql", *where, "SELECT location FROM fact_songplays JOIN dim_times USING (start_time)")
 
 
+def test_an_update_gives_the_same_tables_as_a_rebuild(run, tmp_path):
+    waiting, newcomer = event(song="Late", ts=1), event(song="Late", user_id=2, ts=2)
+    files = {
+        "one/logs/a.json": f"{log_line(event())}\n{log_line(waiting)}",
+        "one/songs/a.json": song_text(song()),
+        "two/logs/a.json": f"{log_line(event())}\n{log_line(newcomer)}",
+        "two/songs/a.json": song_text(song(title="Late", song_id="SO2", artist_id="AR2")),
+    }
+    raw, where = write_files(tmp_path / "raw", files), ["--warehouse", tmp_path / "warehouse"]
+    run("etl", *where, "--logs", raw + "one/logs", "--songs", raw + "one/songs")
+
+    updated = run("update", *where, "--logs", raw + "two/logs", "--songs", raw + "two/songs", "--delivery", "two")
+
+    assert "fact_songplays               3 rows" in updated
+    assert run("rebuild", *where) == updated
+
+
 @pytest.mark.parametrize("command", ["load-new", "stream-logs"])
 def test_incremental_commands_stage_a_file_once(run, tmp_path, command):
     logs, where = write_files(tmp_path / "logs", {"a.json": log_line(event())}), ["--warehouse", tmp_path / "w"]

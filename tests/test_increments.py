@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.times import timestamp_literal
-from starmart.plans import increments, merges
+from starmart.plans import increments, merges, summaries
 from starmart.plans.etl import Run
 from starmart.plans.file_loads import load_new_log_files
 from starmart.sources.path_spec import DEFAULT_EVENT_SPEC
@@ -24,6 +24,7 @@ from tests.faults import killed_before_commit
 
 
 def test_each_file_is_loaded_once_and_whole_or_not_at_all(warehouse, tmp_path):
+    assert load_new_log_files(warehouse, f"{tmp_path}/logs/", DEFAULT_EVENT_SPEC) == 0
     files = {"a.json": log_line(event(ts=1)), "b.json": log_line(event(ts=2)) + "\nno json", "c.json": "\n"}
     prefix = write_files(tmp_path / "logs", files)
     assert load_new_log_files(warehouse, prefix, DEFAULT_EVENT_SPEC, files_per_batch=2) == 3
@@ -32,7 +33,7 @@ def test_each_file_is_loaded_once_and_whole_or_not_at_all(warehouse, tmp_path):
     assert load_new_log_files(warehouse, prefix, DEFAULT_EVENT_SPEC) == 0
 
     handled = warehouse.read(HANDLED_FILES).selectExpr("right(file_path, 6)", "run_no", "status")
-    expected = [("a.json", 1, "loaded"), ("b.json", 1, "failed"), ("c.json", 1, "loaded"), ("d.json", 2, "loaded")]
+    expected = [("a.json", 2, "loaded"), ("b.json", 2, "failed"), ("c.json", 2, "loaded"), ("d.json", 3, "loaded")]
     assert_same_rows(handled, expected)
     assert_same_rows(warehouse.read(STAGING_EVENTS).select("ts"), [(1,), (4,)])
     assert tuples(warehouse.read(LOAD_ERRORS).select("line_no", "raw_record")) == [(2, "no json")]
@@ -112,11 +113,11 @@ def test_a_backfill_recovers_each_waiting_play_once(spark, warehouse):
 
 def test_a_refresh_rewrites_only_the_dates_of_the_delivery(spark, warehouse):
     first, second = event(ts=at("2020-03-01")), event(ts=at("2020-03-02"))
-    staged, summary = events_frame(spark, [first, second]), increments.daily_artist_plays(warehouse)
-    summary.replace_dates(increments.summarise_artist_days(staged), "initial")
+    staged, summary = events_frame(spark, [first, second]), summaries.daily_artist_plays(warehouse)
+    summary.replace_dates(summaries.summarise_artist_days(staged), "initial")
     delivery = events_frame(spark, [first, first | {"status": 307}, second | {"page": "Home"}])
 
-    increments.refresh_artist_days(summary, staged, delivery, "late")
+    summaries.refresh_artist_days(summary, staged, delivery, "late")
 
     expected = [(date(2020, 3, 1), 2, 1, "late"), (date(2020, 3, 2), 1, 1, "initial")]
     assert_same_rows(summary.read().drop("artist"), expected)
