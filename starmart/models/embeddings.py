@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from starmart.analytics.sessions import successions
 from starmart.operators.graphs import both_ways, number_nodes, resident_edges
-from starmart.operators.joins import HotKeys, skew_join
 from starmart.operators.ranking import top_k
 from starmart.plans.plays import TRACK, plays
 from starmart.storage.scratch import stash
@@ -21,9 +20,7 @@ _OWN_WEIGHT = 5
 
 def track_vectors(events: DataFrame, dimensions: int = 32, steps: int = 6) -> DataFrame:
     """Every played track with its ``play_count`` and a ``vector`` of length 1, so a dot product is a cosine."""
-    tracks = plays(events, *TRACK).groupBy(F.struct(*TRACK).alias("node")).agg(F.count("*").alias("play_count"))
-    tracks, links = number_nodes(tracks, _associations(events))
-    links = links.unionByName(tracks.selectExpr("id AS src", "id AS dst", f"double({_OWN_WEIGHT}) AS weight"))
+    tracks, links = _association_graph(events)
     axes = [f"x{index}" for index in range(dimensions)]
     signs = (f"IF(xxhash64({index}, seed) < 0, -1F, 1F) AS {axis}" for index, axis in enumerate(axes))
     vectors = stash(tracks.withColumn("seed", F.xxhash64("node")).selectExpr("id AS src", *signs))
@@ -44,19 +41,19 @@ def nearest_tracks(vectors: DataFrame, artist: str, song: str, k: int = 10) -> D
     return top_k(others.select(*TRACK, cosine.alias("similarity")).dropna(), "similarity", k)
 
 
-def _associations(events: DataFrame) -> DataFrame:
-    """Links both ways between tracks that are adjacent more often than their popularity explains.
+def _association_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Numbered tracks, and links both ways between those adjacent more often than their popularity explains.
 
     A link weighs its count times its pointwise mutual information, so a hit does not pull everything together.
     """
-    adjacent = both_ways(successions(events).where("src != dst"))
-    links = counts = stash(adjacent.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    degrees = stash(counts.groupBy("src").agg(F.sum("weight").cast("double")).toDF("node", "degree"))
-    for end in ("src", "dst"):
-        links = skew_join(links, degrees.toDF(end, f"{end}_degree"), [end], hot=HotKeys(counts, [end]))
-    expected = F.col("src_degree") * F.col("dst_degree") / degrees.agg(F.sum("degree")).scalar()
-    strength = F.col("weight") * F.log(F.col("weight") / expected)
-    return links.select("src", "dst", strength.alias("weight")).where("weight > 0")
+    played = plays(events, *TRACK).groupBy(F.struct(*TRACK).alias("node")).agg(F.count("*").alias("play_count"))
+    tracks, steps = number_nodes(played, stash(successions(events).where("src != dst")))
+    all_plays = tracks.agg(F.sum("play_count")).scalar()
+    expected = 2 * F.col("src_play_count") / all_plays * F.col("dst_play_count")
+    count = F.sum("weight")
+    links = steps.groupBy(F.least("src", "dst"), F.greatest("src", "dst")).agg(count * F.log(count / F.max(expected)))
+    loops = tracks.selectExpr("id AS src", "id AS dst", f"double({_OWN_WEIGHT}) AS weight")
+    return tracks, both_ways(links.toDF("src", "dst", "weight").where("weight > 0")).unionByName(loops)
 
 
 def _normalised(vectors: DataFrame, axes: list[str]) -> DataFrame:

@@ -18,14 +18,16 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def number_nodes(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each ``node`` a number ``id``, and put the numbers in the edges' ``src`` and ``dst``.
+    """Give each ``node`` a number ``id``, and put the numbers in the ``src`` and ``dst`` of stashed ``edges``.
 
-    Iterations then shuffle eight bytes per node instead of its texts.
+    Iterations then shuffle eight bytes per node instead of its texts. The nodes' other columns come along on the
+    edges as ``src_<name>`` and ``dst_<name>``.
     """
+    others = nodes.drop("node").columns
     nodes = stash(nodes.withColumn("id", F.monotonically_increasing_id()))
     numbered = edges
     for end in ("src", "dst"):
-        ids = nodes.select(F.col("node").alias(end), "id")
+        ids = nodes.selectExpr(f"node AS {end}", "id", *(f"{name} AS {end}_{name}" for name in others))
         numbered = skew_join(numbered, ids, [end], hot=HotKeys(edges, [end])).withColumn(end, F.col("id")).drop("id")
     return nodes, numbered
 
@@ -41,7 +43,7 @@ class Edges:
         """Each edge with the columns that ``values``, keyed by ``src``, has for its source."""
         if self.hot is None:
             return skew_join(self.rows, values, ["src"])
-        return self.rows.join(self.hot.replicate(values), ["src", SALT]).drop(SALT)
+        return self.rows.join(self.hot.replicate(values), [SALT, "src"]).drop(SALT)
 
 
 @contextmanager
@@ -56,8 +58,8 @@ def resident_edges(edges: DataFrame, nodes: DataFrame) -> Iterator[Edges]:
         yield Edges(stored, None)
         return
     hot = HotKeys(stored, ["src"])
-    placed = hot.scatter(stored).repartition(shuffle_partitions(edges.sparkSession), "src", SALT)
-    placed = placed.sortWithinPartitions("src", SALT).persist()
+    placed = hot.scatter(stored).repartition(shuffle_partitions(edges.sparkSession), SALT, "src")
+    placed = placed.sortWithinPartitions(SALT, "src").persist()
     try:
         yield Edges(placed, hot)
     finally:

@@ -60,24 +60,25 @@ class HotKeys:
         hot = [(key, math.ceil(count / piece_size)) for key, count in counts.items() if count > piece_size]
         return literal_frame(spark, hot, "_hot_key bigint, _pieces int")
 
-    def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        marked = rows.join(F.broadcast(self._pieces), self._key_hash == F.col("_hot_key"), "left")
-        return marked.drop("_hot_key")
-
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Add ``SALT``, the piece of its key that a row belongs to.
+        """Add ``SALT``, which stands for the piece of its key that a row belongs to.
 
         The row's hash spreads different rows and its input partition spreads identical ones. Neither is
         random, so a retried task sends every row to the same place again.
         """
-        piece = (F.pmod(row_hash(rows), F.col("_pieces")) + F.spark_partition_id()) % F.col("_pieces")
-        salt = F.when(F.col("_pieces").isNull(), 0).otherwise(piece.cast("int"))
-        return self._with_pieces(rows).withColumn(SALT, salt).drop("_pieces")
+        pieces = F.col("_pieces")
+        piece = (F.pmod(row_hash(rows), pieces) + F.spark_partition_id()) % pieces
+        return self._salted(rows, F.when(pieces.isNull(), 0).otherwise(piece))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row once for every piece of its key, numbered in ``SALT``."""
-        salts = F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1)
-        return self._with_pieces(rows).withColumn(SALT, F.explode(salts)).drop("_pieces")
+        """Repeat each row once for every piece of its key, with that piece's ``SALT``."""
+        return self._salted(rows, F.expr("explode(sequence(0, coalesce(_pieces, 1) - 1))"))
+
+    def _salted(self, rows: DataFrame, piece: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(self._pieces), self._key_hash == F.col("_hot_key"), "left")
+        # With the key's hash mixed in, a sort on the salt seldom has to compare the keys themselves.
+        salt = self._key_hash.bitwiseXOR(F.col("_piece"))
+        return marked.withColumn("_piece", piece).select(*rows.columns, salt.alias(SALT))
 
 
 def skew_join(
@@ -93,7 +94,7 @@ def skew_join(
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(on), how)
     hot = hot or HotKeys(left, on)
-    return hot.scatter(left).join(hot.replicate(right), [*on, SALT], how).drop(SALT)
+    return hot.scatter(left).join(hot.replicate(right), [SALT, *on], how).drop(SALT)
 
 
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:

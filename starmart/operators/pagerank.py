@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.graphs import number_nodes, resident_edges
-from starmart.operators.joins import skew_join
 from starmart.storage.scratch import stash
 
 
@@ -19,11 +18,9 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = stash(edges)
     leaving = F.sum(F.when(F.isnotnull("dst"), F.col("weight"))).alias("leaving")
-    totals = edges.groupBy("src").agg(leaving)
-    shares = skew_join(edges.where(F.isnotnull("dst")), totals, ["src"]).select(
-        "src", "dst", (damping * F.col("weight") / F.col("leaving")).alias("share")
-    )
-    nodes, shares = number_nodes(totals.select(F.col("src").alias("node")), shares)
+    totals = edges.groupBy(F.col("src").alias("node")).agg(leaving)
+    nodes, links = number_nodes(totals, edges.where(F.isnotnull("dst")))
+    shares = links.select("src", "dst", (damping * F.col("weight") / F.col("src_leaving")).alias("share"))
     node_count = nodes.count()
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))

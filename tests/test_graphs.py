@@ -10,11 +10,12 @@ from starmart.analytics.sessions import flow_scores
 from starmart.operators.communities import find_communities
 from starmart.operators.components import connected_components
 from starmart.operators.frames import literal_frame
+from starmart.operators.graphs import resident_edges
 from starmart.queries.connections import artist_communities
 from starmart.queries.shared_sql import PLAYS_CTE
 from tests.awkward_data import awkward_tables
 from tests.builders import event, events_frame
-from tests.comparing import assert_same_rows, run_sql, tuples
+from tests.comparing import assert_same_rows, physical_plan, run_sql, tuples
 
 
 def plain_flow_scores(events: list[dict], iterations: int) -> list[tuple]:
@@ -50,6 +51,15 @@ def test_flow_scores_are_the_same_when_nodes_are_too_many_to_broadcast(spark, fl
     assert_same_rows(flow_scores(events_frame(spark, flow_events), iterations=3), plain_flow_scores(flow_events, 3))
 
 
+def test_resident_edges_are_not_shuffled_again(spark, no_broadcast):
+    edges = spark.range(3_000).selectExpr("IF(id % 3 = 0, 0, id) AS src", "id AS dst")
+    values = spark.range(3_000).toDF("src")
+    with resident_edges(edges, values) as graph:
+        assert graph.with_source(values).count() == 3_000
+        plan = physical_plan(graph.with_source(values))
+    assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+
+
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_loop(spark):
     chain = random.Random(4).sample(range(100, 300), 200)
     edges = [*pairwise(chain), *((50, leaf) for leaf in range(1, 50)), (900, 900), (901, 902), (902, 901)]
