@@ -43,23 +43,16 @@ def stream_lines(spark: SparkSession, prefix: str, max_files_per_batch: int = 10
 
 def read_documents(spark: SparkSession, prefix: str) -> DataFrame:
     """One ``raw_record`` per non-empty file under ``prefix``, with its ``file_path`` and a ``line_no`` of 1."""
-    patterns = _patterns(spark, prefix)
-    if not patterns:
-        return literal_frame(spark, [], "file_path string, line_no bigint, raw_record string")
-    texts = spark.read.text(patterns, wholetext=True, recursiveFileLookup=True)
+    files = _whole_files(spark, prefix)
+    documents = files.selectExpr("stored_path AS file_path", "1L AS line_no", "string(content) AS raw_record")
     # Spark would give a task only a few dozen of these tiny files, and spend its time starting tasks.
-    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(texts) // _DOCUMENT_BYTES_PER_TASK)
-    documents = _with_paths(texts).selectExpr("stored_path AS file_path", "1L AS line_no", "value AS raw_record")
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _DOCUMENT_BYTES_PER_TASK)
     return documents.coalesce(tasks)
 
 
 def list_files(spark: SparkSession, prefix: str) -> DataFrame:
     """The ``stored_path`` of each non-empty file or segment and its ``file_path``. No file is opened."""
-    patterns = _patterns(spark, prefix)
-    if not patterns:
-        return literal_frame(spark, [], "file_path string, stored_path string")
-    files = spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True)
-    return _with_paths(files).select("file_path", "stored_path")
+    return _whole_files(spark, prefix).drop("content")
 
 
 def with_read_order(records: DataFrame) -> DataFrame:
@@ -112,6 +105,14 @@ def _patterns(spark: SparkSession, prefix: str) -> list[str]:
     return [_glob(prefix)] if len(found) > 1 else [_escape(path) for path in found]
 
 
+def _whole_files(spark: SparkSession, prefix: str) -> DataFrame:
+    patterns = _patterns(spark, prefix)
+    if not patterns:
+        return literal_frame(spark, [], "file_path string, stored_path string, content binary")
+    files = spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True)
+    return _with_paths(files).select("file_path", "stored_path", "content")
+
+
 def _read_lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
     if not patterns:
         return literal_frame(spark, [], _LINE_SCHEMA)

@@ -6,6 +6,7 @@ from enum import StrEnum
 from functools import cached_property
 from itertools import count
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +63,9 @@ class Warehouse:
         """The name of the catalog database, which is created on first use."""
         name = self._database_name
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(self.root)}")
-        registered = self.spark.sql(f"DESCRIBE DATABASE {name}").where("info_name = 'Location'").first()
-        if SharedPath(self.spark, registered.info_value).absolute() != self.root:
-            raise ValueError(f"database {name} belongs to {registered.info_value}, not to {self.root}")
+        registered = SharedPath(self.spark, unquote(self.spark.catalog.getDatabase(name).locationUri)).absolute()
+        if registered != self.root:
+            raise ValueError(f"database {name} belongs to {registered}, not to {self.root}")
         return name
 
     def create(self, table: Table, if_not_exists: bool = True) -> None:
@@ -74,11 +75,11 @@ class Warehouse:
             raise FileExistsError(f"table {table.name} exists already at {path}")
         # The catalog only manages a table that it can start in a folder of its own choice.
         location = f"LOCATION {_quoted(path)}" if (self.root / table.name).exists() else ""
+        path.make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.database}.{table.name} ({table.schema}) "
             f"USING parquet OPTIONS (recursiveFileLookup 'true') {location}"
         )
-        path.make_folder()
 
     def drop(self, table: Table) -> None:
         """Drop a table if it exists.

@@ -74,6 +74,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     songs = _with_repeats(rng, [_song(rng) for _ in range(70)])
     events = _with_repeats(rng, [_event(rng) for _ in range(900)])
+    # Two users who do nearly the same, so that there are similar listeners.
+    events += [_with_nulls(rng, row | {"user_id": 30}) for row in events if row["user_id"] == 2]
     return {
         "staging_events": events,
         "staging_songs": songs,

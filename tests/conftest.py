@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 from starmart.session import build_session
 from starmart.warehouse.store import Warehouse
-from tests.builders import settings
+from tests.awkward_data import awkward_tables
+from tests.builders import settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -33,9 +34,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    """The folder of the awkward dataset."""
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "the team's warehouse"))
 
 
 @pytest.fixture

@@ -62,6 +62,12 @@ def test_archived_documents_survive_being_restored_and_read_again(spark, tmp_pat
     assert_same_rows(read_documents(spark, f"{root}/").withColumn("file_path", relative_path(root)), rows)
 
 
+def test_restoring_never_replaces_a_file(spark, tmp_path):
+    write_files(tmp_path, {"one.json": "mine"})
+    restore_documents(literal_frame(spark, [("one.json", 1, "{}")], RECORDS), SharedPath(spark, str(tmp_path)))
+    assert (tmp_path / "one.json").read_text() == "mine"
+
+
 @pytest.mark.parametrize("name", ["../outside.json", "/absolute.json", "a/_hidden.json"])
 def test_a_name_that_escapes_the_folder_or_would_be_skipped_is_refused(spark, tmp_path, name):
     with pytest.raises(PythonException, match="would leave the folder"):

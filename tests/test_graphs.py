@@ -13,7 +13,7 @@ from starmart.operators.frames import literal_frame
 from starmart.operators.graphs import resident_edges
 from starmart.queries.connections import artist_communities
 from starmart.queries.shared_sql import PLAYS_CTE
-from tests.awkward_data import awkward_tables
+from tests.awkward_data import ARTISTS, awkward_tables
 from tests.builders import event, events_frame
 from tests.comparing import assert_same_rows, physical_plan, run_sql, tuples
 
@@ -75,8 +75,8 @@ def test_communities_are_the_cliques_of_a_ring_and_never_span_unlinked_parts(spa
     assert_same_rows(found.select("node", "community"), [(node, node // 6 * 6) for node in [*range(24), 30, 31]])
 
 
-def test_artist_communities_have_true_degrees_and_good_modularity(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
+def checked_modularity(spark, data_dir: str) -> float:
+    """The modularity of the artist communities, after checking their degrees and names."""
     links_sql = f"""
         WITH {PLAYS_CTE}, heard AS (SELECT DISTINCT user_id, session_id, artist FROM plays)
         SELECT a.artist, b.artist, count(*) AS n FROM heard a JOIN heard b USING (user_id, session_id)
@@ -90,8 +90,14 @@ def test_artist_communities_have_true_degrees_and_good_modularity(spark, data_ro
         volumes[community[artist]] += weight
         members[community[artist]].append(artist)
     inner = sum(weight for a, b, weight in links if community[a] == community[b])
-    modularity = inner / degrees.total() - sum((volume / degrees.total()) ** 2 for volume in volumes.values())
-
     assert {row.artist: row.degree for row in rows} == degrees
     assert all(name == min(artists) for name, artists in members.items())
-    assert modularity >= 0.45
+    return inner / degrees.total() - sum((volume / degrees.total()) ** 2 for volume in volumes.values())
+
+
+def test_artist_communities_have_good_modularity(spark, data_root):
+    assert checked_modularity(spark, str(data_root / "sf0.1")) >= 0.45
+
+
+def test_artist_communities_of_awkward_rows_are_no_worse_than_one_per_artist(spark, awkward):
+    assert checked_modularity(spark, awkward) >= -1 / len(ARTISTS)

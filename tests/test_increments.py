@@ -9,6 +9,8 @@ from starmart.functions.times import timestamp_literal
 from starmart.plans import increments, merges, summaries
 from starmart.plans.etl import Run
 from starmart.plans.file_loads import load_new_log_files
+from starmart.queries.increments import append_new_songplays
+from starmart.queries.star_schema import FACT_SONGPLAYS_WITHOUT_KEY_SQL
 from starmart.sources.path_spec import DEFAULT_EVENT_SPEC
 from starmart.warehouse.tables import (
     DIM_TIMES,
@@ -19,7 +21,7 @@ from starmart.warehouse.tables import (
     STAGING_SONGS,
 )
 from tests.builders import at, event, events_frame, log_line, song, songs_frame, star_of, write_files
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.faults import killed_before_commit
 
 
@@ -96,6 +98,12 @@ def test_only_new_events_are_appended_across_a_stop_and_a_repeat(spark, warehous
     assert (warehouse.read(STAGING_EVENTS).count(), warehouse.read(DIM_TIMES).count()) == (4, 2)
 
 
+def test_appended_facts_take_the_keys_right_after_the_stored_ones(spark, awkward):
+    stored = run_sql(awkward, FACT_SONGPLAYS_WITHOUT_KEY_SQL).num_rows
+    keys = sorted(row.songplay_id for row in append_new_songplays(spark, awkward).collect())
+    assert keys == list(range(stored, stored + len(keys))) != []
+
+
 def test_a_backfill_recovers_each_waiting_play_once(spark, warehouse):
     staged = star_of(spark, [event(), event(song="Late"), event(song="Late"), event(song="Never")], [song()])
     Run(warehouse).fill_all(staged, [STAGING_SONGS, FACT_SONGPLAYS])

@@ -33,11 +33,6 @@ def large(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
-@pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory) -> str:
-    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())
-
-
 def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from starmart.queries.increments import APPEND_NEW_SONGPLAYS_WITHOUT_KEY_SQL
 from starmart.queries.registry import all_queries
 from starmart.queries.star_schema import FACT_SONGPLAYS_WITHOUT_KEY_SQL
-from tests.awkward_data import awkward_tables, path_specs
+from tests.awkward_data import path_specs
 from tests.builders import write_dataset
 from tests.comparing import assert_matches_sql, physical_plan
 
@@ -35,11 +35,11 @@ def check(spark: SparkSession, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, data_root, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
+def checks(request, spark, data_root, awkward, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
     """Starts the selected checks a few at a time, since on tiny data one query leaves most cores idle."""
     folders = {
         "sample": str(data_root / "sf0.001"),
-        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        "awkward": awkward,
         "empty": write_dataset(tmp_path_factory.mktemp("empty"), {"path_specs": path_specs()}),
     }
     cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]

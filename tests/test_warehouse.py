@@ -1,4 +1,5 @@
 import json
+from urllib.parse import unquote, urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,17 +27,18 @@ from tests.builders import event, events_frame, settings, song, songs_frame, sta
 from tests.comparing import assert_same_rows, physical_plan, run_sql, tuples
 
 
-def test_reset_empties_the_tables_and_touches_nothing_else(spark, warehouse, tmp_path):
+def test_reset_empties_the_tables_and_touches_nothing_else(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
     warehouse.create_all()
     warehouse.append(STAGING_SONGS, songs_frame(spark, [song()]))
-    (tmp_path / "warehouse" / "notes.txt").write_text("keep me")
+    (tmp_path / "notes.txt").write_text("keep me")
 
     warehouse.reset()
     warehouse.reset()
 
     assert all(warehouse.exists(table) and warehouse.read(table).isEmpty() for table in TABLES)
-    assert not list((tmp_path / "warehouse").rglob("*.parquet"))
-    assert (tmp_path / "warehouse" / "notes.txt").read_text() == "keep me"
+    assert not list(tmp_path.rglob("*.parquet"))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
 def test_a_warehouse_unknown_to_the_catalog_can_be_reopened_and_reset(spark, warehouse):
@@ -105,7 +107,7 @@ def test_surrogate_keys_continue_past_an_empty_append_and_earlier_rows_keep_thei
 def test_even_tables_get_files_of_equal_size_when_one_user_has_all_rows(spark, warehouse, data_root):
     events = staged_events(spark, str(data_root / "sf0.1")).withColumn("user_id", F.lit(1))
     warehouse.append(STAGING_EVENTS, events, on_violation=OnViolation.TRUST)
-    sizes = [pq.read_metadata(file).num_rows for file in warehouse.read(STAGING_EVENTS).inputFiles()]
+    sizes = [pq.read_metadata(unquote(urlsplit(file).path)).num_rows for file in warehouse.read(STAGING_EVENTS).inputFiles()]
     assert len(sizes) > 1
     assert max(sizes) <= 1.01 * min(sizes)
 
