@@ -4,7 +4,7 @@ All functions take ``members``: distinct rows of ``basket`` and ``item``, materi
 than once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import shuffle_partitions
@@ -46,13 +46,10 @@ def _pairs_by_tile(entries: DataFrame) -> DataFrame:
     tiles = entries.groupBy("basket", "tiles", F.pmod(F.xxhash64("item"), F.col("tiles")).alias("tile")).agg(
         F.collect_list(F.struct("item", "count", "mask")).alias("entries")
     )
-    meeting = ["basket", "low", "high"]
-    # A fixed number of partitions, because these few rows would otherwise be merged into too few tasks.
+    visits = tiles.selectExpr("*", "explode(sequence(0L, tiles - 1)) AS other")
+    visits = visits.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     meetings = (
-        tiles.selectExpr("*", "explode(sequence(0L, tiles - 1)) AS other")
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .repartition(shuffle_partitions(entries.sparkSession), *meeting)
-        .groupBy(*meeting)
+        _spread(visits, "basket", "low", "high")
         .agg(F.collect_list("entries").alias("sides"))
         .where("low = high OR size(sides) = 2")
     )
@@ -79,7 +76,7 @@ def frequent_triples(members: DataFrame, pairs: DataFrame, min_count: int) -> Da
     """
     partners = pairs.groupBy("item_a").agg(F.collect_list("item_b").alias("partners"))
     paired_items = pairs.select(F.explode(F.array("item_a", "item_b")).alias("item")).distinct()
-    baskets = skew_join(members, paired_items, ["item"]).groupBy("basket").agg(F.collect_list("item").alias("open"))
+    baskets = _spread(skew_join(members, paired_items, ["item"]), "basket").agg(F.collect_list("item").alias("open"))
     for name, still_needed in (("item_a", 3), ("item_b", 2)):
         chosen = baskets.where(F.size("open") >= still_needed).withColumn(name, F.explode("open"))
         hot_items = HotKeys(members.withColumnRenamed("item", name), [name])
@@ -87,3 +84,8 @@ def frequent_triples(members: DataFrame, pairs: DataFrame, min_count: int) -> Da
         baskets = joined.withColumn("open", F.array_intersect("partners", "open")).drop("partners")
     triples = baskets.select("item_a", "item_b", F.explode("open").alias("item_c"))
     return triples.groupBy(*triples.columns).agg(F.count("*").alias("shared")).where(F.col("shared") >= min_count)
+
+
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group over all partitions. These rows are small but expand a lot, so Spark must not merge their tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, FloatType
 
-from starmart.operators.frames import estimated_bytes, literal_frame, shuffle_partitions
+from starmart.operators.frames import estimated_bytes, labelled, literal_frame, shuffle_partitions
 
 SALT = "_salt"
 
@@ -17,6 +17,8 @@ _SAMPLE_FRACTION = 0.01
 _MAX_HOT_KEYS = 1_000
 # Pieces of a hot key are kept well below a partition's fair share, since several may hash to one partition.
 _PIECES_PER_PARTITION = 4
+# A few sampled rows prove nothing, and so small a piece is not worth repeating its partners for.
+_MIN_SAMPLED_PER_PIECE = 10
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -38,6 +40,11 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(F.lit(0), *exact)
 
 
+def _hash_as_in(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Hash ``columns`` in the types they have in ``rows``, since equal numbers of other widths hash differently."""
+    return F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in columns))
+
+
 class HotKeys:
     """The keys that would overload a join task, and how many pieces each is split into.
 
@@ -47,8 +54,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
-        # Equal numbers of different widths hash differently, so all frames are hashed in the sample's types.
-        self._key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        self._key_hash = _hash_as_in(rows, keys)
 
     @cached_property
     def _pieces(self) -> DataFrame:
@@ -56,7 +62,8 @@ class HotKeys:
         sample = self._rows.select(self._key_hash.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
         heaviest = sample.rollup("key").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
         counts = dict(heaviest.collect())
-        piece_size = counts.pop(None, 0) / (_PIECES_PER_PARTITION * shuffle_partitions(spark))
+        fair_share = counts.pop(None, 0) / shuffle_partitions(spark)
+        piece_size = max(fair_share / _PIECES_PER_PARTITION, _MIN_SAMPLED_PER_PIECE)
         hot = [(key, math.ceil(count / piece_size)) for key, count in counts.items() if count > piece_size]
         return literal_frame(spark, hot, "_hot_key bigint, _pieces int")
 
@@ -97,11 +104,25 @@ def skew_join(
     return hot.scatter(left).join(hot.replicate(right), [SALT, *on], how).drop(SALT)
 
 
+def possible_copies(known: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of ``known`` that may equal one of ``rows``, in the columns of ``rows``.
+
+    If the hashes of ``rows`` fit a broadcast, all other rows are dropped where they are read, so comparing a small
+    delivery with a large table does not shuffle that table. Otherwise all of ``known`` is returned.
+    """
+    known = known.select(*rows.columns)
+    fingerprint = _hash_as_in(rows, rows.columns)
+    wanted = rows.select(fingerprint.alias("_fingerprint")).distinct()
+    if not fits_broadcast(wanted):
+        return known
+    return known.join(F.broadcast(wanted), fingerprint == F.col("_fingerprint"), "left_semi")
+
+
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct ``rows`` that equal no row of ``known`` in their columns, with nulls equal.
 
     One aggregation over both sides collapses copies before the shuffle, which an anti-join would not.
     """
-    both = rows.withColumn("_known", F.lit(False)).union(known.select(*rows.columns, F.lit(True)))
+    both = labelled(rows, _known=False).union(labelled(possible_copies(known, rows), _known=True))
     seen = both.groupBy(*rows.columns).agg(F.max("_known").alias("_known"))
     return seen.where(~F.col("_known")).drop("_known")

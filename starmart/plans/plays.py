@@ -48,9 +48,13 @@ def match_plays(
     events: DataFrame, songs: DataFrame, from_event: Sequence[str] = (), from_record: Sequence[str] = ()
 ) -> DataFrame:
     """One row per play and catalogue record of its track: the fact's columns, unchecked, and any others named."""
-    played = plays(events, *TRACK).select(*TRACK, "ts", *_FROM_EVENT, *from_event)
+    played = _with_start_time(plays(events, *TRACK).select(*TRACK, "ts", *_FROM_EVENT, *from_event))
     records = catalogue_tracks(songs).select(*TRACK, *_FROM_RECORD, *from_record)
-    pairs = skew_join(_with_start_time(played), records, TRACK)
+    if fits_broadcast(played) and not fits_broadcast(records):
+        # A small delivery goes to the catalogue, instead of the whole catalogue being shuffled for it.
+        pairs = F.broadcast(played).join(records, TRACK)
+    else:
+        pairs = skew_join(played, records, TRACK)
     return pairs.select(*(field.name for field in FACT_SONGPLAYS.supplied_fields), *from_event, *from_record)
 
 

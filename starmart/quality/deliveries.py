@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import sum_or_zero
 from starmart.functions.times import to_date
 from starmart.operators.frames import literal_frame, union_all
+from starmart.operators.joins import possible_copies
 from starmart.plans.periods import TouchedDays
 from starmart.plans.plays import having
 from starmart.sources.path_spec import PathSpec, PathSpecError
@@ -69,8 +70,9 @@ def lateness(delivered: DataFrame, staged: DataFrame) -> DataFrame:
     lines = stash(having(delivered, "ts").groupBy(*STAGING_EVENTS.columns, delivery_date).count())
     # Structs are equal when their fields are, null fields included.
     event = F.struct(*STAGING_EVENTS.columns).alias("event")
-    same_days = staged.where(TouchedDays.of(lines, "ts").cover("ts")).select(*STAGING_EVENTS.columns)
-    known = same_days.distinct().select(event, F.lit(True).alias("is_staged"))
+    same_days = staged.where(TouchedDays.of(lines, "ts").cover("ts"))
+    candidates = possible_copies(same_days, lines.select(*STAGING_EVENTS.columns))
+    known = candidates.distinct().select(event, F.lit(True).alias("is_staged"))
     age_days = F.datediff("delivery_date", to_date("ts")).alias("age_days")
     return (
         lines.select(event, "delivery_date", age_days, "count")

@@ -7,12 +7,20 @@ from starmart.plans.increments import append_new_events
 from starmart.plans.loading import keep_errors, parsed_once, utc_now
 from starmart.sources.path_spec import PathSpec
 from starmart.sources.records import accepted
+from starmart.storage.paths import SharedPath
 from starmart.streaming.jobs import StreamJob
 from starmart.warehouse.store import OnViolation, Warehouse
-from starmart.warehouse.tables import LOAD_ERRORS, TRACED_EVENTS
+from starmart.warehouse.tables import LOAD_ERRORS, STAGING_EVENTS, TRACED_EVENTS
 
 
-class LogIngest(StreamJob):
+class _IntoStaging(StreamJob):
+    @property
+    def progress(self) -> SharedPath:
+        """Kept with the staged events, so that a reset of the warehouse makes the stream start over."""
+        return self.warehouse.folder(STAGING_EVENTS).root / f"_progress_{self.name}"
+
+
+class LogIngest(_IntoStaging):
     """Loads a stream of log lines into staging. A bad line goes to the load errors and never stops it."""
 
     name = "log_ingest"
@@ -43,8 +51,8 @@ class LogIngest(StreamJob):
         return files.select("file_path", *counts, "min_ts", "max_ts")
 
 
-class LiveFacts(StreamJob):
-    """Keeps the play fact and the time dimension current from a stream of typed events.
+class LiveFacts(_IntoStaging):
+    """Keeps the play fact and the time and user dimensions current from a stream of typed events.
 
     Redelivered events are dropped by comparing with the warehouse's staged events, which this job appends to.
     """

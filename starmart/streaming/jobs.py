@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from starmart.storage.paths import SharedPath
 from starmart.warehouse.store import Warehouse
 
 
@@ -27,6 +28,11 @@ class StreamJob(ABC):
         self.warehouse = warehouse
         self.folder = warehouse.root / "streams" / self.name
 
+    @property
+    def progress(self) -> SharedPath:
+        """Where Spark saves how far the stream has come."""
+        return self.folder / "progress"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
         return stream
@@ -37,7 +43,7 @@ class StreamJob(ABC):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job on ``stream``, ready for a trigger and ``start``."""
-        progress = self.folder / "progress"
+        progress = self.progress
 
         def apply_batch(rows: DataFrame, number: int) -> None:
             # Numbers start again with new progress, so the name includes the id that Spark saved there.

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -48,6 +49,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The local files that ``rows`` is read from, in name order."""
+    return sorted(unquote(urlsplit(uri).path) for uri in rows.inputFiles())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]

@@ -58,11 +58,13 @@ def test_an_update_gives_the_same_tables_as_a_rebuild(run, tmp_path):
 
 
 @pytest.mark.parametrize("command", ["load-new", "stream-logs"])
-def test_incremental_commands_stage_a_file_once(run, tmp_path, command):
+def test_incremental_commands_stage_a_file_once_and_again_after_a_reset(run, tmp_path, command):
     logs, where = write_files(tmp_path / "logs", {"a.json": log_line(event())}), ["--warehouse", tmp_path / "w"]
-    for _ in range(2):
+    for reset_first in (False, False, True):
+        if reset_first:
+            run("reset", *where)
         run(command, *where, "--logs", logs)
-    assert "|1  |" in run("sql", *where, "SELECT count(*) AS n FROM staging_events")
+        assert "|1  |" in run("sql", *where, "SELECT count(*) AS n FROM staging_events")
 
 
 def test_named_queries_can_be_listed_and_written(spark, run, data_root, tmp_path):

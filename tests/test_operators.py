@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import literal_frame
-from starmart.operators.joins import SALT, HotKeys, new_rows, skew_join
+from starmart.operators.joins import SALT, HotKeys, new_rows, possible_copies, skew_join
 from starmart.operators.numbering import number_rows, sort_across_partitions
 from starmart.operators.ranking import first_per_key, most_frequent, top_k_per_group
 from starmart.operators.sequences import with_next, with_position, with_previous
@@ -56,6 +56,12 @@ def test_new_rows_treats_nulls_as_equal(spark):
     assert_same_rows(new_rows(rows, rows.where("k = 1")), [(2, None), (3, "x")])
 
 
+def test_only_possible_copies_of_a_small_delivery_leave_a_large_table(spark, lopsided):
+    delivery = literal_frame(spark, [(7, 7), (None, 499), (7, 8)], "k int, v int")
+    assert_same_rows(possible_copies(lopsided, delivery), [(7, 7), (None, 499)])
+    assert_same_rows(new_rows(delivery, lopsided), [(7, 8)])
+
+
 def test_a_sort_spreads_a_mass_of_identical_rows(lopsided):
     ordered = sort_across_partitions(lopsided, ["k"], partitions=8)
     sizes = ordered.groupBy(F.spark_partition_id()).count()

@@ -43,7 +43,7 @@ def checks(request, spark, data_root, awkward, tmp_path_factory) -> Iterator[dic
         "empty": write_dataset(tmp_path_factory.mktemp("empty"), {"path_specs": path_specs()}),
     }
     cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["dataset"]): pool.submit(check, spark, case["name"], folders[case["dataset"]])
         for case in cases

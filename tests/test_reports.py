@@ -12,8 +12,8 @@ from starmart.queries import building_blocks, star_schema
 from starmart.queries.common import filled_warehouse, staged_star
 from starmart.queries.registry import all_queries
 from starmart.warehouse.tables import DIM_TIMES, DIM_USERS, STAR_TABLES
-from tests.builders import event, song, star_of
-from tests.comparing import assert_same_rows, physical_plan, run_sql, tuples
+from tests.builders import event, events_frame, song, star_of
+from tests.comparing import assert_same_rows, files_of, physical_plan, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +64,15 @@ def test_the_duration_tolerance_is_strict_and_optional(spark):
     assert tuples(match_plays_by_length(star.events, star.songs, 2.0).select("length_gap")) == [(1.5,)]
 
 
+def test_a_few_plays_are_sent_to_a_catalogue_that_is_too_large_to_broadcast(spark):
+    records = spark.range(2_000_000).selectExpr(
+        "string(id) AS title", "'The Moths' AS artist_name", "string(id) AS song_id", "'AR1' AS artist_id"
+    )
+    pairs = match_plays(events_frame(spark, [event(song="7"), event(song="7"), event()]), records)
+    assert "hashpartitioning" not in physical_plan(pairs)
+    assert tuples(pairs.select("song_id")) == [("7",), ("7",)]
+
+
 def test_stored_tables_give_the_same_reports_in_the_same_order(stored, data_dir):
     results = list(reports.run_reports(stored))
     assert [result.name for result in results] == list(reports.REPORTS)
@@ -105,7 +114,7 @@ def test_fact_keys_have_no_gaps(spark, data_dir):
 
 
 def test_history_files_hold_the_total_order_when_read_by_name(spark, data_dir):
-    files = sorted(star_schema.user_history_sorted(spark, data_dir).inputFiles())
+    files = files_of(star_schema.user_history_sorted(spark, data_dir))
     positions = [position for file in files for position in pq.read_table(file)["position"].to_pylist()]
     assert len(files) > 1
     assert positions == list(range(1, len(positions) + 1))

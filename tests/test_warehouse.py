@@ -1,5 +1,4 @@
 import json
-from urllib.parse import unquote, urlsplit
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +23,7 @@ from starmart.warehouse.tables import (
     TABLES,
 )
 from tests.builders import event, events_frame, settings, song, songs_frame, star_of
-from tests.comparing import assert_same_rows, physical_plan, run_sql, tuples
+from tests.comparing import assert_same_rows, files_of, physical_plan, run_sql, tuples
 
 
 def test_reset_empties_the_tables_and_touches_nothing_else(spark, tmp_path):
@@ -107,7 +106,7 @@ def test_surrogate_keys_continue_past_an_empty_append_and_earlier_rows_keep_thei
 def test_even_tables_get_files_of_equal_size_when_one_user_has_all_rows(spark, warehouse, data_root):
     events = staged_events(spark, str(data_root / "sf0.1")).withColumn("user_id", F.lit(1))
     warehouse.append(STAGING_EVENTS, events, on_violation=OnViolation.TRUST)
-    sizes = [pq.read_metadata(unquote(urlsplit(file).path)).num_rows for file in warehouse.read(STAGING_EVENTS).inputFiles()]
+    sizes = [pq.read_metadata(file).num_rows for file in files_of(warehouse.read(STAGING_EVENTS))]
     assert len(sizes) > 1
     assert max(sizes) <= 1.01 * min(sizes)
 
