@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import is_positive_and_finite, sum_or_zero
 from starmart.functions.text import client_platform, or_unknown
 from starmart.functions.times import HOUR_MS, SECOND_MS, time_slot, to_date, to_timestamp, week_start
-from starmart.operators.frames import labelled, union_all
+from starmart.operators.frames import having, labelled, union_all
 from starmart.operators.joins import HotKeys, skew_join
 from starmart.operators.ranking import most_frequent
 from starmart.operators.sequences import with_next, with_position, with_previous
-from starmart.plans.plays import TRACK, having, plays
+from starmart.plans.plays import TRACK, plays
 from starmart.storage.scratch import pin, stash
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import floor_to_multiple, sum_or_zero
 from starmart.operators.components import connected_components
+from starmart.operators.frames import having
 from starmart.operators.joins import skew_join
 from starmart.plans.dimensions import ON_THE_GLOBE
-from starmart.plans.plays import count_facts, having
+from starmart.plans.plays import count_facts
 from starmart.plans.star import Star
 from starmart.storage.scratch import stash
 from starmart.warehouse.tables import DIM_SONGS

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import nulls_last_key
 from starmart.functions.times import HOUR_MS, time_slot, to_timestamp
+from starmart.operators.frames import having
 from starmart.operators.joins import skew_join
 from starmart.operators.pagerank import pagerank
 from starmart.operators.sequences import with_next
-from starmart.plans.plays import SESSION, TRACK, having, is_play_page, plays
+from starmart.plans.plays import SESSION, TRACK, is_play_page, plays
 from starmart.storage.scratch import stash
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.times import DAY_MS, epoch_ms, time_slot
-from starmart.plans.plays import having, is_play_page
+from starmart.operators.frames import having
+from starmart.plans.plays import is_play_page
 from starmart.storage.scratch import stash
 
 _EXAMPLE_WEEKS = 4

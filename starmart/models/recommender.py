@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from starmart.analytics.sessions import successions
 from starmart.functions.columns import sum_or_zero
-from starmart.operators.frames import shuffle_partitions
+from starmart.operators.frames import having, shuffle_partitions
 from starmart.operators.graphs import both_ways
 from starmart.operators.joins import HotKeys, skew_join
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import top_k_per_group
-from starmart.plans.plays import TRACK, having, plays
+from starmart.plans.plays import TRACK, plays
 from starmart.storage.scratch import stash
 
 # Chances are held as whole millionths, so that sums, and with them ties, are the same in every run.

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import having
 from starmart.operators.joins import HotKeys, skew_join
-from starmart.plans.plays import having
 from starmart.storage.scratch import stash
 
 # How many songs' worth of evidence the broader estimate counts for at each narrower level.

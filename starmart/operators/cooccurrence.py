@@ -25,7 +25,7 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_items: int = _TILE_I
       Each item carries a bit mask of those baskets instead, from which their part of a count is added.
     * Other baskets are cut into tiles, and each pair of tiles is a small, separately placed piece of work.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    sizes = stash(members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     largest = sizes.orderBy(F.desc("size"), "basket").limit(min(min_count - 1, _MASK_BITS))
     bits = largest.selectExpr("posexplode(sort_array(collect_list(basket))) AS (bit, basket)")
     marked = members.join(F.broadcast(bits), "basket", "left")
@@ -35,7 +35,7 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_items: int = _TILE_I
         .where(F.col("count") >= min_count)
     )
     entries = skew_join(marked.where(F.isnull("bit")), items, ["item"], hot=HotKeys(members, ["item"]))
-    entries = skew_join(entries, sizes.where(F.col("size") > 1), ["basket"], hot=HotKeys(members, ["basket"]))
+    entries = skew_join(entries, sizes, ["basket"], hot=HotKeys(members, ["basket"]))
     pairs = _pairs_by_tile(entries.withColumn("tiles", F.ceil(F.col("size") / tile_items)))
     shared = F.count("*") + F.max("in_largest")
     counted = pairs.groupBy("item_a", "item_b", "count_a", "count_b").agg(shared.alias("shared"))

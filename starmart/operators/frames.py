@@ -1,4 +1,4 @@
-"""Helpers for assembling and sizing DataFrames."""
+"""Helpers for assembling, filtering and sizing DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -22,6 +22,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def having(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with no null in ``columns``. Unlike ``dropna``, this reaches the Parquet scan."""
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+
+
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     """``rows`` with constant columns in front, to tell the parts of a union apart."""
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.times import calendar_fields, to_timestamp
+from starmart.operators.frames import having
 from starmart.operators.ranking import first_per_key, most_frequent
-from starmart.plans.plays import having, plays
+from starmart.plans.plays import plays
 from starmart.warehouse.rules import valid_rows
 from starmart.warehouse.tables import DIM_ARTISTS, DIM_SONGS, DIM_USERS
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName
 from starmart.functions.times import to_timestamp
+from starmart.operators.frames import having
 from starmart.operators.joins import HotKeys, fits_broadcast, skew_join
 from starmart.warehouse.rules import valid_rows
 from starmart.warehouse.tables import FACT_SONGPLAYS
@@ -29,11 +30,6 @@ def is_play_page() -> Column:
     return F.col("page") == PLAY_PAGE
 
 
-def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows with no null in ``columns``. Unlike ``dropna``, this reaches the Parquet scan."""
-    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
-
-
 def plays(events: DataFrame, *required: str) -> DataFrame:
     """The events in which a known user starts a song, and that have the ``required`` columns."""
     return having(events.where(is_play_page()), "user_id", *required)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import sum_or_zero
 from starmart.functions.times import to_date
-from starmart.operators.frames import literal_frame, union_all
+from starmart.operators.frames import having, literal_frame, union_all
 from starmart.operators.joins import possible_copies
 from starmart.plans.periods import TouchedDays
-from starmart.plans.plays import having
 from starmart.sources.path_spec import PathSpec, PathSpecError
 from starmart.sources.records import ACCEPTED, REJECTED, parse_records
 from starmart.storage.scratch import stash

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import union_all
+from starmart.operators.frames import having, union_all
 from starmart.operators.ranking import most_frequent, top_k
-from starmart.plans.plays import having
 
 _FAULT = ["table_name", "column_name", "reason"]
 

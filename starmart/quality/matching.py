@@ -10,9 +10,10 @@ from starmart.functions.columns import sum_or_zero
 from starmart.functions.text import fold
 from starmart.functions.times import to_date
 from starmart.operators.edit_distance import close_texts
+from starmart.operators.frames import having
 from starmart.operators.joins import skew_join
 from starmart.operators.ranking import first_per_key
-from starmart.plans.plays import TRACK, catalogue_tracks, having, is_play_page, plays
+from starmart.plans.plays import TRACK, catalogue_tracks, is_play_page, plays
 from starmart.storage.scratch import stash
 
 _FATES = ["other_page", "no_user", "unmatched", "matched_once", "matched_many"]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions import times
 from starmart.operators import ranking
+from starmart.operators.frames import having
 from starmart.operators.numbering import sort_across_partitions
-from starmart.plans.plays import SESSION, TRACK, having, is_play_page, match_plays, plays
+from starmart.plans.plays import SESSION, TRACK, is_play_page, match_plays, plays
 from starmart.queries.common import staged_events, staged_songs, staged_star
 from starmart.queries.shared_sql import PLAYS_CTE, STAR_CTES
 from starmart.warehouse.tables import DIM_ARTISTS, DIM_SONGS, DIM_TIMES, DIM_USERS

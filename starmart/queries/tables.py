@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.concurrency import map_concurrently
-from starmart.operators.frames import labelled, literal_frame, union_all
+from starmart.operators.frames import having, labelled, literal_frame, union_all
 from starmart.operators.numbering import number_rows
 from starmart.plans.etl import Run
-from starmart.plans.plays import SESSION, having
+from starmart.plans.plays import SESSION
 from starmart.quality.keys import audit_keys
 from starmart.quality.stored_layout import measure_layout
 from starmart.queries.common import filled_warehouse, scratch_warehouse, staged_events, staged_star

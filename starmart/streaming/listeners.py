@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.times import MINUTE_MS, time_slot, to_timestamp
-from starmart.plans.plays import having, is_play_page, plays
+from starmart.operators.frames import having
+from starmart.plans.plays import is_play_page, plays
 from starmart.storage.scratch import stashed
 from starmart.storage.updatable import KeyedTable
 from starmart.streaming.jobs import StreamJob

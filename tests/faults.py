@@ -1,10 +1,11 @@
-"""Stops a job at a chosen point, the way a killed process would."""
+"""Injects the failures that jobs have to survive: a killed process and a lost executor."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from starmart.storage.batches import BatchFolder
 
@@ -21,3 +22,18 @@ def killed_before_commit(folder_name: str) -> Iterator[None]:
 
     with patch.object(BatchFolder, "publish", publish_or_die), pytest.raises(Exception, match="killed for the test"):
         yield
+
+
+@contextmanager
+def executor_lost_afterwards(spark: SparkSession) -> Iterator[None]:
+    """After the block, forget the first task's output of every shuffle that the block ran."""
+    context = spark.sparkContext._jsc.sc()
+    first_shuffle = context.newShuffleId() + 1
+    yield
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().shuffleServerId()
+    shuffles = range(first_shuffle, context.newShuffleId())
+    assert shuffles
+    for shuffle in shuffles:
+        available = tracker.getNumAvailableOutputs(shuffle)
+        tracker.unregisterMapOutput(shuffle, 0, executor)
+        assert tracker.getNumAvailableOutputs(shuffle) == available - 1

@@ -13,6 +13,7 @@ from starmart.operators.ranking import first_per_key, most_frequent, top_k_per_g
 from starmart.operators.sequences import with_next, with_position, with_previous
 from starmart.storage.scratch import pin
 from tests.comparing import assert_same_rows, physical_plan, tuples
+from tests.faults import executor_lost_afterwards
 
 
 @pytest.fixture
@@ -46,6 +47,14 @@ def test_a_retried_task_salts_alike_even_if_its_rows_come_in_another_order(lopsi
     assert Counter(tuples(hot.scatter(reordered))) == Counter(tuples(hot.scatter(lopsided)))
 
 
+def test_a_salted_join_and_sort_lose_no_row_when_part_of_them_is_recomputed(spark, lopsided, no_broadcast):
+    joined = skew_join(lopsided.repartition(6, "v"), spark.range(500).toDF("k"), ["k"])
+    rows = sort_across_partitions(joined, ["k"], partitions=5)
+    with executor_lost_afterwards(spark):
+        undisturbed = rows.collect()
+    assert rows.collect() == undisturbed
+
+
 def test_joins_that_keep_unmatched_right_rows_are_refused(lopsided):
     with pytest.raises(ValueError, match="full"):
         skew_join(lopsided, lopsided, ["k"], "full")
