@@ -16,7 +16,7 @@ from starmart.quality.keys import audit_keys
 from starmart.quality.load_errors import error_summary, recent_errors
 from starmart.queries.registry import all_queries
 from starmart.session import build_session
-from starmart.sources.files import stream_lines
+from starmart.sources.files import MissingSource, stream_lines
 from starmart.sources.path_spec import DEFAULT_EVENT_SPEC, PathSpec, PathSpecError
 from starmart.storage.batches import batch_name
 from starmart.storage.paths import SharedPath
@@ -27,7 +27,7 @@ from starmart.warehouse.tables import LOAD_ERRORS, STAGING_EVENTS, TABLES, TABLE
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
-_EXPECTED_FAILURES = (LoadFailed, MissingTable, PathSpecError, ReportFailed, RuleViolation)
+_EXPECTED_FAILURES = (LoadFailed, MissingSource, MissingTable, PathSpecError, ReportFailed, RuleViolation)
 _SHOWN_ROWS = 100
 
 

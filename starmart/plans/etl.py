@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from starmart.operators.concurrency import map_concurrently
 from starmart.plans.loading import FAILED, LOADED, SKIPPED, LoadResult, load
 from starmart.plans.star import StagedStar
-from starmart.sources.files import read_documents, read_lines
+from starmart.sources.files import read_documents, read_lines, require_source
 from starmart.sources.path_spec import SONG_SPEC, PathSpec
 from starmart.storage.batches import Batch, batch_name
 from starmart.warehouse.store import OnViolation, Warehouse
@@ -67,6 +67,7 @@ class Run:
             elif batch := self.finished(spec.table):
                 result = LoadResult(spec.table, LOADED, batch.note().get("rejected_count", 0))
             else:
+                require_source(self.warehouse.spark, prefix)
                 records = read(self.warehouse.spark, prefix)
                 result = load(self.warehouse, records, spec, max_errors, self.id, {"attempt": self.attempt})
             logger.info("%s: %s, %d records rejected", spec.table.name, result.status, result.rejected_count)

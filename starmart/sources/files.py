@@ -25,6 +25,16 @@ _SPLIT = ["file_path", "segment", "split_start"]
 _DOCUMENT_BYTES_PER_TASK = 512 << 10
 
 
+class MissingSource(FileNotFoundError):
+    """Nothing at all lies under a prefix, which usually means that it is mistyped."""
+
+
+def require_source(spark: SparkSession, prefix: str) -> None:
+    """Raise ``MissingSource`` unless ``prefix`` names a file or folder. The readers just return no rows."""
+    if not _patterns(spark, prefix):
+        raise MissingSource(f"nothing lies under {prefix}")
+
+
 def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
     """One ``raw_record`` per line of the files under ``prefix``, with the part of the file it came from."""
     return _read_lines(spark, _patterns(spark, prefix))

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from starmart.plans.etl import LoadFailed, Run, Sources, run_etl
+from starmart.sources.files import MissingSource
 from starmart.sources.path_spec import DEFAULT_EVENT_SPEC
 from starmart.warehouse.rules import RuleViolation
 from starmart.warehouse.store import OnViolation, Warehouse
@@ -55,6 +56,13 @@ def test_the_allowance_counts_records_not_errors(warehouse, tmp_path, allowance,
     assert [result.status for result in Run(warehouse).load_staging(two_bad, allowance)] == statuses
 
 
+def test_a_mistyped_prefix_is_an_error_and_not_an_empty_load(warehouse, tmp_path):
+    run = Run(warehouse)
+    with pytest.raises(MissingSource):
+        run.load_staging(replace(sources(tmp_path), log_prefix=f"{tmp_path}/raw/lgos"))
+    assert not any(map(run.finished, TABLES))
+
+
 def test_a_refused_table_does_not_undo_the_others(warehouse, tmp_path):
     with pytest.raises(RuleViolation):
         run_etl(warehouse, sources(tmp_path), on_violation=OnViolation.REFUSE)
