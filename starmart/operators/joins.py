@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import json
 import math
 from collections.abc import Sequence
 from functools import cached_property
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, FloatType
 
-from starmart.operators.frames import estimated_bytes, labelled, literal_frame, shuffle_partitions
+from starmart.operators.frames import estimated_bytes, labelled, shuffle_partitions
 
 SALT = "_salt"
 
@@ -19,6 +20,8 @@ _MAX_HOT_KEYS = 1_000
 _PIECES_PER_PARTITION = 4
 # A few sampled rows prove nothing, and so small a piece is not worth repeating its partners for.
 _MIN_SAMPLED_PER_PIECE = 10
+# 16 MB of rows at most. Of the rows without a partner, 7% pass a sieve of ten million keys.
+_SIEVE_WORDS = 1 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -65,7 +68,9 @@ class HotKeys:
         fair_share = counts.pop(None, 0) / shuffle_partitions(spark)
         piece_size = max(fair_share / _PIECES_PER_PARTITION, _MIN_SAMPLED_PER_PIECE)
         hot = [(key, math.ceil(count / piece_size)) for key, count in counts.items() if count > piece_size]
-        return literal_frame(spark, hot, "_hot_key bigint, _pieces int")
+        pairs = F.explode(F.from_json(F.lit(json.dumps(hot)), "array<array<bigint>>")).alias("pair")
+        pieces = spark.sql("SELECT 1").select(pairs).selectExpr("pair[0] AS _hot_key", "int(pair[1]) AS _pieces")
+        return pieces if hot else pieces.limit(0)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add ``SALT``, which stands for the piece of its key that a row belongs to.
@@ -104,18 +109,38 @@ def skew_join(
     return hot.scatter(left).join(hot.replicate(right), [SALT, *on], how).drop(SALT)
 
 
+class KeySieve:
+    """A Bloom filter of the rows of ``keys``, which keeps wide rows without a partner out of a shuffle.
+
+    It is a table of at most ``words`` 64-bit words however many keys there are, so it can always be broadcast.
+    The fuller it is, the more rows pass without a partner, so an exact step has to follow. Nulls count as equal.
+    """
+
+    def __init__(self, keys: DataFrame, words: int = _SIEVE_WORDS):
+        hashed = _hash_as_in(keys, keys.columns)
+        first, second = (
+            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+            for shift in (52, 58)
+        )
+        word, bits = F.pmod(hashed, F.lit(words)), first.bitwiseOR(second)
+        self._words = F.broadcast(keys.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bits).alias("_sieve_bits")))
+        self._is_set = (word == self._words["_sieve_word"]) & (self._words["_sieve_bits"].bitwiseAND(bits) == bits)
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """All rows that have one of the keys, and some that do not."""
+        return rows.join(self._words, self._is_set, "left_semi")
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """The other rows, which surely have none of the keys."""
+        return rows.join(self._words, self._is_set, "left_anti")
+
+
 def possible_copies(known: DataFrame, rows: DataFrame) -> DataFrame:
     """The part of ``known`` that may equal one of ``rows``, in the columns of ``rows``.
 
-    If the hashes of ``rows`` fit a broadcast, all other rows are dropped where they are read, so comparing a small
-    delivery with a large table does not shuffle that table. Otherwise all of ``known`` is returned.
+    Other rows are dropped where they are read, so comparing a delivery with a large table does not shuffle that table.
     """
-    known = known.select(*rows.columns)
-    fingerprint = _hash_as_in(rows, rows.columns)
-    wanted = rows.select(fingerprint.alias("_fingerprint")).distinct()
-    if not fits_broadcast(wanted):
-        return known
-    return known.join(F.broadcast(wanted), fingerprint == F.col("_fingerprint"), "left_semi")
+    return KeySieve(rows).passed(known.select(*rows.columns))
 
 
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:

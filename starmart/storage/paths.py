@@ -74,10 +74,13 @@ class SharedPath:
             stream.close()
 
     def write_new_text(self, text: str) -> None:
+        self.write_new_bytes(text.encode())
+
+    def write_new_bytes(self, content: bytes) -> None:
         """Create a small file; fails if it exists."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.paths import SharedPath
+from starmart.storage.paths import OwnFolder, SharedPath
 
 
 def checkpoint_root(spark: SparkSession) -> SharedPath:
@@ -62,6 +62,24 @@ def stashed(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class Generations:
+    """Stashes the successive states of a loop, and removes the files of all but the newest ``keep`` of them."""
+
+    def __init__(self, keep: int = 1):
+        self._keep = keep
+        self._folders: list[OwnFolder] = []
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``stash``. ``rows`` may be computed from the states that it supersedes."""
+        folder = checkpoint_root(rows.sparkSession).own_folder("starmart-stash")
+        stored = _write_and_read(rows, folder)
+        folder.remove_at_exit()
+        self._folders.append(folder)
+        while len(self._folders) > self._keep:
+            self._folders.pop(0).remove()
+        return stored
+
+
 def _write_and_read(rows: DataFrame, folder: SharedPath) -> DataFrame:
     rows.write.parquet(str(folder))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
