@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.llm.cgk import ItemIndex, Tolerance
+from starmart.llm.columns import text_bytes
 from starmart.llm.lookups import keyed_texts, text_key, with_findings
-from starmart.llm.tasks import over_texts, text_bytes
+from starmart.llm.tasks import over_texts
 from starmart.llm.words import plain_words
 from starmart.operators.frames import union_all
 from starmart.storage.scratch import stash

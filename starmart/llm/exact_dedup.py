@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import changes
+from starmart.llm.columns import text_bytes
 from starmart.llm.quotient_filter import CountingQuotientFilter
-from starmart.llm.tasks import map_batches, text_bytes
+from starmart.llm.tasks import map_batches
 from starmart.operators.frames import shuffle_partitions
 from starmart.operators.joins import KeySieve, skew_join
 from starmart.storage.scratch import stash

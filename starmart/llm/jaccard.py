@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm import bitmap_tiles
 from starmart.llm.arrays import Ragged
+from starmart.llm.columns import text_bytes
 from starmart.llm.lookups import without_ids
-from starmart.llm.tasks import map_batches, over_texts, slices, text_bytes
+from starmart.llm.tasks import map_batches, over_texts, slices
 from starmart.llm.words import shingles, spaced_words
 from starmart.operators.components import connected_components
 from starmart.operators.joins import KeySieve, skew_join

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import GOLDEN, changes, mix, owners
-from starmart.llm.tasks import map_batches, over_texts, slices, text_bytes, unused_name, with_fields
+from starmart.llm.columns import text_bytes, unused_name, with_fields
+from starmart.llm.tasks import map_batches, over_texts, slices
 from starmart.llm.words import SPACE, folded
 
 UNDETERMINED = "und"

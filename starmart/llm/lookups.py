@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tasks import text_bytes
+from starmart.llm.columns import text_bytes
 from starmart.operators.joins import KeySieve
 from starmart.storage.scratch import stash
 

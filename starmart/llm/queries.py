@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import bpe
+from starmart.llm.columns import text_bytes
 from starmart.llm.decontamination import find_contamination
 from starmart.llm.exact_dedup import find_copies
+from starmart.llm.html_extraction import deduce_templates, extract_main_text
 from starmart.llm.jaccard import similarity_components
 from starmart.llm.language import identify_languages, learn_profiles
+from starmart.llm.licenses import scan_licenses
+from starmart.llm.repeats import remove_repeats
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,11 +30,24 @@ def standard_tokenizer(folder: str | None = None) -> bpe.ByteLevelBpe:
     return bpe.ByteLevelBpe.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, deduce_templates(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the benchmark items that it contains with at most one word in ten edited."""
     return find_contamination(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document, and the most restrictive kind among them."""
+    scanned = scan_licenses(corpus_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "license_kind", "license_matches")
+
+
 SIMILAR_DOCUMENTS_SQL = r"""
 WITH RECURSIVE
 split AS (
@@ -45,7 +62,8 @@ members AS (
 ),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN members USING (doc_id) GROUP BY doc_id),
 shared AS (
-    SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS common FROM members a JOIN members b USING (shingle) GROUP BY ALL
+    SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS common
+    FROM members a JOIN members b USING (shingle) GROUP BY ALL
 ),
 links AS (
     SELECT src, dst FROM shared JOIN sizes a ON a.doc_id = src JOIN sizes b ON b.doc_id = dst
@@ -83,6 +101,18 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document when every string of 200 bytes that occurs twice is removed."""
+    size = F.octet_length(text_bytes()).cast("long")
+    return remove_repeats(corpus_table(spark, data_dir, "documents").select("doc_id", "text"), length=200).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 EXACT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
        doc_id IS NOT DISTINCT FROM max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256

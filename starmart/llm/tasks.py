@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from starmart.llm.arrays import changes
+from starmart.llm.columns import text_bytes
 from starmart.storage.scratch import scratch_folder
 
 # Small enough for the working arrays to stay in the processor's cache.
@@ -38,11 +39,6 @@ def prepare(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(archive.uri())
 
 
-def text_bytes(column: str = "text") -> Column:
-    """The UTF-8 bytes of a text column, with nulls empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
-
-
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows of about ``size`` bytes at a time. A text is never cut, however long it is."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW
@@ -77,21 +73,6 @@ def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
     return rows.mapInArrow(apply, schema)
 
 
-def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add the fields of a struct as columns. They replace any columns of the same names."""
-    name = unused_name(rows)
-    packed = rows.withColumn(name, fields)
-    return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
-
-
-def unused_name(rows: DataFrame) -> str:
-    """A name for a temporary column that none of the caller's columns has."""
-    taken, name = {column.lower() for column in rows.columns}, "_work"
-    while name in taken:
-        name += "_"
-    return name
-
-
 def _zipped_library() -> bytes:
     package, content = Path(__file__).resolve().parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
