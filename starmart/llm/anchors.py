@@ -15,12 +15,17 @@ ANCHOR_RUNS_TYPE = "array<struct<anchor: bigint, first: int, windows: int>>"
 def anchor_runs(texts: pa.Array, window: int, gram: int) -> pa.ListArray:
     """Per text, its runs of consecutive windows with one ``anchor``: the ``first`` one's offset and their number.
 
-    Every window of the text is in exactly one run, and a run has at most ``window`` windows.
+    Every window of the text is in exactly one run, and a run has at most ``window`` windows. If a window occurs twice,
+    even overlapping itself, at least two runs have its anchor.
     """
     text = Ragged.from_bytes(texts)
-    anchors = _sliding_minimum(_gram_hashes(text.values, gram), window - gram + 1)
+    hashes = _gram_hashes(text.values, gram)
+    anchors = _sliding_minimum(hashes, window - gram + 1)
     begins = changes(anchors)
     begins[text.starts[text.starts < len(anchors)]] = True
+    # In periodic text the anchor leaves the window only for an equal one to take over. Such a run is cut once.
+    takeovers = np.flatnonzero((hashes[: len(anchors)] == anchors)[:-1] & ~begins[1:]) + 1
+    begins[takeovers[changes(np.flatnonzero(begins).searchsorted(takeovers))]] = True
     firsts = np.flatnonzero(begins)
     ends = np.minimum(np.append(firsts, len(anchors))[1:], text.offsets[text.rows_of(firsts) + 1] - window + 1)
 
