@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.communities import find_communities
-from starmart.operators.cooccurrence import frequent_pairs, frequent_triples
-from starmart.operators.ranking import top_k_per_group
+from starmart.operators.cooccurrence import frequent_pairs, frequent_triples, nearest_items
 from starmart.operators.set_similarity import similar_sets
 from starmart.plans.plays import SESSION, TRACK, plays
 from starmart.plans.star import Star
@@ -16,20 +15,15 @@ from starmart.storage.scratch import stash
 
 def artist_neighbours(events: DataFrame, k: int = 5, min_sessions: int = 2) -> DataFrame:
     """For each artist, the ``k`` others with the greatest Jaccard ``similarity`` of their sets of sessions."""
-    either = F.col("count_a") + F.col("count_b") - F.col("shared")
-    pairs = _heard_together(events, min_sessions).withColumn("similarity", F.col("shared") / either)
-    both_ways = pairs.selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (artist, related_artist)",
-        "shared AS shared_sessions",
-        "similarity",
+    return nearest_items(_session_artists(events), k, min_sessions).selectExpr(
+        "item AS artist", "position", "other AS related_artist", "shared AS shared_sessions", "similarity"
     )
-    best = top_k_per_group(both_ways, ["artist"], "similarity", ["related_artist"], k)
-    return best.select("artist", "position", "related_artist", "shared_sessions", "similarity")
 
 
 def artist_scenes(events: DataFrame, min_sessions: int = 2) -> DataFrame:
     """Communities of artists linked by shared sessions, each named by its smallest member."""
-    links = _heard_together(events, min_sessions).selectExpr("item_a AS src", "item_b AS dst", "shared AS weight")
+    pairs = frequent_pairs(_session_artists(events), min_sessions)
+    links = pairs.selectExpr("item_a AS src", "item_b AS dst", "shared AS weight")
     return find_communities(links).withColumnRenamed("node", "artist")
 
 
@@ -54,7 +48,6 @@ def like_minded_listeners(events: DataFrame, min_similarity: float = 0.5, min_tr
     return pairs.toDF("user_a", "user_b", "shared_tracks", "similarity")
 
 
-def _heard_together(events: DataFrame, min_sessions: int) -> DataFrame:
+def _session_artists(events: DataFrame) -> DataFrame:
     heard = plays(events, "session_id", "artist")
-    members = heard.select(F.struct(*SESSION).alias("basket"), F.col("artist").alias("item")).distinct()
-    return frequent_pairs(stash(members), min_sessions)
+    return stash(heard.select(F.struct(*SESSION).alias("basket"), F.col("artist").alias("item")).distinct())

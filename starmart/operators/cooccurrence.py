@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import shuffle_partitions
 from starmart.operators.joins import HotKeys, skew_join
+from starmart.operators.ranking import top_k_per_group
 from starmart.storage.scratch import stash
 
 _TILE_ITEMS = 256
@@ -25,8 +26,54 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_items: int = _TILE_I
       Each item carries a bit mask of those baskets instead, from which their part of a count is added.
     * Other baskets are cut into tiles, and each pair of tiles is a small, separately placed piece of work.
     """
+    return _expanded_pairs(members, min_count, tile_items, mask_oversized=False)[0]
+
+
+def nearest_items(members: DataFrame, k: int, min_count: int, tile_items: int = _TILE_ITEMS) -> DataFrame:
+    """For each ``item``, the ``k`` others with the greatest Jaccard ``similarity`` of their sets of baskets.
+
+    The result has ``other``, ``position`` and ``shared``, which is at least ``min_count``. Ties go to the smaller item.
+
+    Up to 63 baskets of more than a tile produce no pairs. Where two items share nothing but such baskets, their masks
+    alone give the shared count, and the rarer partner is always the more similar one. So of all items with one mask
+    only the ``k + 1`` rarest can be anyone's neighbour that way. Any further large baskets are expanded in tiles.
+    """
+    pairs, items = _expanded_pairs(members, min_count, tile_items, mask_oversized=True)
+    ends = "item_a, item_b, count_a + count_b, item_b, item_a, count_a + count_b"
+    candidates = pairs.selectExpr(f"stack(2, {ends}) AS (item, other, both_counts)", "shared")
+    masked = items.where(F.bit_count("mask") >= min_count)
+    if not masked.isEmpty():
+        # Masks alone understate a pair that also shares an ordinary basket, and that pair has its exact count too.
+        candidates = candidates.unionByName(_partners_by_mask(masked, k, min_count, tile_items))
+        candidates = candidates.groupBy("item", "other", "both_counts").agg(F.max("shared").alias("shared"))
+    scored = candidates.withColumn("similarity", F.col("shared") / (F.col("both_counts") - F.col("shared")))
+    return top_k_per_group(scored, ["item"], "similarity", ["other"], k).drop("both_counts")
+
+
+def _partners_by_mask(items: DataFrame, k: int, min_count: int, tile_items: int) -> DataFrame:
+    """For each item and each number of masked baskets ``shared``, the rarest others that share so many with it."""
+
+    def rarest(rows: DataFrame, *group: str) -> DataFrame:
+        return top_k_per_group(rows, group, "rarity", ["other"], k + 1).drop("position")
+
+    leaders = stash(rarest(items.selectExpr("mask AS other_mask", "item AS other", "-count AS rarity"), "other_mask"))
+    masks = leaders.selectExpr("other_mask AS item").distinct()
+    bits = masks.withColumn("basket", F.explode(F.lit(list(range(_MASK_BITS))))).where("getbit(item, basket) = 1")
+    different = frequent_pairs(stash(bits), min_count, tile_items)
+    overlaps = different.selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (mask, other_mask)", "shared")
+    overlaps = overlaps.union(masks.selectExpr("item", "item", "bit_count(item)"))
+    offers = stash(rarest(overlaps.join(leaders, "other_mask"), "mask", "shared"))
+    offered = skew_join(items, offers, ["mask"]).where("item != other")
+    return offered.selectExpr("item", "other", "count - rarity AS both_counts", "shared")
+
+
+def _expanded_pairs(
+    members: DataFrame, min_count: int, tile_items: int, mask_oversized: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent pairs that share an unmasked basket, and the frequent items with their ``count`` and ``mask``."""
     sizes = stash(members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    largest = sizes.orderBy(F.desc("size"), "basket").limit(min(min_count - 1, _MASK_BITS))
+    oversized = sizes.where(F.col("size") > tile_items).count() if mask_oversized else 0
+    largest = sizes.orderBy(F.desc("size"), "basket").limit(min(max(min_count - 1, oversized), _MASK_BITS))
     bits = largest.selectExpr("posexplode(sort_array(collect_list(basket))) AS (bit, basket)")
     marked = members.join(F.broadcast(bits), "basket", "left")
     items = stash(
@@ -39,7 +86,7 @@ def frequent_pairs(members: DataFrame, min_count: int, tile_items: int = _TILE_I
     pairs = _pairs_by_tile(entries.withColumn("tiles", F.ceil(F.col("size") / tile_items)))
     shared = F.count("*") + F.max("in_largest")
     counted = pairs.groupBy("item_a", "item_b", "count_a", "count_b").agg(shared.alias("shared"))
-    return counted.where(F.col("shared") >= min_count)
+    return counted.where(F.col("shared") >= min_count), items
 
 
 def _pairs_by_tile(entries: DataFrame) -> DataFrame:

@@ -20,9 +20,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
     ``members`` has distinct rows of ``owner`` and ``item``. Sets under ``min_size`` are left out.
     """
-    members = _with_popularity(stash(members))
-    sets = stash(_prefixes(members, threshold).where(F.col("size") >= min_size))
-    candidates = stash(_candidates(members, sets, threshold))
+    members = with_popularity(stash(members))
+    candidates = stash(_candidates(prefix_meetings(members, threshold, min_size), threshold))
 
     # The smaller set's remaining items are looked up in the larger one.
     found = (
@@ -42,42 +41,47 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     return pairs.where(F.col("similarity") >= threshold)
 
 
-def _with_popularity(members: DataFrame) -> DataFrame:
+def with_popularity(members: DataFrame) -> DataFrame:
     """Replace each item by a number, and add how many sets have it."""
     items = members.groupBy("item").agg(F.count("*").alias("popularity"))
     items = stash(items.withColumn("number", F.monotonically_increasing_id()))
     return stash(skew_join(members, items, ["item"]).selectExpr("owner", "number AS item", "popularity"))
 
 
-def _prefixes(members: DataFrame, threshold: float) -> DataFrame:
-    """Per set, the popularity at which its prefix ends (``cut``) and the number of items ``beyond`` it.
+def prefix_meetings(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+    """One row for each item that is in the prefixes of a set ``a`` and of a larger set ``b`` of comparable size.
 
-    A partner shares at least ``threshold * size`` items, so fewer than that may lie beyond the prefix. Cutting
-    between popularities needs only a histogram per set, never its sorted items.
+    The smaller set must share a greater part of itself, so its prefix is shorter. That keeps the hits out of the
+    prefixes of small sets, through which they would all meet.
     """
     by_owner = Window.partitionBy("owner")
     histogram = members.groupBy("owner", "popularity").count().withColumn("size", F.sum("count").over(by_owner))
     beyond = F.col("size") - F.sum("count").over(by_owner.orderBy("popularity"))
-    return (
-        histogram.withColumn("beyond", beyond)
-        .where(F.col("beyond") < _at_least(threshold * F.col("size")))
-        .groupBy("owner", "size")
-        .agg(F.min("popularity").alias("cut"), F.max("beyond").alias("beyond"))
-    )
+    histogram = stash(histogram.withColumn("beyond", beyond).where(F.col("size") >= min_size))
+    smaller = _prefixes(members, histogram, 2 * threshold / (1 + threshold)).toDF("item", "a")
+    larger = _prefixes(members, histogram, threshold).toDF("item", "b")
+    comparable = (F.col("a") < F.col("b")) & (F.col("a.size") >= _at_least(threshold * F.col("b.size")))
+    return skew_join(larger, smaller, ["item"]).where(comparable).where("a.owner != b.owner")
 
 
-def _candidates(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _prefixes(members: DataFrame, histogram: DataFrame, share: float) -> DataFrame:
+    """Each set's rarest items, with the popularity at which they end (``cut``) and the number of items ``beyond``.
+
+    A partner shares at least ``share * size`` items, so fewer than that may lie beyond the prefix. Cutting
+    between popularities needs only a histogram per set, never its sorted items.
+    """
+    ends = histogram.where(F.col("beyond") < _at_least(share * F.col("size"))).groupBy("owner", "size")
+    sets = ends.agg(F.min("popularity").alias("cut"), F.max("beyond").alias("beyond"))
+    prefixes = skew_join(members.where("popularity > 1"), sets, ["owner"]).where("popularity <= cut")
+    return stash(prefixes.select("item", F.struct("size", "owner", "cut", "beyond").alias("set")))
+
+
+def _candidates(meetings: DataFrame, threshold: float) -> DataFrame:
     """Pairs of comparable size that share enough of their prefixes to still reach the threshold.
 
     Their shared items are counted exactly up to the earlier of the two cuts. After it they can share no more
     than that set has left.
     """
-    shareable = members.where(F.col("popularity") > 1)
-    prefixes = skew_join(shareable, sets, ["owner"]).where("popularity <= cut")
-    prefixes = stash(prefixes.select("item", F.struct("size", "owner", "cut", "beyond").alias("a")))
-    meetings = skew_join(prefixes, prefixes.withColumnRenamed("a", "b"), ["item"]).where(
-        (F.col("a") < F.col("b")) & (F.col("a.size") >= _at_least(threshold * F.col("b.size")))
-    )
     both_sizes = F.col("a.size") + F.col("b.size")
     left_to_share = F.when(F.col("a.cut") <= F.col("b.cut"), F.col("a.beyond")).otherwise(F.col("b.beyond"))
     return (

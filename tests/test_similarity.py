@@ -6,10 +6,10 @@ from itertools import combinations, product
 
 import pytest
 
-from starmart.operators.cooccurrence import frequent_pairs, frequent_triples
+from starmart.operators.cooccurrence import frequent_pairs, frequent_triples, nearest_items
 from starmart.operators.edit_distance import close_texts
 from starmart.operators.frames import literal_frame
-from starmart.operators.set_similarity import similar_sets
+from starmart.operators.set_similarity import prefix_meetings, similar_sets, with_popularity
 from starmart.quality.matching import suggest_songs
 from tests.awkward_data import awkward_tables
 from tests.builders import events_frame, songs_frame
@@ -97,3 +97,29 @@ def test_similar_sets_are_exactly_those_over_the_threshold(spark, threshold):
 
     assert expected
     assert_same_rows(similar_sets(members_frame(spark, sets, "owner"), threshold, min_size=3), expected)
+
+
+def test_light_users_do_not_meet_through_the_hits_that_they_share(spark):
+    sets = [{-1, -2, -3, 2 * user, 2 * user + 1} for user in range(4_000)] + [{-1, -2, -3, 0, 9_999}]
+    members = members_frame(spark, sets, "owner")
+    assert prefix_meetings(with_popularity(members), 0.5).count() == 1
+    assert_same_rows(similar_sets(members, 0.5), [(0, 4_000, 4, 4 / 6)])
+
+
+@pytest.mark.parametrize(("min_count", "tile_items"), [(1, 9), (2, 9), (2, 2), (3, 100)])
+def test_nearest_items_are_exact_however_many_baskets_are_masked(spark, min_count, tile_items):
+    baskets = [*random_sets(5, 100, 40), set(range(60)), set(range(0, 60, 2)), set(range(20, 60))]
+    holders = [{index for index, basket in enumerate(baskets) if item in basket} for item in range(60)]
+    expected = []
+    for item, own in enumerate(holders):
+        scored = [(-len(own & its) / len(own | its), other, len(own & its)) for other, its in enumerate(holders)]
+        best = sorted(row for row in scored if row[1] != item and row[2] >= min_count)[:3]
+        expected += [(item, other, shared, -loss, at) for at, (loss, other, shared) in enumerate(best, start=1)]
+    assert_same_rows(nearest_items(members_frame(spark, baskets, "basket"), 3, min_count, tile_items), expected)
+
+
+def test_two_huge_baskets_are_not_expanded_into_pairs(spark):
+    members = spark.range(100_000).selectExpr("explode(array(-1L, -2L, id DIV 2)) AS basket", "id AS item")
+    found = nearest_items(members, 2, min_count=2)
+    right = "other = IF(position = 1, item ^ 1, IF(item < 2, 2, 0)) AND shared = 4 - position"
+    assert tuple(found.selectExpr("count(*)", f"count_if({right})").first()) == (200_000, 200_000)
