@@ -12,7 +12,7 @@ from starmart.analytics.sessions import successions
 from starmart.operators.graphs import both_ways, number_nodes, resident_edges
 from starmart.operators.ranking import top_k
 from starmart.plans.plays import TRACK, plays
-from starmart.storage.scratch import stash
+from starmart.storage.scratch import Generations, stash
 
 # A track's own vector counts about as much as one neighbour that was heard next to it once.
 _OWN_WEIGHT = 5
@@ -23,12 +23,13 @@ def track_vectors(events: DataFrame, dimensions: int = 32, steps: int = 6) -> Da
     tracks, links = _association_graph(events)
     axes = [f"x{index}" for index in range(dimensions)]
     signs = (f"IF(xxhash64({index}, seed) < 0, -1F, 1F) AS {axis}" for index, axis in enumerate(axes))
-    vectors = stash(tracks.withColumn("seed", F.xxhash64("node")).selectExpr("id AS src", *signs))
+    states = Generations()
+    vectors = states.advance(tracks.withColumn("seed", F.xxhash64("node")).selectExpr("id AS src", *signs))
     sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
     with resident_edges(links, vectors) as graph:
         for _ in range(steps):
             mixed = graph.with_source(vectors).groupBy(F.col("dst").alias("src")).agg(*sums)
-            vectors = stash(_normalised(mixed, axes))
+            vectors = states.advance(_normalised(mixed, axes))
     packed = vectors.select(F.col("src").alias("id"), F.array(*axes).alias("vector"))
     return tracks.join(packed, "id").select("node.*", "play_count", "vector")
 

@@ -2,6 +2,9 @@
 
 The past is replayed to get examples: users are described as of a few earlier days and labelled with what they
 did next, all before the cutoff. A logistic regression learns from those and scores users as of the cutoff.
+
+``example_weeks`` is the number of those days, a week apart, and so bounds the labelled rows per user. Every example
+is still described by the user's whole history up to its day.
 """
 
 from dataclasses import dataclass
@@ -17,7 +20,6 @@ from starmart.operators.frames import having
 from starmart.plans.plays import is_play_page
 from starmart.storage.scratch import stash
 
-_EXAMPLE_WEEKS = 4
 _MIN_EXAMPLES_PER_CLASS = 10
 _REGULARISATION = 0.02
 
@@ -31,21 +33,21 @@ class _Question:
     outcome: str
 
 
-def churn_scores(events: DataFrame, cutoff: datetime, horizon_days: int = 14) -> DataFrame:
+def churn_scores(events: DataFrame, cutoff: datetime, horizon_days: int = 14, example_weeks: int = 4) -> DataFrame:
     """For everyone with a play before ``cutoff``: the chance of none within the horizon, and whether it came true."""
-    scored = _predict(events, cutoff, _Question(horizon_days, "prior_plays > 0", "later_plays = 0"))
+    scored = _predict(events, cutoff, _Question(horizon_days, "prior_plays > 0", "later_plays = 0"), example_weeks)
     return scored.select("user_id", "prior_plays", F.col("outcome").alias("churned"), "score")
 
 
-def upgrade_scores(events: DataFrame, cutoff: datetime, horizon_days: int = 28) -> DataFrame:
+def upgrade_scores(events: DataFrame, cutoff: datetime, horizon_days: int = 28, example_weeks: int = 4) -> DataFrame:
     """For everyone last seen as free: the chance of an upgrade within the horizon, and whether it came true."""
     question = _Question(horizon_days, "level = 'free'", "later_upgrades > 0")
-    scored = _predict(having(events, "level"), cutoff, question)
+    scored = _predict(having(events, "level"), cutoff, question, example_weeks)
     return scored.select("user_id", F.col("outcome").alias("upgraded"), "score")
 
 
-def _predict(events: DataFrame, cutoff: datetime, question: _Question) -> DataFrame:
-    example_days = [-question.horizon_days - 7 * week for week in range(_EXAMPLE_WEEKS)]
+def _predict(events: DataFrame, cutoff: datetime, question: _Question, example_weeks: int) -> DataFrame:
+    example_days = [-question.horizon_days - 7 * week for week in range(example_weeks)]
     snapshots = _snapshots(_user_days(events, cutoff), [0, *example_days], question.horizon_days)
     snapshots = stash(snapshots.where(question.population).withColumn("outcome", F.expr(question.outcome)))
     snapshots = snapshots.withColumns({"features": array_to_vector("features"), "label": F.expr("double(outcome)")})

@@ -1,18 +1,18 @@
-"""Recommends unheard tracks by a short walk: user, an artist they play, an artist heard next to it, a track.
+"""Recommends unheard tracks by a short walk: user, an artist they play, that artist's scene, a track.
 
-Going through artists pools the evidence that single tracks lack. It also avoids scoring every user against every
-track: tracks lie on *shelves*, one per artist and most played first, and a user's best tracks are always among
-the first unheard ones of a few shelves. One more shelf holds all tracks with a tiny weight, so a list is short
-only when no unheard track is left.
+Scenes are communities of artists, learned from every transition between two plays. They pool the evidence that single
+tracks lack, and give the model a fixed width however many neighbours an artist has. They also avoid scoring every
+user against every track. Each track lies on three *shelves*, most played first: its artist's, its scene's and that of
+all tracks. A user's best tracks are always among the first unheard ones of a few shelves. The last shelf has a tiny
+weight, and ensures that a list is short only when no unheard track is left.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.analytics.sessions import successions
-from starmart.functions.columns import sum_or_zero
+from starmart.operators.communities import find_communities
 from starmart.operators.frames import having, shuffle_partitions
-from starmart.operators.graphs import both_ways
 from starmart.operators.joins import HotKeys, skew_join
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import top_k_per_group
@@ -21,53 +21,45 @@ from starmart.storage.scratch import stash
 
 # Chances are held as whole millionths, so that sums, and with them ties, are the same in every run.
 _CERTAIN = 1_000_000
-_STAY_CHANCE = 0.1
-_ALL_TRACKS_CHANCE = 1e-6
-# Rarer steps between two artists are taken for noise.
-_MIN_STEP_CHANCE = 0.005
+_SHELF_CHANCES = {"artist": 100_000, "scene": 900_000, "all": 1}
 _SLOTS_PER_ROW = 10_000
 
-# An artist's shelf is the array of just that name; the shelf of all tracks is the empty array.
-_SHELVES_OF_ARTIST = "explode(array(array(artist), array())) AS shelf"
-_SHELF_FIGURES = ["first_slot", "last_slot", "top_plays", "shelf_plays"]
+_SHELF_FIGURES = ["first_slot", "last_slot", "shelf_plays"]
 
 
 def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     """For every listener, the ``k`` played tracks they have not heard that have the highest ``score``."""
     history = stash(plays(events, *TRACK).groupBy("user_id", *TRACK).agg(F.count("*").alias("plays")))
-    slots = _shelve(history)
+    slots = _shelve(history, _scenes(events))
     heard = skew_join(history.drop("plays"), slots.select(*TRACK, "slot"), TRACK)
-    browsed = _browse(_tastes(history, _routes(events, slots)), k)
+    browsed = _browse(_tastes(history, _routes(slots)), k)
     unheard = stash(browsed.join(heard, ["user_id", "slot"], "left_anti"))
     scored = skew_join(unheard, slots.drop("shelf"), ["slot"])
     best = scored.groupBy("user_id", *TRACK).agg(F.max(F.col("weight") * F.col("plays")).alias("score"))
     return top_k_per_group(best, ["user_id"], "score", TRACK, k).select("user_id", "position", *TRACK, "score")
 
 
-def _shelve(history: DataFrame) -> DataFrame:
-    """Every track on its two shelves, with consecutive ``slot`` numbers along each shelf."""
-    shelved = history.groupBy(*TRACK).agg(F.sum("plays").alias("plays")).selectExpr("*", _SHELVES_OF_ARTIST)
-    return stash(number_rows(shelved, "slot", ["shelf", F.desc("plays"), *TRACK]))
+def _scenes(events: DataFrame) -> DataFrame:
+    """The ``scene`` of each ``artist`` that was ever played right before or after another."""
+    steps = having(successions(events, ["artist"]), "dst").where("src != dst")
+    links = steps.groupBy(F.least("src.artist", "dst.artist"), F.greatest("src.artist", "dst.artist")).sum("weight")
+    return find_communities(links.toDF("src", "dst", "weight")).selectExpr("node AS artist", "community AS scene")
 
 
-def _routes(events: DataFrame, slots: DataFrame) -> DataFrame:
-    """The ``chance`` of going from an ``artist`` to a shelf, and whether it ``holds`` that artist's tracks.
+def _shelve(history: DataFrame, scenes: DataFrame) -> DataFrame:
+    """Every track on its three shelves, with consecutive ``slot`` numbers along each shelf."""
+    tracks = stash(history.groupBy(*TRACK).agg(F.sum("plays").alias("plays")))
+    shelves = "stack(3, 'artist', artist, 'scene', coalesce(scene, artist), 'all', '') AS (kind, name)"
+    shelved = stash(skew_join(tracks, scenes, ["artist"], "left")).selectExpr(*TRACK, "plays", shelves)
+    shelved = shelved.select(*TRACK, "plays", F.struct("kind", "name").alias("shelf"))
+    return stash(number_rows(shelved, "slot", ["shelf", F.desc("plays"), *TRACK]))
 
-    Steps between artists are learned from adjacent plays, in either order.
-    """
-    adjacent = both_ways(having(successions(events, ["artist"]), "dst")).groupBy("src.artist", "dst.artist")
-    counts = stash(adjacent.agg(F.sum("weight")).toDF("artist", "neighbour", "weight"))
-    totals = counts.groupBy("artist").agg(F.sum("weight").alias("total"))
-    steps = (
-        skew_join(counts, totals, ["artist"])
-        .where(F.col("weight") >= _MIN_STEP_CHANCE * F.col("total"))
-        .selectExpr("artist", "array(neighbour) AS shelf", "false AS holds", "weight / total AS chance")
-        .withColumn("chance", (1 - _STAY_CHANCE) * F.col("chance"))
-    )
-    own_chance = F.when(F.size("shelf") > 0, _STAY_CHANCE).otherwise(_ALL_TRACKS_CHANCE)
-    own = slots.select("artist", "shelf").distinct().withColumns({"holds": F.lit(True), "chance": own_chance})
-    routes = steps.unionByName(own).withColumn("chance", F.round(F.col("chance") * _CERTAIN).cast("long"))
-    shelves = slots.groupBy("shelf").agg(F.min("slot"), F.max("slot"), F.max("plays"), F.sum("plays"))
+
+def _routes(slots: DataFrame) -> DataFrame:
+    """The ``chance`` of going from an ``artist`` to each of the shelves that hold its tracks."""
+    chances = F.create_map(*(F.lit(value) for entry in _SHELF_CHANCES.items() for value in entry))
+    routes = slots.select("artist", "shelf").distinct().withColumn("chance", chances[F.col("shelf.kind")])
+    shelves = slots.groupBy("shelf").agg(F.min("slot"), F.max("slot"), F.sum("plays"))
     return stash(skew_join(routes, shelves.toDF("shelf", *_SHELF_FIGURES), ["shelf"]))
 
 
@@ -79,7 +71,7 @@ def _tastes(history: DataFrame, routes: DataFrame) -> DataFrame:
         .groupBy("user_id", *_SHELF_FIGURES)
         .agg(
             (F.sum(F.col("plays") * F.col("chance")) / _CERTAIN / F.col("shelf_plays")).alias("weight"),
-            sum_or_zero(F.when(F.col("holds"), F.col("tracks"))).alias("heard"),
+            F.sum("tracks").alias("heard"),
         )
     )
 
@@ -87,16 +79,11 @@ def _tastes(history: DataFrame, routes: DataFrame) -> DataFrame:
 def _browse(tastes: DataFrame, k: int) -> DataFrame:
     """The slots that are sure to include each user's ``k`` best unheard tracks.
 
-    On a shelf with ``n`` heard tracks those are the first ``n + k``. Of the shelves with nothing heard only the
-    ``k`` with the best first track matter, since those tracks already beat everything on the rest.
+    On a shelf with ``n`` heard tracks those are the first ``n + k``.
     """
-    # A shelf with heard tracks competes only with itself, so it is always chosen.
-    contest = F.when(F.col("heard") > 0, F.col("first_slot"))
-    entrants = tastes.withColumns({"contest": contest, "promise": F.col("weight") * F.col("top_plays")})
-    chosen = top_k_per_group(entrants, ["user_id", "contest"], "promise", ["first_slot"], k)
     # A long stretch of slots is cut into pieces that are expanded in different tasks.
     return (
-        chosen.selectExpr("*", f"least(last_slot, first_slot + heard + {k} - 1) AS stop")
+        tastes.selectExpr("*", f"least(last_slot, first_slot + heard + {k} - 1) AS stop")
         .selectExpr("user_id", "weight", "stop", f"explode(sequence(first_slot, stop, {_SLOTS_PER_ROW})) AS start")
         .repartition(shuffle_partitions(tastes.sparkSession), "user_id", "start")
         .selectExpr("user_id", "weight", f"explode(sequence(start, least(stop, start + {_SLOTS_PER_ROW - 1}))) AS slot")

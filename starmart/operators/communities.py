@@ -3,9 +3,11 @@
 It follows Blondel, Guillaume, Lambiotte and Lefebvre, "Fast unfolding of communities in large networks" (2008),
 but many nodes move at once. Only some of them, picked by hash, may move in a sweep, so that neighbours do not
 keep swapping places. A sweep that lowers modularity all the same is undone, and fewer nodes move from then on.
+Neither sweeps nor levels are limited in number: both go on for as long as they gain something.
 """
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,29 +15,28 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import union_all
 from starmart.operators.graphs import Edges, both_ways, resident_edges
 from starmart.operators.joins import skew_join
-from starmart.storage.scratch import stash
+from starmart.storage.scratch import Generations, stash, stashed
 
 _MOVING_PERCENT = 75
-# A level is done once all the moves that nodes still want would add less than this to modularity.
-_MIN_GAIN = 0.01
+# A level is done once the next sweep can be expected to add less than this to modularity.
+_MIN_GAIN = 0.005
 
 
-def find_communities(links: DataFrame, levels: int = 3, sweeps: int = 10) -> DataFrame:
+def find_communities(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its weighted ``degree`` and ``community``, named by its smallest member.
 
     ``links`` lists each undirected edge once, as ``src``, ``dst`` and ``weight``. A node only ever joins a
     neighbour's community, so no community spans unconnected parts of the graph.
     """
-    edges = stash(both_ways(links))
-    members = state = _optimise_level(edges, sweeps)
-    for _ in range(levels - 1):
-        if state.where("node != community").isEmpty():
-            break
+    graphs, memberships = Generations(), Generations()
+    edges = graphs.advance(both_ways(links))
+    members = state = _optimise_level(edges)
+    while not state.groupBy("community").count().where("count > 1").isEmpty():
         # Each community becomes one node of the next level; its inner edges become a loop.
         merged = _relabelled(_relabelled(edges, state, "src"), state, "dst")
-        edges = stash(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-        state = _optimise_level(edges, sweeps)
-        members = stash(_relabelled(members, state, "community"))
+        edges = graphs.advance(merged.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        state = _optimise_level(edges)
+        members = memberships.advance(_relabelled(members, state, "community"))
     names = members.groupBy("community").agg(F.min("node").alias("name"))
     return skew_join(members, names, ["community"]).selectExpr("node", "degree", "name AS community")
 
@@ -46,38 +47,40 @@ def _relabelled(rows: DataFrame, state: DataFrame, column: str) -> DataFrame:
     return skew_join(rows, labels, [column]).withColumn(column, F.col("_label")).drop("_label")
 
 
-def _optimise_level(edges: DataFrame, sweeps: int) -> DataFrame:
+def _optimise_level(edges: DataFrame) -> DataFrame:
     """Start with every ``node`` alone, let nodes move, and return each one's ``degree`` and ``community``."""
     degrees = stash(edges.groupBy("dst").agg(F.sum("weight").alias("degree")))
     node_count, total_degree = degrees.agg(F.count("*"), F.sum("degree")).first()
     state = degrees.selectExpr("dst AS node", "degree", "dst AS community")
     if not node_count:
         return state
-    kept, kept_quality, moving_percent = None, -math.inf, _MOVING_PERCENT
+    kept, kept_quality, promised, moving_percent = None, -math.inf, 0.0, _MOVING_PERCENT
+    accepted = Generations()
     with resident_edges(skew_join(edges.where("src != dst"), degrees, ["dst"]), state) as graph:
-        for sweep in range(sweeps):
-            choices = stash(_best_communities(graph, state, total_degree))
-            # Up to a constant, the nodes' gains in their own communities add up to the modularity.
-            quality, wanted = choices.agg(F.sum("home.gain"), F.sum("best.gain")).first()
-            if quality < kept_quality:
-                moving_percent /= 2
-            else:
-                kept, kept_quality = choices, quality
-                if wanted - quality < _MIN_GAIN * total_degree:
-                    break
+        for sweep in count():
+            volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+            with (
+                stashed(skew_join(state, volumes, ["community"])) as nodes,
+                stashed(_best_communities(graph, nodes, total_degree)) as choices,
+            ):
+                # Up to a constant, the nodes' gains in their own communities add up to the modularity.
+                quality, wanted = choices.agg(F.sum("home.gain"), F.sum("best.gain")).first()
+                if quality < kept_quality:
+                    moving_percent /= 2
+                else:
+                    kept, kept_quality, promised = accepted.advance(choices), quality, wanted - quality
+            if promised * moving_percent / 100 < _MIN_GAIN * total_degree:
+                return kept.select("node", "degree", "home.community")
             may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < moving_percent
             chosen = F.when(may_move, F.col("best.community")).otherwise(F.col("home.community"))
             state = kept.select("node", "degree", chosen.alias("community"))
-    return kept.select("node", "degree", "home.community")
 
 
-def _best_communities(graph: Edges, state: DataFrame, total_degree: int) -> DataFrame:
+def _best_communities(graph: Edges, nodes: DataFrame, total_degree: int) -> DataFrame:
     """Per node, its ``home`` community and the ``best`` among that and its neighbours', each with its ``gain``.
 
     Edges bring their target's degree and nodes their community's volume, so the edges are shuffled only once.
     """
-    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    nodes = stash(skew_join(state, volumes, ["community"]))
     pulls = graph.with_source(nodes.selectExpr("node AS src", "community", "volume"))
     homes = nodes.withColumns({"weight": F.lit(0), "is_home": F.lit(True)})
     options = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import skew_join
-from starmart.storage.scratch import stash
+from starmart.storage.scratch import Generations
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     # Every link points from the larger node to the smaller one.
     links = edges.where("src != dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
-    links = stash(links.distinct())
+    states = Generations()
+    links = states.advance(links.distinct())
     while not _forms_stars(links):
-        links = stash(_small_star(stash(_large_star(links))))
+        links = states.advance(_small_star(states.advance(_large_star(links))))
     return links.toDF("node", "component")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import shuffle_partitions
 from starmart.operators.joins import SALT, HotKeys, fits_broadcast, skew_join
-from starmart.storage.scratch import stash
+from starmart.storage.scratch import stash, stashed
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -53,14 +53,14 @@ def resident_edges(edges: DataFrame, nodes: DataFrame) -> Iterator[Edges]:
     Unless the nodes fit a broadcast, the edges are cached partitioned and sorted by source, with hubs salted. A
     lost executor's part of the cache is rebuilt from the stored copy beneath it.
     """
-    stored = stash(edges)
-    if fits_broadcast(nodes):
-        yield Edges(stored, None)
-        return
-    hot = HotKeys(stored, ["src"])
-    placed = hot.scatter(stored).repartition(shuffle_partitions(edges.sparkSession), SALT, "src")
-    placed = placed.sortWithinPartitions(SALT, "src").persist()
-    try:
-        yield Edges(placed, hot)
-    finally:
-        placed.unpersist()
+    with stashed(edges) as stored:
+        if fits_broadcast(nodes):
+            yield Edges(stored, None)
+            return
+        hot = HotKeys(stored, ["src"])
+        placed = hot.scatter(stored).repartition(shuffle_partitions(edges.sparkSession), SALT, "src")
+        placed = placed.sortWithinPartitions(SALT, "src").persist()
+        try:
+            yield Edges(placed, hot)
+        finally:
+            placed.unpersist()

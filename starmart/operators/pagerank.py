@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.graphs import number_nodes, resident_edges
-from starmart.storage.scratch import stash
+from starmart.storage.scratch import Generations, stash
 
 
 def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -28,10 +28,11 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     # A loop that carries nothing gives every node a row in each iteration.
     shares = shares.unionByName(nodes.selectExpr("id AS src", "id AS dst", "0D AS share"))
     scores = nodes.select(F.col("id").alias("src"), F.lit(1 / node_count).alias("score"))
+    states = Generations()
     with resident_edges(shares, scores) as graph:
         for _ in range(iterations):
             messages = graph.with_source(scores).selectExpr("dst AS src", "share * score AS score")
-            arrived = stash(messages.groupBy("src").agg(F.sum("score").alias("score")))
+            arrived = states.advance(messages.groupBy("src").agg(F.sum("score").alias("score")))
             base = (1 - arrived.agg(F.sum("score")).first()[0]) / node_count
             scores = arrived.withColumn("score", F.col("score") + base)
     return nodes.join(scores.withColumnRenamed("src", "id"), "id").select("node", "score")

@@ -23,14 +23,16 @@ def recommend_songs(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOF
     return recommend(staged_events(spark, data_dir).where(F.col("ts") < epoch_ms(cutoff)))
 
 
-def predict_churn(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Which listeners will play nothing in the next two weeks."""
-    return churn_scores(staged_events(spark, data_dir), cutoff)
+def predict_churn(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, example_weeks: int = 4) -> DataFrame:
+    """Which listeners will play nothing in the next two weeks, learned from ``example_weeks`` examples a user."""
+    return churn_scores(staged_events(spark, data_dir), cutoff, example_weeks=example_weeks)
 
 
-def predict_upgrade(spark: SparkSession, data_dir: str, cutoff: datetime = UPGRADE_CUTOFF) -> DataFrame:
-    """Which free users will move to a paid subscription in the next four weeks."""
-    return upgrade_scores(staged_events(spark, data_dir), cutoff)
+def predict_upgrade(
+    spark: SparkSession, data_dir: str, cutoff: datetime = UPGRADE_CUTOFF, example_weeks: int = 4
+) -> DataFrame:
+    """Which free users will move to a paid subscription in the next four weeks, learned likewise."""
+    return upgrade_scores(staged_events(spark, data_dir), cutoff, example_weeks=example_weeks)
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 
 from starmart.analytics.sessions import flow_scores
+from starmart.operators import communities
 from starmart.operators.communities import find_communities
 from starmart.operators.components import connected_components
 from starmart.operators.frames import literal_frame
@@ -75,6 +77,14 @@ def test_communities_are_the_cliques_of_a_ring_and_never_span_unlinked_parts(spa
     assert_same_rows(found.select("node", "community"), [(node, node // 6 * 6) for node in [*range(24), 30, 31]])
 
 
+def test_communities_merge_over_as_many_levels_as_the_graph_needs(spark):
+    chain = spark.range(3_000).selectExpr("id AS src", "id + 1 AS dst", "1L AS weight")
+    with patch.object(communities, "_optimise_level", wraps=communities._optimise_level) as level:
+        sizes = [row["count"] for row in find_communities(chain).groupBy("community").count().collect()]
+    assert level.call_count > 4
+    assert 1 - len(sizes) / 3_000 - sum((size / 3_000) ** 2 for size in sizes) > 0.95
+
+
 def checked_modularity(spark, data_dir: str) -> float:
     """The modularity of the artist communities, after checking their degrees and names."""
     links_sql = f"""

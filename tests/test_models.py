@@ -12,6 +12,7 @@ from starmart.analytics.sessions import successions
 from starmart.functions.times import DAY_MS, epoch_ms
 from starmart.models.embeddings import nearest_tracks, track_vectors
 from starmart.models.propensity import churn_scores
+from starmart.models.recommender import recommend
 from starmart.models.release_years import estimate_years
 from starmart.queries import predictions
 from starmart.queries.common import staged_events
@@ -82,6 +83,14 @@ def test_recommendations_are_short_only_when_nothing_unheard_is_left(spark, tmp_
     assert [len(lists[user]) for user in (500, 501, 502)] == [1, 4, 10]
 
 
+def test_an_artist_with_hundreds_of_equally_frequent_neighbours_shapes_the_lists(spark):
+    events = [event(user_id=0, artist="Hub"), *(event(user_id=n, artist="Hit", session_id=2) for n in range(1, 99))]
+    for user in range(1, 301):
+        events += [event(user_id=user, artist="Hub", ts=1), event(user_id=user, artist=f"Neighbour {user}", ts=2)]
+    listed = recommend(events_frame(spark, events)).where("user_id = 0").collect()
+    assert [row.artist.startswith("Neighbour") for row in listed] == [True] * 10
+
+
 def test_churn_scores_rank_leavers_first(spark, small):
     scores = predictions.predict_churn(spark, small).toPandas()
     assert scores.score.between(0, 1).all()
