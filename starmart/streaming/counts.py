@@ -1,24 +1,73 @@
 """Live play counts.
 
 Each micro-batch appends its own partial counts. The published figures of the periods that it touches are then
-recomputed from all partial counts of those periods and upserted.
+recomputed from the counts of just those days and upserted, so its cost does not grow with the stream's history.
 """
 
+import json
 from abc import abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.times import HOUR_MS, time_slot, to_timestamp
+from starmart.functions.times import DAY_MS, HOUR_MS, time_slot, to_timestamp
 from starmart.operators.ranking import top_k_per_group
 from starmart.plans.periods import TouchedDays
 from starmart.plans.plays import TRACK, plays
 from starmart.storage.batches import BatchFolder
+from starmart.storage.paths import SharedPath
+from starmart.storage.scratch import stashed
 from starmart.storage.updatable import KeyedTable
 from starmart.streaming.jobs import StreamJob
 from starmart.warehouse.store import Warehouse
 
 
+class DailyCounts:
+    """Partial counts that can be read by the day of their ``slot_start``.
+
+    Each batch's note lists, for every day, the batches that hold its counts. Once a day has ``max_parts`` of them, the
+    next batch that touches it stores their sum, so reading a day never opens more folders than that.
+    """
+
+    def __init__(self, path: SharedPath, schema: str, max_parts: int = 16):
+        self._folder, self._schema, self._max_parts = BatchFolder(path), f"{schema}, batch_no int", max_parts
+
+    def add(self, counts: DataFrame, batch: str) -> TouchedDays:
+        """Commit ``counts`` unless the batch is committed already, and return their days."""
+        if committed := self._folder.find(batch):
+            return TouchedDays(tuple(committed.note()["days"]))
+        parts, number = self._parts(), self._folder.next_number()
+        with stashed(counts) as rows:
+            touched = TouchedDays.of(rows, "slot_start")
+            full = {day: parts.pop(day) for day in touched.days if len(parts.get(day, ())) >= self._max_parts}
+            if full:
+                keys = rows.drop("count").columns
+                rows = rows.unionByName(self._read(full)).groupBy(*keys).agg(F.sum("count").alias("count"))
+            parts |= {day: [*parts.get(day, ()), number] for day in touched.days}
+            writer = rows.withColumn("batch_no", F.lit(number)).sortWithinPartitions("slot_start").write
+            self._folder.commit(batch, writer, {"days": touched.days, "parts": parts})
+        return touched
+
+    def read(self, days: TouchedDays) -> DataFrame:
+        """The partial counts of these days."""
+        parts = {day: numbers for day, numbers in self._parts().items() if day in days.days}
+        return self._read(parts)
+
+    def _parts(self) -> dict[int, list[int]]:
+        newest = self._folder.batches()[-1:]
+        return {int(day): numbers for batch in newest for day, numbers in batch.note()["parts"].items()}
+
+    def _read(self, parts: Mapping[int, list[int]]) -> DataFrame:
+        wanted = {number for numbers in parts.values() for number in numbers}
+        rows = self._folder.read(self._schema, [batch for batch in self._folder.batches() if batch.number in wanted])
+        # A batch that is opened for one day may also hold counts of another that have been summed up since.
+        first_parts = F.lit(json.dumps({day: numbers[0] for day, numbers in parts.items()}))
+        first_part = F.from_json(first_parts, "map<string, int>")[time_slot("slot_start", DAY_MS).cast("string")]
+        on_these_days = TouchedDays(tuple(sorted(parts))).cover("slot_start")
+        return rows.where(on_these_days & (F.col("batch_no") >= first_part)).drop("batch_no")
+
+
 class _SlotCounts(StreamJob):
     """Counts prepared rows per ``slot_start`` and their other columns, and publishes figures made from that."""
 
@@ -28,17 +77,15 @@ class _SlotCounts(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._counts = BatchFolder(self.folder / "counts")
+        self._counts = DailyCounts(self.folder / "counts", self.count_schema)
         self.result = KeyedTable(self.folder / "result", self.result_schema, self.result_keys)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        partial = rows.groupBy(*rows.columns).count().sortWithinPartitions("slot_start")
-        committed = self._counts.find(batch) or self._counts.commit(batch, partial.write)
-        days = TouchedDays.of(self._counts.read(self.count_schema, [committed]), "slot_start")
-        self.result.upsert(self.figures(self._counts.read(self.count_schema), days), batch)
+        days = self._counts.add(rows.groupBy(*rows.columns).count(), batch)
+        self.result.upsert(self.figures(self._counts, days), batch)
 
     @abstractmethod
-    def figures(self, counts: DataFrame, days: TouchedDays) -> DataFrame:
+    def figures(self, counts: DailyCounts, days: TouchedDays) -> DataFrame:
         """The result rows that plays on ``days`` can have changed."""
 
 
@@ -54,9 +101,9 @@ class HourlyPlays(_SlotCounts):
         hour = (time_slot("ts", HOUR_MS) * HOUR_MS).alias("slot_start")
         return plays(stream, "ts").select(hour, F.coalesce("level", F.lit("unknown")).alias("level"), "user_id")
 
-    def figures(self, counts: DataFrame, days: TouchedDays) -> DataFrame:
+    def figures(self, counts: DailyCounts, days: TouchedDays) -> DataFrame:
         return (
-            counts.where(days.cover("slot_start"))
+            counts.read(days)
             .groupBy(to_timestamp("slot_start").alias("hour_start"), "level")
             .agg(F.sum("count").alias("play_count"), F.count_distinct("user_id").alias("listeners"))
         )
@@ -81,11 +128,11 @@ class TrendingTracks(_SlotCounts):
         slot = (time_slot("ts", self.slide_ms) * self.slide_ms).alias("slot_start")
         return plays(stream, "ts", *TRACK).select(slot, *TRACK)
 
-    def figures(self, counts: DataFrame, days: TouchedDays) -> DataFrame:
+    def figures(self, counts: DailyCounts, days: TouchedDays) -> DataFrame:
         # A day's plays fall in windows that start on it or the day before, and those reach into the next day.
         starts = F.sequence(F.col("slot_start") - self.window_ms + self.slide_ms, "slot_start", F.lit(self.slide_ms))
         totals = (
-            counts.where(days.widened(before=1, after=1).cover("slot_start"))
+            counts.read(days.widened(before=1, after=1))
             .withColumn("start", F.explode(starts))
             .where(days.widened(before=1).cover("start"))
             .groupBy(to_timestamp("start").alias("window_start"), *TRACK)

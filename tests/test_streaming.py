@@ -1,18 +1,21 @@
 """Streams that are killed inside a micro-batch. The broken log line here is made up for the tests."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
-from starmart.functions.times import MINUTE_MS
+from starmart.functions.times import DAY_MS, MINUTE_MS
+from starmart.operators.frames import literal_frame
+from starmart.plans.periods import TouchedDays
 from starmart.sources.files import stream_lines
 from starmart.sources.path_spec import DEFAULT_EVENT_SPEC
-from starmart.streaming.counts import HourlyPlays, TrendingTracks
+from starmart.streaming.counts import DailyCounts, HourlyPlays, TrendingTracks
 from starmart.streaming.ingest import LiveFacts, LogIngest
 from starmart.streaming.listeners import ListeningSessions, UserState
 from starmart.warehouse.tables import FACT_SONGPLAYS, LOAD_ERRORS, STAGING_EVENTS
 from tests.builders import at, event, events_frame, log_line, song, songs_frame, write_files
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, files_of, tuples
 from tests.faults import killed_before_commit
 
 
@@ -93,3 +96,14 @@ def test_a_late_play_joins_sessions_that_are_exactly_one_gap_away(warehouse, fee
     feed(job, [event(ts=40 * MINUTE_MS), event(ts=0)], killed_at="sessions")
     later = datetime(1970, 1, 1, 1, 40, 0, 1000)
     assert_same_rows(job.sessions(), [(1, datetime(1970, 1, 1), datetime(1970, 1, 1, 1, 10), 4), (1, later, later, 1)])
+
+
+def test_counts_are_folded_and_a_day_opens_only_its_own_batches(spark, warehouse):
+    schema = "slot_start bigint, count bigint"
+    counts = DailyCounts(warehouse.root / "counts", schema, max_parts=2)
+    for name, days in [("a", [0, 1]), ("b", [0]), ("c", [0, 2]), ("c", [0, 2]), ("d", [0]), ("e", [3])]:
+        assert counts.add(literal_frame(spark, [(day * DAY_MS, 1) for day in days], schema), name).days == tuple(days)
+    for days, totals, batches in [((0,), [4], "cd"), ((1,), [1], "a"), ((0, 1, 2), [4, 1, 1], "acd")]:
+        rows = counts.read(TouchedDays(days))
+        assert [total for _, total in sorted(tuples(rows.groupBy("slot_start").sum("count")))] == totals
+        assert {Path(file).parent.name[-1] for file in files_of(rows)} == set(batches)
