@@ -15,7 +15,7 @@ from starmart.functions.times import HOUR_MS, SECOND_MS, time_slot, to_date, to_
 from starmart.operators.frames import having, labelled, union_all
 from starmart.operators.joins import HotKeys, skew_join
 from starmart.operators.ranking import most_frequent
-from starmart.operators.sequences import with_next, with_position, with_previous
+from starmart.operators.sequences import with_latest, with_next, with_position, with_previous
 from starmart.plans.plays import TRACK, plays
 from starmart.storage.scratch import pin, stash
 
@@ -154,3 +154,32 @@ def level_history(events: DataFrame) -> DataFrame:
         to_timestamp("next.ts").alias("valid_to"),
         F.isnull("next").alias("is_current"),
     )
+
+
+def plays_in_level_periods(events: DataFrame) -> DataFrame:
+    """Each timed play with the period of ``level_history`` that holds it, and whether its own level ``disagrees``.
+
+    Plays are never paired with all periods of their user. They are counted per instant, the periods' starts are
+    merged into that timeline, and each period is carried forward until the next.
+    """
+    moment = ["user_id", "start_time"]
+    played = plays(events, "ts").select(
+        "user_id", to_timestamp("ts").alias("start_time"), "session_id", *TRACK, F.col("level").alias("logged_level")
+    )
+    period = F.struct("version", F.col("level").alias("level_in_force"), "valid_from", "valid_to").alias("period")
+    starts = level_history(events).select("user_id", F.col("valid_from").alias("start_time"), period)
+    counts = played.groupBy(*moment, "logged_level").count()
+    # A period's start has no count, and nulls sort first, so it precedes the plays of its own instant.
+    order, hour = ["start_time", "count", "logged_level"], F.expr("struct(date(start_time), hour(start_time))")
+    timeline = with_latest(stash(union_all([counts, starts])), ["user_id"], order, hour, "period")
+    timeline = stash(having(timeline, "count", "period")).withColumn("version", F.col("period.version"))
+
+    disagrees = F.coalesce(F.col("logged_level") != F.col("period.level_in_force"), F.lit(False))
+    totals = timeline.where(disagrees).groupBy("user_id", "version").agg(F.sum("count").alias("total"))
+    moments = skew_join(timeline.select(*moment, "version", "period"), totals, ["user_id", "version"], "left")
+    return skew_join(played, moments.distinct(), moment, "left").select(
+        *played.columns,
+        "period.*",
+        disagrees.alias("disagrees"),
+        F.coalesce("total", F.lit(0)).alias("period_disagreements"),
+    )

@@ -1,19 +1,23 @@
-"""The command line: reset, load, report on and inspect a warehouse."""
+"""The command line: reset, load, maintain, report on and inspect a warehouse."""
 
 import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.etl import LoadFailed, Sources, rebuild_star, run_etl
+from starmart.plans.exports import publish
 from starmart.plans.file_loads import load_new_log_files
-from starmart.plans.increments import apply_delivery
+from starmart.plans.increments import DeliveryNameTaken, apply_delivery
+from starmart.plans.maintenance import compact, purge_inactive_users
 from starmart.plans.reports import ReportFailed, run_reports
-from starmart.plans.star import StoredStar
+from starmart.plans.star import StagedStar, StarOptions, StoredStar
 from starmart.quality.keys import audit_keys
 from starmart.quality.load_errors import error_summary, recent_errors
+from starmart.quality.stored_layout import measure_layout
 from starmart.queries.registry import all_queries
 from starmart.session import build_session
 from starmart.sources.files import MissingSource, stream_lines
@@ -22,12 +26,23 @@ from starmart.storage.batches import batch_name
 from starmart.storage.paths import SharedPath
 from starmart.streaming.ingest import LogIngest
 from starmart.warehouse.rules import RuleViolation
+from starmart.warehouse.statements import BadStatement
 from starmart.warehouse.store import MissingTable, OnViolation, Warehouse
-from starmart.warehouse.tables import LOAD_ERRORS, STAGING_EVENTS, TABLES, TABLES_BY_NAME
+from starmart.warehouse.tables import DERIVED_TABLES, LOAD_ERRORS, STAGING_EVENTS, TABLES, TABLES_BY_NAME
 
 Handler = Callable[[SparkSession, argparse.Namespace], None]
 
-_EXPECTED_FAILURES = (LoadFailed, MissingSource, MissingTable, PathSpecError, ReportFailed, RuleViolation)
+_EXPECTED_FAILURES = (
+    BadStatement,
+    DeliveryNameTaken,
+    LoadFailed,
+    MissingSource,
+    MissingTable,
+    PathSpecError,
+    ReportFailed,
+    RuleViolation,
+)
+_DERIVED_BY_NAME = {table.name: table for table in DERIVED_TABLES}
 _SHOWN_ROWS = 100
 
 
@@ -53,12 +68,13 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, args)
     warehouse.reset()
     print(f"{len(TABLES)} empty tables at {warehouse.root}")
+    _print_retired(warehouse)
 
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """load logs and songs into staging, then fill the star schema"""
-    warehouse = _warehouse(spark, args)
-    run_etl(warehouse, _sources(spark, args), args.run_id, args.max_errors, OnViolation(args.on_violation))
+    warehouse, sources = _warehouse(spark, args), _sources(spark, args)
+    run_etl(warehouse, sources, args.run_id, args.max_errors, OnViolation(args.on_violation), options=_options(args))
     _print_sizes(warehouse)
 
 
@@ -70,10 +86,35 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """drop the star tables and fill them anew from staging"""
+    """replace the star tables by a new build from staging"""
     warehouse = _warehouse(spark, args)
-    rebuild_star(warehouse)
+    rebuild_star(warehouse, _options(args), OnViolation(args.on_violation))
     _print_sizes(warehouse)
+    _print_retired(warehouse)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """rewrite a table's appends as one, keeping rows and keys"""
+    warehouse, table = _warehouse(spark, args), TABLES_BY_NAME[args.table]
+    compact(warehouse, table)
+    _show(measure_layout(warehouse, table))
+    _print_retired(warehouse)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """delete the rows of users who were last seen before a cutoff"""
+    warehouse = _warehouse(spark, args)
+    _show(purge_inactive_users(warehouse, args.cutoff))
+    _print_retired(warehouse)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """derive a table from staging and store it under its name"""
+    warehouse, table = _warehouse(spark, args), _DERIVED_BY_NAME[args.table]
+    warehouse.require(STAGING_EVENTS)
+    publish(warehouse, table, StagedStar.of(warehouse))
+    print(f"{table.name} has {warehouse.read(table).count():,} rows")
+    _print_retired(warehouse)
 
 
 def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,13 +160,23 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """run a Spark SQL query over the warehouse's tables"""
-    _deliver(_warehouse(spark, args).sql(args.statement), args.output)
+    """run a Spark SQL query over the warehouse's tables, or append its result to one"""
+    warehouse = _warehouse(spark, args)
+    if args.into is None:
+        _deliver(warehouse.sql(args.statement), args.output)
+        return
+    columns = args.columns and [name.strip() for name in args.columns.split(",")]
+    warehouse.insert(TABLES_BY_NAME[args.into], args.statement, columns, args.batch, OnViolation(args.on_violation))
+    _print_sizes(warehouse)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a named query over an exported dataset"""
-    _deliver(all_queries()[args.name].run(spark, args.data), args.output)
+    query = all_queries()[args.name]
+    if args.output and query.writes_own_files:
+        query.run(spark, args.data, output=args.output)
+    else:
+        _deliver(query.run(spark, args.data), args.output)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -136,6 +187,10 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
     return Sources(args.logs, args.songs, _event_spec(spark, args))
 
 
+def _options(args: argparse.Namespace) -> StarOptions:
+    return StarOptions(args.duration_tolerance, args.latest_users)
+
+
 def _event_spec(spark: SparkSession, args: argparse.Namespace) -> PathSpec:
     if args.path_spec is None:
         return DEFAULT_EVENT_SPEC
@@ -150,6 +205,11 @@ def _print_sizes(warehouse: Warehouse) -> None:
         print(f"{table.name:16}{warehouse.read(table).count():>14,} rows")
 
 
+def _print_retired(warehouse: Warehouse) -> None:
+    for folder in warehouse.retired_folders():
+        print(f"retired, and yours to delete: {folder}", file=sys.stderr)
+
+
 def _show(rows: DataFrame, vertical: bool = False) -> None:
     rows.show(_SHOWN_ROWS, truncate=False, vertical=vertical)
 
@@ -178,6 +238,16 @@ def _parser() -> argparse.ArgumentParser:
     songs.add_argument("--songs", required=True, help="prefix of the song files")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new folder for the whole result as Parquet; print by default")
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument(
+        "--on-violation",
+        choices=[OnViolation.SET_ASIDE.value, OnViolation.REFUSE.value],
+        default=OnViolation.SET_ASIDE.value,
+        help="what to do about rows that break a table's rules",
+    )
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--duration-tolerance", type=float, help="seconds by which play and song may differ in length")
+    options.add_argument("--latest-users", action="store_true", help="keep one row per user, from their latest play")
 
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit supplies it")
@@ -189,18 +259,16 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("reset", _reset, warehouse)
-    etl = add("etl", _etl, warehouse, logs, songs)
+    etl = add("etl", _etl, warehouse, logs, songs, rules, options)
     etl.add_argument("--run-id", type=batch_name, help="repeat the id of a stopped run to resume it")
     etl.add_argument("--max-errors", type=_allowance, default=0, help="bad records allowed per source, or 'any'")
-    etl.add_argument(
-        "--on-violation",
-        choices=[OnViolation.SET_ASIDE.value, OnViolation.REFUSE.value],
-        default=OnViolation.SET_ASIDE.value,
-        help="what to do about rows that break a star table's rules",
-    )
     update = add("update", _update, warehouse, logs, songs)
     update.add_argument("--delivery", type=batch_name, required=True, help="its name; repeat it to resume")
-    add("rebuild", _rebuild, warehouse)
+    add("rebuild", _rebuild, warehouse, rules, options)
+    add("compact", _compact, warehouse).add_argument("table", choices=TABLES_BY_NAME)
+    purge = add("purge", _purge, warehouse)
+    purge.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="a UTC date or time")
+    add("publish", _publish, warehouse).add_argument("table", choices=_DERIVED_BY_NAME)
     add("load-new", _load_new, warehouse, logs)
     stream = add("stream-logs", _stream_logs, warehouse, logs)
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'; catch up by default")
@@ -208,7 +276,11 @@ def _parser() -> argparse.ArgumentParser:
     add("errors", _errors, warehouse).add_argument("--summary", action="store_true")
     add("columns", _columns, warehouse).add_argument("table", choices=TABLES_BY_NAME)
     add("audit", _audit, warehouse)
-    add("sql", _sql, warehouse, output).add_argument("statement")
+    sql = add("sql", _sql, warehouse, output, rules)
+    sql.add_argument("statement")
+    sql.add_argument("--into", choices=TABLES_BY_NAME, help="the table to append the result to")
+    sql.add_argument("--columns", help="the columns of that table which the result fills, separated by commas")
+    sql.add_argument("--batch", type=batch_name, help="a name for the insert; one that is repeated is skipped")
     query = add("query", _query, output)
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="the dataset's folder or URI")

@@ -1,18 +1,22 @@
 """Total orders and gap-free row numbers, without gathering rows in one task."""
 
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName
+from starmart.operators.frames import literal_array
 from starmart.operators.joins import row_hash
 from starmart.storage.scratch import pin
 
+TIE = "_tie"
+
 # monotonically_increasing_id() keeps a row's index within its partition in the lower 33 bits.
 _INDEX_MASK = (1 << 33) - 1
+_SAMPLES_PER_PARTITION = 40
+_TIE_BITS = 12
 
 
 def sort_across_partitions(
@@ -36,11 +40,7 @@ def number_pinned_rows(rows: DataFrame, name: str, start: int = 0, step: int = 1
     one. Only one count per partition is collected, and no row is shuffled.
     """
     sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
-    offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
-    # Parsed from one string, the offsets are a single constant however many partitions there are.
-    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.spark_partition_id()]
-    index = offset + F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
-    return rows.select((start + step * index).alias(name), "*")
+    return _numbered(rows, sizes, name, start, step)
 
 
 def number_rows(
@@ -53,3 +53,48 @@ def number_rows(
 ) -> DataFrame:
     """Sort by ``order`` and prepend gap-free numbers. The result does not depend on how ``rows`` is split."""
     return number_pinned_rows(pin(sort_across_partitions(rows, order, partitions)), name, start, step)
+
+
+def number_by_time(stored: DataFrame, name: str, time_column: str, partitions: int, start: int = 0) -> DataFrame:
+    """Sort rows that are read from files by a time that is never null, and prepend gap-free numbers.
+
+    The ranges of time and their exact sizes come from reading just that column and ``TIE``, which the rows must bring
+    from ``with_tie_breaker``. Whole rows are therefore read once, and need no checkpoint after the shuffle.
+    """
+    placed = stored.withColumn("_range", F.lit(0))
+    sizes = {}
+    if partitions > 1:
+        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time_column)
+        placed = _with_ranges(placed.withColumn("_time", micros), partitions).drop("_time")
+        sizes = dict(placed.groupBy("_range").count().collect())
+    ranged = placed.repartitionById(partitions, "_range").sortWithinPartitions(time_column, row_hash(stored.drop(TIE)))
+    return _numbered(ranged.drop("_range", TIE), sizes, name, start, 1)
+
+
+def with_tie_breaker(rows: DataFrame) -> DataFrame:
+    """Add ``TIE``, a small number by which rows of one time, even identical ones, can be split between ranges."""
+    mixed = F.xxhash64(row_hash(rows), F.spark_partition_id())
+    return rows.withColumn(TIE, F.shiftrightunsigned(mixed, 64 - _TIE_BITS))
+
+
+def _with_ranges(rows: DataFrame, partitions: int) -> DataFrame:
+    """Raise ``_range`` from 0 to the number of sampled bounds at or below each row, by binary search."""
+    fraction = min(1.0, _SAMPLES_PER_PARTITION * partitions / max(rows.count(), 1))
+    sample = rows.select("_time", TIE).sample(fraction, seed=0).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
+    if not len(sample):
+        return rows
+    bounds = sample.take([len(sample) * index // partitions for index in range(partitions)])
+    times, ties = (literal_array(column.to_pylist()) for column in bounds.columns)
+    for power in reversed(range((partitions - 1).bit_length())):
+        probe = F.col("_range") + (1 << power)
+        time, tie = F.get(times, probe), F.get(ties, probe)
+        reached = (F.col("_time") > time) | ((F.col("_time") == time) & (F.col(TIE) >= tie))
+        rows = rows.withColumn("_range", F.when(reached, probe).otherwise(F.col("_range")))
+    return rows
+
+
+def _numbered(rows: DataFrame, sizes: Mapping[int, int], name: str, start: int, step: int) -> DataFrame:
+    offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
+    index = F.get(literal_array(offsets), F.spark_partition_id()) + F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
+    return rows.select((start + step * index).alias(name), "*")

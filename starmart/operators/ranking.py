@@ -13,9 +13,10 @@ def best_first(measure: str, ties: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(measure), *map(F.asc_nulls_last, ties)]
 
 
-def top_k(rows: DataFrame, measure: str, k: int) -> DataFrame:
-    """The ``k`` rows with the greatest ``measure``, in order. The other columns break ties, left to right."""
-    return rows.orderBy(best_first(measure, [name for name in rows.columns if name != measure])).limit(k)
+def top_k(rows: DataFrame, measure: str, k: int | None) -> DataFrame:
+    """The ``k`` rows with the greatest ``measure`` in order, or all for None. The other columns break ties in turn."""
+    ranked = rows.orderBy(best_first(measure, [name for name in rows.columns if name != measure]))
+    return ranked if k is None else ranked.limit(k)
 
 
 def top_k_per_group(

@@ -1,4 +1,4 @@
-"""``lead``, ``lag`` and ``row_number`` for keys that may be too large for one task.
+"""``lead``, ``lag``, ``last`` and ``row_number`` for keys that may be too large for one task.
 
 A key's rows are cut into buckets, such as clock hours, that are windowed independently. A second window per
 key then ties the buckets together, and sees at most two rows of each.
@@ -55,3 +55,15 @@ def with_position(
     in_bucket = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
     located = bucketed.join(offsets, [*keys, "_bucket"])
     return located.select(*rows.columns, (F.col("_earlier") + in_bucket).alias(name))
+
+
+def with_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, name: str) -> DataFrame:
+    """Fill each null of the column ``name`` with the value of the key's latest earlier row that has one."""
+    bucketed = rows.withColumn("_bucket", bucket)
+    closing = F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias("_closing")
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = bucketed.groupBy(*keys, "_bucket").agg(closing)
+    carried = carried.select(*keys, "_bucket", F.last("_closing", ignorenulls=True).over(before).alias("_carried"))
+    in_bucket = F.last(name, ignorenulls=True).over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
+    filled = bucketed.join(carried, [*keys, "_bucket"]).withColumn(name, F.coalesce(in_bucket, "_carried"))
+    return filled.select(*rows.columns)

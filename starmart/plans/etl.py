@@ -9,9 +9,10 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from starmart.functions.times import calendar_fields
 from starmart.operators.concurrency import map_concurrently
 from starmart.plans.loading import FAILED, LOADED, SKIPPED, LoadResult, load
-from starmart.plans.star import StagedStar
+from starmart.plans.star import StagedStar, StarOptions
 from starmart.sources.files import read_documents, read_lines, require_source
 from starmart.sources.path_spec import SONG_SPEC, PathSpec
 from starmart.storage.batches import Batch, batch_name
@@ -79,7 +80,8 @@ class Run:
         if self.finished(table):
             return
         policy = OnViolation.TRUST if table in _VALID_BY_CONSTRUCTION else on_violation
-        self.warehouse.append(table, staged.candidates(table), self.id, policy, {"attempt": self.attempt})
+        computed = calendar_fields("start_time") if table is DIM_TIMES else None
+        self.warehouse.append(table, staged.candidates(table), self.id, policy, {"attempt": self.attempt}, computed)
         logger.info("%s: filled", table.name)
 
     def fill_all(
@@ -104,6 +106,7 @@ def run_etl(
     max_errors: int | None = 0,
     on_violation: OnViolation = OnViolation.SET_ASIDE,
     concurrent: bool = True,
+    options: StarOptions = StarOptions(),
 ) -> Run:
     """Stage both sources and fill the star schema. Raises ``LoadFailed`` if a source is over the allowance."""
     warehouse.create_all()
@@ -111,15 +114,16 @@ def run_etl(
     for result in run.load_staging(sources, max_errors):
         if result.status == FAILED:
             raise LoadFailed(result)
-    run.fill_all(StagedStar.of(warehouse), STAR_TABLES, on_violation, concurrent)
+    run.fill_all(StagedStar.of(warehouse, options), STAR_TABLES, on_violation, concurrent)
     return run
 
 
-def rebuild_star(warehouse: Warehouse, on_violation: OnViolation = OnViolation.SET_ASIDE) -> None:
-    """Drop the star tables and fill them anew from staging, such as after files were staged on their own."""
+def rebuild_star(
+    warehouse: Warehouse, options: StarOptions = StarOptions(), on_violation: OnViolation = OnViolation.SET_ASIDE
+) -> None:
+    """Replace the star tables by a new build from staging. The old star stays readable until all five are done."""
     for table in STAGING_TABLES:
         warehouse.require(table)
-    for table in (*STAR_TABLES, SET_ASIDE_ROWS):
-        warehouse.drop(table)
+    with warehouse.replacing(*STAR_TABLES, SET_ASIDE_ROWS) as draft:
+        Run(draft).fill_all(StagedStar.of(warehouse, options), STAR_TABLES, on_violation)
     warehouse.create_all()
-    Run(warehouse).fill_all(StagedStar.of(warehouse), STAR_TABLES, on_violation)

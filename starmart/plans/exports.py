@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.analytics.estimates import daily_listener_sketches
 from starmart.functions.times import calendar_fields
 from starmart.operators.frames import shuffle_partitions
 from starmart.operators.joins import HotKeys, skew_join
@@ -13,21 +14,42 @@ from starmart.plans.plays import match_plays, plays
 from starmart.plans.star import StagedStar
 from starmart.storage.scratch import stash
 from starmart.warehouse.rules import valid_rows
-from starmart.warehouse.tables import DIM_ARTISTS, DIM_SONGS, FACT_SONGPLAYS, STAGING_EVENTS
+from starmart.warehouse.store import Warehouse
+from starmart.warehouse.tables import (
+    CLEAN_EVENTS,
+    DAILY_LISTENER_SKETCHES,
+    DIM_ARTISTS,
+    DIM_SONGS,
+    FACT_SONGPLAYS,
+    SONGPLAYS_WIDE,
+    STAGING_EVENTS,
+    Table,
+)
 
 # Spark pads file numbers to five digits, so beyond this many files name order is no longer number order.
 _MAX_ORDERED_FILES = 100_000
 
 
-def user_history(events: DataFrame) -> DataFrame:
-    """All plays by user and newest first, with their ``position`` from 1.
+def publish(warehouse: Warehouse, table: Table, staged: StagedStar) -> None:
+    """Store one of the derived tables in the warehouse under its name, in place of any earlier version."""
+    builders = {
+        SONGPLAYS_WIDE: lambda: wide_songplays(staged),
+        CLEAN_EVENTS: lambda: deduplicated_events(staged.events),
+        DAILY_LISTENER_SKETCHES: lambda: daily_listener_sketches(staged.events),
+    }
+    with warehouse.replacing(table) as draft:
+        draft.append(table, builders[table]())
 
-    Written as it is, the result gives files that hold the plays in this order when read by name.
+
+def export_user_history(events: DataFrame, output: str) -> None:
+    """Write all plays by user and newest first, with their ``position`` from 1, to the new folder ``output``.
+
+    Its Parquet files hold the plays in this order when they are read by name.
     """
     history = plays(events).select("user_id", "ts", "song", "artist", "level")
     order = [F.asc("user_id"), F.desc_nulls_last("ts"), *map(F.asc_nulls_last, ["song", "artist", "level"])]
     files = min(shuffle_partitions(events.sparkSession), _MAX_ORDERED_FILES)
-    return number_rows(history, "position", order, start=1, partitions=files)
+    number_rows(history, "position", order, start=1, partitions=files).write.parquet(output)
 
 
 def deduplicated_events(events: DataFrame) -> DataFrame:

@@ -13,9 +13,12 @@ from starmart.storage.scratch import pin
 from starmart.warehouse.store import OnViolation, Warehouse
 from starmart.warehouse.tables import HANDLED_FILES, TRACED_EVENTS
 
+# Other loaders enter their files in the same table, and finish their own stopped batches.
+_OWN_BATCH = "new-files-"
+
 
 def load_new_log_files(warehouse: Warehouse, prefix: str, spec: PathSpec, files_per_batch: int = 100_000) -> int:
-    """Load the files under ``prefix`` that no earlier run handled, and return their number.
+    """Load the files under ``prefix`` that no loader has handled yet, and return their number.
 
     A file with any rejected line fails: its errors are kept and none of its rows. Handled files are only
     listed, never opened. The new ones are taken ``files_per_batch`` at a time until none is left.
@@ -23,7 +26,7 @@ def load_new_log_files(warehouse: Warehouse, prefix: str, spec: PathSpec, files_
     A batch is entered in the table of handled files before its rows are staged. If a run stops in between, the
     next one finds the entry without rows and loads exactly those files again.
     """
-    entries = warehouse.folder(HANDLED_FILES).batches()
+    entries = [batch for batch in warehouse.folder(HANDLED_FILES).batches() if batch.name.startswith(_OWN_BATCH)]
     run_no = warehouse.count_start("load-new-log-files")
     listing = list_files(warehouse.spark, prefix)
     stored_files = pin(listing.groupBy("file_path").agg(F.collect_list("stored_path").alias("segments")))
@@ -33,7 +36,7 @@ def load_new_log_files(warehouse: Warehouse, prefix: str, spec: PathSpec, files_
         handled += _load_batch(warehouse, files, spec, run_no, unfinished)
     while True:
         waiting = stored_files.join(warehouse.read(HANDLED_FILES), "file_path", "left_anti")
-        count = _load_batch(warehouse, pin(waiting.limit(files_per_batch)), spec, run_no, batch_name())
+        count = _load_batch(warehouse, pin(waiting.limit(files_per_batch)), spec, run_no, _OWN_BATCH + batch_name())
         handled += count
         if count < files_per_batch:
             return handled

@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from starmart.functions.times import timestamp_literal
 from starmart.sources.files import with_line_numbers, with_read_order
 from starmart.sources.path_spec import PathSpec
-from starmart.sources.records import accepted, parse_records, rejected
+from starmart.sources.records import REJECTED, accepted, parse_records, rejected
+from starmart.storage.batches import batch_name
 from starmart.storage.scratch import stashed
 from starmart.warehouse.store import OnViolation, Warehouse
-from starmart.warehouse.tables import LOAD_ERRORS, Table
+from starmart.warehouse.tables import HANDLED_FILES, LOAD_ERRORS, STAGING_EVENTS, Table
 
 LOADED = "loaded"
 FAILED = "failed"
 SKIPPED = "skipped"
 
+# The run numbers of handled files that no incremental file load, which counts its runs from 1, has staged.
+WHOLE_LOAD = 0
+STREAMED = -1
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -44,13 +49,15 @@ def load(
     With more than ``max_errors`` rejected records the load fails and appends nothing; None allows any number.
     Either way the rejected records are kept in the table of load errors.
     """
-    started = utc_now()
+    started, batch = utc_now(), batch_name(batch)
     with parsed_once(records, spec) as parsed:
         rejected_count = rejected(parsed).count()
         if rejected_count:
             keep_errors(warehouse, parsed, spec.table, started)
         if max_errors is not None and rejected_count > max_errors:
             return LoadResult(spec.table, FAILED, rejected_count)
+        if spec.table is STAGING_EVENTS:
+            record_files(warehouse, parsed, batch, WHOLE_LOAD)
         note = {**(note or {}), "rejected_count": rejected_count}
         warehouse.append(spec.table, accepted(parsed), batch, OnViolation.TRUST, note)
     return LoadResult(spec.table, LOADED, rejected_count)
@@ -81,6 +88,15 @@ def keep_errors(
     warehouse.append(LOAD_ERRORS, errors, batch)
 
 
+def record_files(warehouse: Warehouse, parsed: DataFrame, batch: str, run_no: int) -> None:
+    """Enter the log files of ``parsed`` as handled, so that no incremental loader stages them again.
+
+    Call it just before their rows are staged under the same ``batch``.
+    """
+    files = parsed.groupBy("file_path").agg(F.count_if(F.col("outcome") == REJECTED).alias("rejected_count"))
+    warehouse.append(HANDLED_FILES, files.withColumns({"run_no": F.lit(run_no), "status": F.lit(LOADED)}), batch)
+
+
 def utc_now() -> datetime:
     """The current UTC time without a zone, as the warehouse stores times."""
     return datetime.now(UTC).replace(tzinfo=None)

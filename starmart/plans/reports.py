@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.functions.times import weekday, weekday_name
+from starmart.operators.frames import literal_frame
 from starmart.operators.ranking import top_k
 from starmart.plans.star import Star, StoredStar
 from starmart.warehouse.store import Warehouse
@@ -20,23 +21,25 @@ from starmart.warehouse.tables import DIM_ARTISTS, DIM_SONGS, DIM_USERS, Table
 
 logger = logging.getLogger(__name__)
 
+LISTING_SCHEMA = "report string, position int, item_id bigint, label string, play_count bigint"
 
-def top_songs(star: Star, k: int = 10) -> DataFrame:
+
+def top_songs(star: Star, k: int | None = 10) -> DataFrame:
     """The most played titles. Different songs with the same title are added up."""
     return _top_by_dimension(star, DIM_SONGS, ["title"], k)
 
 
-def top_users(star: Star, k: int = 10) -> DataFrame:
+def top_users(star: Star, k: int | None = 10) -> DataFrame:
     """The most active users. One who was seen as both free and paid has two rows and counts double."""
     return _top_by_dimension(star, DIM_USERS, ["user_id", "first_name", "last_name"], k)
 
 
-def top_artists(star: Star, k: int = 10) -> DataFrame:
+def top_artists(star: Star, k: int | None = 10) -> DataFrame:
     """The most played artist names. Every name of an artist id is credited with that id's plays."""
     return _top_by_dimension(star, DIM_ARTISTS, ["artist_name"], k)
 
 
-def top_locations(star: Star, k: int = 10) -> DataFrame:
+def top_locations(star: Star, k: int | None = 10) -> DataFrame:
     """The listener locations with the most plays."""
     return top_k(star.play_counts("location"), "play_count", k)
 
@@ -50,7 +53,7 @@ def plays_by_weekday(star: Star) -> DataFrame:
     return counts.select("weekday", weekday_name("weekday").alias("weekday_name"), "play_count").orderBy("weekday")
 
 
-def _top_by_dimension(star: Star, dimension: Table, labels: Sequence[str], k: int) -> DataFrame:
+def _top_by_dimension(star: Star, dimension: Table, labels: Sequence[str], k: int | None) -> DataFrame:
     key = dimension.primary_key
     entries = star.table(dimension).groupBy(*dict.fromkeys([key, *labels])).count()
     credited = F.sum(F.col("play_count") * F.col("count")).alias("play_count")
@@ -71,6 +74,20 @@ class ReportResult:
     rows: list[Row]
     seconds: float
 
+    def listing(self) -> Iterator[tuple]:
+        """The rows in a shape that fits every report: its name, the position, any number, a label and the count."""
+        for position, (*item, play_count) in enumerate(self.rows, start=1):
+            item_id = item.pop(0) if isinstance(item[0], int) else None
+            yield self.name, position, item_id, " ".join(item), play_count
+
+
+def counts_in(star: Star, report: ReportResult) -> dict[tuple, int]:
+    """The play counts that the groups of a report have in another star, also where they would not be listed."""
+    answer = REPORTS[report.name]
+    groups = answer(star) if answer is plays_by_weekday else answer(star, k=None)
+    listed = literal_frame(groups.sparkSession, report.rows, groups.schema.toDDL())
+    return {row[:-1]: row[-1] for row in groups.join(F.broadcast(listed), report.columns[:-1], "left_semi").collect()}
+
 
 class ReportFailed(Exception):
     """A report could not be answered; the later ones were not started."""

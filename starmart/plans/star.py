@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from starmart.functions.times import epoch_ms, timestamp_literal
 from starmart.operators.joins import skew_join
 from starmart.operators.numbering import number_pinned_rows
-from starmart.plans.dimensions import artist_rows, song_rows, time_rows, user_rows
-from starmart.plans.plays import count_facts, match_plays
+from starmart.plans.dimensions import artist_rows, latest_users, song_rows, time_rows, user_rows
+from starmart.plans.plays import count_facts, match_plays, match_plays_by_length
 from starmart.storage.scratch import pin
 from starmart.warehouse.rules import valid_rows
 from starmart.warehouse.store import Warehouse
@@ -26,6 +26,7 @@ from starmart.warehouse.tables import (
     FACT_SONGPLAYS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    STAR_TABLES,
     Table,
 )
 
@@ -38,12 +39,8 @@ class Star(ABC):
         """The rows of one of the five tables, without a surrogate key: it is costly and seldom needed."""
 
     @abstractmethod
-    def keyed_table(self, table: Table) -> DataFrame:
-        """The same rows with all their columns."""
-
-    @abstractmethod
-    def play_counts(self, *columns: str, **periods: Column) -> DataFrame:
-        """The ``play_count`` per combination of fact ``columns`` and named expressions of ``start_time``."""
+    def keys(self, table: Table) -> DataFrame:
+        """The primary key of each of those rows."""
 
     @abstractmethod
     def between(self, start: datetime, end: datetime) -> Star:
@@ -53,6 +50,10 @@ class Star(ABC):
         """One row per play and matching catalogue record."""
         return self.table(FACT_SONGPLAYS)
 
+    def play_counts(self, *columns: str, **periods: Column) -> DataFrame:
+        """The ``play_count`` per combination of fact ``columns`` and named expressions of ``start_time``."""
+        return self.facts().groupBy(*columns, *_named(periods)).agg(F.count("*").alias("play_count"))
+
     def facts_with(self, dimension: Table, fact_columns: Sequence[str], attributes: Sequence[str]) -> DataFrame:
         """One row per fact and matching dimension row, for questions that the reports do not cover.
 
@@ -71,24 +72,41 @@ class StoredStar(Star):
 
     warehouse: Warehouse
     fact_filters: tuple[Column, ...] = ()
+    fixed_rows: Mapping[Table, DataFrame] | None = None
+
+    def as_of_now(self) -> StoredStar:
+        """The star as it is at this moment, whatever is appended or replaced later."""
+        return replace(self, fixed_rows={table: self._rows(table) for table in STAR_TABLES})
 
     def table(self, table: Table) -> DataFrame:
-        return self.keyed_table(table).select(*(field.name for field in table.supplied_fields))
+        return self._rows(table).select(*(field.name for field in table.supplied_fields))
+
+    def keys(self, table: Table) -> DataFrame:
+        return self._rows(table).select(table.primary_key)
+
+    def between(self, start: datetime, end: datetime) -> StoredStar:
+        time = F.col("start_time")
+        bounds = (time >= timestamp_literal(start), time < timestamp_literal(end))
+        return replace(self, fact_filters=self.fact_filters + bounds)
 
-    def keyed_table(self, table: Table) -> DataFrame:
+    def _rows(self, table: Table) -> DataFrame:
         self.warehouse.require(table)
-        rows = self.warehouse.read(table)
+        rows = self.fixed_rows[table] if self.fixed_rows else self.warehouse.read(table)
         for condition in self.fact_filters if table is FACT_SONGPLAYS else ():
             rows = rows.where(condition)
         return rows
 
-    def play_counts(self, *columns: str, **periods: Column) -> DataFrame:
-        return self.facts().groupBy(*columns, *_named(periods)).agg(F.count("*").alias("play_count"))
 
-    def between(self, start: datetime, end: datetime) -> StoredStar:
-        time = F.col("start_time")
-        bounds = (time >= timestamp_literal(start), time < timestamp_literal(end))
-        return replace(self, fact_filters=self.fact_filters + bounds)
+@dataclass(frozen=True)
+class StarOptions:
+    """Stricter ways to build the star, both off by default.
+
+    With ``duration_tolerance`` a play matches only songs whose duration differs from its length by less than so many
+    seconds. With ``latest_users`` each user has one row, that of their latest play.
+    """
+
+    duration_tolerance: float | None = None
+    latest_users: bool = False
 
 
 @dataclass(frozen=True)
@@ -97,19 +115,20 @@ class StagedStar(Star):
 
     events: DataFrame
     songs: DataFrame
+    options: StarOptions = StarOptions()
 
     @classmethod
-    def of(cls, warehouse: Warehouse) -> StagedStar:
+    def of(cls, warehouse: Warehouse, options: StarOptions = StarOptions()) -> StagedStar:
         """Over everything that the warehouse's staging tables hold now."""
-        return cls(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS))
+        return cls(warehouse.read(STAGING_EVENTS), warehouse.read(STAGING_SONGS), options)
 
     def candidates(self, table: Table) -> DataFrame:
         """The rows meant for a table, before its rules are checked and without a surrogate key."""
         builders = {
             STAGING_EVENTS: lambda: self.events,
             STAGING_SONGS: lambda: self.songs,
-            FACT_SONGPLAYS: lambda: match_plays(self.events, self.songs),
-            DIM_USERS: lambda: user_rows(self.events),
+            FACT_SONGPLAYS: self._matches,
+            DIM_USERS: self._users,
             DIM_SONGS: lambda: song_rows(self.songs),
             DIM_ARTISTS: lambda: artist_rows(self.songs),
             DIM_TIMES: lambda: time_rows(self.events),
@@ -119,11 +138,14 @@ class StagedStar(Star):
     def table(self, table: Table) -> DataFrame:
         return valid_rows(self.candidates(table), table)
 
-    def keyed_table(self, table: Table) -> DataFrame:
-        rows = self.table(table)
-        return number_pinned_rows(pin(rows), table.primary_key) if table.surrogate_key else rows
+    def keys(self, table: Table) -> DataFrame:
+        if table.surrogate_key:
+            return number_pinned_rows(pin(self.table(table).select()), table.primary_key)
+        return self.table(table).select(table.primary_key)
 
     def play_counts(self, *columns: str, **periods: Column) -> DataFrame:
+        if self.options.duration_tolerance is not None:
+            return super().play_counts(*columns, **periods)
         by_record = [name for name in columns if name in STAGING_SONGS.columns]
         by_play = [name for name in columns if name not in by_record] + _named(periods)
         return count_facts(self.events, self.songs, by_play, by_record).select(*columns, *periods, "play_count")
@@ -132,6 +154,15 @@ class StagedStar(Star):
         in_range = (F.col("ts") >= epoch_ms(start)) & (F.col("ts") < epoch_ms(end))
         return replace(self, events=self.events.where(in_range))
 
+    def _matches(self) -> DataFrame:
+        if self.options.duration_tolerance is None:
+            return match_plays(self.events, self.songs)
+        pairs = match_plays_by_length(self.events, self.songs, self.options.duration_tolerance)
+        return pairs.select(*(field.name for field in FACT_SONGPLAYS.supplied_fields))
+
+    def _users(self) -> DataFrame:
+        return latest_users(self.events).drop("last_ts") if self.options.latest_users else user_rows(self.events)
+
 
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

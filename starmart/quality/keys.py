@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.columns import sum_or_zero
 from starmart.operators.frames import labelled, union_all
 from starmart.plans.star import Star
-from starmart.warehouse.tables import STAR_TABLES, TABLES_BY_NAME
+from starmart.warehouse.tables import FACT_SONGPLAYS, STAR_TABLES, TABLES_BY_NAME
 
 
 def audit_keys(star: Star) -> DataFrame:
@@ -14,17 +14,15 @@ def audit_keys(star: Star) -> DataFrame:
 
     Rows are counted per value first, so a popular song or user is one row by the time anything is joined.
     """
-    rows = {table.name: star.keyed_table(table) for table in STAR_TABLES}
     findings = []
     for table in STAR_TABLES:
-        repeated = rows[table.name].groupBy(table.primary_key).count().where(F.col("count") > 1)
+        repeated = star.keys(table).groupBy(table.primary_key).count().where(F.col("count") > 1)
         findings.append(_finding(repeated, table.name, table.primary_key, "primary"))
-        for field in table.fields:
-            if field.points_to:
-                target_key = F.col(TABLES_BY_NAME[field.points_to].primary_key).alias(field.name)
-                known = rows[field.points_to].select(target_key).distinct()
-                dangling = rows[table.name].groupBy(field.name).count().join(known, field.name, "left_anti")
-                findings.append(_finding(dangling, table.name, field.name, "foreign"))
+    for field in FACT_SONGPLAYS.fields:
+        if field.points_to:
+            known = star.keys(TABLES_BY_NAME[field.points_to]).toDF(field.name).distinct()
+            dangling = star.play_counts(field.name).toDF(field.name, "count").join(known, field.name, "left_anti")
+            findings.append(_finding(dangling, FACT_SONGPLAYS.name, field.name, "foreign"))
     return union_all(findings)
 
 

@@ -137,3 +137,20 @@ changes AS (FROM states QUALIFY level IS DISTINCT FROM lag(level) OVER (PARTITIO
 SELECT user_id, (row_number() OVER in_time)::INT AS version, level, t AS valid_from,
        lead(t) OVER in_time AS valid_to, valid_to IS NULL AS is_current
 FROM changes WINDOW in_time AS (PARTITION BY user_id ORDER BY t)"""
+
+
+def plays_with_level_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each play with the subscription period valid at its time, and the plays whose logged level disagrees."""
+    return audience.plays_in_level_periods(staged_events(spark, data_dir))
+
+
+PLAYS_WITH_LEVEL_IN_FORCE_SQL = f"""
+WITH {PLAYS_CTE},
+tied AS (
+    SELECT p.user_id, start_time, session_id, artist, song, p.level AS logged_level, version,
+           h.level AS level_in_force, valid_from, valid_to, coalesce(p.level <> h.level, false) AS disagrees
+    FROM plays p LEFT JOIN ({USER_LEVEL_HISTORY_SQL}) h
+      ON p.user_id = h.user_id AND valid_from <= start_time AND start_time < coalesce(valid_to, 'infinity')
+    WHERE start_time IS NOT NULL
+)
+SELECT *, count(*) FILTER (disagrees) OVER (PARTITION BY user_id, version) AS period_disagreements FROM tied"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.frames import labelled
 from starmart.plans.etl import Run, Sources
+from starmart.plans.exports import publish
 from starmart.plans.star import StagedStar
 from starmart.sources.archive import restore_documents, restore_logs
 from starmart.sources.dataset import Dataset
@@ -43,6 +44,13 @@ def filled_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Ware
     return warehouse
 
 
+def published(spark: SparkSession, data_dir: str, table: Table, location: str | None = None) -> DataFrame:
+    """Store a derived table in the warehouse at ``location``, by default a scratch one, and read it back."""
+    warehouse = Warehouse(spark, location) if location else scratch_warehouse(spark)
+    publish(warehouse, table, staged_star(spark, data_dir))
+    return warehouse.read(table)
+
+
 def table_figures(warehouse: Warehouse, table: Table, *aggregates: Column) -> DataFrame:
     """One row read back from a stored table: its ``table_name``, its ``row_count`` and ``aggregates``."""
     return labelled(warehouse.read(table).agg(F.count("*").alias("row_count"), *aggregates), table_name=table.name)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics import estimates
-from starmart.queries.common import staged_events
-from starmart.storage.scratch import stash
+from starmart.queries.common import published, staged_events
+from starmart.warehouse.tables import DAILY_LISTENER_SKETCHES
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,9 +12,9 @@ def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.artist_audiences(staged_events(spark, data_dir))
 
 
-def approx_listener_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_listener_rollup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store one sketch per day, and estimate the listeners of every period from those alone."""
-    return estimates.listeners_by_period(stash(estimates.daily_listener_sketches(staged_events(spark, data_dir))))
+    return estimates.listeners_by_period(published(spark, data_dir, DAILY_LISTENER_SKETCHES, warehouse))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

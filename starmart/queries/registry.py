@@ -14,6 +14,7 @@ from starmart.queries import (
     increments,
     listening,
     loads,
+    maintenance,
     predictions,
     quality,
     reports,
@@ -28,6 +29,7 @@ _MODULES = (
     star_schema,
     reports,
     increments,
+    maintenance,
     quality,
     listening,
     audience,
@@ -50,6 +52,11 @@ class Query:
     def summary(self) -> str:
         return inspect.getdoc(self.run).splitlines()[0]
 
+    @property
+    def writes_own_files(self) -> bool:
+        """Whether the job takes an ``output`` folder, because the way it arranges its files is part of its result."""
+        return "output" in inspect.signature(self.run).parameters
+
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""

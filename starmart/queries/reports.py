@@ -66,13 +66,8 @@ GROUP BY ALL ORDER BY weekday"""
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema once, answer all five reports from it, and list their rows in one shape."""
-    listing = []
-    for report in reports.run_reports(filled_warehouse(spark, data_dir, *STAR_TABLES)):
-        for position, (*item, play_count) in enumerate(report.rows, start=1):
-            item_id = item.pop(0) if isinstance(item[0], int) else None
-            listing.append((report.name, position, item_id, " ".join(item), play_count))
-    schema = "report string, position int, item_id bigint, label string, play_count bigint"
-    return literal_frame(spark, listing, schema)
+    answers = reports.run_reports(filled_warehouse(spark, data_dir, *STAR_TABLES))
+    return literal_frame(spark, [row for report in answers for row in report.listing()], reports.LISTING_SCHEMA)
 
 
 RUN_REPORTS_SQL = f"""

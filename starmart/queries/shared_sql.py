@@ -11,14 +11,18 @@ plays AS (
 )"""
 
 
-def star_ctes(events: str = "staging_events", songs: str = "staging_songs") -> str:
-    """The star tables without surrogate keys, and the candidate rows they are chosen from."""
+def star_ctes(events: str = "staging_events", songs: str = "staging_songs", strict: bool = False) -> str:
+    """The star tables without surrogate keys, and the candidate rows they are chosen from.
+
+    With ``strict`` a play's length must be within two seconds of its song's, and each user has only their latest row.
+    """
+    valid_users = "FROM user_candidates WHERE COLUMNS(*) IS NOT NULL AND strlen(gender) <= 1"
     return f"""
 fact_candidates AS (
     SELECT epoch_ms(e.ts::BIGINT) AS start_time, e.user_id, e.level, s.song_id, s.artist_id, e.session_id,
            e.location, e.user_agent
     FROM {events} e JOIN {songs} s ON s.title = e.song AND s.artist_name = e.artist
-    WHERE e.page = 'NextSong' AND e.user_id IS NOT NULL
+    WHERE e.page = 'NextSong' AND e.user_id IS NOT NULL {"AND abs(length - duration::DOUBLE) < 2" if strict else ""}
 ),
 facts AS (
     FROM fact_candidates WHERE COLUMNS(*) IS NOT NULL AND strlen(location) <= 255 AND strlen(user_agent) <= 255
@@ -27,7 +31,7 @@ user_candidates AS (
     SELECT DISTINCT user_id, first_name, last_name, gender, level
     FROM {events} WHERE page = 'NextSong' AND user_id IS NOT NULL
 ),
-users AS (FROM user_candidates WHERE COLUMNS(*) IS NOT NULL AND strlen(gender) <= 1),
+users AS ({latest_users_sql(events) if strict else valid_users}),
 song_candidates AS (SELECT song_id, title, artist_id, year, duration FROM {songs} WHERE song_id IS NOT NULL),
 songs AS (FROM song_candidates WHERE COLUMNS(* EXCLUDE year) IS NOT NULL),
 artist_candidates AS (

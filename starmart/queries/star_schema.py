@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import labelled, union_all
 from starmart.plans import etl
 from starmart.plans.dimensions import canonical_artists, latest_users
-from starmart.plans.exports import deduplicated_events, user_history, wide_songplays
+from starmart.plans.exports import export_user_history
 from starmart.plans.plays import match_plays_by_length
 from starmart.plans.star import StagedStar
 from starmart.queries.common import (
     filled_warehouse,
+    published,
     restored_sources,
     scratch_warehouse,
     staged_events,
@@ -23,9 +24,10 @@ from starmart.queries.common import (
 from starmart.queries.shared_sql import DELIVERY_CTES, EVENT_COLUMNS, PLAYS_CTE, STAR_CTES, latest_users_sql, star_ctes
 from starmart.storage.batches import Batch, BatchFolder
 from starmart.storage.paths import SharedPath
-from starmart.storage.scratch import stash
+from starmart.storage.scratch import scratch_folder
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.tables import (
+    CLEAN_EVENTS,
     DIM_ARTISTS,
     DIM_SONGS,
     DIM_TIMES,
@@ -33,6 +35,7 @@ from starmart.warehouse.tables import (
     FACT_SONGPLAYS,
     LOAD_ERRORS,
     SET_ASIDE_ROWS,
+    SONGPLAYS_WIDE,
     STAGING_EVENTS,
     STAGING_SONGS,
     STAGING_TABLES,
@@ -274,9 +277,9 @@ SELECT list_position({[table.name for table in TABLES]}, table_name) AS step_no,
 FROM ({RUN_ETL_SQL})"""
 
 
-def songplays_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def songplays_wide(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write and return one flat table of plays with user, song, artist and calendar attributes."""
-    return stash(wide_songplays(staged_star(spark, data_dir)))
+    return published(spark, data_dir, SONGPLAYS_WIDE, warehouse)
 
 
 SONGPLAYS_WIDE_SQL = f"""
@@ -291,9 +294,11 @@ LEFT JOIN (SELECT DISTINCT ON (song_id) song_id, title, duration FROM songs ORDE
 LEFT JOIN (SELECT artist_id, min(artist_name) AS artist_name FROM artists GROUP BY ALL) USING (artist_id)"""
 
 
-def user_history_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_history_sorted(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all plays by user and newest first, into files that keep that order by name, and return them."""
-    return stash(user_history(staged_events(spark, data_dir)))
+    output = output or str(scratch_folder(spark, "export") / "user_history")
+    export_user_history(staged_events(spark, data_dir), output)
+    return spark.read.parquet(output)
 
 
 USER_HISTORY_SORTED_SQL = f"""
@@ -303,9 +308,9 @@ SELECT row_number() OVER (ORDER BY user_id, ts DESC NULLS LAST, song, artist, le
 FROM plays"""
 
 
-def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_events(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write and return the staged events without redeliveries and retries."""
-    return stash(deduplicated_events(staged_events(spark, data_dir)))
+    return published(spark, data_dir, CLEAN_EVENTS, warehouse)
 
 
 DEDUPE_EVENTS_SQL = f"""

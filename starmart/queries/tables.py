@@ -1,5 +1,7 @@
 """Creating, dropping, appending to and inspecting warehouse tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,18 @@ from starmart.quality.keys import audit_keys
 from starmart.quality.stored_layout import measure_layout
 from starmart.queries.common import filled_warehouse, scratch_warehouse, staged_events, staged_star
 from starmart.queries.shared_sql import STAR_CTES
-from starmart.warehouse.rules import RuleViolation, rules_of
+from starmart.warehouse.rules import RuleViolation, rules_after_staging
 from starmart.warehouse.store import OnViolation, Warehouse
-from starmart.warehouse.tables import DIM_ARTISTS, DIM_SONGS, DIM_USERS, FACT_SONGPLAYS, STAGING_TABLES, TABLES, Table
+from starmart.warehouse.tables import (
+    DIM_ARTISTS,
+    DIM_SONGS,
+    DIM_USERS,
+    FACT_SONGPLAYS,
+    STAGING_TABLES,
+    TABLES,
+    Field,
+    Table,
+)
 
 _COLUMN_LISTS_CTE = """
 column_lists(table_name, names) AS (
@@ -82,8 +93,14 @@ FROM ({CREATE_TABLES_SQL})"""
 
 
 def table_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of a staged warehouse's seven tables with their positions, to compare against a path spec."""
-    warehouse = filled_warehouse(spark, data_dir, *STAGING_TABLES)
+    """The columns of a warehouse's seven tables with their positions, to compare against a path spec.
+
+    The staging tables are created empty with the columns of the dataset's files; no row is read or written.
+    """
+    warehouse = scratch_warehouse(spark)
+    for table in STAGING_TABLES:
+        given = spark.read.parquet(f"{data_dir}/{table.name}.parquet").dtypes
+        warehouse.create(replace(table, fields=tuple(Field(*column) for column in given)))
     warehouse.create_all()
     return warehouse.column_listing(TABLES)
 
@@ -130,7 +147,7 @@ def enforce_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             counts = violation.counts
         written = run.finished(table) is not None
         # No build emits a row without its key, so that rule is not worth listing.
-        rules = [rule for rule in rules_of(table) if rule.column != table.primary_key]
+        rules = [rule for rule in rules_after_staging(table) if rule.column != table.primary_key]
         return [(table.name, rule.column, rule.kind, counts.get(rule, 0), written) for rule in rules]
 
     reports = map_concurrently(spark, try_write, [FACT_SONGPLAYS, DIM_USERS, DIM_SONGS, DIM_ARTISTS])

@@ -2,25 +2,30 @@
 
 As in an object store, a prefix is plain text and may end inside a name: ``logs/2020-03-2`` covers the files
 of ten days. A large log may be cut into ``<name>``, ``<name>.segment-000001`` and so on; the segments are read
-as the one file ``<name>``. Spark skips names that start with ``_`` or ``.``.
+as the one file ``<name>``.
+
+Only the markers and unfinished files of writers, such as ``_SUCCESS``, are passed over. Spark's readers would also
+skip every other name that starts with ``_`` or ``.``, so such files are found separately and read through copies.
 """
 
+import json
 import re
-from collections.abc import Sequence
-from itertools import islice
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_blank
-from starmart.operators.frames import estimated_bytes, literal_frame
-from starmart.storage.paths import SharedPath
+from starmart.operators.frames import estimated_bytes
+from starmart.storage.paths import SharedPath, glob_escaped
+from starmart.storage.scratch import scratch_folder
 
 SEGMENT_FORMAT = "%s.segment-%06d"
 
+# What writers and file browsers leave beside the data.
+_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.DS_Store|\.draft-\w+|\..*\.(crc|tmp)")
 _SEGMENT_SUFFIX = r"\.segment-([0-9]+)$"
-_LINE_SCHEMA = "file_path string, segment int, split_start bigint, raw_record string"
 _SPLIT = ["file_path", "segment", "split_start"]
 _DOCUMENT_BYTES_PER_TASK = 512 << 10
 
@@ -31,29 +36,43 @@ class MissingSource(FileNotFoundError):
 
 def require_source(spark: SparkSession, prefix: str) -> None:
     """Raise ``MissingSource`` unless ``prefix`` names a file or folder. The readers just return no rows."""
-    if not _patterns(spark, prefix):
+    if not _roots(spark, prefix):
         raise MissingSource(f"nothing lies under {prefix}")
 
 
+def source_bytes(spark: SparkSession, prefix: str) -> int:
+    """The total size of the files under ``prefix``."""
+    return sum(root.total_bytes() for root in _roots(spark, prefix))
+
+
+def is_marker(name: str) -> bool:
+    """Whether a file or folder of this name holds no data."""
+    return _MARKER.fullmatch(name) is not None
+
+
 def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
     """One ``raw_record`` per line of the files under ``prefix``, with the part of the file it came from."""
-    return _read_lines(spark, _patterns(spark, prefix))
+    return _lines(_scan_prefix(spark, prefix, "text"))
 
 
 def read_lines_of(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Like ``read_lines``, for exactly the given stored files."""
-    return _read_lines(spark, [_escape(file) for file in files])
+    visible = _scan(spark, [glob_escaped(file) for file in files if not _is_hidden(file)], "text")
+    return _lines(_with_hidden(spark, visible, [file for file in files if _is_hidden(file)], "text"))
 
 
 def stream_lines(spark: SparkSession, prefix: str, max_files_per_batch: int = 100_000) -> DataFrame:
-    """Like ``read_lines``, as a stream of the files that appear under ``prefix``."""
+    """Like ``read_lines``, as a stream of the files that appear under ``prefix``.
+
+    A stream cannot see names that start with ``_`` or ``.``. They stay unhandled for an incremental file load.
+    """
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    return _lines(reader.text(_glob(prefix), recursiveFileLookup=True))
+    return _lines(_with_paths(reader.text(_glob(prefix), recursiveFileLookup=True)))
 
 
 def read_documents(spark: SparkSession, prefix: str) -> DataFrame:
     """One ``raw_record`` per non-empty file under ``prefix``, with its ``file_path`` and a ``line_no`` of 1."""
-    files = _whole_files(spark, prefix)
+    files = _scan_prefix(spark, prefix, "binaryFile")
     documents = files.selectExpr("stored_path AS file_path", "1L AS line_no", "string(content) AS raw_record")
     # Spark would give a task only a few dozen of these tiny files, and spend its time starting tasks.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _DOCUMENT_BYTES_PER_TASK)
@@ -61,8 +80,8 @@ def read_documents(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, prefix: str) -> DataFrame:
-    """The ``stored_path`` of each non-empty file or segment and its ``file_path``. No file is opened."""
-    return _whole_files(spark, prefix).drop("content")
+    """The ``stored_path`` of each non-empty file or segment and its ``file_path``. Only hidden files are opened."""
+    return _scan_prefix(spark, prefix, "binaryFile").select("file_path", "stored_path")
 
 
 def with_read_order(records: DataFrame) -> DataFrame:
@@ -101,42 +120,68 @@ def relative_path(root: SharedPath) -> Column:
     return F.substr("file_path", F.instr("file_path", folder) + len(folder)).alias("file_path")
 
 
-def _escape(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def _glob(prefix: str) -> str:
+    return glob_escaped(prefix) + ("" if prefix.endswith("/") else "*")
+
 
+def _name(path: str | SharedPath) -> str:
+    return str(path).rpartition("/")[2]
+
+
+def _is_hidden(path: str | SharedPath) -> bool:
+    return _name(path).startswith(("_", "."))
 
-def _glob(prefix: str) -> str:
-    return _escape(prefix) + ("" if prefix.endswith("/") else "*")
 
+def _roots(spark: SparkSession, prefix: str) -> list[SharedPath]:
+    matches = SharedPath(spark, _glob(prefix)).matches()
+    return [SharedPath(spark, path) for path in matches if not is_marker(_name(path))]
 
-def _patterns(spark: SparkSession, prefix: str) -> list[str]:
-    """What to have Spark read for a prefix: nothing if no file matches, which Spark would treat as an error."""
-    found = list(islice(SharedPath(spark, _glob(prefix)).matches(), 2))
-    return [_glob(prefix)] if len(found) > 1 else [_escape(path) for path in found]
 
+def _scan_prefix(spark: SparkSession, prefix: str, file_format: str) -> DataFrame:
+    roots = _roots(spark, prefix)
+    visible = _scan(spark, [glob_escaped(root) for root in roots if not _is_hidden(root)], file_format)
+    # Equal totals prove that Spark has seen everything, which spares the usual source a search for hidden names.
+    seen_all = (estimated_bytes(visible) if visible else 0) == sum(root.total_bytes() for root in roots)
+    hidden = [] if seen_all else [file for root in roots for file in _hidden_files(root)]
+    return _with_hidden(spark, visible, hidden, file_format)
 
-def _whole_files(spark: SparkSession, prefix: str) -> DataFrame:
-    patterns = _patterns(spark, prefix)
-    if not patterns:
-        return literal_frame(spark, [], "file_path string, stored_path string, content binary")
-    files = spark.read.format("binaryFile").load(patterns, recursiveFileLookup=True)
-    return _with_paths(files).select("file_path", "stored_path", "content")
 
+def _hidden_files(root: SharedPath) -> Iterator[str]:
+    """The data files at or under ``root`` that have a hidden name on their way from it, one depth at a time."""
+    pattern, start = glob_escaped(root), len(str(root)) - len(_name(root))
+    while paths := SharedPath(root.spark, pattern).matches():
+        for path in paths:
+            steps = path[start:].split("/")
+            is_skipped = any(map(_is_hidden, steps)) and not any(map(is_marker, steps))
+            if is_skipped and not SharedPath(root.spark, path).is_folder():
+                yield path
+        pattern += "/*"
 
-def _read_lines(spark: SparkSession, patterns: list[str]) -> DataFrame:
-    if not patterns:
-        return literal_frame(spark, [], _LINE_SCHEMA)
-    return _lines(spark.read.text(patterns, recursiveFileLookup=True))
+
+def _scan(spark: SparkSession, patterns: Sequence[str], file_format: str) -> DataFrame | None:
+    return spark.read.format(file_format).load(patterns, recursiveFileLookup=True) if patterns else None
+
+
+def _with_hidden(spark: SparkSession, visible: DataFrame | None, hidden: Sequence[str], file_format: str) -> DataFrame:
+    """The rows of a scan and of the ``hidden`` files, with their paths. Those files are read from visible copies."""
+    if visible and not hidden:
+        return _with_paths(visible)
+    folder = scratch_folder(spark, "unhidden")
+    # A copy keeps the extension, by which Spark recognises compressed files.
+    originals = {f"{number}.{re.search('[a-z0-9]*$', file)[0]}": file for number, file in enumerate(hidden)}
+    for name, file in originals.items():
+        SharedPath(spark, file).copy_to(folder / name)
+    original = F.from_json(F.lit(json.dumps(originals)), "map<string, string>")[F.col("_metadata.file_name")]
+    copies = _with_paths(_scan(spark, [glob_escaped(folder)], file_format), original)
+    return _with_paths(visible).union(copies) if visible else copies
 
 
 def _lines(text: DataFrame) -> DataFrame:
-    return _with_paths(text).selectExpr(
-        "file_path", "segment", "_metadata.file_block_start AS split_start", "value AS raw_record"
-    )
+    return text.selectExpr("file_path", "segment", "split_start", "value AS raw_record")
 
 
-def _with_paths(rows: DataFrame) -> DataFrame:
-    """Add the ``stored_path`` of each row's file, split into ``file_path`` and ``segment``.
+def _with_paths(rows: DataFrame, stored_path: Column | None = None) -> DataFrame:
+    """Add the ``stored_path`` of each row's file, split into ``file_path`` and ``segment``, and its ``split_start``.
 
     This runs for every line, so decoding and pattern matching sit behind cheap tests that most paths fail.
     """
@@ -144,9 +189,10 @@ def _with_paths(rows: DataFrame) -> DataFrame:
     uri, stored = F.col("_metadata.file_path"), F.col("stored_path")
     decoded = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     is_segment = stored.contains(".segment-") & stored.rlike(_SEGMENT_SUFFIX)
-    return rows.withColumn("stored_path", decoded).withColumns(
+    return rows.withColumn("stored_path", decoded if stored_path is None else stored_path).withColumns(
         {
             "file_path": F.when(is_segment, F.regexp_replace(stored, _SEGMENT_SUFFIX, "")).otherwise(stored),
             "segment": F.when(is_segment, F.regexp_extract(stored, _SEGMENT_SUFFIX, 1).cast("int")).otherwise(0),
+            "split_start": F.col("_metadata.file_block_start"),
         }
     )

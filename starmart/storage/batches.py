@@ -18,11 +18,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from starmart.operators.frames import literal_frame
-from starmart.storage.paths import OwnFolder, SharedPath
+from starmart.storage.paths import OwnFolder, SharedPath, glob_escaped
 
 _NAME = re.compile(r"[A-Za-z0-9_.-]+")
 _FOLDER = re.compile(r"batch-(\d+)-(.+)")
 _NOTE_FILE = "_note.json"
+_NUMBER_DIGITS = 9
 
 
 def batch_name(name: str | None = None) -> str:
@@ -45,14 +46,19 @@ class Batch:
     def note(self) -> dict[str, Any]:
         """What the writer recorded along with the rows."""
         file = self.path / _NOTE_FILE
-        return json.loads(file.read_text()) if file.exists() else {}
+        return json.loads(file.read_text() or "{}") if file.exists() else {}
 
 
 class BatchFolder:
-    """The committed batches of one table."""
+    """The committed batches of one table.
 
-    def __init__(self, root: SharedPath):
+    ``rewritten`` is where the names and notes of batches are kept once their rows have been rewritten as part of
+    another batch, so that they still count as committed.
+    """
+
+    def __init__(self, root: SharedPath, rewritten: SharedPath | None = None):
         self.root = root
+        self._rewritten = rewritten
         self._written_here: dict[int, OwnFolder] = {}
 
     def batches(self) -> list[Batch]:
@@ -61,7 +67,21 @@ class BatchFolder:
         return [Batch(int(match[1]), match[2], self.root / match[0]) for match in matches]
 
     def find(self, name: str) -> Batch | None:
-        return next((batch for batch in self.batches() if batch.name == name), None)
+        """The committed batch of this name, if any. One that has been rewritten has the number 0 and no rows."""
+        pattern = f"{glob_escaped(self.root)}/batch-{'?' * _NUMBER_DIGITS}-{glob_escaped(name)}"
+        for location in SharedPath(self.root.spark, pattern).matches():
+            match = _FOLDER.fullmatch(location.rpartition("/")[2])
+            return Batch(int(match[1]), name, self.root / match[0])
+        if self._rewritten and (self._rewritten / name).exists():
+            return Batch(0, name, self._rewritten / name)
+        return None
+
+    def remember_names(self) -> None:
+        """Keep the names and notes of all batches, ahead of a rewrite of their rows."""
+        for batch in self.batches():
+            record = self._rewritten / batch.name
+            if not record.exists():
+                (record / _NOTE_FILE).write_new_text(json.dumps(batch.note()))
 
     def next_number(self) -> int:
         return max((batch.number for batch in self.batches()), default=0) + 1
@@ -88,7 +108,7 @@ class BatchFolder:
     def publish(self, pending: SharedPath, name: str) -> Batch:
         """The last step of a commit: give a fully written hidden folder its batch name."""
         number = self.next_number()
-        target = self.root / f"batch-{number:09d}-{name}"
+        target = self.root / f"batch-{number:0{_NUMBER_DIGITS}d}-{name}"
         pending.rename_to(target)
         self._written_here[number] = OwnFolder(target.spark, target.location)
         return Batch(number, name, target)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -43,15 +43,26 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def matches(self) -> Iterator[str]:
+    def matches(self) -> list[str]:
         """The files and folders that the location names when it is read as a glob pattern."""
-        return (status.getPath().toString() for status in self._fs.globStatus(self._path) or ())
+        return self._locations(self._fs.globStatus(self._path))
 
     def names(self) -> list[str]:
         """The sorted names directly inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        statuses = self._fs.listStatus(self._path) if self.exists() else None
+        return sorted(location.rpartition("/")[2] for location in self._locations(statuses))
+
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
+    def total_bytes(self) -> int:
+        """The size of this file, or of all files at any depth in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def copy_to(self, target: SharedPath) -> None:
+        """Copy a file to a name that is not taken yet."""
+        settings = self.spark._jsc.hadoopConfiguration()
+        self._file_util.copy(self._fs, self._path, target._fs, target._path, False, False, settings)
 
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
@@ -84,6 +95,22 @@ class SharedPath:
         finally:
             stream.close()
 
+    @property
+    def _file_util(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+
+    def _locations(self, statuses: JavaObject | None) -> list[str]:
+        """The paths of an array of file statuses. They leave the JVM as one string, not with a call each."""
+        if not statuses:
+            return []
+        sequences = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq")
+        return sequences.unsafeWrapArray(self._file_util.stat2Paths(statuses)).mkString("\0").split("\0")
+
+
+def glob_escaped(location: str | SharedPath) -> str:
+    """A glob pattern that matches just this location."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(location))
+
 
 class OwnFolder(SharedPath):
     """A folder with a unique name that this process chose. Nothing else can be removed by the library."""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage.paths import OwnFolder, SharedPath
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> SharedPath:
     """The shared folder for intermediate results. Only a local session may leave it unset."""
@@ -62,6 +64,20 @@ def stashed(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, have Spark delete each job's shuffle files as soon as that job is done.
+
+    Otherwise they stay until a garbage collection, and a chain of stashes holds all its shuffles on disk at once.
+    """
+    previous = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, previous)
+
+
 class Generations:
     """Stashes the successive states of a loop, and removes the files of all but the newest ``keep`` of them."""
 

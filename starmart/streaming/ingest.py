@@ -3,25 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import skew_join
 from starmart.plans.increments import append_new_events
-from starmart.plans.loading import keep_errors, parsed_once, utc_now
+from starmart.plans.loading import STREAMED, keep_errors, parsed_once, record_files, utc_now
 from starmart.sources.path_spec import PathSpec
 from starmart.sources.records import accepted
 from starmart.storage.paths import SharedPath
+from starmart.storage.scratch import stashed
 from starmart.streaming.jobs import StreamJob
 from starmart.warehouse.store import OnViolation, Warehouse
-from starmart.warehouse.tables import LOAD_ERRORS, STAGING_EVENTS, TRACED_EVENTS
+from starmart.warehouse.tables import HANDLED_FILES, LOAD_ERRORS, STAGING_EVENTS, TRACED_EVENTS
 
 
 class _IntoStaging(StreamJob):
     @property
     def progress(self) -> SharedPath:
-        """Kept with the staged events, so that a reset of the warehouse makes the stream start over."""
-        return self.warehouse.folder(STAGING_EVENTS).root / f"_progress_{self.name}"
+        """Kept in the staged events' ledger, so that a reset makes the stream start over and a compaction does not."""
+        return self.warehouse.ledger(STAGING_EVENTS) / f"progress_{self.name}"
 
 
 class LogIngest(_IntoStaging):
-    """Loads a stream of log lines into staging. A bad line goes to the load errors and never stops it."""
+    """Loads a stream of log lines into staging. A bad line goes to the load errors and never stops it.
+
+    Files that another loader has handled are passed over, and those that the stream stages count as handled.
+    """
 
     name = "log_ingest"
 
@@ -31,8 +36,14 @@ class LogIngest(_IntoStaging):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         started = utc_now()
-        with parsed_once(rows, self.spec) as parsed:
+        elsewhere = self.warehouse.read(HANDLED_FILES).where(F.col("run_no") != STREAMED).select("file_path")
+        with (
+            parsed_once(rows, self.spec) as arrived,
+            stashed(elsewhere.intersect(arrived.select("file_path").distinct())) as handled,
+        ):
+            parsed = arrived if handled.isEmpty() else skew_join(arrived, handled, ["file_path"], "left_anti")
             keep_errors(self.warehouse, parsed, self.spec.table, started, batch)
+            record_files(self.warehouse, parsed, batch, STREAMED)
             self.warehouse.append(TRACED_EVENTS, accepted(parsed), batch, OnViolation.TRUST)
 
     def file_report(self) -> DataFrame:

@@ -1,37 +1,47 @@
 """Turns a table's distribution and sort key into partitions, each of which becomes one file."""
 
-import math
-
 from pyspark.sql import DataFrame
 
-from starmart.operators.frames import estimated_bytes, shuffle_partitions
+from starmart.operators.frames import estimated_bytes, is_file_scan, shuffle_partitions
 from starmart.operators.numbering import sort_across_partitions
 from starmart.warehouse.tables import Distribution, Table
 
 _MIN_FILE_BYTES = 1 << 20
 _TARGET_FILE_BYTES = 128 << 20
+# More tasks than this in one write would strain Spark more than larger files do.
+_MAX_FILES = 100_000
 
 
 def arrange(rows: DataFrame, table: Table) -> DataFrame:
-    """Shuffle ``rows`` once into the table's layout.
+    """Bring ``rows`` into the table's layout, with one shuffle at most.
 
     Sorted tables without a distribution key are cut into ranges of the sort key, so a filter on that key
     skips whole files by their Parquet statistics.
     """
-    if table.distribution is Distribution.EVEN:
-        spread = rows.repartition(_even_file_count(rows))
+    if table.distribution is Distribution.AS_COMPUTED:
+        spread = rows
+    elif table.distribution is Distribution.EVEN:
+        files = file_count(rows)
+        # Spark deals many files out to its scan tasks by size, so such rows are spread evenly already.
+        is_even = is_file_scan(rows) and len(rows.inputFiles()) >= files
+        spread = rows.coalesce(files) if is_even else rows.repartition(files)
     elif table.distribution is Distribution.KEY:
-        spread = rows.repartition(table.dist_key)
+        spread = rows.repartition(file_count(rows), table.dist_key)
     elif table.sort_key:
-        return sort_across_partitions(rows, [table.sort_key])
+        return sort_across_partitions(rows, [table.sort_key], file_count(rows))
     else:
         spread = rows.hint("rebalance")
     return spread.sortWithinPartitions(table.sort_key) if table.sort_key else spread
 
 
-def _even_file_count(rows: DataFrame) -> int:
-    """Enough files to keep every core busy or to stay near the target size, but no tiny ones."""
-    spark = rows.sparkSession
-    size = estimated_bytes(rows)
+def file_count(rows: DataFrame) -> int:
+    """Enough files to keep every core busy or to stay near the target size, but no tiny ones.
+
+    The session's shuffle partitions are the most if the size is only a guess, and the least if the session forbids
+    merging small partitions.
+    """
+    spark, size = rows.sparkSession, estimated_bytes(rows)
     file_bytes = min(max(size // spark.sparkContext.defaultParallelism, _MIN_FILE_BYTES), _TARGET_FILE_BYTES)
-    return max(1, min(math.ceil(size / file_bytes), shuffle_partitions(spark)))
+    may_merge = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+    most = _MAX_FILES if is_file_scan(rows) else shuffle_partitions(spark)
+    return max(1 if may_merge else shuffle_partitions(spark), min(size // file_bytes, most))

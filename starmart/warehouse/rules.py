@@ -1,15 +1,17 @@
 """Not-null and width rules. Parquet tables enforce neither, so they are checked before each write."""
 
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.warehouse.tables import STAGING_TABLES, STAR_TABLES, Field, Table
+from starmart.warehouse.tables import STAGING_TABLES, Table
 
 NOT_NULL = "not_null"
 WIDTH = "width"
+INVALID = "_invalid"
 
 
 @dataclass(frozen=True)
@@ -30,31 +32,41 @@ class RuleViolation(Exception):
         self.counts = dict(counts)
 
 
-def rules_of(table: Table, columns: Collection[str] | None = None) -> list[Rule]:
-    """The rules to check on rows for ``table``, or only those on the given columns."""
+def rules_of(table: Table) -> list[Rule]:
+    """All rules on the columns that rows for ``table`` must bring."""
     rules = []
     for field in table.supplied_fields:
         if field.required:
             rules.append(Rule(field.name, NOT_NULL, f"{field.name} IS NULL"))
-        if field.width and not _staging_ensures_width(table, field):
+        if field.width:
             too_wide = f"({field.name} IS NOT NULL AND octet_length({field.name}) > {field.width})"
             rules.append(Rule(field.name, WIDTH, too_wide))
-    return [rule for rule in rules if columns is None or rule.column in columns]
+    return rules
 
 
-def _staging_ensures_width(table: Table, field: Field) -> bool:
-    """Star tables are filled from staging, where the column of the same name may be just as narrow."""
-    staged = (other for staging in STAGING_TABLES for other in staging.fields if other.name == field.name)
-    return table in STAR_TABLES and any(other.width and other.width <= field.width for other in staged)
+def rules_after_staging(table: Table) -> list[Rule]:
+    """The rules that staged rows can still break. In staging the column of the same name may be just as narrow."""
+    staged = {field.name: field.width for staging in STAGING_TABLES for field in staging.fields if field.width}
+    ensured = [field.name for field in table.fields if staged.get(field.name, math.inf) <= (field.width or 0)]
+    return [rule for rule in rules_of(table) if rule.kind != WIDTH or rule.column not in ensured]
 
 
-def _breaks_any(rules: Sequence[Rule]) -> Column:
-    return F.expr(" OR ".join(rule.breach for rule in rules) or "false")
+def valid_rows(rows: DataFrame, table: Table) -> DataFrame:
+    """The staged rows that keep the rules of a star table, in those of its columns that they have."""
+    return rows.where(~_breaks_any([rule for rule in rules_after_staging(table) if rule.column in rows.columns]))
 
 
-def valid_rows(rows: DataFrame, table: Table) -> DataFrame:
-    """The rows that keep the table's rules, in those of its columns that they have."""
-    return rows.where(~_breaks_any(rules_of(table, rows.columns)))
+def keeping_rules(rows: DataFrame, table: Table) -> DataFrame:
+    """Like ``valid_rows``, for rows from anywhere."""
+    return rows.where(~_breaks_any([rule for rule in rules_of(table) if rule.column in rows.columns]))
+
+
+def with_invalid_copy(rows: DataFrame, table: Table) -> DataFrame:
+    """Add ``INVALID``, which repeats the whole row if it breaks a rule and is null otherwise.
+
+    Once stored, this mostly empty column is all that has to be read to count or set aside the invalid rows.
+    """
+    return rows.withColumn(INVALID, F.when(_breaks_any(rules_of(table)), F.struct("*")))
 
 
 def invalid_rows(rows: DataFrame, table: Table) -> DataFrame:
@@ -77,3 +89,7 @@ def enforce(rows: DataFrame, table: Table) -> None:
     counts = rows.selectExpr(*(f"count_if({rule.breach})" for rule in rules)).first()
     if any(counts):
         raise RuleViolation(table, dict(zip(rules, counts, strict=True)))
+
+
+def _breaks_any(rules: Sequence[Rule]) -> Column:
+    return F.expr(" OR ".join(rule.breach for rule in rules) or "false")

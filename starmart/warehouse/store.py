@@ -1,35 +1,40 @@
 """A warehouse: one folder of Parquet tables, registered as one database in the session's catalog."""
 
+from __future__ import annotations
+
 import hashlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from enum import StrEnum
 from functools import cached_property
 from itertools import count
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import literal_frame
-from starmart.operators.numbering import number_pinned_rows
+from starmart.operators.numbering import number_by_time, with_tie_breaker
 from starmart.storage.batches import BatchFolder, batch_name
 from starmart.storage.paths import SharedPath
-from starmart.storage.scratch import pin
-from starmart.warehouse.layout import arrange
-from starmart.warehouse.rules import enforce, invalid_rows, rules_of, valid_rows
+from starmart.storage.scratch import stashed
+from starmart.warehouse.layout import arrange, file_count
+from starmart.warehouse.rules import INVALID, enforce, invalid_rows, keeping_rules, rules_of, with_invalid_copy
+from starmart.warehouse.statements import as_columns, select_over
 from starmart.warehouse.tables import (
+    ALL_TABLES,
+    DERIVED_TABLES,
     DIMENSIONS,
     FACT_SONGPLAYS,
     HANDLED_FILES,
-    LOAD_ERRORS,
     SET_ASIDE_ROWS,
     STAGING_TABLES,
-    TABLES,
     Table,
 )
 
 _DROPPED_MARKER = "_DROPPED"
+_VERSION_PREFIX = "version-"
 
 
 class OnViolation(StrEnum):
@@ -45,10 +50,10 @@ class MissingTable(LookupError):
 
 
 class Warehouse:
-    """Creates, drops, reads and appends to the tables under ``location``.
+    """Creates, drops, reads, appends to and replaces the tables under ``location``.
 
     The folders are the lasting record, so a warehouse can be reopened with or without a metastore. The
-    catalog ``database``, named after the location unless given, opens the same tables to Spark SQL.
+    catalog ``database``, named after the location unless given, lets other tools read the same tables.
     """
 
     def __init__(self, spark: SparkSession, location: str | SharedPath, database: str | None = None):
@@ -74,7 +79,7 @@ class Warehouse:
         if path.exists() and not if_not_exists:
             raise FileExistsError(f"table {table.name} exists already at {path}")
         # The catalog only manages a table that it can start in a folder of its own choice.
-        location = f"LOCATION {_quoted(path)}" if (self.root / table.name).exists() else ""
+        location = f"LOCATION {_quoted(path)}" if path.exists() or path != self.root / table.name else ""
         path.make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.database}.{table.name} ({table.schema}) "
@@ -87,9 +92,13 @@ class Warehouse:
         The catalog deletes the files of a table that it manages. A folder that it does not manage, as after
         a restart without a metastore, is marked as dropped and never read again, but its files stay.
         """
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{table.name}")
         path = self._path(table)
-        if path.exists():
+        existed = path.exists()
+        if existed:
+            self.count_start(f"drop-{table.name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{table.name}")
+        # A replacement must leave a marker even if its files are gone, or the folder before it would count again.
+        if existed and (path.exists() or path != self.root / table.name):
             (path / _DROPPED_MARKER).write_new_text("")
 
     def create_all(self) -> None:
@@ -98,8 +107,8 @@ class Warehouse:
             self.create(table)
 
     def drop_all(self) -> None:
-        """Drop the seven tables, the fact first, and the bookkeeping on their rows. Load errors stay."""
-        for table in (FACT_SONGPLAYS, *DIMENSIONS, *STAGING_TABLES, SET_ASIDE_ROWS, HANDLED_FILES):
+        """Drop the seven tables, the fact first, and all that describes their rows. Load errors stay."""
+        for table in (FACT_SONGPLAYS, *DIMENSIONS, *STAGING_TABLES, *DERIVED_TABLES, SET_ASIDE_ROWS, HANDLED_FILES):
             self.drop(table)
 
     def reset(self) -> None:
@@ -115,17 +124,27 @@ class Warehouse:
         if not self.exists(table):
             raise MissingTable(f"there is no table {table.name} at {self.root}")
 
-    def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL in which the existing tables go by their plain names."""
-        for table in filter(self.exists, (*TABLES, LOAD_ERRORS, SET_ASIDE_ROWS, HANDLED_FILES)):
-            self.create(table)
-        catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(statement)
-        finally:
-            catalog.setCurrentDatabase(previous)
+    def sql(self, select: str) -> DataFrame:
+        """Run a Spark SQL query in which the existing tables go by their plain names.
+
+        It sees exactly the rows that ``read`` gives. Statements that write are refused; see ``insert``.
+        """
+        return select_over(self.spark, select, {t.name: self.read(t) for t in ALL_TABLES if self.exists(t)})
+
+    def insert(
+        self,
+        table: Table,
+        select: str,
+        columns: Sequence[str] | None = None,
+        batch: str | None = None,
+        on_violation: OnViolation = OnViolation.SET_ASIDE,
+    ) -> None:
+        """``append`` the result of a SQL query. It fills ``columns`` by position, and any others are null.
+
+        By default those are all of the table's columns except a surrogate key.
+        """
+        self.require(table)
+        self.append(table, as_columns(self.sql(select), table, columns), batch, on_violation)
 
     def columns(self, table: Table) -> list[str]:
         """The column names of an existing table, in order, as the catalog has them."""
@@ -147,7 +166,12 @@ class Warehouse:
 
     def folder(self, table: Table) -> BatchFolder:
         """The table's committed batches."""
-        return BatchFolder(self._path(table))
+        return BatchFolder(self._path(table), self.ledger(table) / "rewritten")
+
+    def ledger(self, table: Table) -> SharedPath:
+        """A folder for records of what the table has received. It outlasts a replacement, but not a drop."""
+        drops = len((self.root / "_starts" / f"drop-{table.name}").names())
+        return self.root / "_ledgers" / f"{table.name}.{drops}"
 
     def read(self, table: Table, batch: str | None = None) -> DataFrame:
         """The rows committed so far, or only those of the named batch. A missing table has none."""
@@ -161,37 +185,77 @@ class Warehouse:
         batch: str | None = None,
         on_violation: OnViolation = OnViolation.REFUSE,
         note: Mapping[str, Any] | None = None,
+        computed: Mapping[str, Column] | None = None,
     ) -> None:
         """Check, lay out and append ``rows``, all or nothing. Columns are matched by name.
 
         Earlier rows are never rewritten, and surrogate keys continue after the stored maximum. If ``batch``
         is committed already nothing happens, which makes a job safe to run again. ``note`` is stored with
-        the batch.
+        the batch. ``computed`` columns follow from the others and are added last, so they are never shuffled.
         """
-        folder, batch = self.folder(table), batch_name(batch)
+        folder, batch, computed = self.folder(table), batch_name(batch), dict(computed or {})
         if folder.find(batch):
             return
-        typed = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.supplied_fields))
-        rows = arrange(typed, table)
+
+        def commit(arranged: DataFrame) -> None:
+            writer = arranged.withColumns(computed).select(*table.columns).write
+            folder.commit(batch, writer.option("maxRecordsPerFile", 0) if table.dist_key else writer, note)
+            self._refresh_catalog(table)
+
+        casts = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.supplied_fields)
+        rows = rows.withColumns(computed).selectExpr(*casts)
         checked = on_violation is not OnViolation.TRUST and bool(rules_of(table))
-        if checked or table.surrogate_key:
-            rows = pin(rows)
-        if checked:
-            rows = self._screen(table, rows, batch, on_violation)
-        if table.surrogate_key:
-            rows = number_pinned_rows(rows, table.primary_key, start=self._next_key(table))
-        writer = rows.select(*table.columns).write
-        if table.dist_key:
-            writer = writer.option("maxRecordsPerFile", 0)
-        folder.commit(batch, writer, note)
-        self._refresh_catalog(table)
-
-    def _screen(self, table: Table, rows: DataFrame, batch: str, on_violation: OnViolation) -> DataFrame:
+        rows = (with_invalid_copy(rows, table) if checked else rows).drop(*computed)
+        if not checked and not table.surrogate_key:
+            commit(arrange(rows, table))
+            return
+        # The rows are computed once. Checks and counts then read single columns, before anything is sorted.
+        with stashed(with_tie_breaker(rows) if table.surrogate_key else rows) as stored:
+            valid = self._screen(table, stored, batch, on_violation) if checked else stored
+            if table.surrogate_key:
+                first_key = self._next_key(table)
+                commit(number_by_time(valid, table.primary_key, table.sort_key, file_count(stored), first_key))
+            else:
+                commit(arrange(valid, table))
+
+    @contextmanager
+    def replacing(self, *tables: Table) -> Iterator[Warehouse]:
+        """Fill a draft warehouse in the block; when it ends, the draft's ``tables`` take the place of these.
+
+        They all switch with one rename, so until then, and after any failure, readers see the old tables. Batch names
+        that were committed stay committed. The old folders are retired, not deleted.
+        """
+        draft = self.root.own_folder("_draft")
+        try:
+            for table in tables:
+                (draft / table.name).make_folder()
+            yield Warehouse(self.spark, draft)
+            for table in tables:
+                self.folder(table).remember_names()
+            newest = max((int(name.removeprefix(_VERSION_PREFIX)) for name in self._versions()), default=0)
+            draft.rename_to(self.root / f"{_VERSION_PREFIX}{newest + 1:06d}")
+        except Exception:
+            draft.remove()
+            raise
+        for table in filter(self._is_in_catalog, tables):
+            self.spark.sql(f"ALTER TABLE {self.database}.{table.name} SET LOCATION {_quoted(self._path(table))}")
+            self._refresh_catalog(table)
+
+    def retired_folders(self) -> list[SharedPath]:
+        """The folders with rows of dropped or replaced tables. They are never read again; you may delete them."""
+        current = {table.name: self._path(table) for table in ALL_TABLES}
+        homes = [self.root, *(self.root / name for name in self._versions())]
+        folders = [(name.partition(".")[0], home / name) for home in homes for name in home.names()]
+        retired = [path for name, path in folders if name in current and path != current[name]]
+        return [path for path in retired if BatchFolder(path).batches()]
+
+    def _screen(self, table: Table, stored: DataFrame, batch: str, on_violation: OnViolation) -> DataFrame:
+        invalid = stored.where(F.isnotnull(INVALID)).select(f"{INVALID}.*")
         if on_violation is OnViolation.REFUSE:
-            enforce(rows, table)
-            return rows
-        self.append(SET_ASIDE_ROWS, invalid_rows(rows, table), f"{batch}-{table.name}")
-        return valid_rows(rows, table)
+            enforce(invalid, table)
+        else:
+            self.append(SET_ASIDE_ROWS, invalid_rows(invalid, table), f"{batch}-{table.name}")
+        return keeping_rules(stored.drop(INVALID), table)
 
     def _next_key(self, table: Table) -> int:
         """One more than the greatest stored key, which lies in the newest batch that has any rows."""
@@ -202,14 +266,25 @@ class Warehouse:
                 return greatest + 1
         return 0
 
+    def _versions(self) -> list[str]:
+        return [name for name in self.root.names() if name.startswith(_VERSION_PREFIX)]
+
     def _path(self, table: Table) -> SharedPath:
-        paths = (self.root / (f"{table.name}.{index}" if index else table.name) for index in count())
+        """The table's folder in its newest replacement, if it had any, and there the one after the last drop."""
+        for home in (*(self.root / name for name in reversed(self._versions())), self.root):
+            parts = (name.partition(".") for name in home.names())
+            indexes = [int(index or 0) for name, _, index in parts if name == table.name and (index or "0").isdecimal()]
+            if indexes:
+                break
+        paths = (home / (f"{table.name}.{index}" if index else table.name) for index in count(max(indexes, default=0)))
         return next(path for path in paths if not (path / _DROPPED_MARKER).exists())
 
+    def _is_in_catalog(self, table: Table) -> bool:
+        return self.spark.catalog.tableExists(f"{self._database_name}.{table.name}")
+
     def _refresh_catalog(self, table: Table) -> None:
-        name = f"{self._database_name}.{table.name}"
-        if self.spark.catalog.tableExists(name):
-            self.spark.catalog.refreshTable(name)
+        if self._is_in_catalog(table):
+            self.spark.catalog.refreshTable(f"{self._database_name}.{table.name}")
 
 
 def _quoted(path: SharedPath) -> str:

@@ -11,6 +11,7 @@ class Distribution(StrEnum):
     KEY = "key"  # all rows of one distribution key in one file
     ALL = "all"  # meant to be copied to every executor in joins, as long as its size allows
     AUTO = "auto"  # consecutive ranges of the sort key
+    AS_COMPUTED = "as-computed"  # one file per task of a job whose tasks are balanced already
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,8 @@ class Field:
 class Table:
     """A table definition. Keys are declared for audits but not enforced, so repeated keys are stored.
 
-    With ``surrogate_key`` the primary key is generated on append, counting up from 0.
+    With ``surrogate_key`` the primary key is generated on append, counting up from 0 along the sort key,
+    which must then be a time.
     """
 
     name: str
@@ -215,3 +217,38 @@ HANDLED_FILES = Table(
         Field("rejected_count", "bigint"),
     ),
 )
+
+# Tables that are derived from staging for use outside the star schema, and replaced whole when they are published.
+SONGPLAYS_WIDE = Table(
+    "songplays_wide",
+    (
+        Field("start_time", "timestamp_ntz"),
+        Field("user_id", "bigint"),
+        Field("level", "string"),
+        Field("song_id", "string"),
+        Field("artist_id", "string"),
+        Field("session_id", "bigint"),
+        Field("gender", "string"),
+        Field("current_level", "string"),
+        Field("title", "string"),
+        Field("duration", "decimal(10,5)"),
+        Field("artist_name", "string"),
+        Field("hour", "int"),
+        Field("week", "int"),
+        Field("weekday", "int"),
+    ),
+    distribution=Distribution.AS_COMPUTED,
+)
+
+CLEAN_EVENTS = Table(
+    "clean_events",
+    (*(Field(field.name, field.type) for field in STAGING_EVENTS.fields), Field("copies", "bigint")),
+    distribution=Distribution.AS_COMPUTED,
+)
+
+DAILY_LISTENER_SKETCHES = Table(
+    "daily_listener_sketches", (Field("play_date", "date"), Field("play_count", "bigint"), Field("sketch", "binary"))
+)
+
+DERIVED_TABLES = (SONGPLAYS_WIDE, CLEAN_EVENTS, DAILY_LISTENER_SKETCHES)
+ALL_TABLES = (*TABLES, *DERIVED_TABLES, LOAD_ERRORS, SET_ASIDE_ROWS, HANDLED_FILES)

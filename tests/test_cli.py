@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.cli import main
@@ -71,3 +72,43 @@ def test_named_queries_can_be_listed_and_written(spark, run, data_root, tmp_path
     assert "top_songs" in run("list")
     run("query", "top_songs", "--data", data_root / "sf0.001", "--output", tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
+
+
+def test_no_loader_stages_a_file_that_another_has_staged(run, tmp_path):
+    raw, where = write_files(tmp_path / "raw", {"songs/a.json": song_text(song())}), ["--warehouse", tmp_path / "w"]
+    commands = [["etl", "--songs", raw + "songs"], ["load-new"], ["stream-logs"], ["load-new"]]
+    for count, (name, command) in enumerate(zip(["a", "_b", "c", "d"], commands, strict=True), start=1):
+        write_files(tmp_path / "raw", {f"logs/{name}.json": log_line(event())})
+        run(*command, *where, "--logs", raw + "logs/")
+        assert f"|{count}  |" in run("sql", *where, "SELECT count(*) AS n FROM staging_events")
+    run("compact", *where, "staging_events")
+    for command in ("stream-logs", "load-new"):
+        run(command, *where, "--logs", raw + "logs/")
+    assert "|4  |" in run("sql", *where, "SELECT count(*) AS n FROM staging_events")
+
+
+def test_options_inserts_publishing_and_purging(run, tmp_path):
+    plays = [event(ts=1), event(ts=2, level="paid", length=202.0)]
+    raw = write_files(tmp_path, {"logs/a.json": "\n".join(map(log_line, plays)), "songs/a.json": song_text(song())})
+    where, options = ["--warehouse", tmp_path / "w"], ["--duration-tolerance", 2, "--latest-users"]
+
+    sizes = run("etl", *where, "--logs", raw + "logs", "--songs", raw + "songs", *options)
+    assert "fact_songplays               1 rows" in sizes and "dim_users                    1 rows" in sizes
+    assert "only queries" in run("sql", *where, "INSERT INTO dim_users TABLE dim_users", status=1)
+    assert "dim_users                    2 rows" in run("sql", *where, "TABLE dim_users", "--into", "dim_users")
+    assert "songplays_wide has 2 rows" in run("publish", *where, "songplays_wide")
+    assert "|songplays_wide|2  " in run("purge", *where, "--cutoff", "2020-01-01")
+
+
+def test_a_reset_lists_the_folders_that_it_could_only_retire(spark, tmp_path, capsys):
+    where, logs = ["--warehouse", str(tmp_path / "w")], write_files(tmp_path / "logs", {"a.json": log_line(event())})
+    main(["load-new", *where, "--logs", logs])
+    main(["reset", *where])
+    assert f"yours to delete: file:{tmp_path}/w/staging_events\n" in capsys.readouterr().err
+
+
+def test_the_exported_history_is_in_order_by_file_name(run, data_root, tmp_path):
+    run("query", "user_history_sorted", "--data", data_root / "sf0.01", "--output", tmp_path / "history")
+    files = sorted((tmp_path / "history").glob("*.parquet"))
+    positions = [position for file in files for position in pq.read_table(file)["position"].to_pylist()]
+    assert len(files) > 1 and positions == list(range(1, len(positions) + 1))

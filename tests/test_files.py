@@ -35,6 +35,18 @@ def test_a_prefix_is_plain_text_that_may_end_inside_a_name(spark, tmp_path, pref
     assert sorted(row.raw_record for row in lines.collect()) == list(expected)
 
 
+@pytest.mark.parametrize("read", [read_lines, read_documents])
+def test_hidden_names_are_restored_and_read_but_markers_are_not(spark, tmp_path, read):
+    rows = [(name, 1, name) for name in ("a.json", "_b.json", "_late/c.json", "x/.d é.json", "x/_late/.y/_e.json")]
+    root = SharedPath(spark, str(tmp_path))
+    restore_documents(literal_frame(spark, rows, RECORDS), root)
+    write_files(tmp_path, {"_SUCCESS": "done", "x/_temporary/0/half.json": "half"})
+
+    for prefix, expected in [("", rows), ("_", rows[1:3]), ("x", rows[3:])]:
+        found = read(spark, f"{root}/{prefix}").select(relative_path(root), "raw_record")
+        assert_same_rows(found, [(name, text) for name, _, text in expected])
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path):
     lines = {name: [f"{name} {index}" * (index % 3) for index in range(900)] for name in ("a.json", "b.json")}
     prefix = write_files(tmp_path, {name: "\n".join(texts) + "\n" for name, texts in lines.items()})
@@ -68,7 +80,7 @@ def test_restoring_never_replaces_a_file(spark, tmp_path):
     assert (tmp_path / "one.json").read_text() == "mine"
 
 
-@pytest.mark.parametrize("name", ["../outside.json", "/absolute.json", "a/_hidden.json"])
+@pytest.mark.parametrize("name", ["../outside.json", "/absolute.json", "a/_temporary/b.json"])
 def test_a_name_that_escapes_the_folder_or_would_be_skipped_is_refused(spark, tmp_path, name):
     with pytest.raises(PythonException, match="would leave the folder"):
         restore_documents(literal_frame(spark, [(name, 1, "{}")], RECORDS), SharedPath(spark, str(tmp_path / "in")))

@@ -1,5 +1,6 @@
 """Incremental jobs, repeated and stopped halfway. The broken log line here is made up for the tests."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -7,20 +8,24 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import timestamp_literal
 from starmart.plans import increments, merges, summaries
-from starmart.plans.etl import Run
+from starmart.plans.etl import Run, Sources
 from starmart.plans.file_loads import load_new_log_files
 from starmart.queries.increments import append_new_songplays
 from starmart.queries.star_schema import FACT_SONGPLAYS_WITHOUT_KEY_SQL
+from starmart.sources.files import MissingSource
 from starmart.sources.path_spec import DEFAULT_EVENT_SPEC
 from starmart.warehouse.tables import (
+    DIM_SONGS,
     DIM_TIMES,
     FACT_SONGPLAYS,
     HANDLED_FILES,
     LOAD_ERRORS,
+    SET_ASIDE_ROWS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    TABLES,
 )
-from tests.builders import at, event, events_frame, log_line, song, songs_frame, star_of, write_files
+from tests.builders import at, event, events_frame, log_line, song, song_text, songs_frame, star_of, write_files
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.faults import killed_before_commit
 
@@ -119,6 +124,42 @@ def test_a_backfill_recovers_each_waiting_play_once(spark, warehouse):
     assert_same_rows(facts, [(0, "SO1"), (1, "SO2"), (2, "SO2")])
 
 
+def delivery(folder, records: list[str], events: list[dict]) -> Sources:
+    files = {f"songs/{number}.json": text for number, text in enumerate(records)}
+    root = write_files(folder, files | {"logs/day.json": "\n".join(map(log_line, events))})
+    return Sources(root + "logs", root + "songs", DEFAULT_EVENT_SPEC)
+
+
+def test_a_mistyped_source_commits_nothing_and_the_corrected_delivery_loads(spark, warehouse, tmp_path):
+    Run(warehouse).fill_all(star_of(spark, [event()], [song()]), TABLES)
+    sources = delivery(tmp_path / "one", [song_text(song(title="New", song_id="SO2"))], [event(song="New")])
+    for wrong in ({"log_prefix": f"{tmp_path}/lgos"}, {"song_prefix": f"{tmp_path}/snogs"}):
+        with pytest.raises(MissingSource):
+            increments.apply_delivery(warehouse, replace(sources, **wrong), "monday")
+    assert [len(warehouse.folder(table).batches()) for table in TABLES] == [1] * 7
+
+    increments.apply_delivery(warehouse, sources, "monday")
+    assert warehouse.read(FACT_SONGPLAYS).count() == 2
+    write_files(tmp_path / "one", {"logs/afterwards.json": log_line(event(ts=1))})
+    for other in (sources, delivery(tmp_path / "two", ["{}"], [event(ts=2)])):
+        with pytest.raises(increments.DeliveryNameTaken):
+            increments.apply_delivery(warehouse, other, "monday")
+
+
+def test_every_delivered_song_record_is_accounted_for(spark, warehouse, tmp_path):
+    Run(warehouse).fill_all(star_of(spark, [event()], [song()]), TABLES)
+    new = [song(year=2001), song(song_id="SO2"), song(song_id="SO3", title=None), song(song_id=None, title="No Id")]
+    records = [*map(song_text, [song(), *new, *new]), "no json"]
+
+    increments.apply_delivery(warehouse, delivery(tmp_path / "raw", records, [event()]), "monday")
+
+    assert_same_rows(warehouse.read(STAGING_SONGS), [record.values() for record in (song(), *new)])
+    assert_same_rows(warehouse.read(DIM_SONGS).select("song_id", "year"), [("SO1", 1999), ("SO1", 2001), ("SO2", 1999)])
+    assert "SO3" in warehouse.read(SET_ASIDE_ROWS).first().row_json
+    assert tuples(warehouse.read(LOAD_ERRORS).select("raw_record")) == [("no json",)]
+    assert warehouse.read(FACT_SONGPLAYS).count() == 1
+
+
 def test_a_refresh_rewrites_only_the_dates_of_the_delivery(spark, warehouse):
     first, second = event(ts=at("2020-03-01")), event(ts=at("2020-03-02"))
     staged, summary = events_frame(spark, [first, second]), summaries.daily_artist_plays(warehouse)

@@ -1,12 +1,17 @@
-"""Runs every query on a sample dataset, an awkward one and an empty one, and checks results and plans."""
+"""Runs every query on a sample dataset, an awkward one and an empty one, and checks results and plans.
+
+The awkward dataset is run a second time without broadcasts, which is the path that large tables take.
+"""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starmart.queries.increments import APPEND_NEW_SONGPLAYS_WITHOUT_KEY_SQL
+from starmart.queries.maintenance import ROWS_PER_APPEND_SQL
 from starmart.queries.registry import all_queries
 from starmart.queries.star_schema import FACT_SONGPLAYS_WITHOUT_KEY_SQL
 from tests.awkward_data import path_specs
@@ -14,19 +19,26 @@ from tests.builders import write_dataset
 from tests.comparing import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
-SQL_WITHOUT_KEY = {
-    "fact_songplays": FACT_SONGPLAYS_WITHOUT_KEY_SQL,
-    "append_new_songplays": APPEND_NEW_SONGPLAYS_WITHOUT_KEY_SQL,
+# SQL for queries whose other columns, such as the assignment of surrogate keys, are free.
+PARTIAL_SQL = {
+    "fact_songplays": (FACT_SONGPLAYS_WITHOUT_KEY_SQL, ["songplay_id"]),
+    "append_new_songplays": (APPEND_NEW_SONGPLAYS_WITHOUT_KEY_SQL, ["songplay_id"]),
+    "compact_table": (ROWS_PER_APPEND_SQL, ["files_before", "files_after"]),
 }
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def check_plan(rows: DataFrame) -> None:
+    plan = physical_plan(rows)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
 def check(spark: SparkSession, name: str, data_dir: str) -> None:
     result = QUERIES[name].run(spark, data_dir)
-    plan = physical_plan(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
-    if name in SQL_WITHOUT_KEY:
-        assert_matches_sql(result.drop("songplay_id"), data_dir, SQL_WITHOUT_KEY[name])
+    check_plan(result)
+    if name in PARTIAL_SQL:
+        sql, free_columns = PARTIAL_SQL[name]
+        assert_matches_sql(result.drop(*free_columns), data_dir, sql)
     elif QUERIES[name].sql:
         assert_matches_sql(result, data_dir, QUERIES[name].sql)
     else:
@@ -35,23 +47,38 @@ def check(spark: SparkSession, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, data_root, awkward, tmp_path_factory) -> Iterator[dict[tuple[str, str], Future]]:
+def checked_writes(spark) -> Iterator[None]:
+    """Checks the plan of everything that a query writes or checkpoints on its way, not just of what it returns."""
+    frame_type = type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame_type.checkpoint
+    with (
+        patch.object(DataFrameWriter, "parquet", lambda writer, path: check_plan(writer._df) or write(writer, path)),
+        patch.object(frame_type, "checkpoint", lambda rows: check_plan(rows) or checkpoint(rows)),
+    ):
+        yield
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, data_root, awkward, tmp_path_factory, checked_writes) -> Iterator[dict[tuple, Future]]:
     """Starts the selected checks a few at a time, since on tiny data one query leaves most cores idle."""
     folders = {
         "sample": str(data_root / "sf0.001"),
         "awkward": awkward,
+        "shuffled": awkward,
         "empty": write_dataset(tmp_path_factory.mktemp("empty"), {"path_specs": path_specs()}),
     }
+    sessions = dict.fromkeys(folders, spark) | {"shuffled": spark.newSession()}
+    sessions["shuffled"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
-        (case["name"], case["dataset"]): pool.submit(check, spark, case["name"], folders[case["dataset"]])
-        for case in cases
+        (name, dataset): pool.submit(check, sessions[dataset], name, folders[dataset])
+        for name, dataset in ((case["name"], case["dataset"]) for case in cases)
     }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("dataset", ["sample", "awkward", "shuffled", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(checks, name, dataset):
     checks[name, dataset].result()

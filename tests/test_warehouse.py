@@ -1,4 +1,5 @@
 import json
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,8 @@ from starmart.quality.stored_layout import measure_layout
 from starmart.queries.common import staged_events
 from starmart.queries.star_schema import RERUN_ETL_APPEND_SQL
 from starmart.queries.tables import table_layout
+from starmart.storage.scratch import stash
+from starmart.warehouse import layout, store
 from starmart.warehouse.rules import RuleViolation
 from starmart.warehouse.store import MissingTable, OnViolation, Warehouse
 from starmart.warehouse.tables import (
@@ -111,6 +114,36 @@ def test_even_tables_get_files_of_equal_size_when_one_user_has_all_rows(spark, w
     assert max(sizes) <= 1.01 * min(sizes)
 
 
+def test_evenly_split_files_are_staged_without_a_shuffle_and_the_file_count_follows_the_size(spark):
+    events = stash(events_frame(spark, [event(ts=ts) for ts in range(400)]).repartition(40))
+    assert "Exchange" not in physical_plan(layout.arrange(events, STAGING_EVENTS))
+    with patch.multiple(layout, _MIN_FILE_BYTES=10_000, _TARGET_FILE_BYTES=10_000):
+        assert layout.file_count(events) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_rows_of_a_checked_and_numbered_write_are_computed_once_and_split_even_if_all_tie(spark, warehouse):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    facts = star_of(spark, 800 * [event()] + [event(level=None)], [song()]).candidates(FACT_SONGPLAYS).repartition(8)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.append(FACT_SONGPLAYS, facts.mapInArrow(counted, facts.schema), on_violation=OnViolation.SET_ASIDE)
+    stored = warehouse.read(FACT_SONGPLAYS)
+    assert computed.value == 801
+    assert sorted(row.songplay_id for row in stored.collect()) == list(range(800))
+    assert max(pq.read_metadata(file).num_rows for file in files_of(stored)) <= 400
+
+
+def test_a_refused_write_sorts_nothing(spark, warehouse):
+    with patch.object(store, "arrange") as arrange, pytest.raises(RuleViolation):
+        warehouse.append(DIM_USERS, events_frame(spark, [event(level=None)]))
+    arrange.assert_not_called()
+
+
 def test_the_user_dimension_is_copied_to_every_executor_in_joins(spark, warehouse):
     Run(warehouse).fill_all(star_of(spark, [event()], [song()]), [FACT_SONGPLAYS, DIM_USERS])
     joined = StoredStar(warehouse).facts_with(DIM_USERS, ["song_id"], ["first_name"])
