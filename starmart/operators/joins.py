@@ -24,10 +24,13 @@ _MIN_SAMPLED_PER_PIECE = 10
 _SIEVE_WORDS = 1 << 20
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(rows: DataFrame, expansion: int = 1) -> bool:
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The estimate counts compressed bytes, as Spark's own does. ``expansion`` allows for very repetitive rows.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return expansion * estimated_bytes(rows) <= threshold
 
 
 def row_hash(rows: DataFrame) -> Column:

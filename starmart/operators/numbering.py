@@ -96,5 +96,6 @@ def _with_ranges(rows: DataFrame, partitions: int) -> DataFrame:
 
 def _numbered(rows: DataFrame, sizes: Mapping[int, int], name: str, start: int, step: int) -> DataFrame:
     offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
-    index = F.get(literal_array(offsets), F.spark_partition_id()) + F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
+    offset = F.get(literal_array(offsets), F.spark_partition_id())
+    index = offset + F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
     return rows.select((start + step * index).alias(name), "*")

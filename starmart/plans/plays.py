@@ -23,6 +23,8 @@ SESSION = ["user_id", "session_id"]
 
 _FROM_EVENT = ["user_id", "level", "session_id", "location", "user_agent"]
 _FROM_RECORD = ["song_id", "artist_id"]
+# Plays repeat the same few locations and agents, so in memory they take this many times their size in Parquet.
+_PLAY_EXPANSION = 16
 
 
 def is_play_page() -> Column:
@@ -46,7 +48,7 @@ def match_plays(
     """One row per play and catalogue record of its track: the fact's columns, unchecked, and any others named."""
     played = _with_start_time(plays(events, *TRACK).select(*TRACK, "ts", *_FROM_EVENT, *from_event))
     records = catalogue_tracks(songs).select(*TRACK, *_FROM_RECORD, *from_record)
-    if fits_broadcast(played) and not fits_broadcast(records):
+    if fits_broadcast(played, _PLAY_EXPANSION) and not fits_broadcast(records):
         # A small delivery goes to the catalogue, instead of the whole catalogue being shuffled for it.
         pairs = F.broadcast(played).join(records, TRACK)
     else:
