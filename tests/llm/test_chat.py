@@ -20,7 +20,8 @@ def conversations(spark, rows):
 
 def test_ranked_paths_equal_walking_up_from_every_leaf(spark, no_broadcast):
     generator, rows, expected = random.Random(0), [], []
-    for tree, choose_parent in enumerate([generator.randrange, lambda n: max(n - generator.randint(1, 2), 0), lambda n: 0]):
+    bushy, deep, flat = generator.randrange, lambda node: max(node - generator.randint(1, 2), 0), lambda node: 0
+    for tree, choose_parent in enumerate([bushy, deep, flat]):
         parents = [None, *map(choose_parent, range(1, 120))]
         scores = [float(generator.randint(-2, 3)) for _ in parents]
         rows += [(tree, node, parent, "user", f"m{node}", scores[node]) for node, parent in enumerate(parents)]
@@ -43,7 +44,8 @@ def test_orphans_cycles_repeats_and_nulls_in_trees(spark):
         *[(None, 1, None, "user", "b", 1.0), (None, 1, None, "user", "a", 1.0), (None, 2, 1, None, None, 3.0)],
     ]
     paths = best_paths(with_clashing_columns(literal_frame(spark, rows, MESSAGES), "tree", "node", "position"), 5)
-    expected = [(1, 0.0, 1, "orphan"), (1, 0.0, 2, "reply"), (2, 0.0, 1, "ok"), (None, 2.0, 1, "a"), (None, 2.0, 2, None)]
+    expected = [(1, 0.0, 1, "orphan"), (1, 0.0, 2, "reply"), (2, 0.0, 1, "ok")]
+    expected += [(None, 2.0, 1, "a"), (None, 2.0, 2, None)]
     assert_same_rows(paths.select("tree_id", "branch_score", "position", "text"), expected)
 
 

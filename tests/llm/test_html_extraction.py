@@ -13,15 +13,18 @@ from starmart.operators.frames import literal_frame
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import assert_keeps_clashing_columns, prose, with_clashing_columns
 
+PAGES = "url string, html string"
+
 
 def extracted(spark, rows):
-    pages = with_clashing_columns(literal_frame(spark, rows, "url string, html string"), "template", "text")
+    pages = with_clashing_columns(literal_frame(spark, rows, PAGES), "template", "text")
     return extract_main_text(pages.repartition(3), deduce_templates(pages))
 
 
 def unmarked_page(number: int) -> tuple[str, str]:
     """A page whose markup does not say what is what, and its article. Its fixed texts are longer than the article."""
-    title, paragraphs = prose(("title", number), 4), [prose((number, at), 2 + 9 * number) for at in range(1 + number % 3)]
+    title = prose(("title", number), 4)
+    paragraphs = [prose((number, at), 2 + 9 * number) for at in range(1 + number % 3)]
     offer = f"<div class=d><h3>Offer</h3><p>{prose('offer', 90)}</p></div>" if number % 2 else ""
     source = (
         f"<body><div class=a><p>{prose('welcome', 300)}</p></div>"
@@ -39,7 +42,7 @@ def test_the_template_finds_the_article_where_the_page_alone_does_not(spark, no_
 
 
 def test_an_optional_part_is_a_class_nested_in_that_of_the_whole_page(spark):
-    pages = literal_frame(spark, [("http://a.test/", unmarked_page(at)[0]) for at in range(9)], "url string, html string")
+    pages = literal_frame(spark, [("http://a.test/", unmarked_page(at)[0]) for at in range(9)], PAGES)
     whole, offer = Template.from_json(deduce_templates(pages).first().template).classes
     assert (whole.outer, len(whole.fixed)) == (None, 3)
     assert (offer.outer, len(offer.roles), len(offer.fixed)) == (0, 5, 2)
@@ -48,14 +51,14 @@ def test_an_optional_part_is_a_class_nested_in_that_of_the_whole_page(spark):
 @pytest.mark.parametrize(
     ("source", "expected"),
     [
-        ("<article><h1>A</h1><p>b<b>c</b> \n d<br>e<p>&lt;p&gt; &amp;lt; &#233;&#x41;</article>", "A bc d e <p> &lt; éA"),
+        ("<article><h1>A</h1><p>b<b>c</b> \n d<br>e<p>&lt;p&gt; &amp;lt; &#233;&#x41;", "A bc d e <p> &lt; éA"),
         ("<title>t</title><script>a='</p>'</script><!-- <p>c --><style>p{}</style><p title='>'>1 < 2", "1 < 2"),
         ("<header><h1>Site</h1></header><nav>n</nav><main><p>a<aside>s</aside><p>b</main><footer>f</footer>", "a b"),
         ("<article><header><h1>T</h1></header><p>a<div class='ad-slot'>x</div><form>f</form><p>b</article>", "T a b"),
         ("<article><p>a</article><div id=comments><article><p>a much longer comment</article></div>", "a"),
         ("<form><div class='page has-sidebar'><main><ul><li>a<li><a href=x>b</a></ul></main></div></form>", "a b"),
-        ("<div class=cookieNotice>long cookie text</div><h1>T</h1><div class=story><p>one two three</div>", "T one two three"),
-        ("<article><p>same</p><p>same</p><table><tr><td>1<td>2<tr><td>3</table><p>cut off <a hr", "same same 1 2 3 cut off"),
+        ("<div class=cookieNotice>long cookie text</div><h1>T</h1><div class=story><p>one two</div>", "T one two"),
+        ("<article><p>same<p>same<table><tr><td>1<td>2<tr><td>3</table><p>cut off <a hr", "same same 1 2 3 cut off"),
         ("<div><a href=a>Home</a> | <a href=b>News</a></div><p>text</p>", "text"),
         ("<p>elsewhere</p><article></article>", ""),
         ("plain &#" + "9" * 5_000 + ";", "plain �"),
