@@ -25,18 +25,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import bitmap_tiles
-from starmart.llm.arrays import Ragged
+from starmart.llm.arrays import Ragged, offsets_of
 from starmart.llm.columns import text_bytes
 from starmart.llm.lookups import without_ids
 from starmart.llm.tasks import map_batches, over_texts, slices
 from starmart.llm.words import shingles, spaced_words
 from starmart.operators.components import connected_components
 from starmart.operators.joins import KeySieve, skew_join
-from starmart.storage.scratch import stash
+from starmart.storage.scratch import freeing_shuffles, stash
 
 _CELLS = 1 << bitmap_tiles.CELL_BITS
 _SKETCH_PARTS = 1 << 10
 _SHINGLES_PER_BLOCK = 1 << 19
+_TILES_PER_LEADER = 1 << 10
 _CANOPY = ["leader", "band"]
 
 
@@ -51,7 +52,8 @@ def similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    return _Join(texts, width, Fraction(threshold).limit_denominator(10**6), block_docs).components()
+    with freeing_shuffles(docs.sparkSession):
+        return _Join(texts, width, Fraction(threshold).limit_denominator(10**6), block_docs).components()
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -120,15 +122,11 @@ class _Join:
     def _links(self, placed: DataFrame) -> DataFrame:
         """Edges that connect the labels of all linked documents that share a ``tile``."""
         screen = partial(_screen_tiles, threshold=self.threshold)
-        schema = "tile string, doc_id bigint, size bigint, label bigint"
-        plausible = stash(map_batches(_gather_tiles(placed, "bitmap"), screen, schema))
-
-        shingle = partial(_pack_sets, width=self.width, ranks=self._cell_ranks)
-        wanted = KeySieve(plausible.select("doc_id")).passed(self.texts)
-        sets = wanted.select("doc_id", over_texts(self.texts.sparkSession, shingle, "binary").alias("shingles"))
-        filled = plausible.join(sets, "doc_id").where("octet_length(shingles) = 8 * size")
-        verify = partial(_verify_tiles, threshold=self.threshold)
-        return map_batches(_gather_tiles(filled, "shingles"), verify, "src bigint, dst bigint")
+        schema = "tile binary, doc_id bigint, size bigint, label bigint"
+        plausible = stash(map_batches(_gather_tiles(placed, "bitmap"), screen, schema).distinct())
+        filled = plausible.join(KeySieve(plausible.select("doc_id")).passed(self.texts), "doc_id")
+        verify = partial(_verify_tiles, width=self.width, ranks=self._cell_ranks, threshold=self.threshold)
+        return map_batches(_gather_tiles(filled, "text"), verify, "src bigint, dst bigint")
 
 
 def _with_labels(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -141,10 +139,11 @@ def _block(count: Column, seed: int = 0) -> Column:
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
-    """Put each member in two tiles and the leader in all, so that a family's tiles overlap and connect."""
+    """Put each member in two tiles and the leader in many, so that a family's tiles overlap and connect."""
     blocks = F.ceil(F.col("canopy_size") / F.col("capacity"))
     own_blocks = F.array_distinct(F.array(_block(blocks, 1), _block(blocks, 2)))
-    chosen = F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(own_blocks)
+    leader_blocks = F.sequence(F.lit(0), F.least(blocks, F.lit(_TILES_PER_LEADER)) - 1)
+    chosen = F.when(F.col("doc_id") == F.col("leader"), leader_blocks).otherwise(own_blocks)
     placed = members.withColumn("block", F.explode(chosen))
     return placed.withColumns({"tile": F.concat_ws("/", *_CANOPY, "block"), "label": F.col("doc_id")})
 
@@ -203,34 +202,41 @@ def _sign(texts: pa.Array, width: int, ranks: Broadcast, threshold: Fraction) ->
     return pa.record_batch(columns).to_struct_array()
 
 
-def _pack_sets(texts: pa.Array, width: int, ranks: Broadcast) -> pa.Array:
-    return pa.array([members.tobytes() for members in _sets(texts, width, ranks)])
-
-
 def _tiles(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Each tile's name, and the sizes, ids, labels and payloads of its members."""
-    members, lengths = batch["members"].flatten(), batch["members"].value_lengths().to_numpy()
-    numbers = [Ragged.from_lengths(members.field(name).to_numpy(), lengths) for name in ("size", "doc_id", "label")]
-    payloads = (np.frombuffer(content.as_py(), np.uint64) for content in members.field("payload"))
-    for name, sizes, ids, labels in zip(batch["tile"].to_pylist(), *numbers, strict=True):
-        yield name, sizes, ids, labels, [next(payloads) for _ in sizes]
+    """For each tile, the sizes, ids, labels and payloads of its members."""
+    members, offsets = batch["members"].flatten(), offsets_of(batch["members"].value_lengths().to_numpy())
+    numbers = [members.field(name).to_numpy() for name in ("size", "doc_id", "label")]
+    return zip(*(Ragged(column, offsets) for column in (*numbers, members.field("payload"))), strict=True)
 
 
 def _screen_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[tuple]:
+    """Cut tiles down to the groups that their bitmaps allow.
+
+    A group is named after its members, so that one which turns up in several canopies is verified once.
+    """
     for batch in batches:
         kept = []
-        for name, sizes, ids, labels, bitmaps in _tiles(batch):
+        for sizes, ids, labels, contents in _tiles(batch):
+            bitmaps = [np.frombuffer(content, np.uint64) for content in contents.to_pylist()]
             groups = bitmap_tiles.plausible_groups(sizes, bitmaps, labels, threshold)
-            kept += [(f"{name}/{groups[at]}", ids[at], sizes[at], labels[at]) for at in np.flatnonzero(groups >= 0)]
+            for group in set(groups.tolist()) - {-1}:
+                members = np.stack([ids, sizes, labels], axis=1)[groups == group]
+                name = xxhash.xxh3_128_digest(members)
+                kept += [(name, *member) for member in members.tolist()]
         if kept:
             yield map(list, zip(*kept, strict=True))
 
 
-def _verify_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[tuple]:
+def _verify_tiles(
+    batches: Iterator[pa.RecordBatch], width: int, ranks: Broadcast, threshold: Fraction
+) -> Iterator[tuple]:
     for batch in batches:
         edges = set()
-        for _, _, _, labels, sets in _tiles(batch):
-            reached = bitmap_tiles.linked_labels(sets, labels, threshold)
-            edges.update(zip(labels[reached != labels], reached[reached != labels], strict=True))
+        for _, _, labels, texts in _tiles(batch):
+            sets = _sets(texts, width, ranks)
+            # A repeated id brings all its texts along, whatever their sizes.
+            order = sorted((at for at in range(len(sets)) if len(sets[at])), key=lambda at: len(sets[at]))
+            reached = bitmap_tiles.linked_labels([sets[at] for at in order], labels[order], threshold)
+            edges.update(edge for edge in zip(labels[order], reached, strict=True) if edge[0] != edge[1])
         if edges:
             yield map(list, zip(*edges, strict=True))
