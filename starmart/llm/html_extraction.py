@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.columns import text_bytes
 from starmart.llm.html_pages import tokenize
-from starmart.llm.html_templates import Page, Template, TokenSummary
+from starmart.llm.html_slots import Page
+from starmart.llm.html_templates import Template, TokenSummary
 from starmart.llm.tasks import map_batches, prepare
 from starmart.llm.urls import url_host
 from starmart.operators.joins import skew_join

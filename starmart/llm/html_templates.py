@@ -1,4 +1,4 @@
-"""Builds one host's template from its equivalence classes, and reads the main text out of a page's slots.
+"""Builds one host's template from its equivalence classes.
 
 The method follows Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003). Tokens that occur
 equally often as each other on every page were most likely written by one part of the template.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -16,12 +16,6 @@ from typing import NamedTuple
 from starmart.llm.html_pages import Token
 
 _MIN_CLASS_SIZE = 2
-# The share of a slot's text that one of its parts must hold to be taken for the main slot.
-_DOMINANT_SHARE = 0.6
-_PROSE_TAGS = frozenset(["", *"blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split()])
-_OUTER_TAGS = frozenset(["page", "html", "body"])
-# How plainly an element declares, or holds something that declares, the main text.
-_ARTICLE, _TITLED_ARTICLE_OR_MAIN = 1, 2
 
 
 class TokenSummary(NamedTuple):
@@ -106,96 +100,3 @@ class Template:
     @cached_property
     def _class_numbers(self) -> dict[int, int]:
         return {role: number for number, each in enumerate(self.classes) for role in each.roles}
-
-
-class Page:
-    """A page's tokens, with what its own markup says about them."""
-
-    def __init__(self, tokens: list[Token]):
-        self.tokens = tokens
-        self._declares: Counter[Token | None] = Counter()
-        titled = set()
-        for token in reversed(tokens):
-            if token.tag == "h1" or token in titled:
-                titled.update([token, token.parent])
-            if token.tag in ("main", "article"):
-                plainly = token.tag == "main" or token in titled
-                self._declares[token] = _TITLED_ARTICLE_OR_MAIN if plainly else _ARTICLE
-            # A wrapper around the main text is no furniture, whatever it is called.
-            if self._declares[token] > (_ARTICLE if token.furniture else 0):
-                self._declares[token.parent] = max(self._declares[token.parent], self._declares[token])
-
-        self._furniture, in_article = set(), set()
-        for token in tokens:
-            if token.tag in ("main", "article") or token.parent in in_article:
-                in_article.add(token)
-            is_site_header = "header" in (token.tag, *token.names.split()) and not (
-                token in in_article and (token in titled or token.tag == "header")
-            )
-            marked = (token.furniture or is_site_header) and token.tag not in _OUTER_TAGS
-            if token.parent in self._furniture or (marked and self._declares[token] < _TITLED_ARTICLE_OR_MAIN):
-                self._furniture.add(token)
-
-    def masses(self, fixed: Collection[int] = ()) -> dict[Token, float]:
-        """The characters under each token that are neither furniture, links nor of a ``fixed`` role."""
-        masses = dict.fromkeys([None, *self.tokens], 0)
-        for token in reversed(self.tokens):
-            if token not in self._furniture and token.role not in fixed:
-                masses[token] += token.mass
-                masses[token.parent] += masses[token]
-        return masses
-
-    def main_text(self, template: Template) -> str:
-        """The text in the main slot, without the template's own texts and without furniture."""
-        classes = template.classes_in(self.tokens)
-        fixed = {role for each in classes for role in each.fixed}
-        usual = {role: mass for each in classes for role, mass in zip(each.roles, each.masses, strict=True)}
-        own = self.masses(fixed)
-        main = self._main_slot({token: usual.get(token.role, own[token]) for token in self.tokens})
-        if classes and not own[main] and not usual.get(main.role):
-            # Nothing varies here, so the host's pages are copies of one article and show no template.
-            return self.main_text(Template([]))
-
-        inside, title, blocks = {main}, [], []
-        for token in self.tokens:
-            if token.parent in inside:
-                inside.add(token)
-            if token.text and token not in self._furniture:
-                holder = token.parent
-                is_plain_prose = main.tag == "article" and holder.parent is main and holder.tag in ("h1", "p")
-                if token.role in fixed and (holder.names or not is_plain_prose):
-                    continue
-                if token in inside and (token.mass or main.tag not in _OUTER_TAGS):
-                    blocks.append(token)
-                elif holder.tag == "h1" and not blocks and not self._declares[main]:
-                    title = [token]
-        has_title = any(block.parent.tag == "h1" for block in blocks)
-        return " ".join(block.text for block in (blocks if has_title else title + blocks))
-
-    def _main_slot(self, masses: Mapping[Token, float]) -> Token:
-        """Descend from the page to the article, or else for as long as one box holds most of the text."""
-        slot = self.tokens[0]
-        while slot.tag != "article":
-            parts = [child for child in slot.children if child not in self._furniture]
-            prose = sum(masses[part] for part in parts if _is_prose(part) and not self._declares[part])
-            plainest = max((self._declares[part] for part in parts), default=0)
-            boxes = [part for part in parts if self._declares[part] == plainest and (plainest or _is_box(part))]
-            if not boxes:
-                break
-            best = max(boxes, key=masses.get)
-            rivals = sum(map(masses.get, boxes if plainest else parts))
-            has_own_prose = slot.tag not in _OUTER_TAGS and prose > (masses[best] if plainest else 0)
-            is_one_of_a_kind = plainest or sum(part.role == best.role for part in parts) == 1
-            if has_own_prose or not is_one_of_a_kind or masses[best] < _DOMINANT_SHARE * rivals:
-                break
-            slot = best
-        return slot
-
-
-def _is_box(token: Token) -> bool:
-    """Whether an element may hold a whole article, rather than being one of its paragraphs."""
-    return not _is_prose(token) and bool(token.names or any(child.tag for child in token.children))
-
-
-def _is_prose(token: Token) -> bool:
-    return token.tag in _PROSE_TAGS or (token.tag == "section" and not token.names)

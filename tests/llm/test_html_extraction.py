@@ -7,7 +7,8 @@ import pytest
 
 from starmart.llm.html_extraction import deduce_templates, extract_main_text
 from starmart.llm.html_pages import tokenize
-from starmart.llm.html_templates import Page, Template
+from starmart.llm.html_slots import Page
+from starmart.llm.html_templates import Template
 from starmart.llm.queries import corpus_table, page_texts
 from starmart.operators.frames import literal_frame
 from tests.comparing import assert_same_rows, tuples
@@ -60,11 +61,14 @@ def test_an_optional_part_is_a_class_nested_in_that_of_the_whole_page(spark):
         ("<div class=cookieNotice>long cookie text</div><h1>T</h1><div class=story><p>one two</div>", "T one two"),
         ("<article><p>same<p>same<table><tr><td>1<td>2<tr><td>3</table><p>cut off <a hr", "same same 1 2 3 cut off"),
         ("<div><a href=a>Home</a> | <a href=b>News</a></div><p>text</p>", "text"),
+        ("<div class=x><h1>T</h1><p>the story</div><div class=y><p>longer remarks of readers</div>", "T the story"),
+        ("<div class=sidebar-left><h1>T</h1><p>the story<div class=sidebar>s</div></div>", "T the story"),
+        ("<header><h1>Site</h1></header><div class=post><header><h1>T</h1></header><p>story</div>", "T story"),
         ("<p>elsewhere</p><article></article>", ""),
         ("plain &#" + "9" * 5_000 + ";", "plain �"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(12),
+    ids=range(15),
 )
 def test_a_page_without_a_template(source, expected):
     assert Page(tokenize(source)).main_text(Template([])) == expected
