@@ -5,6 +5,9 @@ from dataclasses import dataclass
 # From the least to the most restrictive.
 KINDS = ("public_domain", "permissive", "copyleft", "non_commercial", "proprietary")
 
+# Licenses whose text includes the whole text of another one.
+INCLUDES = {"BSD-3-Clause": "BSD-2-Clause"}
+
 
 @dataclass(frozen=True)
 class Template:
@@ -14,6 +17,10 @@ class Template:
     kind: str
     text: str
 
+    def __post_init__(self):
+        if self.kind not in KINDS:
+            raise ValueError(f"the kind of {self.license} must be one of {', '.join(KINDS)}")
+
 
 def _templates(license: str, kind: str, *texts: str) -> list[Template]:
     return [Template(license, kind, text) for text in texts]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import GOLDEN, HashIndex, Ragged, mix, ranges
-from starmart.llm.license_templates import KINDS, STANDARD_TEMPLATES, Template
+from starmart.llm.license_templates import INCLUDES, KINDS, STANDARD_TEMPLATES, Template
 from starmart.llm.tasks import over_texts
 from starmart.llm.words import plain_words, shingles
 
@@ -175,7 +175,7 @@ def _verified(pattern: _Pattern, window: list[int], start: int) -> Iterator[tupl
 
 
 def _strongest(counts: dict[Match, int]) -> list[Match]:
-    """Leave out each match that overlaps a better one, or an equally good earlier one of its own license."""
+    """Leave out each match that overlaps a better one or an earlier twin, or is just part of a longer license."""
     claimed: dict[int, tuple[tuple, set[str]]] = {}
     kept = []
     for *strength, match in sorted((-count, -match.containment, match) for match, count in counts.items()):
@@ -185,4 +185,5 @@ def _strongest(counts: dict[Match, int]) -> list[Match]:
             kept.append(match)
             for word in words:
                 claimed.setdefault(word, (strength, set()))[1].add(match.license)
-    return sorted(kept)
+    included = {INCLUDES.get(match.license) for match in kept}
+    return sorted(match for match in kept if match.license not in included)

@@ -52,6 +52,12 @@ def test_odd_rows(spark):
     assert_same_rows(found.select("doc_id", "licenses", "license_kind"), expected)
 
 
+def test_a_license_that_extends_another_is_not_also_taken_for_it():
+    text = " ... ".join(template.text for template in STANDARD_TEMPLATES if template.license.startswith("BSD"))
+    [matches] = TemplateIndex(STANDARD_TEMPLATES).search(pa.array([text])).to_pylist()
+    assert {match["license"] for match in matches} == {"BSD-3-Clause"}
+
+
 def test_templates_that_tie_are_both_listed(spark):
     twins = [Template(name, "permissive", "use it as you like") for name in ("B", "A")]
     assert scan_licenses(documents(spark, [(1, "Use it as you like.")]), twins).first().licenses == ["A", "B"]
