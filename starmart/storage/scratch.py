@@ -23,6 +23,7 @@ def checkpoint_root(spark: SparkSession) -> SharedPath:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="starmart-")
+        OwnFolder(spark, root).remove_at_exit()
     if in_use is None:
         context.setCheckpointDir(root)
     return SharedPath(spark, root)
@@ -79,20 +80,19 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 class Generations:
-    """Stashes the successive states of a loop, and removes the files of all but the newest ``keep`` of them."""
+    """Stashes the successive states of a loop, and keeps only the files of the newest."""
 
-    def __init__(self, keep: int = 1):
-        self._keep = keep
-        self._folders: list[OwnFolder] = []
+    def __init__(self):
+        self._newest: OwnFolder | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
-        """Like ``stash``. ``rows`` may be computed from the states that it supersedes."""
+        """Like ``stash``. ``rows`` may be computed from the state that it supersedes."""
         folder = checkpoint_root(rows.sparkSession).own_folder("starmart-stash")
         stored = _write_and_read(rows, folder)
         folder.remove_at_exit()
-        self._folders.append(folder)
-        while len(self._folders) > self._keep:
-            self._folders.pop(0).remove()
+        if self._newest:
+            self._newest.remove()
+        self._newest = folder
         return stored
 
 

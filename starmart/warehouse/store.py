@@ -30,6 +30,7 @@ from starmart.warehouse.tables import (
     HANDLED_FILES,
     SET_ASIDE_ROWS,
     STAGING_TABLES,
+    WAITING_PLAYS,
     Table,
 )
 
@@ -108,7 +109,8 @@ class Warehouse:
 
     def drop_all(self) -> None:
         """Drop the seven tables, the fact first, and all that describes their rows. Load errors stay."""
-        for table in (FACT_SONGPLAYS, *DIMENSIONS, *STAGING_TABLES, *DERIVED_TABLES, SET_ASIDE_ROWS, HANDLED_FILES):
+        dependants = (*DERIVED_TABLES, SET_ASIDE_ROWS, HANDLED_FILES, WAITING_PLAYS)
+        for table in (FACT_SONGPLAYS, *DIMENSIONS, *STAGING_TABLES, *dependants):
             self.drop(table)
 
     def reset(self) -> None:

@@ -218,6 +218,17 @@ HANDLED_FILES = Table(
     ),
 )
 
+# The staged plays that matched no song when they were last looked at, in the columns that a fact needs.
+WAITING_PLAYS = Table(
+    "waiting_plays",
+    tuple(
+        field
+        for field in STAGING_EVENTS.fields
+        if field.name in ("artist", "level", "location", "page", "session_id", "song", "ts", "user_agent", "user_id")
+    ),
+    distribution=Distribution.AS_COMPUTED,
+)
+
 # Tables that are derived from staging for use outside the star schema, and replaced whole when they are published.
 SONGPLAYS_WIDE = Table(
     "songplays_wide",
@@ -251,4 +262,4 @@ DAILY_LISTENER_SKETCHES = Table(
 )
 
 DERIVED_TABLES = (SONGPLAYS_WIDE, CLEAN_EVENTS, DAILY_LISTENER_SKETCHES)
-ALL_TABLES = (*TABLES, *DERIVED_TABLES, LOAD_ERRORS, SET_ASIDE_ROWS, HANDLED_FILES)
+ALL_TABLES = (*TABLES, *DERIVED_TABLES, LOAD_ERRORS, SET_ASIDE_ROWS, HANDLED_FILES, WAITING_PLAYS)

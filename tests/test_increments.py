@@ -10,6 +10,7 @@ from starmart.functions.times import timestamp_literal
 from starmart.plans import increments, merges, summaries
 from starmart.plans.etl import Run, Sources
 from starmart.plans.file_loads import load_new_log_files
+from starmart.plans.maintenance import compact
 from starmart.queries.increments import append_new_songplays
 from starmart.queries.star_schema import FACT_SONGPLAYS_WITHOUT_KEY_SQL
 from starmart.sources.files import MissingSource
@@ -23,7 +24,9 @@ from starmart.warehouse.tables import (
     SET_ASIDE_ROWS,
     STAGING_EVENTS,
     STAGING_SONGS,
+    STAGING_TABLES,
     TABLES,
+    WAITING_PLAYS,
 )
 from tests.builders import at, event, events_frame, log_line, song, song_text, songs_frame, star_of, write_files
 from tests.comparing import assert_same_rows, run_sql, tuples
@@ -160,6 +163,17 @@ def test_every_delivered_song_record_is_accounted_for(spark, warehouse, tmp_path
     assert warehouse.read(FACT_SONGPLAYS).count() == 1
 
 
+def test_waiting_plays_are_found_in_new_batches_only_and_survive_a_compaction(spark, warehouse):
+    Run(warehouse).fill_all(star_of(spark, [event(), event(song="Late")], [song()]), STAGING_TABLES)
+    assert tuples(increments.waiting_plays(warehouse).select("song")) == [("Late",)]
+    warehouse.append(STAGING_EVENTS, events_frame(spark, [event(), event(song="Later")]))
+    for _ in range(2):
+        assert_same_rows(increments.waiting_plays(warehouse).select("song"), [("Late",), ("Later",)])
+    assert len(warehouse.folder(WAITING_PLAYS).batches()) == 2
+    compact(warehouse, STAGING_EVENTS)
+    assert_same_rows(increments.waiting_plays(warehouse).select("song"), [("Late",), ("Later",)])
+
+
 def test_a_refresh_rewrites_only_the_dates_of_the_delivery(spark, warehouse):
     first, second = event(ts=at("2020-03-01")), event(ts=at("2020-03-02"))
     staged, summary = events_frame(spark, [first, second]), summaries.daily_artist_plays(warehouse)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import literal_frame
-from starmart.operators.joins import SALT, HotKeys, new_rows, possible_copies, skew_join
+from starmart.operators.joins import SALT, HotKeys, KeySieve, new_rows, possible_copies, skew_join
 from starmart.operators.numbering import number_rows, sort_across_partitions
 from starmart.operators.ranking import first_per_key, most_frequent, top_k_per_group
 from starmart.operators.sequences import with_next, with_position, with_previous
@@ -114,3 +114,12 @@ def test_a_top_k_per_group_is_cut_before_the_shuffle(lopsided):
     best = top_k_per_group(lopsided, ["k"], "v", [], 2)
     assert "row_number(), 2, Partial" in physical_plan(best)
     assert tuples(best.where("k = 7").orderBy("position")) == [(7, 29_507, 1), (7, 28_507, 2)]
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(1, 10_000), (1_000, 1_100)])
+def test_a_sieve_passes_every_partner_however_full_it_is(spark, words, most_passed):
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS k")
+    sieve = KeySieve(rows.where("k IS NULL OR k < 1000").selectExpr("int(k) AS k"), words)
+    passed, stopped = sieve.passed(rows).count(), sieve.stopped(rows)
+    assert passed <= most_passed
+    assert stopped.count() == stopped.where("k >= 1000").count() == 10_000 - passed

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 from starmart.operators.frames import literal_frame
 from starmart.storage.batches import BatchFolder, batch_name
 from starmart.storage.paths import SharedPath
-from starmart.storage.scratch import checkpoint_root, stashed
+from starmart.storage.scratch import Generations, checkpoint_root, stashed
 from starmart.storage.updatable import DatedTable, KeyedTable
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, files_of
 
 PAIRS = "k int, v string"
 
@@ -83,3 +84,11 @@ def test_a_dated_write_replaces_whole_dates_and_no_others(spark, root):
     table.replace_dates(literal_frame(spark, [(first, "a"), (second, "b"), (second, "c")], schema), "one")
     table.replace_dates(literal_frame(spark, [(second, "d")], schema), "two")
     assert_same_rows(table.read(), [(first, "a", "one"), (second, "d", "two")])
+
+
+def test_a_generation_is_removed_once_the_next_has_been_computed_from_it(spark):
+    states = Generations()
+    first = states.advance(spark.range(3))
+    files = files_of(first)
+    assert_same_rows(states.advance(first.selectExpr("id + 1")), [(1,), (2,), (3,)])
+    assert files and not any(Path(file).exists() for file in files)
