@@ -9,7 +9,7 @@ from starmart.plans.loading import STREAMED, keep_errors, parsed_once, record_fi
 from starmart.sources.path_spec import PathSpec
 from starmart.sources.records import accepted
 from starmart.storage.paths import SharedPath
-from starmart.storage.scratch import stashed
+from starmart.storage.scratch import stash
 from starmart.streaming.jobs import StreamJob
 from starmart.warehouse.store import OnViolation, Warehouse
 from starmart.warehouse.tables import HANDLED_FILES, LOAD_ERRORS, STAGING_EVENTS, TRACED_EVENTS
@@ -36,16 +36,20 @@ class LogIngest(_IntoStaging):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         started = utc_now()
-        elsewhere = self.warehouse.read(HANDLED_FILES).where(F.col("run_no") != STREAMED).select("file_path")
-        with (
-            parsed_once(rows, self.spec) as arrived,
-            stashed(elsewhere.intersect(arrived.select("file_path").distinct())) as handled,
-        ):
-            parsed = arrived if handled.isEmpty() else skew_join(arrived, handled, ["file_path"], "left_anti")
+        with parsed_once(rows, self.spec) as arrived:
+            parsed = self._unhandled(arrived, stream_id=batch.rpartition("-")[0])
             keep_errors(self.warehouse, parsed, self.spec.table, started, batch)
             record_files(self.warehouse, parsed, batch, STREAMED)
             self.warehouse.append(TRACED_EVENTS, accepted(parsed), batch, OnViolation.TRUST)
 
+    def _unhandled(self, parsed: DataFrame, stream_id: str) -> DataFrame:
+        """Spark's progress covers the stream's own files, so only the entries of other loaders are read."""
+        entries = self.warehouse.folder(HANDLED_FILES)
+        others = [batch for batch in entries.batches() if not batch.name.startswith(stream_id)]
+        handled = entries.read(HANDLED_FILES.schema, others).select("file_path")
+        repeated = handled.intersect(parsed.select("file_path").distinct())
+        return parsed if repeated.isEmpty() else skew_join(parsed, stash(repeated), ["file_path"], "left_anti")
+
     def file_report(self) -> DataFrame:
         """What was written for each source file: rows, rejected lines, users and the span of event times."""
         errors = self.warehouse.read(LOAD_ERRORS).where(F.col("table_name") == self.spec.table.name)

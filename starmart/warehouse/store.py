@@ -232,13 +232,16 @@ class Warehouse:
             for table in tables:
                 (draft / table.name).make_folder()
             yield Warehouse(self.spark, draft)
-            for table in tables:
-                self.folder(table).remember_names()
+            replaced = [self.folder(table) for table in tables if self.exists(table)]
+            for folder in replaced:
+                folder.remember_names()
             newest = max((int(name.removeprefix(_VERSION_PREFIX)) for name in self._versions()), default=0)
             draft.rename_to(self.root / f"{_VERSION_PREFIX}{newest + 1:06d}")
         except Exception:
             draft.remove()
             raise
+        for folder in replaced:
+            (folder.root / _DROPPED_MARKER).write_new_text("")
         for table in filter(self._is_in_catalog, tables):
             self.spark.sql(f"ALTER TABLE {self.database}.{table.name} SET LOCATION {_quoted(self._path(table))}")
             self._refresh_catalog(table)
