@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 from uuid import uuid4
 
@@ -22,9 +23,7 @@ class Disk:
     """
 
     def __init__(self, folder_uri: str, memory_bytes: int):
-        self.filesystem, self._folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", folder_uri))
-        if isinstance(self.filesystem, LocalFileSystem):
-            self.filesystem = LocalFileSystem(use_mmap=True)
+        self._folder_uri = re.sub("^s3a:", "s3:", folder_uri)
         self.memory_bytes = memory_bytes
         self.block = min(max(memory_bytes // 256, 16), 1 << 15)
         self._files: set[str] = set()
@@ -36,8 +35,18 @@ class Disk:
         for path in list(self._files):
             self.release(path)
 
+    @property
+    def filesystem(self) -> FileSystem:
+        return self._location[0]
+
+    @cached_property
+    def _location(self) -> tuple[FileSystem, str]:
+        """Opened only once something spills."""
+        filesystem, folder = FileSystem.from_uri(self._folder_uri)
+        return LocalFileSystem(use_mmap=True) if isinstance(filesystem, LocalFileSystem) else filesystem, folder
+
     def new_file(self) -> str:
-        path = f"{self._folder}/spill-{uuid4().hex}"
+        path = f"{self._location[1]}/spill-{uuid4().hex}"
         self._files.add(path)
         return path
 
