@@ -9,13 +9,6 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
-def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add the fields of a struct as columns. They replace any columns of the same names."""
-    name = unused_name(rows)
-    packed = rows.withColumn(name, fields)
-    return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
-
-
 def unused_name(rows: DataFrame) -> str:
     """A name for a temporary column that none of the caller's columns has."""
     taken, name = {column.lower() for column in rows.columns}, "_work"

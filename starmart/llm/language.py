@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import GOLDEN, changes, mix, owners
-from starmart.llm.columns import text_bytes, unused_name, with_fields
+from starmart.llm.columns import text_bytes, unused_name
 from starmart.llm.tasks import map_batches, over_texts, slices
 from starmart.llm.words import SPACE, folded
 
@@ -73,7 +73,9 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     Only the whole ``text`` is used, and each row is judged alone. Ties go to the first language in sorted order. A
     text that is null or has no letter gets ``und`` and 0, as does every text if no language was learned.
     """
-    return with_fields(docs, _verdict(docs.sparkSession, profiles).dropFields("has_letters"))
+    name = unused_name(docs)
+    fields = {field: F.col(name)[field] for field in ("lang_pred", "score")}
+    return docs.withColumn(name, _verdict(docs.sparkSession, profiles)).withColumns(fields).drop(name)
 
 
 def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.05) -> DataFrame:
