@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.cgk import ItemIndex, Tolerance
 from starmart.llm.columns import text_bytes
-from starmart.llm.lookups import keyed_texts, text_key, with_findings
+from starmart.llm.lookups import text_key, with_findings
 from starmart.llm.tasks import over_texts
 from starmart.llm.words import plain_words
 from starmart.operators.frames import union_all
@@ -41,29 +41,34 @@ def find_contamination(
     ``min_edits``; such an item matches nothing. Items that tie are all listed, a repeated id once. An empty benchmark
     leaves all documents clean, and an empty corpus gives no rows. Other columns are ignored.
     """
-    findings = _findings(docs, benchmark, tolerance, block_bytes)
-    keyed = docs.select("doc_id", *(value.alias(name) for name, value in text_key().items()))
-    return with_findings(keyed, findings, {name: F.col(name) for name in text_key()}).selectExpr(
+    passes = _search_by_block(docs, benchmark, tolerance, block_bytes)
+    findings = with_findings(passes[0], _findings(passes), {name: F.col(name) for name in text_key()})
+    return findings.selectExpr(
         "row.doc_id", "min_edits IS NOT NULL AS contaminated", "coalesce(item_ids, array()) AS item_ids", "min_edits"
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The unchanged rows in which ``find_contamination`` finds nothing."""
-    findings = _findings(docs, benchmark, tolerance, BLOCK_BYTES)
+    findings = _findings(_search_by_block(docs, benchmark, tolerance, BLOCK_BYTES))
     return with_findings(docs, findings, text_key()).where("min_edits IS NULL").select("row.*")
 
 
-def _findings(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> DataFrame:
-    spark, matches = docs.sparkSession, []
+def _search_by_block(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance, block_bytes: int) -> list[DataFrame]:
+    """For each block of items, a stored table of what was ``found`` in each document."""
+    spark, passes = docs.sparkSession, []
+    keys = [value.alias(name) for name, value in text_key().items()]
     for items in _blocks(benchmark, block_bytes):
         words = plain_words(pa.array([item.text for item in items], pa.binary()))
         block = spark.sparkContext.broadcast(([item.item_id for item in items], ItemIndex(words, tolerance)))
         found = over_texts(spark, partial(_search, block=block), _MATCHES_TYPE, _SLICE_BYTES)
-        searched = keyed_texts(docs).select(*text_key(), found.alias("found"))
-        matches.append(stash(searched.select(*text_key(), F.inline("found"))))
+        passes.append(stash(docs.select("doc_id", *keys, found.alias("found"))))
         block.destroy()
-    by_text = union_all(matches).groupBy(*text_key())
+    return passes
+
+
+def _findings(passes: list[DataFrame]) -> DataFrame:
+    by_text = union_all(passes).select(*text_key(), F.inline("found")).groupBy(*text_key())
     item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
     return stash(by_text.agg(item_ids, F.min("edits").alias("min_edits")))
 
