@@ -71,7 +71,7 @@ def _climb(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         rooted.append(state.where("up IS NULL"))
         # Each join roots the highest message that is left, so a count that stands still means only cycles remain.
         if (count := climbing.count()) in (0, before):
-            return union_all(rooted), jumps
+            return stash(union_all(rooted)), jumps
         before = count
         jumps.append(climbing.select("tree", "node", "up"))
         above = union_all([*rooted, climbing]).selectExpr("tree", "node AS up", "struct(up, total, length) AS above")
