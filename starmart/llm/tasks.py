@@ -23,13 +23,13 @@ SLICE_BYTES = 1 << 18
 
 _ARCHIVE = "starmart-tasks.zip"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _BYTES_PER_ROW = 256
 _preparing = threading.Lock()
 
 
 def prepare(spark: SparkSession) -> None:
-    """Ship the library to the executors, and bound Arrow batches to 4 MB unless the session has its own bound."""
+    """Ship the library to the executors, and bound Arrow batches to 2 MB unless the session has its own bound."""
     with _preparing:
         if spark.conf.get(_BATCH_SETTING, None) is None:
             spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
@@ -55,6 +55,8 @@ def over_texts(
 
     def apply(texts: pa.Array) -> pa.Array:
         results = [function(texts[rows]).cast(arrow_type) for rows in slices(texts, size)]
+        # Workers are reused, and Arrow would otherwise keep its largest working set for as long as they live.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     # The mark keeps the optimizer from copying the call into a filter, where it would run a second time.
