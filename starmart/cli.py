@@ -14,7 +14,7 @@ from starmart.plans.file_loads import load_new_log_files
 from starmart.plans.increments import DeliveryNameTaken, apply_delivery
 from starmart.plans.maintenance import compact, purge_inactive_users
 from starmart.plans.reports import ReportFailed, run_reports
-from starmart.plans.star import StagedStar, StarOptions, StoredStar
+from starmart.plans.star import StarOptions, StoredStar
 from starmart.quality.keys import audit_keys
 from starmart.quality.load_errors import error_summary, recent_errors
 from starmart.quality.stored_layout import measure_layout
@@ -112,7 +112,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """derive a table from staging and store it under its name"""
     warehouse, table = _warehouse(spark, args), _DERIVED_BY_NAME[args.table]
     warehouse.require(STAGING_EVENTS)
-    publish(warehouse, table, StagedStar.of(warehouse))
+    publish(warehouse, table, warehouse.read)
     print(f"{table.name} has {warehouse.read(table).count():,} rows")
     _print_retired(warehouse)
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Job = Callable[[], object]
 
 
 def map_concurrently(
@@ -19,3 +20,11 @@ def map_concurrently(
         # Each thread needs its own copy of the caller's properties, hence one wrapper per item.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, jobs: Sequence[Job]) -> None:
+    """Like ``map_concurrently``, for jobs without arguments or results."""
+    if len(jobs) == 1:
+        jobs[0]()
+    else:
+        map_concurrently(spark, lambda job: job(), jobs)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName
-from starmart.operators.frames import literal_array
+from starmart.operators.frames import estimated_bytes, literal_array
 from starmart.operators.joins import row_hash
 from starmart.storage.scratch import pin
 
@@ -16,6 +16,8 @@ TIE = "_tie"
 # monotonically_increasing_id() keeps a row's index within its partition in the lower 33 bits.
 _INDEX_MASK = (1 << 33) - 1
 _SAMPLES_PER_PARTITION = 40
+# A guess that sizes the sample, and so affects only how even the ranges are.
+_STORED_BYTES_PER_ROW = 8
 _TIE_BITS = 12
 
 
@@ -65,7 +67,8 @@ def number_by_time(stored: DataFrame, name: str, time_column: str, partitions: i
     sizes = {}
     if partitions > 1:
         micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time_column)
-        placed = _with_ranges(placed.withColumn("_time", micros), partitions).drop("_time")
+        expected_rows = estimated_bytes(stored) // _STORED_BYTES_PER_ROW
+        placed = _with_ranges(placed.withColumn("_time", micros), partitions, expected_rows).drop("_time")
         sizes = dict(placed.groupBy("_range").count().collect())
     ranged = placed.repartitionById(partitions, "_range").sortWithinPartitions(time_column, row_hash(stored.drop(TIE)))
     return _numbered(ranged.drop("_range", TIE), sizes, name, start, 1)
@@ -77,9 +80,9 @@ def with_tie_breaker(rows: DataFrame) -> DataFrame:
     return rows.withColumn(TIE, F.shiftrightunsigned(mixed, 64 - _TIE_BITS))
 
 
-def _with_ranges(rows: DataFrame, partitions: int) -> DataFrame:
+def _with_ranges(rows: DataFrame, partitions: int, expected_rows: int) -> DataFrame:
     """Raise ``_range`` from 0 to the number of sampled bounds at or below each row, by binary search."""
-    fraction = min(1.0, _SAMPLES_PER_PARTITION * partitions / max(rows.count(), 1))
+    fraction = min(1.0, _SAMPLES_PER_PARTITION * partitions / max(expected_rows, 1))
     sample = rows.select("_time", TIE).sample(fraction, seed=0).toArrow()
     sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
     if not len(sample):

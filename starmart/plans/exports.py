@@ -1,5 +1,7 @@
 """Tables prepared for use outside the warehouse."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from starmart.warehouse.tables import (
     FACT_SONGPLAYS,
     SONGPLAYS_WIDE,
     STAGING_EVENTS,
+    STAGING_SONGS,
     Table,
 )
 
@@ -30,12 +33,12 @@ from starmart.warehouse.tables import (
 _MAX_ORDERED_FILES = 100_000
 
 
-def publish(warehouse: Warehouse, table: Table, staged: StagedStar) -> None:
-    """Store one of the derived tables in the warehouse under its name, in place of any earlier version."""
+def publish(warehouse: Warehouse, table: Table, read: Callable[[Table], DataFrame]) -> None:
+    """Derive a table from the staging tables that ``read`` gives, and store it in place of any earlier version."""
     builders = {
-        SONGPLAYS_WIDE: lambda: wide_songplays(staged),
-        CLEAN_EVENTS: lambda: deduplicated_events(staged.events),
-        DAILY_LISTENER_SKETCHES: lambda: daily_listener_sketches(staged.events),
+        SONGPLAYS_WIDE: lambda: wide_songplays(StagedStar(read(STAGING_EVENTS), read(STAGING_SONGS))),
+        CLEAN_EVENTS: lambda: deduplicated_events(read(STAGING_EVENTS)),
+        DAILY_LISTENER_SKETCHES: lambda: daily_listener_sketches(read(STAGING_EVENTS)),
     }
     with warehouse.replacing(table) as draft:
         draft.append(table, builders[table]())

@@ -52,14 +52,14 @@ def load(
     started, batch = utc_now(), batch_name(batch)
     with parsed_once(records, spec) as parsed:
         rejected_count = rejected(parsed).count()
-        if rejected_count:
-            keep_errors(warehouse, parsed, spec.table, started)
         if max_errors is not None and rejected_count > max_errors:
+            keep_errors(warehouse, parsed, spec.table, started)
             return LoadResult(spec.table, FAILED, rejected_count)
+        bookkeeping = [lambda: keep_errors(warehouse, parsed, spec.table, started)] if rejected_count else []
         if spec.table is STAGING_EVENTS:
-            record_files(warehouse, parsed, batch, WHOLE_LOAD)
+            bookkeeping.append(lambda: record_files(warehouse, parsed, batch, WHOLE_LOAD))
         note = {**(note or {}), "rejected_count": rejected_count}
-        warehouse.append(spec.table, accepted(parsed), batch, OnViolation.TRUST, note)
+        warehouse.append(spec.table, accepted(parsed), batch, OnViolation.TRUST, note, alongside=bookkeeping)
     return LoadResult(spec.table, LOADED, rejected_count)
 
 
@@ -91,7 +91,7 @@ def keep_errors(
 def record_files(warehouse: Warehouse, parsed: DataFrame, batch: str, run_no: int) -> None:
     """Enter the log files of ``parsed`` as handled, so that no incremental loader stages them again.
 
-    Call it just before their rows are staged under the same ``batch``.
+    It has to finish just before their rows are committed under the same ``batch``.
     """
     files = parsed.groupBy("file_path").agg(F.count_if(F.col("outcome") == REJECTED).alias("rejected_count"))
     warehouse.append(HANDLED_FILES, files.withColumns({"run_no": F.lit(run_no), "status": F.lit(LOADED)}), batch)

@@ -47,7 +47,7 @@ def filled_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Ware
 def published(spark: SparkSession, data_dir: str, table: Table, location: str | None = None) -> DataFrame:
     """Store a derived table in the warehouse at ``location``, by default a scratch one, and read it back."""
     warehouse = Warehouse(spark, location) if location else scratch_warehouse(spark)
-    publish(warehouse, table, staged_star(spark, data_dir))
+    publish(warehouse, table, lambda staging: Dataset(spark, data_dir).table(staging.name))
     return warehouse.read(table)
 
 

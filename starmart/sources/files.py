@@ -22,9 +22,9 @@ from starmart.storage.paths import SharedPath, glob_escaped
 from starmart.storage.scratch import scratch_folder
 
 SEGMENT_FORMAT = "%s.segment-%06d"
+# The names of what writers and file browsers leave beside the data.
+MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.DS_Store|\.draft-\w+|\..*\.(crc|tmp)")
 
-# What writers and file browsers leave beside the data.
-_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.DS_Store|\.draft-\w+|\..*\.(crc|tmp)")
 _SEGMENT_SUFFIX = r"\.segment-([0-9]+)$"
 _SPLIT = ["file_path", "segment", "split_start"]
 _DOCUMENT_BYTES_PER_TASK = 512 << 10
@@ -45,11 +45,6 @@ def source_bytes(spark: SparkSession, prefix: str) -> int:
     return sum(root.total_bytes() for root in _roots(spark, prefix))
 
 
-def is_marker(name: str) -> bool:
-    """Whether a file or folder of this name holds no data."""
-    return _MARKER.fullmatch(name) is not None
-
-
 def read_lines(spark: SparkSession, prefix: str) -> DataFrame:
     """One ``raw_record`` per line of the files under ``prefix``, with the part of the file it came from."""
     return _lines(_scan_prefix(spark, prefix, "text"))
@@ -134,7 +129,7 @@ def _is_hidden(path: str | SharedPath) -> bool:
 
 def _roots(spark: SparkSession, prefix: str) -> list[SharedPath]:
     matches = SharedPath(spark, _glob(prefix)).matches()
-    return [SharedPath(spark, path) for path in matches if not is_marker(_name(path))]
+    return [SharedPath(spark, path) for path in matches if not MARKER.fullmatch(_name(path))]
 
 
 def _scan_prefix(spark: SparkSession, prefix: str, file_format: str) -> DataFrame:
@@ -152,7 +147,7 @@ def _hidden_files(root: SharedPath) -> Iterator[str]:
     while paths := SharedPath(root.spark, pattern).matches():
         for path in paths:
             steps = path[start:].split("/")
-            is_skipped = any(map(_is_hidden, steps)) and not any(map(is_marker, steps))
+            is_skipped = any(map(_is_hidden, steps)) and not any(map(MARKER.fullmatch, steps))
             if is_skipped and not SharedPath(root.spark, path).is_folder():
                 yield path
         pattern += "/*"

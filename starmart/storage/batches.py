@@ -17,6 +17,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from starmart.operators.concurrency import Job, run_concurrently
 from starmart.operators.frames import literal_frame
 from starmart.storage.paths import OwnFolder, SharedPath, glob_escaped
 
@@ -93,11 +94,16 @@ class BatchFolder:
             return literal_frame(self.root.spark, [], schema)
         return self.root.spark.read.schema(schema).parquet(*(str(batch.path) for batch in batches))
 
-    def commit(self, name: str, writer: DataFrameWriter, note: Mapping[str, Any] | None = None) -> Batch:
-        """Run ``writer`` into a hidden folder, then show it as the next batch."""
+    def commit(
+        self, name: str, writer: DataFrameWriter, note: Mapping[str, Any] | None = None, alongside: Sequence[Job] = ()
+    ) -> Batch:
+        """Run ``writer`` into a hidden folder, then show it as the next batch.
+
+        The jobs ``alongside`` run at the same time as the write, and the batch is shown only once they have succeeded.
+        """
         pending = self.root.own_folder("_pending")
         try:
-            writer.parquet(str(pending))
+            run_concurrently(self.root.spark, [lambda: writer.parquet(str(pending)), *alongside])
             if note:
                 (pending / _NOTE_FILE).write_new_text(json.dumps(note))
             return self.publish(pending, name)

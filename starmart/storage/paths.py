@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -26,7 +26,7 @@ class SharedPath:
 
     @cached_property
     def _path(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
+        return _java_class(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
 
     @cached_property
     def _fs(self) -> JavaObject:
@@ -96,17 +96,22 @@ class SharedPath:
             stream.close()
 
     @property
-    def _file_util(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    def _file_util(self) -> JavaClass:
+        return _java_class(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
 
     def _locations(self, statuses: JavaObject | None) -> list[str]:
         """The paths of an array of file statuses. They leave the JVM as one string, not with a call each."""
         if not statuses:
             return []
-        sequences = getattr(self.spark._jvm, "scala.collection.immutable.ArraySeq")
+        sequences = _java_class(self.spark._jvm, "scala.collection.immutable.ArraySeq")
         return sequences.unsafeWrapArray(self._file_util.stat2Paths(statuses)).mkString("\0").split("\0")
 
 
+@lru_cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)
+
+
 def glob_escaped(location: str | SharedPath) -> str:
     """A glob pattern that matches just this location."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(location))

@@ -56,11 +56,6 @@ def valid_rows(rows: DataFrame, table: Table) -> DataFrame:
     return rows.where(~_breaks_any([rule for rule in rules_after_staging(table) if rule.column in rows.columns]))
 
 
-def keeping_rules(rows: DataFrame, table: Table) -> DataFrame:
-    """Like ``valid_rows``, for rows from anywhere."""
-    return rows.where(~_breaks_any([rule for rule in rules_of(table) if rule.column in rows.columns]))
-
-
 def with_invalid_copy(rows: DataFrame, table: Table) -> DataFrame:
     """Add ``INVALID``, which repeats the whole row if it breaks a rule and is null otherwise.
 
@@ -69,6 +64,12 @@ def with_invalid_copy(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn(INVALID, F.when(_breaks_any(rules_of(table)), F.struct("*")))
 
 
+def split_by_rules(stored: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The valid and the invalid rows of a stored result of ``with_invalid_copy``."""
+    rules = [rule for rule in rules_of(table) if rule.column in stored.columns]
+    return stored.drop(INVALID).where(~_breaks_any(rules)), stored.where(F.isnotnull(INVALID)).select(f"{INVALID}.*")
+
+
 def invalid_rows(rows: DataFrame, table: Table) -> DataFrame:
     """The rows that break a rule, each as JSON with every rule it breaks."""
     rules = rules_of(table)

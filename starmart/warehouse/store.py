@@ -14,13 +14,14 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.concurrency import Job
 from starmart.operators.frames import literal_frame
 from starmart.operators.numbering import number_by_time, with_tie_breaker
 from starmart.storage.batches import BatchFolder, batch_name
 from starmart.storage.paths import SharedPath
 from starmart.storage.scratch import stashed
 from starmart.warehouse.layout import arrange, file_count
-from starmart.warehouse.rules import INVALID, enforce, invalid_rows, keeping_rules, rules_of, with_invalid_copy
+from starmart.warehouse.rules import enforce, invalid_rows, rules_of, split_by_rules, with_invalid_copy
 from starmart.warehouse.statements import as_columns, select_over
 from starmart.warehouse.tables import (
     ALL_TABLES,
@@ -188,20 +189,23 @@ class Warehouse:
         on_violation: OnViolation = OnViolation.REFUSE,
         note: Mapping[str, Any] | None = None,
         computed: Mapping[str, Column] | None = None,
+        alongside: Sequence[Job] = (),
     ) -> None:
         """Check, lay out and append ``rows``, all or nothing. Columns are matched by name.
 
         Earlier rows are never rewritten, and surrogate keys continue after the stored maximum. If ``batch``
         is committed already nothing happens, which makes a job safe to run again. ``note`` is stored with
         the batch. ``computed`` columns follow from the others and are added last, so they are never shuffled.
+        The jobs ``alongside`` run during the write and must succeed before it is committed.
         """
         folder, batch, computed = self.folder(table), batch_name(batch), dict(computed or {})
         if folder.find(batch):
             return
+        side_jobs = list(alongside)
 
         def commit(arranged: DataFrame) -> None:
             writer = arranged.withColumns(computed).select(*table.columns).write
-            folder.commit(batch, writer.option("maxRecordsPerFile", 0) if table.dist_key else writer, note)
+            folder.commit(batch, writer.option("maxRecordsPerFile", 0) if table.dist_key else writer, note, side_jobs)
             self._refresh_catalog(table)
 
         casts = (f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.supplied_fields)
@@ -213,7 +217,13 @@ class Warehouse:
             return
         # The rows are computed once. Checks and counts then read single columns, before anything is sorted.
         with stashed(with_tie_breaker(rows) if table.surrogate_key else rows) as stored:
-            valid = self._screen(table, stored, batch, on_violation) if checked else stored
+            valid = stored
+            if checked:
+                valid, invalid = split_by_rules(stored, table)
+                if on_violation is OnViolation.REFUSE:
+                    enforce(invalid, table)
+                else:
+                    side_jobs.append(lambda: self._set_aside(table, invalid, batch))
             if table.surrogate_key:
                 first_key = self._next_key(table)
                 commit(number_by_time(valid, table.primary_key, table.sort_key, file_count(stored), first_key))
@@ -254,13 +264,8 @@ class Warehouse:
         retired = [path for name, path in folders if name in current and path != current[name]]
         return [path for path in retired if BatchFolder(path).batches()]
 
-    def _screen(self, table: Table, stored: DataFrame, batch: str, on_violation: OnViolation) -> DataFrame:
-        invalid = stored.where(F.isnotnull(INVALID)).select(f"{INVALID}.*")
-        if on_violation is OnViolation.REFUSE:
-            enforce(invalid, table)
-        else:
-            self.append(SET_ASIDE_ROWS, invalid_rows(invalid, table), f"{batch}-{table.name}")
-        return keeping_rules(stored.drop(INVALID), table)
+    def _set_aside(self, table: Table, invalid: DataFrame, batch: str) -> None:
+        self.append(SET_ASIDE_ROWS, invalid_rows(invalid, table), f"{batch}-{table.name}")
 
     def _next_key(self, table: Table) -> int:
         """One more than the greatest stored key, which lies in the newest batch that has any rows."""
