@@ -28,7 +28,7 @@ from starmart.llm.spill import Disk, Tape, external_sort
 from starmart.llm.tasks import map_batches, over_texts
 from starmart.operators.frames import shuffle_partitions, union_all
 from starmart.operators.joins import KeySieve, skew_join
-from starmart.storage.scratch import scratch_folder, stash, stashed
+from starmart.storage.scratch import freeing_shuffles, scratch_folder, stash, stashed
 
 # Roughly the share of a window that its anchor leaves uncovered, at the first cut and at each further one.
 _ANCHOR_SLACK = (5 / 8, 1 / 6, 1 / 25, 0)
@@ -49,16 +49,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, memory_bytes: int = 32 <<
     """
     if length < 1:
         raise ValueError("length must be positive")
-    texts = keyed_texts(docs)
-    grams = sorted({length - int(length * slack) for slack in _ANCHOR_SLACK})
-    suspects = _shared_anchor_runs(texts, length, grams[0])
-    whole_texts = KeySieve(suspects.select(*text_key())).passed(texts).join(suspects, list(text_key()))
-    fragments = _fragments(whole_texts.withColumns({"first": F.lit(0), "copies": F.lit(1)}), length)
-    cleared = _unique_windows(_uncrowded(fragments, length, grams[1:]), length, memory_bytes)
-
-    # The cleared runs lie within the suspect ones, so an odd number of edges precedes just the repeated windows.
-    edges = suspects.selectExpr(*text_key(), "flatten(transform(runs, r -> array(r.first, r.first + r.windows))) edges")
-    findings = stash(edges.union(cleared).groupBy(*text_key()).agg(F.flatten(F.collect_list("edges")).alias("edges")))
+    with freeing_shuffles(docs.sparkSession):
+        findings = _repeated_windows(keyed_texts(docs), length, memory_bytes)
 
     def cut(texts: pa.Array, edges: pa.Array) -> pa.Array:
         return _cut_spans(texts, edges, length)
@@ -69,6 +61,19 @@ def remove_repeats(docs: DataFrame, length: int = 200, memory_bytes: int = 32 <<
     return rows.select(extended.alias("row")).select("row.*")
 
 
+def _repeated_windows(texts: DataFrame, length: int, memory_bytes: int) -> DataFrame:
+    """For each text that may have any, ``edges`` of which an odd number lie at or before just its repeated windows."""
+    grams = sorted({length - int(length * slack) for slack in _ANCHOR_SLACK})
+    suspects = _shared_anchor_runs(texts, length, grams[0])
+    whole_texts = KeySieve(suspects.select(*text_key())).passed(texts).join(suspects, list(text_key()))
+    fragments = _fragments(whole_texts.withColumns({"first": F.lit(0), "copies": F.lit(1)}), length)
+    cleared = _unique_windows(_uncrowded(fragments, length, grams[1:]), length, memory_bytes)
+
+    # The cleared runs lie within the suspect ones, so their edges cancel them out.
+    edges = suspects.selectExpr(*text_key(), "flatten(transform(runs, r -> array(r.first, r.first + r.windows))) edges")
+    return stash(edges.union(cleared).groupBy(*text_key()).agg(F.flatten(F.collect_list("edges")).alias("edges")))
+
+
 def _with_runs(texts: DataFrame, length: int, gram: int) -> DataFrame:
     find = partial(anchor_runs, window=length, gram=gram)
     return texts.withColumn("runs", over_texts(texts.sparkSession, find, ANCHOR_RUNS_TYPE, 1 << 16))
