@@ -44,7 +44,7 @@ def test_edited_notices_match_exactly_when_brute_force_containment_says_so():
 def test_odd_rows(spark):
     both = "ALL RIGHTS\nRESERVED, except parts under the MIT license."
     rows = [(1, None), (2, ""), (3, both), (3, both), (None, prose(0, 50_000) + " CC BY-NC-SA 4.0")]
-    rows += [(4, "all rights"), (5, "reserved; a licensed driver studied at MIT")]
+    rows += [(4, "all rights"), (5, "reserved; a licensed pilot studied at MIT")]
     found = scan_licenses(with_clashing_columns(documents(spark, rows, partitions=1), "licenses"))
     assert_keeps_clashing_columns(found)
     expected = [(doc_id, [], None) for doc_id in (1, 2, 4, 5)] + [(None, ["CC-BY-NC-SA-4.0"], "non_commercial")]
