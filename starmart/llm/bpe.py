@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import Ragged, offsets_of
 from starmart.llm.bpe_tables import PrefixEncoder
+from starmart.llm.pieces import split_pieces
 from starmart.llm.tasks import over_texts, prepare
 
-# The byte-level pre-tokenizer's pattern. No token reaches across two of its matches.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SLICE_BYTES = 1 << 20
 
 
@@ -76,9 +75,9 @@ class ByteLevelBpe:
 
     def _split(self, text: str) -> pa.StringArray:
         first, *rest = self._added_pattern.split(text)
-        pieces = _PIECES.findall(first)
+        pieces = split_pieces(first)
         for added, between in zip(rest[::2], rest[1::2], strict=True):
-            pieces += [added, *_PIECES.findall(between)]
+            pieces += [added, *split_pieces(between)]
         return pa.array(pieces, pa.string())
 
 

@@ -1,8 +1,9 @@
 import os
 import random
 import struct
+import sys
 from hashlib import sha256
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from starmart.llm import bpe
 from starmart.llm.arrays import Ragged
 from starmart.llm.bpe_tables import PrefixEncoder
+from starmart.llm.pieces import split_pieces
 from starmart.llm.queries import standard_tokenizer, token_round_trip
 from starmart.operators.frames import literal_frame
 from tests.comparing import assert_same_rows, tuples
@@ -56,6 +58,19 @@ def test_ids_equal_those_of_the_tokenizers_library(library, texts):
     assert standard_tokenizer().decode(encoded).to_pylist() == texts
 
 
+def test_every_code_point_is_split_as_by_the_tokenizers_library(library):
+    points = [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    for block in batched(points, 4096):
+        text = "".join(f"a{chr(point)}1" for point in block)
+        expected = [text[start:end] for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
+        assert split_pieces(text) == expected
+
+
+def test_a_letter_that_is_newer_than_the_tokenizer_counts_as_a_sign(library):
+    texts = ["\U000323b0's", "\U00013460's"]
+    assert standard_tokenizer().encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
 def test_odd_rows_survive_the_round_trip(spark, library):
     texts = [None, "", "twice", "twice", "=" * 50_001, prose(1, 5_000).replace(" ", ""), prose(2, 100_000)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "token_ids", "decoded")
