@@ -4,9 +4,13 @@ The method is that of Joshi, Halseth and Kanerva, "Language Geometry Using Rando
 fixed random vector of signs. A trigram binds its letters' vectors by multiplying them, each rotated by its place. A
 text bundles its trigrams by adding them, and a language's prototype bundles its texts. A trigram weighs one more with
 each doubling of its count in a text, so that a repeated line does not drown the rest.
+
+Cosines grow with a text's size, and sooner in a small alphabet than in a large one. Learning therefore also measures
+the cosine that each language's own texts usually reach at each size, and the filter asks for a share of that.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,47 +28,54 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 
 _POINT_BITS = 21
+_SIZE_CLASSES = 16
 _TRIGRAMS_AT_ONCE = 512
 _SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """One row of ``prototypes`` for each of the sorted ``languages``."""
+    """For each of the sorted ``languages``, a row of ``prototypes`` and one of ``usual_scores`` by size class."""
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    usual_scores: np.ndarray
 
     def classify(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's closest language and its cosine, and whether the text has any letter."""
+        """Each text's closest language, its cosine, the usual cosine at its size, and whether it has any letter."""
         vectors = text_vectors(texts, self.prototypes.shape[1])
         has_letters = vectors.any(axis=1)
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names, (scores, usual) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         if self.languages:
             vectors = vectors[has_letters]
-            lengths = np.outer(np.linalg.norm(vectors, axis=1), np.linalg.norm(self.prototypes, axis=1))
-            cosines = vectors @ self.prototypes.T / lengths
-            names[has_letters] = np.array(self.languages, object)[cosines.argmax(axis=1)]
+            lengths = np.linalg.norm(vectors, axis=1)
+            cosines = vectors @ self.prototypes.T / np.outer(lengths, np.linalg.norm(self.prototypes, axis=1))
+            closest = cosines.argmax(axis=1)
+            names[has_letters] = np.array(self.languages, object)[closest]
             scores[has_letters] = cosines.max(axis=1).clip(0, 1)
-        return pa.StructArray.from_arrays([names, scores, has_letters], ["lang_pred", "score", "has_letters"])
+            usual[has_letters] = self.usual_scores[closest, _size_classes(lengths**2 / vectors.shape[1])]
+        fields = {"lang_pred": names, "score": scores, "usual_score": usual, "has_letters": has_letters}
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
 
 
 def learn_profiles(labelled: DataFrame, dimensions: int = 2048) -> LanguageProfiles:
     """Bundle the whole ``text`` of every row into the prototype of its ``lang``.
 
     Rows without a label or without a letter teach nothing, and repeated rows count each time. Tasks send one sum per
-    language, and the sums are whole numbers, so the result does not depend on how the rows are split.
+    language and size class, and the sums are whole numbers, so the result does not depend on how the rows are split.
     """
     if dimensions <= 0 or dimensions % 64:
         raise ValueError("dimensions must be a positive multiple of 64")
     rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), text_bytes().alias("text"))
-    sums = map_batches(rows, partial(_bundle_languages, dimensions=dimensions), "lang string, vector array<bigint>")
-    totals = sums.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
-    vector = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]
-    found = sorted(totals.groupBy("lang").agg(vector).limit(MAX_LANGUAGES + 1).collect())
-    _check_language_count(len(found))
-    prototypes = np.array([vector for _, vector in found], float).reshape(-1, dimensions)
-    return LanguageProfiles(tuple(name for name, _ in found), prototypes)
+    schema = "lang string, size_class int, sums binary"
+    by_task = map_batches(rows, partial(_bundle_languages, dimensions=dimensions), schema)
+    totals = map_batches(by_task.repartition("lang", "size_class"), _add_bundles, schema)
+    sums = defaultdict(lambda: np.zeros((_SIZE_CLASSES, dimensions + 2)))
+    for language, size_class, content in sorted(totals.limit(MAX_LANGUAGES * _SIZE_CLASSES + 1).collect()):
+        sums[language][size_class] = np.frombuffer(content, np.int64)
+        _check_language_count(len(sums))
+    prototypes = np.array([each[:, :dimensions].sum(axis=0) for each in sums.values()]).reshape(-1, dimensions)
+    return LanguageProfiles(tuple(sums), prototypes, np.array([_usual_scores(each) for each in sums.values()]))
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -78,14 +89,19 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return docs.withColumn(name, _verdict(docs.sparkSession, profiles)).withColumns(fields).drop(name)
 
 
-def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.05) -> DataFrame:
-    """The unchanged rows whose text has letters and reaches ``min_score`` in a learned language.
+def keep_known_languages(
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.05, min_fit: float = 1 / 3
+) -> DataFrame:
+    """The unchanged rows whose text has letters and resembles a learned language.
 
-    Unrelated vectors of 2,048 dimensions have cosines of about 0.02. If no language was learned there is nothing to
-    compare with, and only texts without letters go.
+    Its cosine must reach ``min_score``, which is above chance: unrelated vectors of 2,048 dimensions have about 0.02.
+    It must also reach the share ``min_fit`` of what is usual for that language and size, which rules out most texts
+    of other languages in the same script. If no language was learned, only texts without letters go.
     """
     name = unused_name(docs)
-    known = F.col(name)["has_letters"] & (F.col(name)["score"] >= (min_score if profiles.languages else 0))
+    verdict = F.col(name)
+    required = F.greatest(min_fit * verdict["usual_score"], F.lit(min_score if profiles.languages else 0))
+    known = verdict["has_letters"] & (verdict["score"] >= required)
     return docs.withColumn(name, _verdict(docs.sparkSession, profiles)).where(known).drop(name)
 
 
@@ -131,16 +147,55 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return owners(np.diff(np.searchsorted(letters, text.offsets + np.arange(len(text) + 1)))), packed[letters]
 
 
+def _size_classes(sizes: np.ndarray) -> np.ndarray:
+    """A text's size is its vector's mean square, about its number of trigrams. Each class doubles the one before."""
+    return np.frexp(sizes)[1].clip(0, _SIZE_CLASSES - 1)
+
+
 def _bundle_languages(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[tuple]:
-    sums: dict[str, np.ndarray] = {}
+    """By language and size class, the sum of the texts' vectors, followed by those of their lengths and sizes."""
+    sums: dict[tuple[str, int], np.ndarray] = {}
     for batch in batches:
         for rows in slices(batch["text"], _SLICE_BYTES):
-            vectors = text_vectors(batch["text"][rows], dimensions).astype(np.int64)
-            for language, vector in zip(batch["lang"][rows].to_pylist(), vectors, strict=True):
-                if vector.any():
-                    sums[language] = sums.get(language, 0) + vector
-            _check_language_count(len(sums))
-    yield list(sums), list(sums.values())
+            vectors = text_vectors(batch["text"][rows], dimensions)
+            lengths = np.linalg.norm(vectors, axis=1)
+            sizes = lengths**2 / dimensions
+            keys = zip(batch["lang"][rows].to_pylist(), _size_classes(sizes).tolist(), strict=True)
+            for key, terms in zip(keys, np.column_stack([vectors, lengths, sizes]).astype(np.int64), strict=True):
+                if terms.any():
+                    sums[key] = sums.get(key, 0) + terms
+            _check_language_count(len({language for language, _ in sums}))
+    yield _as_columns(sums)
+
+
+def _add_bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    sums: dict[tuple[str, int], np.ndarray] = {}
+    for batch in batches:
+        for language, size_class, content in zip(*batch.to_pydict().values(), strict=True):
+            sums[language, size_class] = sums.get((language, size_class), 0) + np.frombuffer(content, np.int64)
+    yield _as_columns(sums)
+
+
+def _as_columns(sums: Mapping[tuple[str, int], np.ndarray]) -> tuple[list, list, list]:
+    return [language for language, _ in sums], [size for _, size in sums], [each.tobytes() for each in sums.values()]
+
+
+def _usual_scores(sums: np.ndarray) -> np.ndarray:
+    """By size class, the mean cosine between a language's texts and its prototype, without their own share in it.
+
+    A class never expects more than a larger one does, so much-repeated texts cannot raise the bar for their size. A
+    class without examples expects the least that halving a text leaves of its cosine.
+    """
+    bundles, lengths, sizes = sums[:, :-2], sums[:, -2], sums[:, -1]
+    prototype = bundles.sum(axis=0)
+    with_others = (bundles @ prototype - sizes * len(prototype)) / np.linalg.norm(prototype)
+    scores = (with_others / np.maximum(lengths, 1)).clip(0, 1)
+    largest = np.flatnonzero(lengths)[-1]
+    scores[largest:] = scores[largest]
+    for size_class in reversed(range(largest)):
+        above = scores[size_class + 1]
+        scores[size_class] = min(scores[size_class], above) if lengths[size_class] else above / np.sqrt(2)
+    return scores
 
 
 def _check_language_count(count: int) -> None:
@@ -150,5 +205,5 @@ def _check_language_count(count: int) -> None:
 
 def _verdict(spark: SparkSession, profiles: LanguageProfiles) -> Column:
     shared = spark.sparkContext.broadcast(profiles)
-    result_type = "lang_pred string, score double, has_letters boolean"
+    result_type = "lang_pred string, score double, usual_score double, has_letters boolean"
     return over_texts(spark, lambda texts: shared.value.classify(texts), result_type, _SLICE_BYTES)

@@ -70,6 +70,28 @@ def test_the_filter_drops_unknown_scripts_and_texts_without_letters(spark, profi
     assert_same_rows(keep_known_languages(docs, learn_profiles(labelled(spark, []))).select("doc_id"), [(1,), (2,)])
 
 
+def test_the_filter_drops_an_unlearned_language_in_a_learned_script(spark, data_root):
+    docs = corpus_table(spark, str(data_root / "sf0.01"), "documents")
+    kept = keep_known_languages(docs, learn_profiles(docs.where("lang != 'de'")))
+    before, after = (Counter(row.lang for row in rows.select("lang").collect()) for rows in (docs, kept))
+    assert after["de"] < 0.2 * before["de"]
+    assert all(after[name] > 0.98 * before[name] for name in before if name != "de")
+
+
+def test_the_filter_expects_less_of_a_large_alphabet(spark):
+    letters = "".join(map(chr, range(0x4E00, 0x4E40)))
+    learned = learn_profiles(labelled(spark, [("dd", prose(seed, 300, letters)) for seed in range(300)]))
+    unseen = documents(spark, [(seed, prose(-seed, 300, letters)) for seed in range(1, 21)])
+    assert identify_languages(unseen, learned).agg(F.max("score")).first()[0] < 0.25
+    assert keep_known_languages(unseen, learned).count() == 20
+
+
+def test_a_much_repeated_text_does_not_push_others_of_its_size_out(spark):
+    texts = [prose(seed, length, ALPHABETS["aa"]) for length in (40, 400) for seed in range(20)]
+    learned = learn_profiles(labelled(spark, [("aa", text) for text in [*texts, *[prose(0, 25, "wxyz")] * 400]]))
+    assert keep_known_languages(documents(spark, enumerate(texts)), learned).count() == len(texts)
+
+
 def test_empty_tables(spark, profiles):
     assert tuples(identify_languages(documents(spark, []), profiles)) == []
     untaught = learn_profiles(labelled(spark, []))
