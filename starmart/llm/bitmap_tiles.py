@@ -82,6 +82,16 @@ def linked_labels(sets: list[np.ndarray], labels: np.ndarray, threshold: Fractio
     return labels
 
 
+def linked_pairs(sets: list[np.ndarray], threshold: Fraction) -> Iterator[tuple[int, int, float]]:
+    """The positions of every two sets that link, and their similarity. The sets must ascend in size."""
+    sizes = np.array([len(members) for members in sets])
+    for row, partners in _bitmap_partners(sizes, list(map(bitmap, sets)), np.arange(len(sets)), threshold):
+        for other in partners:
+            overlap, total_size = _overlap(sets[row], sets[other]), sizes[row] + sizes[other]
+            if _suffices(overlap, total_size, threshold):
+                yield row, other, overlap / (total_size - overlap)
+
+
 def _bitmap_partners(sizes: np.ndarray, bitmaps: list, labels: np.ndarray, threshold: Fraction) -> Iterator[tuple]:
     """Each row with the later rows of other labels that neither size nor bitmap rules out.
 

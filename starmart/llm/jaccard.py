@@ -1,4 +1,4 @@
-"""Groups documents whose sets of word shingles are similar, exactly, in size-banded tiles.
+"""Joins and groups documents whose sets of word shingles are similar, exactly, in size-banded tiles.
 
 1. A sketch of fixed size counts all shingles. It only orders them, rarest first, and never affects the result.
 2. Linked sets share one of their rarest shingles in some size band. All holders of such a key join the canopy of its
@@ -12,10 +12,11 @@ Words are the runs between ASCII white space, with A-Z in lower case. A text wit
 shingle. A null or wordless text has the empty set and links with nothing. Texts of any length are used whole.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from starmart.llm.lookups import without_ids
 from starmart.llm.tasks import map_batches, over_texts, slices
 from starmart.llm.words import shingles, spaced_words
 from starmart.operators.components import connected_components
+from starmart.operators.frames import union_all
 from starmart.operators.joins import KeySieve, skew_join
 from starmart.storage.scratch import freeing_shuffles, stash
 
@@ -39,6 +41,30 @@ _SKETCH_PARTS = 1 << 10
 _SHINGLES_PER_BLOCK = 1 << 19
 _TILES_PER_LEADER = 1 << 10
 _CANOPY = ["leader", "band"]
+_LINKABLE = "size > 0 AND doc_id IS NOT NULL"
+
+
+class SimilarityJoin(NamedTuple):
+    """The links between distinct sets, and the rows that have each set.
+
+    ``pairs`` has ``left_id``, ``right_id`` and ``similarity``. ``members`` has a row for each document: ``doc_id``,
+    ``n_shingles``, ``n_links`` and ``representative_id``, the id under which its set appears in ``pairs``.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+
+def similarity_join(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_docs: int = 128) -> SimilarityJoin:
+    """Every link with its exact similarity, under the rules of ``similarity_components``.
+
+    Rows with equal sets are represented by their smallest id, so copies are never expanded into pairs. ``n_links``
+    counts all other rows that a row links with, its copies included. Each row is judged by its own text, also if its
+    id is repeated. A row without an id or without words has no links and no representative. A family of near copies
+    has quadratically many links, so use ``similarity_components`` where the groups are enough.
+    """
+    with freeing_shuffles(docs.sparkSession):
+        return _join_of(docs, width, threshold, block_docs).pairs_and_members()
 
 
 def similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.8, block_docs: int = 128) -> DataFrame:
@@ -49,11 +75,8 @@ def similarity_components(docs: DataFrame, width: int = 5, threshold: float = 0.
     gets an answer. A null id links with nothing and has a null component. Other columns are ignored, and an empty
     table gives no rows. A tile holds about twice ``block_docs`` documents at most, and fewer long ones.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be positive, and threshold above 0 and at most 1")
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     with freeing_shuffles(docs.sparkSession):
-        return _Join(texts, width, Fraction(threshold).limit_denominator(10**6), block_docs).components()
+        return _join_of(docs, width, threshold, block_docs).components()
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -71,9 +94,8 @@ class _Join:
 
     def components(self) -> DataFrame:
         signatures = stash(self._signatures())
-        linkable = signatures.where("size > 0 AND doc_id IS NOT NULL")
-        # The first document with a set stands for all that have it.
-        sets = stash(linkable.groupBy("digest", "size", "bitmap").agg(F.min("doc_id").alias("doc_id")))
+        linkable = signatures.where(_LINKABLE)
+        sets = stash(_distinct_sets(linkable).drop("copies"))
         members = stash(self._canopy_members(linkable, sets))
 
         firsts = sets.selectExpr("digest", "doc_id AS dst")
@@ -88,6 +110,31 @@ class _Join:
             labelled = labelled.withColumn("label", F.coalesce("merged", "label"))
         return labelled.selectExpr("doc_id", "size AS n_shingles", "label AS component_id")
 
+    def pairs_and_members(self) -> SimilarityJoin:
+        signatures = stash(self._signatures())
+        linkable = signatures.where(_LINKABLE)
+        sets = stash(_distinct_sets(linkable))
+        # With a label of its own, no set counts as connected to another, so all pairs of blocks are compared.
+        placed = stash(self._canopy_members(linkable, sets.drop("copies").withColumn("label", F.xxhash64("digest"))))
+        schema = "left binary, right binary, similarity double"
+        links = stash(self._verified(_across_blocks(placed), _measure_tiles, schema).distinct())
+        for side in ("left", "right"):
+            ends = sets.selectExpr(f"digest AS {side}", f"doc_id AS {side}_id", f"copies AS {side}_copies")
+            links = stash(skew_join(links, ends, [side]))
+        ordered = ("least(left_id, right_id) AS left_id", "greatest(left_id, right_id) AS right_id")
+
+        reached = links.selectExpr("stack(2, left, right_copies, right, left_copies) AS (digest, copies)")
+        partners = reached.groupBy("digest").agg(F.sum("copies").alias("partners"))
+        counted = sets.join(partners, "digest", "left").selectExpr(
+            "digest", "doc_id AS representative_id", "copies - 1 + coalesce(partners, 0) AS n_links"
+        )
+        linked = skew_join(linkable.select("doc_id", "size", "digest"), stash(counted), ["digest"])
+        members = union_all([linked, signatures.where(f"NOT ({_LINKABLE})").select("doc_id", "size")])
+        return SimilarityJoin(
+            links.selectExpr(*ordered, "similarity"),
+            members.selectExpr("doc_id", "size AS n_shingles", "coalesce(n_links, 0) AS n_links", "representative_id"),
+        )
+
     @cached_property
     def _cell_ranks(self) -> Broadcast:
         """The rank of each of the sketch's counters: 4 MB whatever the corpus."""
@@ -121,12 +168,29 @@ class _Join:
 
     def _links(self, placed: DataFrame) -> DataFrame:
         """Edges that connect the labels of all linked documents that share a ``tile``."""
+        return self._verified(placed, _connect_tiles, "src bigint, dst bigint")
+
+    def _verified(self, placed: DataFrame, compare: Callable[..., Iterator], result_schema: str) -> DataFrame:
+        """Screen each ``tile`` by its bitmaps, then fetch the texts that remain and ``compare`` them."""
         screen = partial(_screen_tiles, threshold=self.threshold)
         schema = "tile binary, doc_id bigint, size bigint, label bigint"
         plausible = stash(map_batches(_gather_tiles(placed, "bitmap"), screen, schema).distinct())
         filled = plausible.join(KeySieve(plausible.select("doc_id")).passed(self.texts), "doc_id")
-        verify = partial(_verify_tiles, width=self.width, ranks=self._cell_ranks, threshold=self.threshold)
-        return map_batches(_gather_tiles(filled, "text"), verify, "src bigint, dst bigint")
+        verify = partial(compare, width=self.width, ranks=self._cell_ranks, threshold=self.threshold)
+        return map_batches(_gather_tiles(filled, "text"), verify, result_schema)
+
+
+def _join_of(docs: DataFrame, width: int, threshold: float, block_docs: int) -> _Join:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("width must be positive, and threshold above 0 and at most 1")
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    return _Join(texts, width, Fraction(threshold).limit_denominator(10**6), block_docs)
+
+
+def _distinct_sets(signatures: DataFrame) -> DataFrame:
+    """The first document with a set stands for all its ``copies``."""
+    by_set = signatures.groupBy("digest", "size", "bitmap")
+    return by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
 
 
 def _with_labels(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -227,7 +291,7 @@ def _screen_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Ite
             yield map(list, zip(*kept, strict=True))
 
 
-def _verify_tiles(
+def _connect_tiles(
     batches: Iterator[pa.RecordBatch], width: int, ranks: Broadcast, threshold: Fraction
 ) -> Iterator[tuple]:
     for batch in batches:
@@ -240,3 +304,17 @@ def _verify_tiles(
             edges.update(edge for edge in zip(labels[order], reached, strict=True) if edge[0] != edge[1])
         if edges:
             yield map(list, zip(*edges, strict=True))
+
+
+def _measure_tiles(
+    batches: Iterator[pa.RecordBatch], width: int, ranks: Broadcast, threshold: Fraction
+) -> Iterator[tuple]:
+    """Each tile's links, as the digests of their two sets in order and their similarity."""
+    for batch in batches:
+        for _, _, _, texts in _tiles(batch):
+            sets = sorted(filter(len, _sets(texts, width, ranks)), key=len)
+            by_digest = {xxhash.xxh3_128_digest(members): members for members in sets}
+            digests = list(by_digest)
+            found = bitmap_tiles.linked_pairs(list(by_digest.values()), threshold)
+            if links := [(*sorted([digests[row], digests[other]]), similarity) for row, other, similarity in found]:
+                yield map(list, zip(*links, strict=True))

@@ -10,18 +10,20 @@ from hypothesis import strategies as st
 
 from starmart.llm import bitmap_tiles, jaccard
 from starmart.llm.arrays import mix
-from starmart.llm.jaccard import drop_near_copies, similarity_components
+from starmart.llm.jaccard import drop_near_copies, similarity_components, similarity_join
 from starmart.llm.queries import SIMILAR_DOCUMENTS_SQL, similar_documents
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import assert_keeps_clashing_columns, documents, edited, prose, with_clashing_columns, words
 from tests.llm.sql import assert_matches_corpus_sql
 
 
+def shingle_set(text: str | None, width: int) -> frozenset:
+    split = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+    return frozenset(tuple(split[at : at + width]) for at in range(max(len(split) - width + 1, 1))) - {()}
+
+
 def brute_force(rows: list[tuple], width: int, threshold: Fraction) -> list[tuple]:
-    sets = []
-    for _, text in rows:
-        split = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        sets.append({tuple(split[at : at + width]) for at in range(max(len(split) - width + 1, 1))} - {()})
+    sets = [shingle_set(text, width) for _, text in rows]
     labels = {doc_id: doc_id for doc_id, _ in rows}
     for ((a, _), left), ((b, _), right) in combinations(zip(rows, sets, strict=True), 2):
         if None not in (a, b) and left and len(left & right) >= threshold * len(left | right):
@@ -47,6 +49,27 @@ def test_components_equal_brute_force_however_small_the_tiles(spark, no_broadcas
     assert_same_rows(found, brute_force(families(), width, Fraction(threshold)))
 
 
+@pytest.mark.parametrize(("width", "threshold", "block_docs"), [(3, "0.9", 128), (5, "0.8", 3)])
+def test_pairs_and_link_counts_equal_brute_force(spark, no_broadcast, width, threshold, block_docs):
+    text = prose("twins", 100)
+    odd = [(2000, text), (2000, f"{text} more"), (2000, ""), (2001, text), (2001, text), (2002, None), (None, text)]
+    rows = [*families(), *odd]
+    docs = with_clashing_columns(documents(spark, rows), "copies", "n_links")
+    found = similarity_join(docs, width, float(threshold), block_docs)
+
+    def links(left: frozenset, right: frozenset) -> bool:
+        return len(left & right) >= Fraction(threshold) * len(left | right)
+
+    sets = [(doc_id, shingle_set(text, width)) for doc_id, text in rows]
+    linkable = [(doc_id, members) for doc_id, members in sets if doc_id is not None and members]
+    first = {members: min(doc_id for doc_id, other in linkable if other == members) for _, members in linkable}
+    pairs = [(*sorted([first[a], first[b]]), len(a & b) / len(a | b)) for a, b in combinations(first, 2) if links(a, b)]
+    members = [(doc_id, len(a), sum(links(a, b) for _, b in linkable) - 1, first[a]) for doc_id, a in linkable]
+    members += [(doc_id, len(a), 0, None) for doc_id, a in sets if doc_id is None or not a]
+    assert_same_rows(found.pairs, pairs)
+    assert_same_rows(found.members, members)
+
+
 def test_odd_rows(spark):
     long, nine = words("long", 100_000), words("nine", 11)
     texts = [None, "", " \t\n", "One", "oNE\r", "one two", "É", "é", "a b", "a b", "x " * 50, "x x x"]
@@ -79,6 +102,10 @@ def test_an_empty_table_has_no_components(spark):
     assert tuples(similarity_components(documents(spark, []))) == []
 
 
+def test_an_empty_table_has_no_pairs_and_no_members(spark):
+    assert list(map(tuples, similarity_join(documents(spark, [])))) == [[], []]
+
+
 @given(st.sets(st.integers(1, 80), min_size=1), st.sets(st.integers(1, 80), max_size=12))
 def test_neither_keys_nor_bitmaps_lose_a_pair_that_just_reaches_the_threshold(members, flipped):
     other = members ^ flipped
