@@ -26,13 +26,15 @@ from starmart.llm.induced_sort import suffixes_descending
 from starmart.llm.lookups import keyed_texts, text_key, with_findings
 from starmart.llm.spill import Disk, Tape, external_sort
 from starmart.llm.tasks import map_batches, over_texts
-from starmart.operators.frames import shuffle_partitions, union_all
+from starmart.operators.frames import estimated_bytes, shuffle_partitions, union_all
 from starmart.operators.joins import KeySieve, skew_join
 from starmart.storage.scratch import freeing_shuffles, scratch_folder, stash, stashed
 
 # Roughly the share of a window that its anchor leaves uncovered, at the first cut and at each further one.
 _ANCHOR_SLACK = (5 / 8, 1 / 6, 1 / 25, 0)
 _MIN_CROWD = 1_000
+# Stored bytes of fragments per shard. It bounds what a sort keeps outside its queues, and what a lost task repeats.
+_SHARD_BYTES = 64 << 20
 # Ends each fragment in a shard's text. It equals no byte, so no window matches across it.
 _SEPARATOR = 256
 
@@ -67,7 +69,8 @@ def _repeated_windows(texts: DataFrame, length: int, memory_bytes: int) -> DataF
     suspects = _shared_anchor_runs(texts, length, grams[0])
     whole_texts = KeySieve(suspects.select(*text_key())).passed(texts).join(suspects, list(text_key()))
     fragments = _fragments(whole_texts.withColumns({"first": F.lit(0), "copies": F.lit(1)}), length)
-    cleared = _unique_windows(_uncrowded(fragments, length, grams[1:]), length, memory_bytes)
+    shards = max(shuffle_partitions(texts.sparkSession), estimated_bytes(fragments) // _SHARD_BYTES)
+    cleared = _unique_windows(_uncrowded(fragments, length, grams[1:], shards), length, shards, memory_bytes)
 
     # The cleared runs lie within the suspect ones, so their edges cancel them out.
     edges = suspects.selectExpr(*text_key(), "flatten(transform(runs, r -> array(r.first, r.first + r.windows))) edges")
@@ -96,12 +99,12 @@ def _fragments(texts: DataFrame, length: int) -> DataFrame:
     return stash(fragments.groupBy("anchor", "text").agg(F.sum("copies").alias("copies"), *place))
 
 
-def _uncrowded(fragments: DataFrame, length: int, grams: list[int]) -> DataFrame:
+def _uncrowded(fragments: DataFrame, length: int, grams: list[int], shards: int) -> DataFrame:
     """Cut again by longer ``grams`` wherever one anchor has over a quarter of a shard's fair share of fragments."""
-    limit = max(_MIN_CROWD, fragments.count() // (4 * shuffle_partitions(fragments.sparkSession)))
+    limit = max(_MIN_CROWD, fragments.count() // (4 * shards))
     ready = []
     for gram in grams:
-        # By that limit there are at most four such anchors for each shuffle partition.
+        # By that limit there are at most four such anchors for each shard.
         crowded = F.broadcast(stash(fragments.groupBy("anchor").count().where(F.col("count") > limit)))
         if crowded.isEmpty():
             break
@@ -110,15 +113,15 @@ def _uncrowded(fragments: DataFrame, length: int, grams: list[int]) -> DataFrame
     return union_all([*ready, fragments])
 
 
-def _unique_windows(fragments: DataFrame, length: int, memory_bytes: int) -> DataFrame:
+def _unique_windows(fragments: DataFrame, length: int, shards: int, memory_bytes: int) -> DataFrame:
     """The runs of windows that occur only once after all, each as its text's key and its two ``edges``."""
     spark = fragments.sparkSession
     # An anchor whose fragments all have copies needs no sorting: every one of its windows is repeated.
     undecided = KeySieve(fragments.where("copies = 1").select("anchor")).passed(fragments)
-    shards = undecided.repartition(shuffle_partitions(spark), "anchor")
-    shards = shards.withColumn("fewest", F.min("copies").over(Window.partitionBy("anchor"))).where("fewest = 1")
+    dealt = undecided.repartition(shards, "anchor")
+    dealt = dealt.withColumn("fewest", F.min("copies").over(Window.partitionBy("anchor"))).where("fewest = 1")
     sort = partial(_sort_shard, length=length, folder=scratch_folder(spark, "spill").uri(), memory_bytes=memory_bytes)
-    runs = map_batches(shards, sort, "id bigint, version bigint, start int, end int")
+    runs = map_batches(dealt, sort, "id bigint, version bigint, start int, end int")
     return runs.select("id", "version", F.array("start", "end").alias("edges"))
 
 

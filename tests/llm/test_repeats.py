@@ -16,6 +16,7 @@ from starmart.llm.induced_sort import suffixes_descending
 from starmart.llm.queries import repeated_passages
 from starmart.llm.repeats import remove_repeats
 from starmart.llm.spill import Disk, SpillingQueue
+from starmart.operators.frames import shuffle_partitions
 from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpora import assert_keeps_clashing_columns, documents, prose, with_clashing_columns
 
@@ -100,6 +101,16 @@ def test_the_edges_of_a_very_common_passage_are_spread_over_shards(spark):
     assert sort.call_args.args[0].groupBy("anchor").count().where("count > 1000").isEmpty()
 
 
+def test_the_number_of_shards_follows_the_amount_of_text(spark):
+    rows = [(number, f"{prose(number, 25)} {prose(-(number // 2), 60)} {prose(-number, 9)}") for number in range(2, 60)]
+    with (
+        patch.object(repeats, "_SHARD_BYTES", 1_000),
+        patch.object(repeats, "_unique_windows", wraps=repeats._unique_windows) as sort,
+    ):
+        assert_equals_brute_force(spark, rows, 200)
+    assert sort.call_args.args[2] > shuffle_partitions(spark)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert tuples(remove_repeats(documents(spark, []))) == []
 
