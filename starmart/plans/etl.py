@@ -114,6 +114,7 @@ def run_etl(
     for result in run.load_staging(sources, max_errors):
         if result.status == FAILED:
             raise LoadFailed(result)
+    options.record(warehouse)
     run.fill_all(StagedStar.of(warehouse, options), STAR_TABLES, on_violation, concurrent)
     return run
 
@@ -126,4 +127,5 @@ def rebuild_star(
         warehouse.require(table)
     with warehouse.replacing(*STAR_TABLES, SET_ASIDE_ROWS) as draft:
         Run(draft).fill_all(StagedStar.of(warehouse, options), STAR_TABLES, on_violation)
+    options.record(warehouse)
     warehouse.create_all()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from starmart.operators.joins import skew_join
 from starmart.operators.numbering import number_pinned_rows
 from starmart.plans.dimensions import artist_rows, latest_users, song_rows, time_rows, user_rows
 from starmart.plans.plays import count_facts, match_plays, match_plays_by_length
+from starmart.storage.paths import SharedPath
 from starmart.storage.scratch import pin
 from starmart.warehouse.rules import valid_rows
 from starmart.warehouse.store import Warehouse
@@ -108,6 +110,20 @@ class StarOptions:
     duration_tolerance: float | None = None
     latest_users: bool = False
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> StarOptions:
+        """The options of the warehouse's latest build. They outlast compactions and purges, but not a reset."""
+        history = _options_history(warehouse)
+        # A writer that was killed may have left an empty file.
+        records = filter(None, ((history / name).read_text() for name in reversed(history.names())))
+        return cls(**json.loads(next(records, "{}")))
+
+    def record(self, warehouse: Warehouse) -> None:
+        """Make these the options that later deliveries follow."""
+        if self != StarOptions.of(warehouse):
+            history = _options_history(warehouse)
+            (history / f"{len(history.names()):06d}.json").write_new_text(json.dumps(asdict(self)))
+
 
 @dataclass(frozen=True)
 class StagedStar(Star):
@@ -164,5 +180,9 @@ class StagedStar(Star):
         return latest_users(self.events).drop("last_ts") if self.options.latest_users else user_rows(self.events)
 
 
+def _options_history(warehouse: Warehouse) -> SharedPath:
+    return warehouse.ledger(FACT_SONGPLAYS) / "options"
+
+
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]

@@ -218,14 +218,12 @@ HANDLED_FILES = Table(
     ),
 )
 
-# The staged plays that matched no song when they were last looked at, in the columns that a fact needs.
+_MATCH_COLUMNS = ("artist", "length", "level", "location", "page", "session_id", "song", "ts", "user_agent", "user_id")
+
+# The staged plays that matched no song when they were last looked at, in the columns that a match and its fact need.
 WAITING_PLAYS = Table(
     "waiting_plays",
-    tuple(
-        field
-        for field in STAGING_EVENTS.fields
-        if field.name in ("artist", "level", "location", "page", "session_id", "song", "ts", "user_agent", "user_id")
-    ),
+    tuple(field for field in STAGING_EVENTS.fields if field.name in _MATCH_COLUMNS),
     distribution=Distribution.AS_COMPUTED,
 )
 

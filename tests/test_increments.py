@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import timestamp_literal
 from starmart.plans import increments, merges, summaries
-from starmart.plans.etl import Run, Sources
+from starmart.plans.etl import Run, Sources, rebuild_star
 from starmart.plans.file_loads import load_new_log_files
 from starmart.plans.maintenance import compact
+from starmart.plans.star import StarOptions
 from starmart.queries.increments import append_new_songplays
 from starmart.queries.star_schema import FACT_SONGPLAYS_WITHOUT_KEY_SQL
 from starmart.sources.files import MissingSource
@@ -18,6 +19,7 @@ from starmart.sources.path_spec import DEFAULT_EVENT_SPEC
 from starmart.warehouse.tables import (
     DIM_SONGS,
     DIM_TIMES,
+    DIM_USERS,
     FACT_SONGPLAYS,
     HANDLED_FILES,
     LOAD_ERRORS,
@@ -163,6 +165,25 @@ def test_every_delivered_song_record_is_accounted_for(spark, warehouse, tmp_path
     assert warehouse.read(FACT_SONGPLAYS).count() == 1
 
 
+def test_a_delivery_follows_the_options_that_the_star_was_built_with(spark, warehouse, tmp_path):
+    staged = [event(ts=10), event(ts=11, song="Late"), event(ts=12, song="Late", length=250.0)]
+    Run(warehouse).fill_all(star_of(spark, staged, [song()]), STAGING_TABLES)
+    rebuild_star(warehouse, StarOptions(duration_tolerance=2.0, latest_users=True))
+    compact(warehouse, FACT_SONGPLAYS)
+    events = [event(ts=20, level="paid"), event(ts=5, length=250.0, last_name="Older"), event(ts=21, user_id=2)]
+    sources = delivery(tmp_path / "raw", [song_text(song(title="Late", song_id="SO2"))], events)
+
+    with killed_before_commit("staging_events"):
+        increments.apply_delivery(warehouse, sources, "monday")
+    increments.apply_delivery(warehouse, sources, "monday")
+
+    assert_same_rows(warehouse.read(DIM_USERS).select("user_id", "level"), [(1, "paid"), (2, "free")])
+    facts = warehouse.read(FACT_SONGPLAYS).select("user_id", "song_id")
+    assert_same_rows(facts, [(1, "SO1"), (1, "SO2"), (1, "SO1"), (2, "SO1")])
+    warehouse.reset()
+    assert StarOptions.of(warehouse) == StarOptions()
+
+
 def test_waiting_plays_are_found_in_new_batches_only_and_survive_a_compaction(spark, warehouse):
     Run(warehouse).fill_all(star_of(spark, [event(), event(song="Late")], [song()]), STAGING_TABLES)
     assert tuples(increments.waiting_plays(warehouse).select("song")) == [("Late",)]
