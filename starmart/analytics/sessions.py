@@ -9,6 +9,7 @@ from starmart.functions.columns import nulls_last_key
 from starmart.functions.times import HOUR_MS, time_slot, to_timestamp
 from starmart.operators.frames import having
 from starmart.operators.joins import skew_join
+from starmart.operators.numbering import number_rows
 from starmart.operators.pagerank import pagerank
 from starmart.operators.sequences import with_next
 from starmart.plans.plays import SESSION, TRACK, is_play_page, plays
@@ -42,8 +43,29 @@ def successions(events: DataFrame, by: Sequence[str] = TRACK) -> DataFrame:
     Both are structs of the ``by`` columns, and ``dst`` is null where the session ends. Copies of a play count
     once, and plays at the same instant follow each other in track order.
     """
-    steps = plays(events, "session_id", "ts", *TRACK).select(*SESSION, F.col("ts").cast("long"), *TRACK).distinct()
-    linked = with_next(steps, SESSION, ["ts", *TRACK], time_slot("ts", HOUR_MS), by)
+    return _count_successions(_session_plays(events), TRACK, by)
+
+
+def numbered_tracks(played: DataFrame) -> DataFrame:
+    """Each track in ``played`` with its ``play_count`` and an ``id`` that sorts as its texts do."""
+    counts = stash(played.groupBy(*TRACK).agg(F.count("*").alias("play_count")))
+    return stash(number_rows(counts, "id", TRACK))
+
+
+def numbered_successions(events: DataFrame, tracks: DataFrame, by: Sequence[str] = ("id",)) -> DataFrame:
+    """Like ``successions``, by columns of ``numbered_tracks``. The texts stay behind after one join."""
+    steps = skew_join(_session_plays(events), tracks.select(*dict.fromkeys([*TRACK, "id", *by])), TRACK)
+    return _count_successions(steps.drop(*TRACK), ["id"], by)
+
+
+def _session_plays(events: DataFrame) -> DataFrame:
+    return plays(events, "session_id", "ts", *TRACK).select(*SESSION, F.col("ts").cast("long"), *TRACK)
+
+
+def _count_successions(steps: DataFrame, track: Sequence[str], by: Sequence[str]) -> DataFrame:
+    # Copies share their session and hour, so one shuffle serves both their removal and the window.
+    placed = steps.withColumn("_hour", time_slot("ts", HOUR_MS)).repartition(*SESSION, "_hour").distinct()
+    linked = with_next(placed, SESSION, ["ts", *track], F.col("_hour"), by)
     return linked.groupBy(F.struct(*by).alias("src"), F.col("next").alias("dst")).agg(F.count("*").alias("weight"))
 
 

@@ -8,14 +8,18 @@ Tian, Chen and Skiena, "Fast and Accurate Network Embeddings via Very Sparse Ran
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.analytics.sessions import successions
-from starmart.operators.graphs import both_ways, number_nodes, resident_edges
+from starmart.analytics.sessions import numbered_successions, numbered_tracks
+from starmart.operators.graphs import Edges, both_ways, resident_edges
 from starmart.operators.ranking import top_k
 from starmart.plans.plays import TRACK, plays
 from starmart.storage.scratch import Generations, stash
 
 # A track's own vector counts about as much as one neighbour that was heard next to it once.
 _OWN_WEIGHT = 5
+# The running sums of one block of tracks take about 100 MB.
+_SUMS_PER_BLOCK = 12_000_000
+# The signs that a vector starts with are stored in one bit each.
+_FLOAT_BITS = 32
 
 
 def track_vectors(events: DataFrame, dimensions: int = 32, steps: int = 6) -> DataFrame:
@@ -24,14 +28,13 @@ def track_vectors(events: DataFrame, dimensions: int = 32, steps: int = 6) -> Da
     axes = [f"x{index}" for index in range(dimensions)]
     signs = (f"IF(xxhash64({index}, seed) < 0, -1F, 1F) AS {axis}" for index, axis in enumerate(axes))
     states = Generations()
-    vectors = states.advance(tracks.withColumn("seed", F.xxhash64("node")).selectExpr("id AS src", *signs))
-    sums = [F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes]
-    with resident_edges(links, vectors) as graph:
+    vectors = states.advance(tracks.withColumn("seed", F.xxhash64(*TRACK)).selectExpr("id AS src", *signs))
+    blocks = max(events.sparkSession.sparkContext.defaultParallelism, tracks.count() * dimensions // _SUMS_PER_BLOCK)
+    with resident_edges(_bundled(links, blocks), vectors, growth=_FLOAT_BITS) as graph:
         for _ in range(steps):
-            mixed = graph.with_source(vectors).groupBy(F.col("dst").alias("src")).agg(*sums)
-            vectors = states.advance(_normalised(mixed, axes))
+            vectors = states.advance(_normalised(_mixed(graph, vectors, axes, blocks), axes))
     packed = vectors.select(F.col("src").alias("id"), F.array(*axes).alias("vector"))
-    return tracks.join(packed, "id").select("node.*", "play_count", "vector")
+    return tracks.join(packed, "id").select(*TRACK, "play_count", "vector")
 
 
 def nearest_tracks(vectors: DataFrame, artist: str, song: str, k: int = 10) -> DataFrame:
@@ -47,16 +50,38 @@ def _association_graph(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A link weighs its count times its pointwise mutual information, so a hit does not pull everything together.
     """
-    played = plays(events, *TRACK).groupBy(F.struct(*TRACK).alias("node")).agg(F.count("*").alias("play_count"))
-    tracks, steps = number_nodes(played, stash(successions(events).where("src != dst")))
+    tracks = numbered_tracks(plays(events, *TRACK))
+    steps = numbered_successions(events, tracks, ["id", "play_count"]).where("src != dst").selectExpr(
+        "src.id AS src", "dst.id AS dst", "src.play_count AS src_plays", "dst.play_count AS dst_plays", "weight"
+    )
     all_plays = tracks.agg(F.sum("play_count")).scalar()
-    expected = 2 * F.col("src_play_count") / all_plays * F.col("dst_play_count")
+    expected = 2 * F.col("src_plays") / all_plays * F.col("dst_plays")
     count = F.sum("weight")
     links = steps.groupBy(F.least("src", "dst"), F.greatest("src", "dst")).agg(count * F.log(count / F.max(expected)))
     loops = tracks.selectExpr("id AS src", "id AS dst", f"double({_OWN_WEIGHT}) AS weight")
     return tracks, both_ways(links.toDF("src", "dst", "weight").where("weight > 0")).unionByName(loops)
 
 
+def _bundled(links: DataFrame, blocks: int) -> DataFrame:
+    """One row per source and ``block`` of tracks, with its ``targets`` in that block."""
+    block = F.pmod(F.hash("dst"), F.lit(blocks)).alias("block")
+    return links.repartition("src", block).groupBy("src", block).agg(
+        F.collect_list(F.struct("dst", "weight")).alias("targets")
+    )
+
+
+def _mixed(graph: Edges, vectors: DataFrame, axes: list[str], blocks: int) -> DataFrame:
+    """Each track's weighted sum of its neighbours' vectors.
+
+    A vector travels once to each block that needs it, in single precision. The sums, twice as wide, never travel.
+    """
+    packed = vectors.select("src", F.array(*axes).alias("vector"))
+    arrived = graph.with_source(packed).select("block", "targets", "vector").repartitionById(blocks, "block")
+    sums = (F.expr(f"sum(weight * vector[{index}]) AS {axis}") for index, axis in enumerate(axes))
+    mixed = arrived.select("block", F.inline_outer("targets"), "vector").groupBy("block", "dst").agg(*sums)
+    return mixed.select(F.col("dst").alias("src"), *axes)
+
+
 def _normalised(vectors: DataFrame, axes: list[str]) -> DataFrame:
     length = f"greatest(sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}), 1E-30) AS length"
     return vectors.selectExpr("*", length).selectExpr("src", *(f"float({axis} / length) AS {axis}" for axis in axes))

@@ -47,14 +47,15 @@ class Edges:
 
 
 @contextmanager
-def resident_edges(edges: DataFrame, nodes: DataFrame) -> Iterator[Edges]:
+def resident_edges(edges: DataFrame, nodes: DataFrame, growth: int = 1) -> Iterator[Edges]:
     """Keep ``edges`` in place for the duration of the block, so that only per-node values are shuffled.
 
     Unless the nodes fit a broadcast, the edges are cached partitioned and sorted by source, with hubs salted. A
-    lost executor's part of the cache is rebuilt from the stored copy beneath it.
+    lost executor's part of the cache is rebuilt from the stored copy beneath it. ``growth`` allows for later values
+    that take so many times the space of ``nodes``.
     """
     with stashed(edges) as stored:
-        if fits_broadcast(nodes):
+        if fits_broadcast(nodes, growth):
             yield Edges(stored, None)
             return
         hot = HotKeys(stored, ["src"])

@@ -18,6 +18,7 @@ from starmart.operators.frames import literal_frame
 from starmart.plans.star import StagedStar
 from starmart.sources.dataset import SCHEMAS
 from starmart.sources.path_spec import DEFAULT_EVENT_SPEC
+from starmart.storage.scratch import stash
 from starmart.warehouse.tables import STAGING_EVENTS, STAGING_SONGS
 
 LOG_KEYS = [path.removeprefix("$.") for path in DEFAULT_EVENT_SPEC.paths]
@@ -72,6 +73,21 @@ def events_frame(spark: SparkSession, events: Iterable[dict]) -> DataFrame:
     return literal_frame(spark, (row.values() for row in events), STAGING_EVENTS.schema)
 
 
+def many_events(spark: SparkSession, count: int, **expressions: str) -> DataFrame:
+    """``count`` plays like ``event()``, with some columns given as SQL over the row number ``id``."""
+    return _varied(events_frame(spark, [event()]), count, expressions)
+
+
+def many_songs(spark: SparkSession, count: int, **expressions: str) -> DataFrame:
+    """Likewise for catalogue records."""
+    return _varied(songs_frame(spark, [song()]), count, expressions)
+
+
+def _varied(row: DataFrame, count: int, expressions: Mapping[str, str]) -> DataFrame:
+    columns = (f"CAST({expressions.get(name, name)} AS {kind}) AS {name}" for name, kind in row.dtypes)
+    return stash(row.sparkSession.range(0, count, 1, 2).crossJoin(row.hint("broadcast")).selectExpr(*columns))
+
+
 def songs_frame(spark: SparkSession, songs: Iterable[dict]) -> DataFrame:
     return literal_frame(spark, (row.values() for row in songs), STAGING_SONGS.schema)
 
