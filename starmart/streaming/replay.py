@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.sources.archive import restore_logs
 from starmart.sources.files import stream_lines
 from starmart.storage.paths import SharedPath
-from starmart.storage.scratch import scratch_folder
+from starmart.storage.scratch import scratch_folder, writing_unsorted
 from starmart.streaming.jobs import StreamJob
 
 
@@ -19,7 +19,9 @@ def replay_table(job: StreamJob, rows: DataFrame, waves: int = 3) -> None:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     waiting, inbox = folder / "waiting", folder / "inbox"
-    rows.withColumn("wave", F.monotonically_increasing_id() % waves).write.partitionBy("wave").parquet(str(waiting))
+    dealt = rows.withColumn("wave", F.monotonically_increasing_id() % waves)
+    with writing_unsorted(spark, waves):
+        dealt.write.partitionBy("wave").parquet(str(waiting))
     inbox.make_folder()
     stream = spark.readStream.schema(rows.schema).parquet(str(inbox), recursiveFileLookup=True)
     for wave in (name for name in waiting.names() if name.startswith("wave=")):
