@@ -10,17 +10,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import skew_join
+from starmart.operators.joins import KeySieve, skew_join
+from starmart.storage.scratch import stash
 
 _SEGMENT_KEY = ["_length", "_part", "_segment"]
+# Comparing a query with this many entries costs less than shuffling a copy of it for every probe.
+_SMALL_BLOCK = 128
 
 
 def close_texts(queries: DataFrame, entries: DataFrame, block: Sequence[str], max_distance: int) -> DataFrame:
     """Join ``queries.query`` to ``entries.entry`` where ``block`` agrees and the texts are close.
 
     ``distance`` counts code points inserted, deleted or replaced. A pair may appear more than once, so the
-    result is meant to be aggregated.
+    result is meant to be aggregated. Only the texts of crowded blocks are cut into segments.
     """
+    entries = stash(entries)
+    sizes = entries.groupBy(*block).agg(F.count("*").alias("_entries"))
+    # A small block that slips through the sieve does so on both sides, and either way finds all its pairs.
+    crowded = KeySieve(stash(sizes.where(F.col("_entries") > _SMALL_BLOCK).select(*block)))
+    candidates = skew_join(crowded.stopped(queries), crowded.stopped(entries), block).unionByName(
+        _sharing_a_segment(crowded.passed(queries), crowded.passed(entries), block, max_distance)
+    )
+    distance = F.levenshtein("query", "entry", max_distance)
+    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
+
+
+def _sharing_a_segment(queries: DataFrame, entries: DataFrame, block: Sequence[str], max_distance: int) -> DataFrame:
     parts = max_distance + 1
     start = f"(_part * _length DIV {parts})"
     size = f"((_part + 1) * _length DIV {parts} - {start})"
@@ -35,9 +50,7 @@ def close_texts(queries: DataFrame, entries: DataFrame, block: Sequence[str], ma
         .withColumn("_segment", F.expr(f"substr(query, {start} + _shift + 1, {size})"))
         .drop("_growth", "_shift")
     )
-    candidates = skew_join(probes, indexed, [*block, *_SEGMENT_KEY]).drop(*_SEGMENT_KEY)
-    distance = F.levenshtein("query", "entry", max_distance)
-    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
+    return skew_join(probes, indexed, [*block, *_SEGMENT_KEY]).drop(*_SEGMENT_KEY)
 
 
 def _probes(max_distance: int) -> list[tuple[int, int, int]]:
