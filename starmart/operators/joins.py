@@ -22,6 +22,8 @@ _MAX_HOT_KEYS = 1_000
 _PIECES_PER_PARTITION = 4
 # A few sampled rows prove nothing, and so small a piece is not worth repeating its partners for.
 _MIN_SAMPLED_PER_PIECE = 10
+# Hashes do not compress, so a salt holds only enough of one to tell most keys of a partition apart.
+_SALT_BITS = 16
 # 16 MB of rows at most. Of the rows without a partner, 7% pass a sieve of ten million keys.
 _SIEVE_WORDS = 1 << 20
 
@@ -94,7 +96,7 @@ class HotKeys:
     def _salted(self, rows: DataFrame, piece: Column) -> DataFrame:
         marked = rows.join(F.broadcast(self._pieces), self._key_hash == F.col("_hot_key"), "left")
         # With the key's hash mixed in, a sort on the salt seldom has to compare the keys themselves.
-        salt = self._key_hash.bitwiseXOR(F.col("_piece"))
+        salt = F.shiftrightunsigned(self._key_hash, 64 - _SALT_BITS).bitwiseXOR(F.col("_piece"))
         return marked.withColumn("_piece", piece).select(*rows.columns, salt.alias(SALT))
 
 

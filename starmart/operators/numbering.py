@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName
+from starmart.operators.codebook import Codebook
 from starmart.operators.frames import estimated_bytes, literal_array
 from starmart.operators.joins import row_hash
 from starmart.storage.scratch import pin
@@ -57,11 +58,14 @@ def number_rows(
     return number_pinned_rows(pin(sort_across_partitions(rows, order, partitions)), name, start, step)
 
 
-def number_by_time(stored: DataFrame, name: str, time_column: str, partitions: int, start: int = 0) -> DataFrame:
+def number_by_time(
+    stored: DataFrame, name: str, time_column: str, partitions: int, start: int = 0, repetitive: Sequence[str] = ()
+) -> DataFrame:
     """Sort rows that are read from files by a time that is never null, and prepend gap-free numbers.
 
     The ranges of time and their exact sizes come from reading just that column and ``TIE``, which the rows must bring
     from ``with_tie_breaker``. Whole rows are therefore read once, and need no checkpoint after the shuffle.
+    The ``repetitive`` text columns cross it as numbers.
     """
     placed = stored.withColumn("_range", F.lit(0))
     sizes = {}
@@ -70,8 +74,9 @@ def number_by_time(stored: DataFrame, name: str, time_column: str, partitions: i
         expected_rows = estimated_bytes(stored) // _STORED_BYTES_PER_ROW
         placed = _with_ranges(placed.withColumn("_time", micros), partitions, expected_rows).drop("_time")
         sizes = dict(placed.groupBy("_range").count().collect())
-    ranged = placed.repartitionById(partitions, "_range").sortWithinPartitions(time_column, row_hash(stored.drop(TIE)))
-    return _numbered(ranged.drop("_range", TIE), sizes, name, start, 1)
+    codebook = Codebook(stored, repetitive if partitions > 1 else ())
+    ranged = codebook.unpack(codebook.pack(placed.drop(TIE)).repartitionById(partitions, "_range")).drop("_range")
+    return _numbered(ranged.sortWithinPartitions(time_column, row_hash(ranged)), sizes, name, start, 1)
 
 
 def with_tie_breaker(rows: DataFrame) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import ColumnOrName
 from starmart.functions.times import to_timestamp
+from starmart.operators.codebook import Codebook
 from starmart.operators.frames import having
-from starmart.operators.joins import HotKeys, fits_broadcast, skew_join
+from starmart.operators.joins import HotKeys, KeySieve, fits_broadcast, skew_join
 from starmart.warehouse.rules import valid_rows
 from starmart.warehouse.tables import FACT_SONGPLAYS
 
@@ -48,11 +49,16 @@ def match_plays(
     """One row per play and catalogue record of its track: the fact's columns, unchecked, and any others named."""
     played = _with_start_time(plays(events, *TRACK).select(*TRACK, "ts", *_FROM_EVENT, *from_event))
     records = catalogue_tracks(songs).select(*TRACK, *_FROM_RECORD, *from_record)
-    if fits_broadcast(played, _PLAY_EXPANSION) and not fits_broadcast(records):
+    if fits_broadcast(records):
+        pairs = skew_join(played, records, TRACK)
+    elif fits_broadcast(played, _PLAY_EXPANSION):
         # A small delivery goes to the catalogue, instead of the whole catalogue being shuffled for it.
         pairs = F.broadcast(played).join(records, TRACK)
     else:
-        pairs = skew_join(played, records, TRACK)
+        # Plays that cannot match stay out of the shuffle, and the others cross it without their longest texts.
+        codebook = Codebook(played, FACT_SONGPLAYS.repetitive_columns)
+        likely = codebook.pack(KeySieve(records.select(*TRACK)).passed(played))
+        pairs = codebook.unpack(skew_join(likely, records, TRACK, hot=HotKeys(played, TRACK)))
     return pairs.select(*(field.name for field in FACT_SONGPLAYS.supplied_fields), *from_event, *from_record)
 
 

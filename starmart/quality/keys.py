@@ -29,3 +29,16 @@ def audit_keys(star: Star) -> DataFrame:
 def _finding(bad_values: DataFrame, table_name: str, column_name: str, kind: str) -> DataFrame:
     totals = bad_values.agg(F.count("*").alias("bad_values"), sum_or_zero("count").alias("bad_rows"))
     return labelled(totals, table_name=table_name, column_name=column_name, kind=kind)
+
+
+def id_figures(rows: DataFrame, key: str) -> DataFrame:
+    """One row with the ``row_count``, and the exact ``distinct_ids`` and ``max_id`` of a column of whole numbers.
+
+    Ids are shuffled as the bits of 64-bit words, so 64 consecutive ones take a single row.
+    """
+    words = rows.groupBy(F.shiftright(key, 6)).agg(
+        F.count("*").alias("size"), F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS bits"), F.max(key).alias("top")
+    )
+    return words.selectExpr(
+        "coalesce(sum(size), 0) AS row_count", "coalesce(sum(bit_count(bits)), 0) AS distinct_ids", "max(top) AS max_id"
+    )

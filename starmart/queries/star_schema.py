@@ -11,6 +11,7 @@ from starmart.plans.dimensions import canonical_artists, latest_users
 from starmart.plans.exports import export_user_history
 from starmart.plans.plays import match_plays_by_length
 from starmart.plans.star import StagedStar
+from starmart.quality.keys import id_figures
 from starmart.queries.common import (
     filled_warehouse,
     published,
@@ -212,11 +213,12 @@ def rerun_etl_append(spark: SparkSession, data_dir: str) -> DataFrame:
         run.fill_all(given, STAGING_TABLES)
         run.fill_all(StagedStar.of(warehouse))
         for table in TABLES:
-            keys = {"distinct_ids": F.lit(None).cast("long"), "max_id": F.lit(None).cast("long")}
             if table.surrogate_key:
-                keys = {"distinct_ids": F.count_distinct(table.primary_key), "max_id": F.max(table.primary_key)}
-            aggregates = (column.alias(name) for name, column in keys.items())
-            figures.append(labelled(table_figures(warehouse, table, *aggregates), run_no=run_no))
+                counts = labelled(id_figures(warehouse.read(table), table.primary_key), table_name=table.name)
+            else:
+                keyless = (F.lit(None).cast("long").alias(name) for name in ("distinct_ids", "max_id"))
+                counts = table_figures(warehouse, table, *keyless)
+            figures.append(labelled(counts, run_no=run_no))
     return union_all(figures)
 
 

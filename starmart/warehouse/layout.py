@@ -1,5 +1,7 @@
 """Turns a table's distribution and sort key into partitions, each of which becomes one file."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from starmart.operators.frames import estimated_bytes, is_file_scan, shuffle_partitions
@@ -10,6 +12,8 @@ _MIN_FILE_BYTES = 1 << 20
 _TARGET_FILE_BYTES = 128 << 20
 # More tasks than this in one write would strain Spark more than larger files do.
 _MAX_FILES = 100_000
+# About 250 MB of facts in memory.
+_ROWS_PER_SORT = 1_000_000
 
 
 def arrange(rows: DataFrame, table: Table) -> DataFrame:
@@ -45,3 +49,9 @@ def file_count(rows: DataFrame) -> int:
     may_merge = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
     most = _MAX_FILES if is_file_scan(rows) else shuffle_partitions(spark)
     return max(1 if may_merge else shuffle_partitions(spark), min(size // file_bytes, most))
+
+
+def sorted_file_count(rows: DataFrame) -> int:
+    """Like ``file_count``, but enough for each file to be sorted in memory, however well stored rows compress."""
+    sorts = math.ceil(rows.count() / _ROWS_PER_SORT) if is_file_scan(rows) else 1
+    return max(file_count(rows), min(sorts, _MAX_FILES))

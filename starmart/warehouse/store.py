@@ -20,7 +20,7 @@ from starmart.operators.numbering import number_by_time, with_tie_breaker
 from starmart.storage.batches import BatchFolder, batch_name
 from starmart.storage.paths import SharedPath
 from starmart.storage.scratch import stashed
-from starmart.warehouse.layout import arrange, file_count
+from starmart.warehouse.layout import arrange, sorted_file_count
 from starmart.warehouse.rules import enforce, invalid_rows, rules_of, split_by_rules, with_invalid_copy
 from starmart.warehouse.statements import as_columns, select_over
 from starmart.warehouse.tables import (
@@ -225,8 +225,8 @@ class Warehouse:
                 else:
                     side_jobs.append(lambda: self._set_aside(table, invalid, batch))
             if table.surrogate_key:
-                first_key = self._next_key(table)
-                commit(number_by_time(valid, table.primary_key, table.sort_key, file_count(stored), first_key))
+                files, start = sorted_file_count(stored), self._next_key(table)
+                commit(number_by_time(valid, table.primary_key, table.sort_key, files, start, table.repetitive_columns))
             else:
                 commit(arrange(valid, table))
 
