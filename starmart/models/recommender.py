@@ -10,9 +10,9 @@ weight, and ensures that a list is short only when no unheard track is left.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.analytics.sessions import successions
+from starmart.analytics.sessions import numbered_tracks, successions
 from starmart.operators.communities import find_communities
-from starmart.operators.frames import having, shuffle_partitions
+from starmart.operators.frames import having, union_all
 from starmart.operators.joins import HotKeys, skew_join
 from starmart.operators.numbering import number_rows
 from starmart.operators.ranking import top_k_per_group
@@ -22,7 +22,9 @@ from starmart.storage.scratch import stash
 # Chances are held as whole millionths, so that sums, and with them ties, are the same in every run.
 _CERTAIN = 1_000_000
 _SHELF_CHANCES = {"artist": 100_000, "scene": 900_000, "all": 1}
-_SLOTS_PER_ROW = 10_000
+_SLOTS_PER_ROW = 256
+# A user's candidates are ranked in this many tasks, each of which passes on only its best.
+_LANES = 8
 
 _SHELF_FIGURES = ["first_slot", "last_slot", "shelf_plays"]
 
@@ -30,13 +32,13 @@ _SHELF_FIGURES = ["first_slot", "last_slot", "shelf_plays"]
 def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     """For every listener, the ``k`` played tracks they have not heard that have the highest ``score``."""
     history = stash(plays(events, *TRACK).groupBy("user_id", *TRACK).agg(F.count("*").alias("plays")))
-    slots = _shelve(history, _scenes(events))
-    heard = skew_join(history.drop("plays"), slots.select(*TRACK, "slot"), TRACK)
-    browsed = _browse(_tastes(history, _routes(slots)), k)
-    unheard = stash(browsed.join(heard, ["user_id", "slot"], "left_anti"))
-    scored = skew_join(unheard, slots.drop("shelf"), ["slot"])
-    best = scored.groupBy("user_id", *TRACK).agg(F.max(F.col("weight") * F.col("plays")).alias("score"))
-    return top_k_per_group(best, ["user_id"], "score", TRACK, k).select("user_id", "position", *TRACK, "score")
+    tracks = numbered_tracks(plays(events, *TRACK))
+    names = tracks.select("id", *TRACK)
+    slots = _shelve(tracks, _scenes(events))
+    heard = skew_join(history.drop("plays"), names, TRACK).select("user_id", "id")
+    browsed = _browse(stash(_tastes(history, _routes(slots))), slots, k)
+    best = stash(top_k_per_group(_unheard(browsed, heard), ["user_id"], "score", ["id"], k))
+    return skew_join(best, names, ["id"]).select("user_id", "position", *TRACK, "score")
 
 
 def _scenes(events: DataFrame) -> DataFrame:
@@ -46,13 +48,12 @@ def _scenes(events: DataFrame) -> DataFrame:
     return find_communities(links.toDF("src", "dst", "weight")).selectExpr("node AS artist", "community AS scene")
 
 
-def _shelve(history: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Every track on its three shelves, with consecutive ``slot`` numbers along each shelf."""
-    tracks = stash(history.groupBy(*TRACK).agg(F.sum("plays").alias("plays")))
+def _shelve(tracks: DataFrame, scenes: DataFrame) -> DataFrame:
+    """Every track's ``id`` on its three shelves, with consecutive ``slot`` numbers along each shelf."""
     shelves = "stack(3, 'artist', artist, 'scene', coalesce(scene, artist), 'all', '') AS (kind, name)"
-    shelved = stash(skew_join(tracks, scenes, ["artist"], "left")).selectExpr(*TRACK, "plays", shelves)
-    shelved = shelved.select(*TRACK, "plays", F.struct("kind", "name").alias("shelf"))
-    return stash(number_rows(shelved, "slot", ["shelf", F.desc("plays"), *TRACK]))
+    shelved = stash(skew_join(tracks.drop("song"), scenes, ["artist"], "left")).selectExpr("*", shelves)
+    shelved = shelved.selectExpr("id", "artist", "play_count AS plays", "struct(kind, name) AS shelf")
+    return stash(number_rows(shelved, "slot", ["shelf", F.desc("plays"), "id"]))
 
 
 def _routes(slots: DataFrame) -> DataFrame:
@@ -76,15 +77,38 @@ def _tastes(history: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def _browse(tastes: DataFrame, k: int) -> DataFrame:
-    """The slots that are sure to include each user's ``k`` best unheard tracks.
+def _browse(tastes: DataFrame, slots: DataFrame, k: int) -> DataFrame:
+    """The ``id`` and ``score`` of tracks that are sure to include each user's ``k`` best unheard ones.
 
     On a shelf with ``n`` heard tracks those are the first ``n + k``.
     """
-    # A long stretch of slots is cut into pieces that are expanded in different tasks.
-    return (
+    # Slots are joined a row at a time and expanded afterwards. The rows of a long stretch go to different tasks.
+    rows = slots.groupBy(F.expr(f"slot DIV {_SLOTS_PER_ROW} * {_SLOTS_PER_ROW}").alias("start")).agg(
+        F.sort_array(F.collect_list(F.struct("slot", "id", "plays"))).alias("tracks")
+    )
+    starts = f"explode(sequence(first_slot - first_slot % {_SLOTS_PER_ROW}, stop, {_SLOTS_PER_ROW})) AS start"
+    stretches = (
         tastes.selectExpr("*", f"least(last_slot, first_slot + heard + {k} - 1) AS stop")
-        .selectExpr("user_id", "weight", "stop", f"explode(sequence(first_slot, stop, {_SLOTS_PER_ROW})) AS start")
-        .repartition(shuffle_partitions(tastes.sparkSession), "user_id", "start")
-        .selectExpr("user_id", "weight", f"explode(sequence(start, least(stop, start + {_SLOTS_PER_ROW - 1}))) AS slot")
+        .selectExpr("*", starts)
+        .selectExpr(
+            "user_id",
+            "weight",
+            "start",
+            "int(greatest(first_slot - start, 0)) AS skipped",
+            f"int(least(stop - start + 1, {_SLOTS_PER_ROW})) AS reach",
+        )
     )
+    return (
+        skew_join(stretches, rows, ["start"])
+        .selectExpr("user_id", "weight", "inline(slice(tracks, skipped + 1, reach - skipped))")
+        .selectExpr("user_id", "id", "weight * plays AS score")
+    )
+
+
+def _unheard(browsed: DataFrame, heard: DataFrame) -> DataFrame:
+    """The best ``score`` of each browsed track that its user has not heard."""
+    # Neighbouring ids share a lane, which keeps an artist's tracks together and lets the shuffle compress them.
+    both = union_all([browsed, heard]).withColumn("lane", F.pmod(F.hash(F.expr("id DIV 64")), F.lit(_LANES)))
+    tracks = both.repartition("user_id", "lane").groupBy("user_id", "lane", "id")
+    judged = tracks.agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("unheard"))
+    return judged.where("unheard").select("user_id", "id", "score")
