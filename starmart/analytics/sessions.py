@@ -85,4 +85,7 @@ def transition_probabilities(events: DataFrame) -> DataFrame:
 
 def flow_scores(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The PageRank of every played track in the graph of transitions."""
-    return pagerank(successions(events), iterations, damping).select("node.*", "score")
+    tracks = numbered_tracks(_session_plays(events))
+    edges = numbered_successions(events, tracks).selectExpr("src.id AS src", "dst.id AS dst", "weight")
+    scores = pagerank(edges, iterations, damping).withColumnRenamed("node", "id")
+    return tracks.join(scores, "id").select(*TRACK, "score")

@@ -29,7 +29,8 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     shares = shares.unionByName(nodes.selectExpr("id AS src", "id AS dst", "0D AS share"))
     scores = nodes.select(F.col("id").alias("src"), F.lit(1 / node_count).alias("score"))
     states = Generations()
-    with resident_edges(shares, scores) as graph:
+    # The first scores are all alike and take no space, unlike the later ones.
+    with resident_edges(shares, scores, growth=3) as graph:
         for _ in range(iterations):
             messages = graph.with_source(scores).selectExpr("dst AS src", "share * score AS score")
             arrived = states.advance(messages.groupBy("src").agg(F.sum("score").alias("score")))
