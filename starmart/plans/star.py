@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.times import epoch_ms, timestamp_literal
-from starmart.operators.joins import skew_join
+from starmart.operators.frames import is_file_scan
+from starmart.operators.joins import fits_broadcast, skew_join
 from starmart.operators.numbering import number_pinned_rows
 from starmart.plans.dimensions import artist_rows, latest_users, song_rows, time_rows, user_rows
 from starmart.plans.plays import count_facts, match_plays, match_plays_by_length
 from starmart.storage.paths import SharedPath
-from starmart.storage.scratch import pin
+from starmart.storage.scratch import pin, stash
 from starmart.warehouse.rules import valid_rows
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.tables import (
@@ -64,8 +65,11 @@ class Star(ABC):
         """
         key = "start_time" if dimension is DIM_TIMES else dimension.primary_key
         facts = self.facts().select(*dict.fromkeys([key, *fact_columns]))
-        joined = skew_join(facts, self.table(dimension).select(key, *attributes), [key])
-        return joined.select(*fact_columns, *attributes)
+        entries = self.table(dimension).select(key, *attributes)
+        if not fits_broadcast(entries) and not is_file_scan(facts):
+            # The search for hot keys reads the facts too, and would repeat their match with the catalogue.
+            facts = stash(facts)
+        return skew_join(facts, entries, [key]).select(*fact_columns, *attributes)
 
 
 @dataclass(frozen=True)
