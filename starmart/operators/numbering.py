@@ -23,13 +23,16 @@ _TIE_BITS = 12
 
 
 def sort_across_partitions(
-    rows: DataFrame, order: Sequence[ColumnOrName], partitions: int | None = None
+    rows: DataFrame, order: Sequence[ColumnOrName], partitions: int | None = None, codebook: Codebook | None = None
 ) -> DataFrame:
     """Sort into consecutive ranges, one per partition.
 
     A plain ``orderBy`` sends all rows that tie to one task. Here ties are broken by the row's hash and then
-    by the partition it came from, so even a mass of identical rows is split.
+    by the partition it came from, so even a mass of identical rows is split. The texts of a ``codebook`` are
+    shuffled and sorted as numbers, so ``order`` may not use them.
     """
+    if codebook:
+        return codebook.unpack(sort_across_partitions(codebook.pack(rows), order, partitions))
     tagged = rows.withColumns({"_hash": row_hash(rows), "_origin": F.spark_partition_id()})
     bounds = [*order, "_hash", "_origin"]
     ranged = tagged.repartitionByRange(partitions, *bounds) if partitions else tagged.repartitionByRange(*bounds)

@@ -13,7 +13,7 @@ from starmart.plans.star import StarOptions, StoredStar
 from starmart.quality.stored_layout import measure_layout
 from starmart.queries.common import filled_warehouse, scratch_warehouse, staged_star, table_figures
 from starmart.queries.shared_sql import STAR_CTES, star_ctes
-from starmart.storage.scratch import stashed
+from starmart.storage.scratch import stashed, writing_unsorted
 from starmart.warehouse.store import OnViolation
 from starmart.warehouse.tables import DIM_SONGS, DIM_USERS, FACT_SONGPLAYS, STAGING_EVENTS, TABLES, Table
 
@@ -27,8 +27,8 @@ def compact_table(spark: SparkSession, data_dir: str, appends: int = 12) -> Data
         return F.coalesce(F.pmod(dealt_by[table], F.lit(appends)), F.lit(0)).cast("int")
 
     def fill_and_compact(table: Table) -> DataFrame:
-        # Sorted by append, the stored rows let each append skip the others' parts of the files.
-        with stashed(staged.table(table).withColumn("part", append_no(table)).sortWithinPartitions("part")) as rows:
+        # With a folder per append, each append skips the others' files.
+        with stashed(staged.table(table).withColumn("part", append_no(table)), ["part"]) as rows:
             for number in range(appends):
                 warehouse.append(table, rows.where(F.col("part") == number), f"part-{number}", OnViolation.TRUST)
         files_before = len(warehouse.read(table).inputFiles())
@@ -43,7 +43,8 @@ def compact_table(spark: SparkSession, data_dir: str, appends: int = 12) -> Data
         whole_table = {name: F.lit(value).cast("long") for name, value in figures.items()}
         return labelled(counts, table_name=table.name).withColumns(whole_table)
 
-    return union_all(map_concurrently(spark, fill_and_compact, list(dealt_by)))
+    with writing_unsorted(spark, appends):
+        return union_all(map_concurrently(spark, fill_and_compact, list(dealt_by)))
 
 
 ROWS_PER_APPEND_SQL = f"""

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from starmart.operators.codebook import Codebook
 from starmart.operators.frames import estimated_bytes, is_file_scan, shuffle_partitions
 from starmart.operators.numbering import sort_across_partitions
 from starmart.warehouse.tables import Distribution, Table
@@ -32,7 +33,8 @@ def arrange(rows: DataFrame, table: Table) -> DataFrame:
     elif table.distribution is Distribution.KEY:
         spread = rows.repartition(file_count(rows), table.dist_key)
     elif table.sort_key:
-        return sort_across_partitions(rows, [table.sort_key], file_count(rows))
+        codebook = Codebook(rows, table.repetitive_columns)
+        return sort_across_partitions(rows, [table.sort_key], sorted_file_count(rows), codebook)
     else:
         spread = rows.hint("rebalance")
     return spread.sortWithinPartitions(table.sort_key) if table.sort_key else spread
