@@ -15,7 +15,7 @@ from starmart.operators.frames import having, labelled, union_all
 from starmart.operators.joins import KeySieve, skew_join
 from starmart.storage.scratch import stash
 from starmart.warehouse.store import OnViolation, Warehouse
-from starmart.warehouse.tables import ALL_TABLES, SET_ASIDE_ROWS, STAGING_EVENTS, TRACED_EVENTS, Table
+from starmart.warehouse.tables import ALL_TABLES, SET_ASIDE_ROWS, STAGING_EVENTS, TRACED_EVENTS, Distribution, Table
 
 
 def compact(warehouse: Warehouse, table: Table) -> None:
@@ -49,7 +49,7 @@ def purge_inactive_users(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
             def rewrite(table: Table) -> None:
                 cleared = skew_join(sieve.passed(stored[table]), inactive, ["user_id"], "left_anti")
                 rows = sieve.stopped(stored[table]).unionByName(cleared)
-                draft.append(_verbatim(table), rows, on_violation=OnViolation.TRUST)
+                draft.append(_thinned(table), rows, on_violation=OnViolation.TRUST)
 
             map_concurrently(warehouse.spark, rewrite, tables)
     return removed
@@ -60,6 +60,13 @@ def _verbatim(table: Table) -> Table:
     return replace(TRACED_EVENTS if table is STAGING_EVENTS else table, surrogate_key=False)
 
 
+def _thinned(table: Table) -> Table:
+    """Like ``_verbatim``, for the rows that a purge leaves. Their scan is split by size, so none is dealt out again."""
+    if table.distribution is Distribution.EVEN:
+        return replace(_verbatim(table), distribution=Distribution.AS_COMPUTED)
+    return _verbatim(table)
+
+
 def _with_user(warehouse: Warehouse, table: Table) -> DataFrame:
     rows = warehouse.read(_verbatim(table))
     if table is SET_ASIDE_ROWS:
