@@ -103,7 +103,7 @@ class BatchFolder:
         """
         pending = self.root.own_folder("_pending")
         try:
-            run_concurrently(self.root.spark, [lambda: writer.parquet(str(pending)), *alongside])
+            run_concurrently(self.root.spark, [lambda: writer.parquet(str(pending), compression="zstd"), *alongside])
             if note:
                 (pending / _NOTE_FILE).write_new_text(json.dumps(note))
             return self.publish(pending, name)
