@@ -102,8 +102,9 @@ class BatchFolder:
         The jobs ``alongside`` run at the same time as the write, and the batch is shown only once they have succeeded.
         """
         pending = self.root.own_folder("_pending")
+        writer = writer.option("compression", "zstd")
         try:
-            run_concurrently(self.root.spark, [lambda: writer.parquet(str(pending), compression="zstd"), *alongside])
+            run_concurrently(self.root.spark, [lambda: writer.parquet(str(pending)), *alongside])
             if note:
                 (pending / _NOTE_FILE).write_new_text(json.dumps(note))
             return self.publish(pending, name)
